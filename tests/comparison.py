@@ -1,29 +1,25 @@
 """Comparing a query with its statement in DuckDB SQL."""
 
-import importlib
-import inspect
 import math
-from collections.abc import Callable
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from touchline.plans.catalog import Query, all_queries
 from touchline.sources.tables import SCHEMAS
 
-MODULES_WITH_SQL = ("ingest", "feeds", "pressure", "matches", "clubs", "players", "quality", "streams")
 
-
-def queries_with_sql() -> dict[str, tuple[Callable, str]]:
-    """Each query that has an SQL statement of the same name in capitals."""
+def queries_with_sql() -> dict[str, tuple[Query, str]]:
+    """Each query that has an SQL statement beside it, under its own name in capitals."""
     found = {}
-    for name in MODULES_WITH_SQL:
-        plans = importlib.import_module(f"touchline.plans.{name}")
-        statements = vars(importlib.import_module(f"touchline.plans.{name}_sql"))
-        for query_name, query in inspect.getmembers(plans, inspect.isfunction):
-            if query.__module__ == plans.__name__ and query_name.upper() in statements:
-                found[query_name] = (query, statements[query_name.upper()])
+    for name, query in all_queries().items():
+        module = f"{query.__module__}_sql"
+        if find_spec(module) and (sql := getattr(import_module(module), name.upper(), None)):
+            found[name] = (query, sql)
     return found
 
 

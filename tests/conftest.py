@@ -2,11 +2,13 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from touchline.session import build_session
+from tests.hostile_data import write_hostile_data
+from touchline.session import build_session, temporary_settings
 
 
 @pytest.fixture(scope="session")
@@ -30,19 +32,13 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def hostile_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_hostile_data(tmp_path_factory.mktemp("hostile"))
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
     """Change session settings for one test."""
-    saved = {}
-
-    def apply(settings: dict) -> None:
-        for name, value in settings.items():
-            saved.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, str(value))
-
-    yield apply
-    for name, value in saved.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))

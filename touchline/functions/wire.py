@@ -1,14 +1,17 @@
 """The JSON form of events and insights.
 
 Senders are loose about types: they quote numbers, leave ids unquoted and write a single subtype
-without its list. A typed ``from_json`` would turn all of these into nulls, and lose goals with them.
-So every leaf is first read as text (:func:`raw_event`, :func:`raw_subtypes`), and the result is then
-judged (:func:`event_status`) and typed (:func:`event_columns`).
+without its list. A plain typed ``from_json`` would turn these into nulls, and lose goals with them.
+Here such records are read as they were meant, and only those pay for a second parse.
+
+A decoded value is a struct with a ``status``: ``ok``, ``null`` for a missing text or a JSON null, and
+``corrupt`` for a text that is no JSON object or has a known member that does not fit its type.
 """
 
-from collections.abc import Iterable
+import sys
+from collections.abc import Callable, Iterable
 from functools import reduce
-from operator import or_
+from operator import getitem, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,91 +24,52 @@ _UNREADABLE = "_unreadable"
 _READ_OPTIONS = {"columnNameOfCorruptRecord": _UNREADABLE, "allowSingleQuotes": "false"}
 _WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
+_COUNTERS = ("index", "period")
 _ITEMS = ("team", "type", "from", "to")
 _LOCATIONS = ("start", "end")
 _COORDINATES = ("time", "x", "y")
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
-_RAW_LOCATION = "struct<frame: string, time: string, x: string, y: string>"
-_RAW_EVENT = f"""
-    `index` string, period string, team {ITEM}, type {ITEM}, `from` {ITEM}, `to` {ITEM},
-    start {_RAW_LOCATION}, `end` {_RAW_LOCATION}, subtypes variant, {_UNREADABLE} string
-"""
-_RAW_INSIGHT = ", ".join(f"{member} string" for member in (*INSIGHT_MEMBERS.values(), _UNREADABLE))
 
-_ANY_ITEM = "struct<id: variant, name: variant>"
+def decode_event(text: Column) -> Column:
+    """A struct of ``status``, the typed ``event``, and ``subtypes_shape``: ``list``, ``object`` or ``none``."""
 
+    def finish(parsed: Column) -> Column:
+        subtypes = parsed["subtypes"]
+        as_list = F.try_variant_get(subtypes, "$", "array<variant>")
+        is_given = subtypes.isNotNull() & ~F.is_variant_null(subtypes)
+        tags = F.when(is_given, F.coalesce(as_list, F.array(subtypes)))
+        misfits = [_holds_container(text, parsed[item][leaf], f"{item}.{leaf}") for item in _ITEMS for leaf in ("id", "name")]
+        members = {
+            "subtypes": F.transform(tags, lambda tag: F.try_variant_get(tag, "$", ITEM)),
+            **{counter: F.coalesce(parsed[counter], F.lit(0)) for counter in _COUNTERS},
+        }
+        event = F.struct(*(members.get(member, parsed[member]).alias(name) for name, member in EVENT_MEMBERS.items()))
+        shape = F.when(~is_given, "none").when(as_list.isNull(), "object").otherwise("list")
+        return _judge(text, parsed, [*misfits, F.exists(tags, _is_no_item)], event=event, subtypes_shape=shape)
 
-def raw_event(text: Column) -> Column:
-    """Parse an event, keeping its leaves as text and its subtypes as they were written."""
-    return F.from_json(text, _RAW_EVENT, _READ_OPTIONS)
+    strictly = _parse(text, _event_schema("int", "double"))
+    loosely = _let(_parse(text, _event_schema("string", "string")), _with_numbers)
+    return _let(F.coalesce(strictly, loosely), finish)
 
 
-def subtypes_shape(raw: Column) -> Column:
-    """How a readable event's subtypes were written: ``list``, ``object`` or ``none``."""
-    subtypes = raw["subtypes"]
-    return (
-        F.when(subtypes.isNull() | F.is_variant_null(subtypes), "none")
-        .when(F.try_variant_get(subtypes, "$", "array<variant>").isNotNull(), "list")
-        .otherwise("object")
-    )
+def decode_insight(text: Column) -> Column:
+    """A struct of ``status`` and the ``insight``, in which numbers and booleans have become text."""
 
+    def finish(parsed: Column) -> Column:
+        misfits = [_holds_container(text, parsed[member], member) for member in INSIGHT_MEMBERS.values()]
+        insight = F.struct(*(parsed[member].alias(name) for name, member in INSIGHT_MEMBERS.items()))
+        return _judge(text, parsed, misfits, insight=insight)
 
-def raw_subtypes(raw: Column) -> Column:
-    """Parse the subtypes of a :func:`raw_event` into the list ``items``, whatever their shape."""
-    shape = subtypes_shape(raw)
-    wrapper = F.when(shape == "list", '{"items":%s}').otherwise('{"items":[%s]}')
-    text = F.when(shape != "none", F.printf(wrapper, F.to_json(raw["subtypes"])))
-    return F.from_json(text, f"items array<{ITEM}>, {_UNREADABLE} string", _READ_OPTIONS)
-
-
-def event_status(text: Column, raw: Column, subtypes: Column) -> Column:
-    """``null``, ``ok``, or ``corrupt`` if ``text`` is no JSON object or a member does not fit its type."""
-    integers = [raw["index"], raw["period"], *(raw[place]["frame"] for place in _LOCATIONS)]
-    doubles = [raw[place][field] for place in _LOCATIONS for field in _COORDINATES]
-    misfits = [
-        subtypes[_UNREADABLE].isNotNull(),
-        *(leaf.isNotNull() & _integer(leaf).isNull() for leaf in integers),
-        *(leaf.isNotNull() & _double(leaf).isNull() for leaf in doubles),
-        _items_hold_container(text, raw, subtypes),
-    ]
-    return _status(text, raw, _any(misfits))
-
-
-def event_columns(raw: Column, subtypes: Column) -> dict[str, Column]:
-    """The nine typed event columns of a readable event."""
-
-    def location(place: Column) -> Column:
-        fields = [_double(place[field]).alias(field) for field in _COORDINATES]
-        return F.when(place.isNotNull(), F.struct(_integer(place["frame"]).alias("frame"), *fields))
-
-    members = {
-        "index": F.coalesce(_integer(raw["index"]), F.lit(0)),
-        "period": F.coalesce(_integer(raw["period"]), F.lit(0)),
-        "subtypes": subtypes["items"],
-        **{item: raw[item] for item in _ITEMS},
-        **{place: location(raw[place]) for place in _LOCATIONS},
-    }
-    return {column: members[member] for column, member in EVENT_MEMBERS.items()}
+    return _let(_parse(text, ", ".join(f"{member} string" for member in INSIGHT_MEMBERS.values())), finish)
 
 
 def event_json() -> Column:
-    """The event columns as one compact JSON object, with nulls written out."""
-    return _to_json(EVENT_MEMBERS)
-
-
-def raw_insight(text: Column) -> Column:
-    """Parse an insight into a struct of its four members as text."""
-    return F.from_json(text, _RAW_INSIGHT, _READ_OPTIONS)
-
-
-def insight_status(text: Column, raw: Column) -> Column:
-    """``null``, ``ok``, or ``corrupt`` if ``text`` is no JSON object or a member is an object or list."""
-    misfits = [
-        _looks_like_container(raw[member]) & _is_container(_member(text, member, "variant"))
-        for member in INSIGHT_MEMBERS.values()
-    ]
-    return _status(text, raw, _any(misfits))
+    """The event columns as one compact JSON object, with nulls written out and doubles in their fewest digits."""
+    text = _to_json(EVENT_MEMBERS)
+    doubles = [F.col(f"{place}_loc.{field}") for place in _LOCATIONS for field in _COORDINATES]
+    shortened = F.aggregate(F.filter(F.array(*doubles), _is_extreme), text, _shorten)
+    return F.when(_any(map(_is_extreme, doubles)), shortened).otherwise(text)
 
 
 def insight_json() -> Column:
@@ -113,66 +77,104 @@ def insight_json() -> Column:
     return _to_json(INSIGHT_MEMBERS)
 
 
-def may_mention(text: Column, words: Iterable[str]) -> Column:
-    """A cheap test that is false only if no string in the JSON ``text`` can be one of ``words``.
+def may_mention(text: Column, word: str) -> Column:
+    """A cheap test that is false only if no string in the JSON ``text`` can be ``word``.
 
-    The words must be in capitals, which JSON writes either plainly or as the escapes tested here.
+    The word must be in capitals, which JSON writes either plainly or as the escapes tested here.
     """
-    return _any(text.contains(needle) for needle in (*words, "\\u004", "\\u005"))
+    return _any(text.contains(needle) for needle in (word, "\\u004", "\\u005"))
 
 
-def _to_json(members: dict[str, str]) -> Column:
-    return F.to_json(F.struct(*(F.col(name).alias(member) for name, member in members.items())), _WRITE_OPTIONS)
+def _event_schema(integer: str, double: str) -> str:
+    location = f"struct<frame: {integer}, time: {double}, x: {double}, y: {double}>"
+    types = dict.fromkeys(_COUNTERS, integer) | dict.fromkeys(_LOCATIONS, location) | dict.fromkeys(_ITEMS, ITEM)
+    return ", ".join(f"`{member}` {kind}" for member, kind in (types | {"subtypes": "variant"}).items())
 
 
-def _status(text: Column, raw: Column, misfit: Column) -> Column:
-    unreadable = raw.isNull() | raw[_UNREADABLE].isNotNull()
-    is_null = text.isNull() | text.rlike(r"\A[ \t\r\n]*null[ \t\r\n]*\z")
-    return F.when(unreadable, F.when(is_null, NULL).otherwise(CORRUPT)).when(misfit, CORRUPT).otherwise(OK)
+def _parse(text: Column, schema: str) -> Column:
+    """The object in ``text``, or null if any part of it does not fit ``schema``."""
+    parsed = F.from_json(text, f"{schema}, {_UNREADABLE} string", _READ_OPTIONS)
+    return _let(parsed, lambda value: F.when(value[_UNREADABLE].isNull(), value))
+
+
+def _with_numbers(loose: Column) -> Column:
+    """Convert the numbers of an event that were read as text; null if one of them is no number."""
+    conversions = {
+        **dict.fromkeys(_COUNTERS, _integer),
+        **{f"{place}.frame": _integer for place in _LOCATIONS},
+        **{f"{place}.{field}": _double for place in _LOCATIONS for field in _COORDINATES},
+    }
+    texts = {path: reduce(getitem, path.split("."), loose) for path in conversions}
+    numbers = {path: convert(texts[path]) for path, convert in conversions.items()}
+
+    def location(place: str) -> Column:
+        fields = [numbers[f"{place}.{field}"].alias(field) for field in ("frame", *_COORDINATES)]
+        return F.when(loose[place].isNotNull(), F.struct(*fields)).alias(place)
+
+    typed = F.struct(
+        *(numbers[counter].alias(counter) for counter in _COUNTERS),
+        *map(location, _LOCATIONS),
+        *(loose[member].alias(member) for member in (*_ITEMS, "subtypes", _UNREADABLE)),
+    )
+    has_misfit = _any(texts[path].isNotNull() & numbers[path].isNull() for path in conversions)
+    return F.when(loose.isNotNull() & ~has_misfit, typed)
 
 
-def _double(leaf: Column) -> Column:
-    """A leaf as a number. The cast alone would also take words such as ``inf`` and ``1d``."""
-    ends_in_digit = F.substring(F.rtrim(leaf), -1, 1).between("0", "9")
-    return F.when(ends_in_digit | leaf.isin(*_NON_FINITE), leaf.try_cast("double"))
+def _double(text: Column) -> Column:
+    """The cast alone would also take words such as ``inf`` and ``1d``."""
+    return F.when(text.rlike(r"\d\s*\z") | text.isin(*_NON_FINITE), text.try_cast("double"))
 
 
-def _integer(leaf: Column) -> Column:
-    return _double(leaf).try_cast("int")
+def _integer(text: Column) -> Column:
+    return _double(text).try_cast("int")
 
 
-def _items_hold_container(text: Column, raw: Column, subtypes: Column) -> Column:
-    """Whether an id or a name is an object or a list.
+def _holds_container(text: Column, leaf: Column, path: str) -> Column:
+    """Whether the member at ``path``, which was read as the string ``leaf``, is really an object or a list.
 
-    Read as text, such a value cannot be told from a string that starts with a bracket. Those rare
-    records are parsed a second time, as variants, which keep the JSON type.
+    Only a string that starts with a bracket can be, and only then is the text parsed again to tell.
     """
+    is_suspect = leaf.startswith("{") | leaf.startswith("[")
+    return F.when(is_suspect, _is_kind(F.try_parse_json(text), f"$.{path}", "OBJECT|ARRAY"))
 
-    def suspect(item: Column) -> Column:
-        return _looks_like_container(item["id"]) | _looks_like_container(item["name"])
 
-    def confirmed(item: Column) -> Column:
-        return _is_container(item["id"]) | _is_container(item["name"])
+def _is_no_item(tag: Column) -> Column:
+    leaves = [_is_kind(tag, path, "OBJECT|ARRAY") for path in ("$.id", "$.name")]
+    return _any([~_is_kind(tag, "$", "OBJECT|VOID"), *leaves])
 
-    tags = F.coalesce(
-        F.try_variant_get(raw["subtypes"], "$", f"array<{_ANY_ITEM}>"),
-        F.array(F.try_variant_get(raw["subtypes"], "$", _ANY_ITEM)),
-    )
-    items = F.concat(F.array(*(_member(text, item, _ANY_ITEM) for item in _ITEMS)), tags)
-    suspects = [*(suspect(raw[item]) for item in _ITEMS), F.exists(subtypes["items"], suspect)]
-    return F.when(_any(suspects), F.exists(items, confirmed))
+
+def _is_kind(variant: Column, path: str, kinds: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(variant, path, "variant")).rlike(f"^({kinds})")
+
+
+def _judge(text: Column, parsed: Column, misfits: list[Column], **fields: Column) -> Column:
+    """The ``status`` with the ``fields``, which are null unless it is ``ok``."""
+    is_null = text.isNull() | text.rlike(r"\A[ \t\r\n]*null[ \t\r\n]*\z")
+    refused = F.struct(F.when(is_null, NULL).otherwise(CORRUPT).alias("status"), *map(F.lit(None).alias, fields))
+    readable = F.struct(F.lit(OK).alias("status"), *(value.alias(name) for name, value in fields.items()))
+    return F.when(_any([parsed.isNull(), *misfits]), refused).otherwise(readable)
+
+
+def _to_json(members: dict[str, str]) -> Column:
+    return F.to_json(F.struct(*(F.col(name).alias(member) for name, member in members.items())), _WRITE_OPTIONS)
 
 
-def _looks_like_container(leaf: Column) -> Column:
-    return leaf.isNotNull() & (leaf.startswith("{") | leaf.startswith("["))
+def _is_extreme(number: Column) -> Column:
+    """Whether Java before version 19 may write the double with more digits than it needs."""
+    return F.abs(number).between(1e15, sys.float_info.max) | F.abs(number).between(sys.float_info.min, 1e-4)
 
 
-def _is_container(value: Column) -> Column:
-    return F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")
+def _shorten(text: Column, number: Column) -> Column:
+    """Rewrite ``number``, where it is a coordinate in the JSON ``text``, in the fewest digits that equal it."""
+    forms = F.array(*(F.format_string(f"%.{decimals}E", number) for decimals in range(1, 17)))
+    shortest = F.filter(forms, lambda form: form.cast("double") == number)[0]
+    written = F.concat(F.lit('(?<="(?:time|x|y)":)\\Q'), number.cast("string"), F.lit("\\E(?=[,}])"))
+    return F.regexp_replace(text, written, F.regexp_replace(shortest, r"E\+?(-?)0*", "E$1"))
 
 
-def _member(text: Column, member: str, as_type: str) -> Column:
-    return F.try_variant_get(F.try_parse_json(text), f"$.{member}", as_type)
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def _any(tests: Iterable[Column]) -> Column:

@@ -11,7 +11,7 @@ from touchline.operators.ordered import match_order
 from touchline.operators.pressure import pressure_alerts
 from touchline.operators.score import running_score
 from touchline.rules import DEFAULT_RULE, HOME_TEAM_ID, PressureRule
-from touchline.session import default_settings, listing_settings
+from touchline.session import listing_settings, temporary_settings
 from touchline.sources import files
 
 _FEED_TABLE = "seq bigint, match_id string, message string, feed string, feed_day date"
@@ -50,8 +50,9 @@ def rebuild_feeds(
 
 def read_feed_table(spark: SparkSession, table: str) -> DataFrame:
     """The feed table as it was last rebuilt."""
-    with default_settings(spark, listing_settings(spark)):
-        return spark.read.schema(_FEED_TABLE).parquet(f"{table}/{files.children(spark, table)[-1]}")
+    newest = files.children(spark, table)[-1]
+    with temporary_settings(spark, listing_settings(spark)):
+        return spark.read.schema(_FEED_TABLE).parquet(f"{table}/{newest}")
 
 
 def daily_summary(entries: DataFrame) -> DataFrame:

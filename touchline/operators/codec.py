@@ -1,5 +1,8 @@
 """Topic records to typed rows and back. These operators are stateless, so they also work on streams."""
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +25,8 @@ def decode_events(records: DataFrame, strict: bool = False) -> DataFrame:
     The event columns are null unless the status is ``ok``. With ``strict``, a corrupt record fails
     the job.
     """
-    text, raw, tags = F.col("record_value"), F.col("_raw"), F.col("_tags")
-    parsed = evaluate_once(evaluate_once(records, "_raw", wire.raw_event(text)), "_tags", wire.raw_subtypes(raw))
-    columns = {**wire.event_columns(raw, tags), "subtypes_shape": wire.subtypes_shape(raw)}
-    return _judged(parsed, wire.event_status(text, raw, tags), columns, strict).drop("_raw", "_tags")
+    columns = {name: f"event.{name}" for name in EVENT_MEMBERS} | {"subtypes_shape": "subtypes_shape"}
+    return _decode(records, wire.decode_event, columns, strict)
 
 
 def decode_insights(records: DataFrame, strict: bool = False) -> DataFrame:
@@ -34,10 +35,7 @@ def decode_insights(records: DataFrame, strict: bool = False) -> DataFrame:
     The match comes from the record's value, never from its key. With ``strict``, a corrupt record
     fails the job.
     """
-    text, raw = F.col("record_value"), F.col("_raw")
-    parsed = evaluate_once(records, "_raw", wire.raw_insight(text))
-    columns = {column: raw[member] for column, member in INSIGHT_MEMBERS.items()}
-    return _judged(parsed, wire.insight_status(text, raw), columns, strict).drop("_raw")
+    return _decode(records, wire.decode_insight, {name: f"insight.{name}" for name in INSIGHT_MEMBERS}, strict)
 
 
 def readable(decoded: DataFrame) -> DataFrame:
@@ -69,7 +67,7 @@ def events_in(records: DataFrame, mentioning: str | None = None) -> DataFrame:
     that cannot hold that name are left unparsed.
     """
     if mentioning:
-        records = records.where(wire.may_mention(F.col("record_value"), [mentioning]))
+        records = records.where(wire.may_mention(F.col("record_value"), mentioning))
     return as_events(decode_events(records))
 
 
@@ -134,11 +132,17 @@ def standardize_insights(records: DataFrame) -> DataFrame:
     return encoded.select("log_offset", "record_key", value.alias("record_value"))
 
 
-def _judged(parsed: DataFrame, status: Column, columns: dict[str, Column], strict: bool) -> DataFrame:
-    judged = evaluate_once(parsed, "status", status)
-    is_ok, is_corrupt = F.col("status") == wire.OK, F.col("status") == wire.CORRUPT
+def _decode(records: DataFrame, decoder: Callable[[Column], Column], paths: dict[str, str], strict: bool) -> DataFrame:
+    decoded = evaluate_once(records, "_decoded", _applied_to_value(decoder))
+    is_corrupt = F.col("_decoded.status") == wire.CORRUPT
     if strict:
         complaint = F.format_string("corrupt record at offset %d: %s", "log_offset", "record_value")
-        judged = judged.where(F.assert_true(~is_corrupt, complaint).isNull())
-    typed = {name: F.when(is_ok, column) for name, column in columns.items()}
-    return judged.withColumns({**typed, "corrupt_record": F.when(is_corrupt, F.col("record_value"))})
+        decoded = decoded.where(F.assert_true(~is_corrupt, complaint).isNull())
+    columns = {name: F.col(f"_decoded.{path}") for name, path in {"status": "status", **paths}.items()}
+    return decoded.withColumns({**columns, "corrupt_record": F.when(is_corrupt, F.col("record_value"))}).drop("_decoded")
+
+
+@cache
+def _applied_to_value(decoder: Callable[[Column], Column]) -> Column:
+    """A decoder's expression has hundreds of nodes, so it is built only once."""
+    return decoder(F.col("record_value"))

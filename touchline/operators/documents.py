@@ -4,6 +4,8 @@ A file is accepted or rejected whole. It is parsed and judged within its own row
 shuffles.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +26,9 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     element is corrupt) or ``ok``. Each element has a ``status`` of its own and the typed ``event``.
     """
     # The parser stops after the first value, so a marker behind the body shows up trailing text.
-    tree = F.col("_tree")
     parsed = evaluate_once(documents, "_tree", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",true]"))))
-    is_json = F.try_variant_get(tree, "$[1]", "boolean") & F.try_variant_get(tree, "$[2]", "variant").isNull()
-    texts = F.when(is_json, _element_texts(F.col("body"), tree))
-    parsed = evaluate_once(parsed, "events", _decode_all(texts))
+    is_json = F.try_variant_get("_tree", "$[1]", "boolean") & F.try_variant_get("_tree", "$[2]", "variant").isNull()
+    parsed = evaluate_once(parsed, "events", F.when(is_json, _decoded_elements()))
     status = (
         F.when(~is_json.eqNullSafe(True), "not_json")
         .when(F.col("events").isNull(), "no_data")
@@ -88,28 +88,15 @@ def document_events(parsed: DataFrame, default_match: str = DEFAULT_MATCH) -> Da
     )
 
 
-def _element_texts(body: Column, tree: Column) -> Column:
-    """The JSON text of each element of ``data``: null for a null, and empty for what is no object."""
-    objects = F.try_variant_get(tree, "$[0].data", f"array<{_ANY_OBJECT}>")
+@cache
+def _decoded_elements() -> Column:
+    """Decode the text of each element of ``data``. The variant ``_tree`` tells objects from strings."""
+    objects = F.try_variant_get("_tree", "$[0].data", f"array<{_ANY_OBJECT}>")
     listed = F.zip_with(
-        F.from_json(body, "data array<string>")["data"],
+        F.from_json("body", "data array<string>")["data"],
         objects,
         lambda text, as_object: F.when(text.isNull() | as_object.isNotNull(), text).otherwise(""),
     )
-    is_lone_object = F.try_variant_get(tree, "$[0].data", _ANY_OBJECT).isNotNull()
-    lone = F.array(F.from_json(body, "data string")["data"])
-    return F.when(objects.isNotNull(), listed).when(is_lone_object, lone)
-
-
-def _decode_all(texts: Column) -> Column:
-    def judge(each: Column) -> Column:
-        return each.withField("status", wire.event_status(each["text"], each["raw"], each["tags"]))
-
-    def finish(each: Column) -> Column:
-        columns = wire.event_columns(each["raw"], each["tags"])
-        event = F.struct(*(column.alias(name) for name, column in columns.items()))
-        return F.struct(each["status"].alias("status"), F.when(each["status"] == wire.OK, event).alias("event"))
-
-    raws = F.transform(texts, lambda text: F.struct(text.alias("text"), wire.raw_event(text).alias("raw")))
-    tagged = F.transform(raws, lambda each: each.withField("tags", wire.raw_subtypes(each["raw"])))
-    return F.transform(F.transform(tagged, judge), finish)
+    is_lone_object = F.try_variant_get("_tree", "$[0].data", _ANY_OBJECT).isNotNull()
+    lone = F.array(F.from_json("body", "data string")["data"])
+    return F.transform(F.when(objects.isNotNull(), listed).when(is_lone_object, lone), wire.decode_event)

@@ -150,6 +150,10 @@ class KeyOrder:
         """The sliced rows of the crowded keys."""
         return self.sliced(rows).where(F.xxhash64(*self.key).isin(list(self.cuts)))
 
+    def prepared(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` that are costly to compute if there are cuts, for then a scan reads them twice."""
+        return materialize(rows, "rows") if self.cuts else rows
+
     def scan(self, rows: DataFrame, **results: Running) -> DataFrame:
         """Add one column for each running value. Consecutive scans share their shuffle."""
         if not self.cuts:

@@ -13,9 +13,8 @@ def player_totals(events: DataFrame) -> DataFrame:
     """Each player's totals, under the name by which the player is mentioned most often."""
     deeds = ("passes", "carries", "shots", "goals", "cards")
     counts = ["passes", "passes_received", *deeds[1:]]
-    mentions = events.where(is_typed()).select(
-        "match_id", *event_flags(*deeds), F.posexplode(F.array("from_player", "to_player")).alias("role", "player")
-    )
+    typed = events.where(is_typed()).select("match_id", "from_player", "to_player", *event_flags(*deeds))
+    mentions = typed.select("*", F.posexplode(F.array("from_player", "to_player")).alias("role", "player"))
     acted = F.col("role") == 0
     appearances = (
         mentions.where(F.col("player.id").isNotNull())

@@ -84,7 +84,7 @@ def alert_outcomes(events: DataFrame, rule: PressureRule = DEFAULT_RULE) -> Data
     identity = ["seq", "match_id", "team", "period_no"]
     counts = {"actions": F.lit(True), "shots": is_type("SHOT"), "goals": is_goal()}
     actions = on_ball_actions(events, rule, **counts).select(*identity, *counts)
-    alerts = pressure_alerts(events, rule, order, period_no=F.col("period_no")).select(*identity)
+    alerts = order.prepared(pressure_alerts(events, rule, order, period_no=F.col("period_no")).select(*identity))
     # An alert joins the actions as a row that counts nothing, just ahead of the action that raised it.
     rows = actions.unionByName(alerts.withColumns(dict.fromkeys(counts, F.lit(False))))
     backward = order.then_by("actions").backward()

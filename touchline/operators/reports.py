@@ -57,7 +57,7 @@ def match_timeline(events: DataFrame, rule: PressureRule = DEFAULT_RULE) -> Data
         F.when(is_goal(), "goal").when(is_type("SHOT"), "shot").otherwise("card").alias("kind"),
         F.when(is_goal(), side(is_home())).alias("side"),
     )
-    alerts = pressure_alerts(events, rule, order).drop("insight").withColumn("kind", F.lit("pressure"))
+    alerts = order.prepared(pressure_alerts(events, rule, order).drop("insight")).withColumn("kind", F.lit("pressure"))
     moments = plays.unionByName(alerts, allowMissingColumns=True).withColumn("is_play", F.col("kind") != "pressure")
     story = tally(moments, order.then_by("is_play"), moment_no=numbering())
     return story.select("match_id", "moment_no", "seq", "kind", "team", "match_clock", "goals_home", "goals_away")
@@ -68,7 +68,7 @@ def game_state_splits(events: DataFrame, rule: PressureRule = DEFAULT_RULE) -> D
     order = match_order(events)
     counts = ("events", "passes", "shots", "goals", "cards")
     plays = events.where(is_typed()).select("seq", match_key(), is_home().alias("is_home"), *event_flags(*counts))
-    alerts = pressure_alerts(events, rule, order, is_home=is_home()).select(
+    alerts = order.prepared(pressure_alerts(events, rule, order, is_home=is_home())).select(
         "seq", "match_id", "is_home", *(F.lit(False).alias(name) for name in counts)
     )
     rows = plays.unionByName(alerts).withColumn("alerts", ~F.col("events"))

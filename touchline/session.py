@@ -9,12 +9,17 @@ SLICE_ROWS = "spark.touchline.sliceRows"
 BATCH_BYTES = "spark.touchline.batchBytes"
 BROKERS = "spark.touchline.brokers"
 
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every column expression makes large plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the library's jobs. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("touchline").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("touchline").config(map={**_SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -28,19 +33,37 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCH_BYTES, str(spark.sparkContext.defaultParallelism * 32 * 2**20)))
 
 
+def left_unset(spark: SparkSession, settings: Mapping[str, object]) -> dict[str, object]:
+    """Those of ``settings`` for which the session's owner has made no choice."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
+def listing_settings(spark: SparkSession) -> dict[str, object]:
+    """Settings to list many paths with a task for each core, where Spark would start one for each path."""
+    tasks = spark.sparkContext.defaultParallelism
+    return left_unset(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``settings`` that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, str(settings[name]))
+def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply ``settings`` for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
-def listing_settings(spark: SparkSession) -> dict[str, object]:
-    """List many paths with a task for each core, where Spark would start one for each path."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+def side_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like ``spark`` with further ``settings``, for work that outlasts the call that starts it."""
+    session = spark.newSession()
+    for name, value in (*(spark.conf.getAll.items() - session.conf.getAll.items()), *settings.items()):
+        if spark.conf.isModifiable(name) or name in (SLICE_ROWS, BATCH_BYTES):
+            session.conf.set(name, str(value))
+    return session

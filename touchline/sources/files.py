@@ -84,6 +84,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def mounted_path(spark: SparkSession, location: str) -> str | None:
+    """The operating system's path for ``location``, unless it is in a store such as HDFS or S3."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toUri().getPath() if system.getUri().getScheme() == "file" else None
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents, where they are missing."""
     system, path = _resolve(spark, folder)

@@ -1,14 +1,19 @@
 """A folder of match files as rows of :data:`touchline.schemas.DOCUMENTS`."""
 
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.session import default_settings, listing_settings
+from touchline.session import listing_settings, side_session, temporary_settings
 from touchline.sources import files
 
 _MANIFEST = "document_id bigint, match_id string, delivered_at timestamp"
+_NUMBER_IN_PATH = r"/document_id=(-?\d+)(\.json|/[^/]*)$"
+_NAME_IN_PATH = r"([^/]*?)(\.[^./]*)?$"
 
 
 @dataclass(frozen=True)
@@ -16,12 +21,12 @@ class MatchFolder:
     """Match files at any depth under ``folder``, one JSON document in each.
 
     A file does not say which match it holds. That comes from the ``manifest``, a Parquet table of
-    ``document_id``, ``match_id`` and ``delivered_at`` for files in sub-folders ``document_id=<n>``, or
-    with ``match_from_name`` from the file's name. Other files have no match, an id that is derived
-    from their path, and their time of modification as time of delivery.
+    ``document_id``, ``match_id`` and ``delivered_at`` for the files ``document_id=<n>.json`` (or the one
+    file in a folder ``document_id=<n>``), or with ``match_from_name`` from the file's name. Other files
+    have no match, an id that is derived from their path, and their time of modification as time of delivery.
 
     Files are read as whole texts and parsed by :func:`touchline.operators.documents.parse_documents`,
-    so that a rejected file can be quarantined with its text.
+    so that a rejected file can be quarantined with its text. Spark passes over files of no bytes.
     """
 
     spark: SparkSession
@@ -31,29 +36,33 @@ class MatchFolder:
 
     @classmethod
     def export(cls, documents: DataFrame, location: str) -> "MatchFolder":
-        """Write a table of documents out as files with a manifest. Copies of a row become one file."""
+        """Write a table of documents out as files, each ending in a line break, and a manifest.
+
+        Copies of a row become one file.
+        """
         spark = documents.sparkSession
         exported = cls(spark, f"{location}/files", f"{location}/manifest")
         bodies = documents.select("document_id", "body").dropDuplicates(["document_id"])
         deliveries = documents.select("document_id", "match_id", "delivered_at").distinct()
         files.write_once(spark, exported.manifest, deliveries.write.parquet)
-        files.write_once(spark, exported.folder, bodies.write.partitionBy("document_id").text)
+        files.write_once(spark, exported.folder, lambda staging: _write_bodies(bodies, staging))
         return exported
 
     def read(self) -> DataFrame:
         """The files that are there now."""
-        return self.identify(self._texts(self.spark.read))
+        with temporary_settings(self.spark, listing_settings(self.spark)):
+            return self.identify(self._texts(self.spark.read))
 
     def stream(self) -> DataFrame:
         """Each file once, as it arrives. Pass the batches to :meth:`identify`."""
-        return self._texts(self.spark.readStream)
+        return self._texts(side_session(self.spark, listing_settings(self.spark)).readStream)
 
     def identify(self, texts: DataFrame) -> DataFrame:
         """Turn the texts of files into documents, by the manifest as it is now."""
-        numbered = F.regexp_extract("path", r"/document_id=(-?\d+)/[^/]*$", 1).try_cast("bigint")
-        name = F.url_decode(F.replace(F.regexp_extract("path", r"([^/]*?)(\.[^./]*)?$", 1), F.lit("+"), F.lit("%2B")))
+        number = F.regexp_extract("path", _NUMBER_IN_PATH, 1).try_cast("bigint")
+        name = F.url_decode(F.replace(F.regexp_extract("path", _NAME_IN_PATH, 1), F.lit("+"), F.lit("%2B")))
         documents = texts.select(
-            F.coalesce(numbered, F.xxhash64("path")).alias("document_id"),
+            F.coalesce(number, F.xxhash64("path")).alias("document_id"),
             F.when(F.lit(self.match_from_name), name).alias("match_id"),
             F.col("modified_at").alias("delivered_at"),
             "body",
@@ -61,11 +70,27 @@ class MatchFolder:
         if self.manifest is None:
             return documents
         listed = texts.sparkSession.read.schema(_MANIFEST).parquet(self.manifest)
-        known = [F.coalesce(listed[column], documents[column]).alias(column) for column in ("match_id", "delivered_at")]
+        known = [F.coalesce(listed[name], documents[name]).alias(name) for name in ("match_id", "delivered_at")]
         return documents.join(listed, "document_id", "left").select("document_id", *known, "body")
 
     def _texts(self, reader) -> DataFrame:
-        with default_settings(self.spark, listing_settings(self.spark)):
-            texts = reader.schema("body string").text(self.folder, wholetext=True, recursiveFileLookup=True)
+        texts = reader.schema("body string").text(self.folder, wholetext=True, recursiveFileLookup=True)
         modified = F.col("_metadata.file_modification_time").alias("modified_at")
         return texts.select(F.col("_metadata.file_path").alias("path"), modified, "body")
+
+
+def _write_bodies(bodies: DataFrame, folder: str) -> None:
+    """On a mounted file system the tasks write plain files; Spark's writer needs a folder for each."""
+    mounted = files.mounted_path(bodies.sparkSession, folder)
+    if mounted is None:
+        bodies.write.partitionBy("document_id").text(folder)
+        return
+
+    def write(rows: Iterator[Row]) -> None:
+        draft = Path(mounted, f".draft-{uuid.uuid4().hex}")
+        for document_id, body in rows:
+            draft.write_bytes(body + b"\n")
+            draft.replace(Path(mounted, f"document_id={document_id}.json"))
+
+    files.make_folder(bodies.sparkSession, folder)
+    bodies.withColumn("body", F.col("body").cast("binary")).foreachPartition(write)

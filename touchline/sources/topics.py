@@ -12,6 +12,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.operators.joins import lookup
 from touchline.operators.ordered import KeyOrder, numbering
@@ -49,11 +50,12 @@ class FileTopic:
 
     def read(self) -> DataFrame:
         """All records so far, with their ``key_position``."""
-        return self._load(self.spark.read)
+        files.make_folder(self.spark, self.folder)
+        return self.spark.read.schema(_STORED_RECORDS).parquet(self.folder, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
         """All records from the earliest on, in bounded batches that keep each key's order."""
-        return self._load(self.spark.readStream.option("maxBytesPerTrigger", batch_bytes(self.spark)))
+        return stream_log(self.spark, self.folder, _STORED_RECORDS)
 
     def publish(self, records: DataFrame, order: Sequence[str], name: str) -> None:
         """Add ``records``, each key's in ``order`` and numbered on from where that key left off.
@@ -74,10 +76,6 @@ class FileTopic:
         position = F.coalesce("last_position", F.lit(-1)) + F.col("number")
         return lookup(numbered, ends, ["record_key"]).withColumn("key_position", position)
 
-    def _load(self, reader) -> DataFrame:
-        files.make_folder(self.spark, self.folder)
-        return reader.schema(_STORED_RECORDS).option("recursiveFileLookup", True).parquet(self.folder)
-
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -160,7 +158,12 @@ def append_in_order(rows: DataFrame, folder: str, order: Sequence[str], name: st
 
 def replay(rows: DataFrame, folder: str, order: Sequence[str], name: str = "replay") -> DataFrame:
     """Add stored ``rows``, unchanged, to a log folder and return that log as a stream in ``order``."""
-    spark = rows.sparkSession
     append_in_order(rows, folder, order, name)
-    options = {"maxBytesPerTrigger": batch_bytes(spark), "recursiveFileLookup": True}
-    return spark.readStream.schema(rows.schema).options(**options).parquet(folder)
+    return stream_log(rows.sparkSession, folder, rows.schema)
+
+
+def stream_log(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The Parquet files under ``folder`` as a stream, oldest first, in batches of bounded size."""
+    files.make_folder(spark, folder)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark))
+    return reader.parquet(folder, recursiveFileLookup=True)

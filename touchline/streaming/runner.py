@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.session import default_settings, listing_settings
+from touchline.session import left_unset, temporary_settings
 from touchline.sources import files
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -55,18 +56,25 @@ class StreamRun:
         if files.children(spark, self.folder(job)) and not files.exists(spark, checkpoint):
             raise ValueError(f"{self.folder(job)} was written from another checkpoint than {checkpoint}")
 
+        # Spark turns adaptive execution off in a stateful stream, but ``write`` needs it against skew.
+        adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
+
         def process(batch: DataFrame, batch_id: int) -> None:
-            with files.scratch_scope(spark):
+            with files.scratch_scope(spark), temporary_settings(batch.sparkSession, adaptive):
                 try:
                     if not cache or batch.persist().count():
                         write(batch, batch_id)
                 finally:
                     batch.unpersist()
 
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
-        with default_settings(spark, _stream_settings(spark)):
-            return writer.queryName(checkpoint).foreachBatch(process).start()
+        writer = stream.writeStream.outputMode(mode).trigger(**trigger_for(self.interval)).foreachBatch(process)
+        with temporary_settings(spark, left_unset(spark, _stream_settings(spark))):
+            return writer.start(queryName=checkpoint, checkpointLocation=checkpoint)
+
+
+def trigger_for(interval: str | None) -> dict[str, object]:
+    """Look for input every ``interval``, or without one work off what is there and stop."""
+    return {"processingTime": interval} if interval else {"availableNow": True}
 
 
 def finish(queries: Iterable[StreamingQuery]) -> None:
@@ -92,5 +100,4 @@ def _stream_settings(spark: SparkSession) -> dict[str, object]:
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-        **listing_settings(spark),
     }

@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from touchline.sources import files
 
+_CONSOLE_LINES = 1_000
+
 
 def batch_name(batch_id: int) -> str:
     """The folder of a micro-batch. Readers see its number as the column ``batch``."""
@@ -20,8 +24,7 @@ def read_rows(spark: SparkSession, table: str, columns: str) -> DataFrame:
     """The ``columns`` (as DDL) of a table that a stream writes; no rows if it has written none."""
     if not files.exists(spark, table):
         return spark.createDataFrame([], columns)
-    rows = spark.read.schema(columns).parquet(table)
-    return rows.select(*spark.createDataFrame([], columns).columns)
+    return spark.read.schema(columns).parquet(table).select(*StructType.fromDDL(columns).names)
 
 
 def append_feed(rows: DataFrame, feed: str, batch_id: int) -> None:
@@ -44,3 +47,11 @@ def read_lines(spark: SparkSession, feed: str) -> DataFrame:
     """A feed's text, with one row and the column ``message`` for each line."""
     files.make_folder(spark, f"{feed}/lines")
     return spark.read.text(f"{feed}/lines", recursiveFileLookup=True).toDF("message")
+
+
+def watch_feed(spark: SparkSession, feed: str, trigger: dict[str, object]) -> StreamingQuery:
+    """Show a feed's lines on the console as they are written."""
+    files.make_folder(spark, f"{feed}/lines")
+    lines = spark.readStream.text(f"{feed}/lines", recursiveFileLookup=True).toDF("message")
+    console = lines.writeStream.format("console").options(truncate=False, numRows=_CONSOLE_LINES)
+    return console.trigger(**trigger).start(checkpointLocation=files.scratch_folder(spark, "console"))
