@@ -166,7 +166,13 @@ def _is_extreme(number: Column) -> Column:
 
 def _shorten(text: Column, number: Column) -> Column:
     """Rewrite ``number``, where it is a coordinate in the JSON ``text``, in the fewest digits that equal it."""
-    forms = F.array(*(F.format_string(f"%.{decimals}E", number) for decimals in range(1, 17)))
+
+    def nearest_and_cut(decimals: Column) -> Column:
+        nearest = F.printf(F.format_string("%%.%dE", decimals), number)
+        cut = F.regexp_replace(F.format_string("%.16E", number), F.format_string(r"(?<=\.\d{%d})\d+", decimals), "")
+        return F.array(nearest, cut)
+
+    forms = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(16)), nearest_and_cut))
     shortest = F.filter(forms, lambda form: form.cast("double") == number)[0]
     written = F.concat(F.lit('(?<="(?:time|x|y)":)\\Q'), number.cast("string"), F.lit("\\E(?=[,}])"))
     return F.regexp_replace(text, written, F.regexp_replace(shortest, r"E\+?(-?)0*", "E$1"))

@@ -54,8 +54,8 @@ class Running(NamedTuple):
 
 
 def total(value: Column) -> Running:
-    """The sum of ``value`` up to and including each row. A true counts as 1."""
-    return _aggregate(value.cast("bigint"), F.sum, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
+    """The sum of ``value`` up to and including each row. A true counts as 1, a null as 0."""
+    return _aggregate(F.zeroifnull(value.cast("bigint")), F.sum, lambda own, earlier: own + F.zeroifnull(earlier))
 
 
 def numbering() -> Running:

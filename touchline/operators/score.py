@@ -36,7 +36,7 @@ def running_score(
 
 def tally(moments: DataFrame, order: KeyOrder, **more: Running) -> DataFrame:
     """Add ``goals_home`` and ``goals_away``, the rows so far with each ``side``, and ``more`` running values."""
-    counts = {f"goals_{name}": total(F.col("side").eqNullSafe(name)) for name in ("home", "away")}
+    counts = {f"goals_{name}": total(F.col("side") == name) for name in ("home", "away")}
     return order.scan(moments, **counts, **more)
 
 
