@@ -12,6 +12,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.builders import event, events_frame, goal, item, location, record, records_frame, values
+from touchline.functions.wire import is_plain_event
 from touchline.operators import codec
 from touchline.schemas import EVENT_MEMBERS
 
@@ -78,6 +79,17 @@ def test_null_records_are_told_from_corrupt_ones(spark, decode, misfits):
     assert all(row.team is None for row in rows)
 
 
+def test_the_shortcut_for_plain_records_misses_no_corrupt_one(spark):
+    rng = random.Random(0)
+    plain = codec.encode_events(events_frame(spark, [goal(from_player=item("Zé"))])).first().record_value
+    typos = ["", '"', "\\", "\n", "0", "9" * 10, "-", ".", ",", "{", "}", "[", "null"]
+    damaged = [plain[:at] + rng.choice(typos) + plain[at + cut :] for at in range(len(plain)) for cut in (0, 1, 1, 3)]
+    records = topic(spark, [plain, *damaged])
+    assert records.where(is_plain_event(F.col("record_value"))).orderBy("log_offset").first().log_offset == 0
+    by_full_decoding = codec.corrupt(codec.decode_events(records))
+    assert values(codec.corrupt_events(records), "log_offset") == values(by_full_decoding, "log_offset")
+
+
 @pytest.mark.parametrize("decode", [codec.decode_events, codec.decode_insights])
 def test_strict_decoding_fails_on_a_corrupt_record_even_if_only_good_ones_are_asked_for(spark, decode):
     assert decode(topic(spark, ["{}", None]), strict=True).count() == 2

@@ -26,6 +26,7 @@ _WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
 _COUNTERS = ("index", "period")
 _ITEMS = ("team", "type", "from", "to")
+_LEAVES = ("id", "name")
 _LOCATIONS = ("start", "end")
 _COORDINATES = ("time", "x", "y")
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
@@ -39,7 +40,8 @@ def decode_event(text: Column) -> Column:
         as_list = F.try_variant_get(subtypes, "$", "array<variant>")
         is_given = subtypes.isNotNull() & ~F.is_variant_null(subtypes)
         tags = F.when(is_given, F.coalesce(as_list, F.array(subtypes)))
-        misfits = [_holds_container(text, parsed[item][leaf], f"{item}.{leaf}") for item in _ITEMS for leaf in ("id", "name")]
+        whole = F.try_parse_json(text)
+        misfits = [_holds_container(whole, parsed[item][leaf], f"{item}.{leaf}") for item in _ITEMS for leaf in _LEAVES]
         members = {
             "subtypes": F.transform(tags, lambda tag: F.try_variant_get(tag, "$", ITEM)),
             **{counter: F.coalesce(parsed[counter], F.lit(0)) for counter in _COUNTERS},
@@ -57,7 +59,8 @@ def decode_insight(text: Column) -> Column:
     """A struct of ``status`` and the ``insight``, in which numbers and booleans have become text."""
 
     def finish(parsed: Column) -> Column:
-        misfits = [_holds_container(text, parsed[member], member) for member in INSIGHT_MEMBERS.values()]
+        whole = F.try_parse_json(text)
+        misfits = [_holds_container(whole, parsed[member], member) for member in INSIGHT_MEMBERS.values()]
         insight = F.struct(*(parsed[member].alias(name) for name, member in INSIGHT_MEMBERS.items()))
         return _judge(text, parsed, misfits, insight=insight)
 
@@ -85,6 +88,20 @@ def may_mention(text: Column, word: str) -> Column:
     return _any(text.contains(needle) for needle in (word, "\\u004", "\\u005"))
 
 
+def is_plain_event(text: Column) -> Column:
+    """A cheap test that is true only for readable events, and for nearly all that :func:`event_json` writes."""
+
+    def json_object(members: dict[str, str]) -> str:
+        return r"\{" + ",".join(f'"{member}":(?:{value}|null)' for member, value in members.items()) + r"\}"
+
+    integer = r"-?(?:0|[1-9]\d{0,8})"
+    item = json_object(dict.fromkeys(_LEAVES, r'"[^"\\\x00-\x1f]{0,999}+"'))
+    location = json_object({"frame": integer} | dict.fromkeys(_COORDINATES, integer + r"\.\d{1,20}"))
+    forms = dict.fromkeys(_COUNTERS, integer) | dict.fromkeys(_ITEMS, item) | dict.fromkeys(_LOCATIONS, location)
+    forms["subtypes"] = rf"\[(?:{item}(?:,{item}){{0,9}})?\]"
+    return text.rlike(r"\A" + json_object({member: forms[member] for member in EVENT_MEMBERS.values()}) + r"\z")
+
+
 def _event_schema(integer: str, double: str) -> str:
     location = f"struct<frame: {integer}, time: {double}, x: {double}, y: {double}>"
     types = dict.fromkeys(_COUNTERS, integer) | dict.fromkeys(_LOCATIONS, location) | dict.fromkeys(_ITEMS, ITEM)
@@ -129,22 +146,21 @@ def _integer(text: Column) -> Column:
     return _double(text).try_cast("int")
 
 
-def _holds_container(text: Column, leaf: Column, path: str) -> Column:
-    """Whether the member at ``path``, which was read as the string ``leaf``, is really an object or a list.
+def _holds_container(value: Column, leaf: Column, path: str) -> Column:
+    """Whether the member of the variant ``value`` that was read as the string ``leaf`` is an object or a list.
 
-    Only a string that starts with a bracket can be, and only then is the text parsed again to tell.
+    Only a string that starts with a bracket can be, and only then is ``value`` computed.
     """
-    is_suspect = leaf.startswith("{") | leaf.startswith("[")
-    return F.when(is_suspect, _is_kind(F.try_parse_json(text), f"$.{path}", "OBJECT|ARRAY"))
+    kind = F.schema_of_variant(F.try_variant_get(value, f"$.{path}", "variant"))
+    return F.when(leaf.startswith("{") | leaf.startswith("["), kind != "STRING")
 
 
 def _is_no_item(tag: Column) -> Column:
-    leaves = [_is_kind(tag, path, "OBJECT|ARRAY") for path in ("$.id", "$.name")]
-    return _any([~_is_kind(tag, "$", "OBJECT|VOID"), *leaves])
-
+    def misfit(item: Column) -> Column:
+        leaves = [_holds_container(tag, item[leaf], leaf) for leaf in _LEAVES]
+        return _any([item.isNull() & ~F.is_variant_null(tag), *leaves])
 
-def _is_kind(variant: Column, path: str, kinds: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(variant, path, "variant")).rlike(f"^({kinds})")
+    return _let(F.try_variant_get(tag, "$", ITEM), misfit)
 
 
 def _judge(text: Column, parsed: Column, misfits: list[Column], **fields: Column) -> Column:

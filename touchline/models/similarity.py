@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.pitch import CELLS, grid_cell, is_placed
+from touchline.operators.codec import evaluate_once
 from touchline.sources.files import materialize
 
 MIN_ACTIONS = 20
@@ -54,10 +55,10 @@ def similar_players(profiles: DataFrame, k: int = 5, recall: float = 0.97) -> Da
     """For each player, the ``k`` others whose profiles have the greatest cosine with theirs."""
     norm = F.sqrt(F.aggregate("profile", F.lit(0.0), lambda so_far, count: so_far + count * count))
     unit = F.transform("profile", lambda count: count / F.col("norm")).alias("vector")
-    players = materialize(profiles.withColumn("norm", norm).select("player_id", unit), "players")
+    players = materialize(evaluate_once(profiles, "norm", norm).select("player_id", unit), "players")
 
     # Ties go to the least id, so of players with one vector only the first k + 1 can be anyone's neighbour.
-    among_equals = F.row_number().over(Window.partitionBy("vector").orderBy("player_id"))
+    among_equals = F.row_number().over(Window.partitionBy(F.xxhash64("vector")).orderBy("player_id"))
     candidates = players.withColumn("twin_no", among_equals).where(F.col("twin_no") <= k + 1).drop("twin_no")
     centres, members = _build_lists(candidates, players)
     sizes = _rows_per_list(members, len(centres))

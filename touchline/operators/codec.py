@@ -49,6 +49,11 @@ def corrupt(decoded: DataFrame) -> DataFrame:
     return rejected.select("partition_no", "log_offset", "record_key", "record_ts", "corrupt_record")
 
 
+def corrupt_events(records: DataFrame) -> DataFrame:
+    """The :func:`corrupt` records of a raw topic. Those in the producer's own form are left unparsed."""
+    return corrupt(decode_events(records.where(~wire.is_plain_event(F.col("record_value")))))
+
+
 def as_events(decoded: DataFrame) -> DataFrame:
     """The readable records in the shape of the typed event log, so that every operator takes them."""
     return readable(decoded).select(

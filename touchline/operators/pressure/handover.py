@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.ordered import SLICE, KeyOrder
-from touchline.operators.pressure.recurrence import STATE, successors
-from touchline.operators.pressure.scan import scan_slices
+from touchline.operators.pressure.recurrence import SAVED, STATE, STATE_NUMBERS, successors
+from touchline.operators.pressure.scan import saved_state, scan_slices
 from touchline.sources.files import materialize
 
 _PIECE = ["match_id", "length", SLICE]
@@ -25,16 +25,16 @@ _EXITS = f"match_id string, length bigint, {SLICE} int, exits binary, tail_seq b
 
 def detect(actions: DataFrame, order: KeyOrder, lengths: Sequence[int], thresholds: Sequence[int]) -> DataFrame:
     """As :func:`scan_slices`, but with each match's state carried from slice to slice."""
-    sliced = order.sliced(actions)
-    if order.cuts:
-        # An entry row has no place in the log, so it sorts ahead of the actions of its slice.
-        entries = _entry_states(order.crowded(actions), order.order, lengths)
-        sliced = sliced.unionByName(entries.withColumn("settled", F.lit(True)), allowMissingColumns=True)
-    return scan_slices(sliced, order.order, lengths, thresholds).where(F.col("seq").isNotNull()).drop(SLICE)
+    if not order.cuts:
+        return scan_slices(actions, order.order, lengths, thresholds)
+    entries = _entry_states(order.crowded(actions), order.order, lengths).select(*_PIECE, "team", saved_state())
+    # An entry row has no place in the log, so it sorts ahead of the actions of its slice.
+    rows = order.sliced(actions).unionByName(entries, allowMissingColumns=True)
+    return scan_slices(rows, order.order, lengths, thresholds).where(F.col("seq").isNotNull()).drop(SLICE)
 
 
 def _entry_states(actions: DataFrame, order: Sequence[str], lengths: Sequence[int]) -> DataFrame:
-    needed = {"match_id", SLICE, "seq", "clock", "settled", *order, *STATE}
+    needed = {"match_id", SLICE, "seq", "team", "clock", SAVED, *order}
     actions = actions.select(*(name for name in actions.columns if name in needed))
     pieces = materialize(_summaries(actions, order, lengths), "slices")
     continuing = pieces.where("continues").select(*_PIECE, "guess")
@@ -119,7 +119,7 @@ def _state_after(piece: dict, state: dict | None) -> dict | None:
     exits = np.frombuffer(piece["exits"], np.int64).reshape(-1, len(STATE))
     first = np.searchsorted(exits[:, 0], state["window_clock"] + piece["length"], side="right")
     if first < len(exits):
-        return state | dict(zip(STATE[1:], exits[first, 1:].tolist(), strict=True))
+        return state | dict(zip(STATE_NUMBERS, exits[first, 1:].tolist(), strict=True))
     if piece["whole"] and state["streak_pos"]:
         return state | {"streak_pos": state["streak_pos"] + piece["tail"]}
     return state | {"streak_seq": piece["tail_seq"], "streak_pos": piece["tail"]}

@@ -19,6 +19,10 @@ import pyarrow.compute as pc
 WINDOW_STATE = ("team", "window_clock", "window_seq")
 STATE = (*WINDOW_STATE, "streak_seq", "streak_pos")
 
+# A row that stands in for earlier ones brings these numbers along, packed in the array column SAVED.
+STATE_NUMBERS = STATE[1:]
+SAVED = "saved_state"
+
 
 class Links(NamedTuple):
     """For each row, the indices of its window's opener and its streak's first row, and its new state."""
@@ -53,6 +57,17 @@ def link(
     return Links(_last_marked(opens), head, position, _last_marked(decisive) >= match_start)
 
 
+def with_opening_state(rows: pa.Table) -> pa.Table:
+    """Add the state columns: a row's saved state, or else the one that it would leave as an opener."""
+    opening = (rows["clock"], rows["seq"], rows["seq"], rows["team"].is_valid())
+    numbers = np.stack([column.cast(pa.int64()).fill_null(0).to_numpy() for column in opening])
+    settled = np.zeros(len(rows), bool)
+    if SAVED in rows.column_names:
+        settled = rows[SAVED].is_valid().to_numpy()
+        numbers[:, settled] = pc.list_flatten(rows[SAVED]).to_numpy().reshape(-1, len(STATE_NUMBERS)).T
+    return pa.table([*rows.columns, *numbers, settled], [*rows.column_names, *STATE_NUMBERS, "settled"])
+
+
 def resolve(rows: pa.Table, starts: np.ndarray, length: int) -> pa.Table:
     """Replace the state columns of ordered ``rows`` by the state after each row."""
     team = rows["team"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()

@@ -7,12 +7,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from touchline.functions.clock import CLOCKS
 from touchline.functions.events import log_order, match_key, name_of
 from touchline.functions.pitch import in_attacking_third, is_action
 from touchline.operators.ordered import SLICE
-from touchline.operators.pressure.recurrence import group_starts, is_alert, resolve
+from touchline.operators.pressure.recurrence import (
+    SAVED,
+    STATE_NUMBERS,
+    group_starts,
+    is_alert,
+    resolve,
+    with_opening_state,
+)
 from touchline.rules import PressureRule
 
 # Longer than any clock's range, yet short enough to be added to a reading twice.
@@ -35,18 +43,15 @@ def timed_actions(events: DataFrame, rule: PressureRule, *payload: Column | str)
     )
 
 
-def with_opening_state(actions: DataFrame) -> DataFrame:
-    """Give each row that carries no state the one that it would leave if it opened a window."""
-    opening = {
-        "window_clock": F.col("clock"),
-        "window_seq": F.col("seq"),
-        "streak_seq": F.col("seq"),
-        "streak_pos": F.col("team").isNotNull().cast("bigint"),
-        "settled": F.lit(False),
-    }
-    return actions.withColumns(
-        {name: F.coalesce(name, value) if name in actions.columns else value for name, value in opening.items()}
-    )
+def schema_with_state(actions: DataFrame) -> StructType:
+    """The schema of ``actions`` once the state columns are added."""
+    numbers = [StructField(name, LongType()) for name in STATE_NUMBERS]
+    return StructType([*actions.schema, *numbers, StructField("settled", BooleanType())]).toNullable()
+
+
+def saved_state() -> Column:
+    """A result row's state in the form in which it can enter the detector again."""
+    return F.array(*STATE_NUMBERS).alias(SAVED)
 
 
 def raises_alert(min_actions: int | Column) -> Column:
@@ -63,28 +68,30 @@ def scan_slices(
     row of each slice, and a few others. An input row with a ``length`` takes part for that one only.
     Memory use is one Arrow batch, however long a match is.
     """
-    group = ["match_id", SLICE]
-    ordered = with_opening_state(actions.repartition(*group).sortWithinPartitions(*group, *order))
-    if "length" not in ordered.columns:
-        ordered = ordered.withColumn("length", F.lit(None).cast("bigint"))
-    length_index = ordered.columns.index("length")
+    group = [name for name in ("match_id", SLICE) if name in actions.columns]
+    ordered = actions.repartition(*group).sortWithinPartitions(F.xxhash64(*group), *group, *order)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = {length: [] for length in lengths}
         for batch in batches:
             for length in lengths:
-                own = batch.filter(pc.equal(batch["length"], length).fill_null(True))
-                if not own.num_rows:
+                own = _taking_part(pa.Table.from_batches([batch]), length)
+                if not len(own):
                     continue
-                rows = pa.Table.from_batches([*carried[length], own])
+                rows = pa.concat_tables([*carried[length], with_opening_state(own)])
                 starts = group_starts(rows, group)
                 rows = resolve(rows, starts, length)
                 keep = np.roll(starts, -1)
                 for threshold in thresholds:
                     keep |= is_alert(rows["streak_pos"].to_numpy(), threshold)
-                keep[: rows.num_rows - own.num_rows] = False
-                carried[length] = rows.take([rows.num_rows - 1]).to_batches()
-                kept = rows.filter(keep)
-                yield from kept.set_column(length_index, "length", pa.repeat(length, len(kept))).to_batches()
+                keep[: len(carried[length])] = False
+                carried[length] = [rows.take([len(rows) - 1])]
+                yield from rows.append_column("length", pa.repeat(length, len(rows))).filter(keep).to_batches()
+
+    return ordered.mapInArrow(scan, schema_with_state(actions.drop("length")).add("length", LongType()))
+
 
-    return ordered.mapInArrow(scan, ordered.schema)
+def _taking_part(rows: pa.Table, length: int) -> pa.Table:
+    if "length" not in rows.column_names:
+        return rows
+    return rows.filter(pc.equal(rows["length"], length).fill_null(True)).drop_columns("length")

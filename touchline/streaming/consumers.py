@@ -5,7 +5,7 @@ stop and resume on its own. Corrupt records stop none of them: the quarantine, o
 keeps those with their text.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def start_consumers(
         SHOTS: lambda: _start_feed(SHOTS, feeds.shot_alerts(codec.events_in(records, "SHOT")), run),
         CARDS: lambda: _start_feed(CARDS, feeds.card_alerts(codec.events_in(records, "CARD")), run),
         PRESSURE: lambda: start_pressure_monitor(records, run, rule, insights),
-        EVENT_QUARANTINE: lambda: start_quarantine(EVENT_QUARANTINE, records, codec.decode_events, run),
+        EVENT_QUARANTINE: lambda: start_copy(EVENT_QUARANTINE, codec.corrupt_events(records), run),
     }
     chosen = {name: starters[name] for name in (*names, *([EVENT_QUARANTINE] if quarantine else []))}
     return {name: start() for name, start in chosen.items()}
@@ -91,20 +91,14 @@ def start_pressure_monitor(
 
 def start_insight_feed(records: DataFrame, run: StreamRun) -> dict[str, StreamingQuery]:
     """Start writing a line for every insight on the insight topic's stream, and start its quarantine."""
-    insights = codec.readable(codec.decode_insights(records)).drop("status", "record_value", "corrupt_record")
+    decoded = codec.decode_insights(records)
+    insights = codec.readable(decoded).drop("status", "record_value", "corrupt_record")
     return {
         INSIGHTS: _start_feed(INSIGHTS, feeds.insight_feed(insights), run),
-        INSIGHT_QUARANTINE: start_quarantine(INSIGHT_QUARANTINE, records, codec.decode_insights, run),
+        INSIGHT_QUARANTINE: start_copy(INSIGHT_QUARANTINE, codec.corrupt(decoded), run),
     }
 
 
-def start_quarantine(
-    job: str, records: DataFrame, decode: Callable[[DataFrame], DataFrame], run: StreamRun
-) -> StreamingQuery:
-    """Keep the records that ``decode`` finds corrupt, with their text and position."""
-    return start_copy(job, codec.corrupt(decode(records)), run)
-
-
 def start_copy(job: str, stream: DataFrame, run: StreamRun) -> StreamingQuery:
     """Append a stream without state to the job's table as it is."""
     return run.start(job, stream, lambda batch, number: append_rows(batch, run.folder(job), number), cache=False)

@@ -20,7 +20,8 @@ from touchline.operators.joins import lookup
 from touchline.operators.ordered import KeyOrder, greatest, match_order
 from touchline.operators.pressure.alerts import as_insights
 from touchline.operators.pressure.handover import detect
-from touchline.operators.pressure.scan import raises_alert, timed_actions, window_ticks, with_opening_state
+from touchline.operators.pressure.recurrence import SAVED
+from touchline.operators.pressure.scan import raises_alert, saved_state, timed_actions, window_ticks
 from touchline.rules import DEFAULT_RULE, PressureRule
 from touchline.sources.files import materialize
 from touchline.sources.keyed_table import KeyedTable
@@ -29,10 +30,7 @@ from touchline.streaming.sinks import append_rows, read_rows
 
 JOB = "event_time_pressure"
 
-_HELD = """
-    match_id string, seq bigint, team string, clock bigint, seconds int, is_marker boolean,
-    window_clock bigint, window_seq bigint, streak_seq bigint, streak_pos bigint, settled boolean
-"""
+_HELD = f"match_id string, seq bigint, team string, clock bigint, seconds int, {SAVED} array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -46,7 +44,7 @@ class EventTimeMonitor:
 
     def start(self, events: DataFrame) -> StreamingQuery:
         """Start or resume the monitor."""
-        actions = timed_actions(events, self.rule, clock_seconds().alias("seconds"), F.lit(False).alias("is_marker"))
+        actions = timed_actions(events, self.rule, clock_seconds().alias("seconds"))
         # Micro-batches take the even steps, which leaves a step after each for a flush.
         return self.run.start(JOB, actions, lambda batch, batch_id: self._take_in(batch, 2 * batch_id))
 
@@ -75,8 +73,8 @@ class EventTimeMonitor:
         return KeyedTable(self.spark, f"{self.run.checkpoint}/{JOB}/held", ("match_id",), _HELD)
 
     def _take_in(self, actions: DataFrame, step: int) -> None:
-        rows = self._held.read(before=step, keys_of=actions).unionByName(with_opening_state(actions))
-        clock, is_marker = F.col("clock"), F.col("is_marker")
+        rows = self._held.read(before=step, keys_of=actions).unionByName(actions, allowMissingColumns=True)
+        clock, is_marker = F.col("clock"), F.col(SAVED).isNotNull()
         lateness = self.lateness_ms * CLOCKS[self.rule.clock].ticks_per_ms
         watermark = clock - F.when(is_marker, 0).otherwise(lateness)
         on_arrival = match_order(rows).scan(rows, watermark=greatest(watermark))
@@ -97,7 +95,7 @@ class EventTimeMonitor:
         """Run actions through the detector, write their alerts, and return each match's new marker."""
         order = KeyOrder.measure(due, ["match_id"], ["clock", "seq"])
         resolved = materialize(detect(due, order, [window_ticks(self.rule)], [self.rule.min_actions]), "released")
-        alerts = resolved.where(raises_alert(self.rule.min_actions) & ~F.col("is_marker"))
+        alerts = resolved.where(raises_alert(self.rule.min_actions) & F.col(SAVED).isNull())
         append_rows(as_insights(alerts), f"{self.run.folder(JOB)}/alerts", step)
-        last = resolved.groupBy("match_id").agg(F.max_by(F.struct(*due.columns), F.struct(*order.order)).alias("row"))
-        return last.select("row.*").withColumns({"is_marker": F.lit(True), "settled": F.lit(True)})
+        last = F.max_by(F.struct(*due.columns), F.struct(*order.order)).alias("marker")
+        return resolved.withColumn(SAVED, saved_state()).groupBy("match_id").agg(last).select("marker.*")

@@ -18,8 +18,8 @@ from touchline.functions.clock import clock_seconds
 from touchline.functions.events import log_order
 from touchline.operators.ordered import SLICE
 from touchline.operators.pressure.alerts import as_insights
-from touchline.operators.pressure.recurrence import group_starts, is_alert, link, resolve
-from touchline.operators.pressure.scan import timed_actions, window_ticks, with_opening_state
+from touchline.operators.pressure.recurrence import group_starts, is_alert, link, resolve, with_opening_state
+from touchline.operators.pressure.scan import schema_with_state, timed_actions, window_ticks
 from touchline.rules import DEFAULT_RULE, PressureRule
 
 _LOG2_SLICE_OFFSETS = 14
@@ -69,15 +69,15 @@ def _thin_out(actions: DataFrame, order: list[str], rule: PressureRule) -> DataF
     """Resolve what can be resolved without the saved state, and drop the rows that no longer matter."""
     group, length = ["match_id", SLICE], window_ticks(rule)
     lanes = _LANES_PER_CORE * actions.sparkSession.sparkContext.defaultParallelism
-    sliced = with_opening_state(actions).withColumn(SLICE, F.shiftright("seq", _LOG2_SLICE_OFFSETS))
-    sliced = sliced.withColumn("lane", F.pmod(F.xxhash64(*group), F.lit(lanes))).drop("clock")
+    sliced = actions.withColumn(SLICE, F.shiftright("seq", _LOG2_SLICE_OFFSETS))
+    sliced = sliced.withColumn("lane", F.pmod(F.xxhash64(*group), F.lit(lanes)))
 
     def thin_out(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in (*group, *order)])
+        rows = with_opening_state(rows.sort_by([(name, "ascending") for name in (*group, *order)]))
         starts = group_starts(rows, group)
         resolved = resolve(rows, starts, length)
         settled = resolved["settled"].to_numpy()
         matters = np.roll(starts, -1) | is_alert(resolved["streak_pos"].to_numpy(), rule.min_actions)
         return pa.concat_tables([rows.filter(~settled), resolved.filter(settled & matters)])
 
-    return sliced.groupBy("lane").applyInArrow(thin_out, sliced.schema)
+    return sliced.groupBy("lane").applyInArrow(thin_out, schema_with_state(sliced))
