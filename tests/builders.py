@@ -55,7 +55,8 @@ def event_object(row: dict) -> dict:
 
 
 def record(offset: int, value: str | None, key: str | None = "M", sent: datetime = START, partition: int = 0) -> dict:
-    return {"log_offset": offset, "partition_no": partition, "record_key": key, "record_value": value, "record_ts": sent}
+    position = {"log_offset": offset, "partition_no": partition}
+    return position | {"record_key": key, "record_value": value, "record_ts": sent}
 
 
 def as_record(row: dict) -> dict:

@@ -44,7 +44,8 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
 
 
 def _with_plain_timestamps(table: pa.Table) -> pa.Table:
-    fields = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    plain = pa.timestamp("us")
+    fields = [field.with_type(plain) if pa.types.is_timestamp(field.type) else field for field in table.schema]
     return table.cast(pa.schema(fields))
 
 

@@ -48,7 +48,8 @@ def _events(rng: random.Random, count: int) -> list[dict]:
 
     def place(time: float, x: float) -> dict | None:
         numbers = {"time": time, "x": x, "y": round(rng.random(), 2)}
-        return mostly({"frame": int(time)} | {name: mostly(n, ODD_NUMBERS) for name, n in numbers.items()}, [None], 0.02)
+        numbers = {name: mostly(number, ODD_NUMBERS) for name, number in numbers.items()}
+        return mostly({"frame": int(time)} | numbers, [None], 0.02)
 
     def player() -> dict | None:
         name = mostly(f"P{rng.randrange(12)}", [None, ""])
@@ -57,7 +58,8 @@ def _events(rng: random.Random, count: int) -> list[dict]:
     events, ms = [], 0.0
     while len(events) < count:
         match, period = rng.choice(MATCHES), mostly(rng.choice([1, 2]), [0, 3], 0.1)
-        team = HOME if match == "Game_3" and len(events) < 0.7 * count else mostly(rng.choice([HOME, AWAY]), ODD_TEAMS, 0.2)
+        is_one_sided = match == "Game_3" and len(events) < 0.7 * count
+        team = HOME if is_one_sided else mostly(rng.choice([HOME, AWAY]), ODD_TEAMS, 0.2)
         x = 0.9 if (team == HOME) == (period == 1) else 0.1
         pace = rng.choice([0, 23, 999.999, 1_000, 2_500, 600_000])
         for index in range(rng.randrange(30)):

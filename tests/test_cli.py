@@ -41,8 +41,9 @@ def test_the_whole_system_takes_each_file_once_and_carries_matches_on(spark, tou
 
 
 def test_chosen_consumers_run_with_their_options(spark, touchline, inbox, tmp_path):
-    touchline("publish --input @inbox --match-from-name --topic @events --output @out --checkpoint @state")
-    touchline("consume --only score --home-team-id OTHER --no-quarantine --topic @events --output @out --checkpoint @state")
+    locations = "--topic @events --output @out --checkpoint @state"
+    touchline(f"publish --input @inbox --match-from-name {locations}")
+    touchline(f"consume --only score --home-team-id OTHER --no-quarantine {locations}")
     assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["producer", "score"]
     assert values(read_lines(spark, f"{tmp_path}/out/score"), "message") == [
         ("GOOOOOOOOOOOOOOOOL! [first | Tempo: [00:00]] -- PLACAR: Team A 0 x 1 Team B",)

@@ -8,9 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from tests.builders import AWAY, HOME, event, events_frame, goal, item, location, values
+from tests.builders import AWAY, HOME, event, events_frame, goal, location, values
 from tests.comparison import assert_same_table, run_sql
-from touchline.models import expected_goals, patterns, similarity
+from touchline.models import patterns, similarity
+from touchline.models.expected_goals import fit_expected_goals, rate_shots, shot_features
 from touchline.models.roles import FEATURES
 from touchline.models.training import HOLDOUT_FROM
 from touchline.models.win_probability import win_probabilities
@@ -27,7 +28,8 @@ def season(data_root):
 def gains(rows: pd.DataFrame, outcome: str, chance_of_outcome: np.ndarray) -> tuple[float, float]:
     """By what share the log loss is below that of the training shares, on training rows and on test rows."""
     baseline = rows[outcome].map(rows.loc[~rows.is_test, outcome].value_counts(normalize=True))
-    losses = pd.DataFrame({"model": np.log(chance_of_outcome), "baseline": np.log(baseline)}).groupby(rows.is_test).mean()
+    losses = pd.DataFrame({"model": np.log(chance_of_outcome), "baseline": np.log(baseline)})
+    losses = losses.groupby(rows.is_test).mean()
     return tuple(1 - losses.model / losses.baseline)
 
 
@@ -42,9 +44,9 @@ def test_a_saved_model_rates_new_shots_and_never_saw_the_held_out_ones(spark, tm
     near, far = {"start_loc": location(x=0.95)}, {"start_loc": location(x=0.6)}
     later = {"published_at": HOLDOUT_FROM}
     shots = [goal(**near), event("SHOT", **far)] * 20 + [goal(**far, **later), event("SHOT", **near, **later)] * 200
-    expected_goals.fit_expected_goals(expected_goals.shot_features(events_frame(spark, shots))).save(f"{tmp_path}/model")
-    new = expected_goals.shot_features(events_frame(spark, [event("SHOT", AWAY, x=0.05), event("SHOT", x=0.4, period_no=2)]))
-    close, distant = values(expected_goals.rate_shots(new, PipelineModel.load(f"{tmp_path}/model")), "distance_m", "xg")
+    fit_expected_goals(shot_features(events_frame(spark, shots))).save(f"{tmp_path}/model")
+    new = shot_features(events_frame(spark, [event("SHOT", AWAY, x=0.05), event("SHOT", x=0.4, period_no=2)]))
+    close, distant = values(rate_shots(new, PipelineModel.load(f"{tmp_path}/model")), "distance_m", "xg")
     assert (close[0], distant[0]) == pytest.approx((5.25, 42))
     assert close[1] > 0.9 and distant[1] < 0.1
 
@@ -68,7 +70,8 @@ def test_win_probabilities_know_nothing_of_later_events(spark):
 
 def test_early_warnings_beat_the_share_of_alerts(spark, season):
     rows = estimates.pressure_early_warning(spark, season).toPandas()
-    on_training, on_test = gains(rows, "becomes_alert", np.where(rows.becomes_alert, rows.probability, 1 - rows.probability))
+    chances = np.where(rows.becomes_alert, rows.probability, 1 - rows.probability)
+    on_training, on_test = gains(rows, "becomes_alert", chances)
     assert on_training >= 0.02 and on_test >= 0.03
 
 

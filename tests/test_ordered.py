@@ -48,7 +48,8 @@ def test_a_crowded_key_is_cut_evenly_even_when_its_rows_come_in_a_burst(spark, c
     number = F.col("id")
     is_hot = (number < 30_000) | (number > 89_990)
     key = F.when(is_hot, -1).otherwise((number / 100).cast("int"))
-    rows = spark.range(90_000).select(key.alias("key"), F.when(number < 30_000, number).otherwise(number * 10**9).alias("at"))
+    position = F.when(number < 30_000, number).otherwise(number * 10**9)
+    rows = spark.range(90_000).select(key.alias("key"), position.alias("at"))
     order = KeyOrder.measure(rows, ["key"], ["at"])
     assert len(order.cuts) == 1
     assert order.sliced(rows).groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 4_000
@@ -78,4 +79,5 @@ def test_a_lookup_in_a_large_aggregate_splits_a_crowded_key(spark, configure):
 
 def test_equal_scores_share_a_standing_and_the_next_is_skipped(spark):
     rows = spark.createDataFrame([(1, 9, 0), (1, 9, 0), (1, 9, -1), (1, 3, 8), (2, 0, 0)], "group int, a int, b int")
-    assert values(with_standing(rows, "group", ["a", "b"]), "group", "standing") == [(1, 1), (1, 1), (1, 3), (1, 4), (2, 1)]
+    ranked = with_standing(rows, "group", ["a", "b"])
+    assert values(ranked, "group", "standing") == [(1, 1), (1, 1), (1, 3), (1, 4), (2, 1)]

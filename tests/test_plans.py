@@ -24,6 +24,13 @@ SHUFFLES = {
     "event_quality_report": 1,
 }
 
+FIXED_ROWS = {
+    "pressure_rule_sweep": 12,
+    "action_heatmap": 96,
+    "expected_threat_grid": 96,
+    "approx_distinct_passing_pairs": 1,
+}
+
 
 @pytest.fixture
 def plan_of(spark, data_root, capsys):
@@ -69,5 +76,4 @@ def test_records_are_decoded_once_and_without_python(plan_of):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_only_the_fixed_rows(spark, empty_dir, name):
-    fixed = {"pressure_rule_sweep": 12, "action_heatmap": 96, "expected_threat_grid": 96, "approx_distinct_passing_pairs": 1}
-    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed.get(name, 0)
+    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)

@@ -20,7 +20,8 @@ def test_ratings_equal_one_pass_over_all_results(spark, configure, slice_rows):
         # Each competition shares a club with the next, but for the last, which stands alone.
         competition = rng.choice([0, 1, 2, 3, 4, 9])
         home, away = rng.sample(range(3 * competition, 3 * competition + 4), 2)
-        games.append((START + timedelta(days=rng.randrange(9)), f"M{number}", competition, home, away, rng.randrange(3)))
+        kickoff = START + timedelta(days=rng.randrange(9))
+        games.append((kickoff, f"M{number}", competition, home, away, rng.randrange(3)))
 
     history = defaultdict(lambda: [1500.0])
     for _, _, _, home, away, half_points in sorted(games):
@@ -32,4 +33,6 @@ def test_ratings_equal_one_pass_over_all_results(spark, configure, slice_rows):
     fixtures = frame(spark, [dict(zip(columns, game, strict=False)) for game in games], FIXTURES)
     events = events_frame(spark, [(goal(AWAY), event(), goal())[game[-1]] | {"match_id": game[1]} for game in games])
     found = {row.club_id: row[1:] for row in club_strength_ratings(events, fixtures).collect()}
-    assert found == {club: pytest.approx((len(past) - 1, past[-1], max(past)), rel=1e-12) for club, past in history.items()}
+    assert found == {
+        club: pytest.approx((len(past) - 1, past[-1], max(past)), rel=1e-12) for club, past in history.items()
+    }

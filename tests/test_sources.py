@@ -72,8 +72,9 @@ def test_later_additions_continue_each_key_and_leave_earlier_files_alone(spark,
     topic = FileTopic(spark, str(tmp_path))
     topic.publish(records_frame(spark, [record(5, "b"), record(2, "a"), record(3, None, None)]), LOG_ORDER, "first")
     before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    later = records_frame(spark, [record(7, "c"), record(8, "", None), record(9, "d", "")])
     for _ in range(2):
-        topic.publish(records_frame(spark, [record(7, "c"), record(8, "", None), record(9, "d", "")]), LOG_ORDER, "next")
+        topic.publish(later, LOG_ORDER, "next")
     assert values(topic.read(), "log_offset", "key_position") == [(2, 0), (3, 0), (5, 1), (7, 2), (8, 1), (9, 0)]
     assert before == {path: path.stat().st_mtime_ns for path in before}
 

@@ -109,7 +109,7 @@ def test_the_score_goes_on_after_a_crash_and_each_line_is_written_once(spark, ru
     stream = deliver(records_frame(spark, records[3:]))
     crashing(lambda: consume(stream, run, SCORE))
     finish(consume(stream, run, SCORE))
-    feed = read_feed(spark, run.folder(SCORE), "log_offset bigint, goals_home bigint, goals_away bigint, message string")
+    feed = read_feed(spark, run.folder(SCORE), "log_offset long, goals_home long, goals_away long, message string")
     assert values(feed, *feed.columns[:3]) == [(1, 1, 0), (2, 1, 1), (3, 1, 0), (4, 2, 1), (5, 3, 1)]
     assert values(read_lines(spark, run.folder(SCORE)), "message") == values(feed, "message")
 
@@ -182,7 +182,7 @@ def test_the_scoreboard_does_not_count_a_repeated_batch_twice(spark, run, delive
 
 def test_a_late_record_joins_two_sessions(spark, run, deliver):
     def sessions_after(*minutes):
-        records = [record(number, None, sent=START + timedelta(minutes=minute)) for number, minute in enumerate(minutes)]
+        records = [record(n, None, sent=START + timedelta(minutes=minute)) for n, minute in enumerate(minutes)]
         finish([live_tables.start_sessions(deliver(records_frame(spark, records)), run)])
         return [count for _, count in values(live_tables.sessions(spark, run).read(), "session_start", "records")]
 

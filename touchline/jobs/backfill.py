@@ -11,7 +11,7 @@ from touchline.operators.ordered import match_order
 from touchline.operators.pressure import pressure_alerts
 from touchline.operators.score import running_score
 from touchline.rules import DEFAULT_RULE, HOME_TEAM_ID, PressureRule
-from touchline.session import listing_settings, temporary_settings
+from touchline.session import costly_row_settings, listing_settings, temporary_settings
 from touchline.sources import files
 
 _FEED_TABLE = "seq bigint, match_id string, message string, feed string, feed_day date"
@@ -45,7 +45,8 @@ def rebuild_feeds(
     builds = [int(name.removeprefix("build-")) for name in files.children(spark, table)]
     entries = feed_entries(events, home_team_id, rule).hint("rebalance", "feed", "feed_day")
     target = f"{table}/build-{max(builds, default=0) + 1:06d}"
-    files.write_once(spark, target, entries.write.partitionBy("feed", "feed_day").parquet)
+    with temporary_settings(spark, costly_row_settings(spark)):
+        files.write_once(spark, target, entries.write.partitionBy("feed", "feed_day").parquet)
 
 
 def read_feed_table(spark: SparkSession, table: str) -> DataFrame:

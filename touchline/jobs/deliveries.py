@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from touchline.functions import wire
 from touchline.operators.documents import accepted, parse_documents, rejected, verdicts, without_accepted_text
 from touchline.schemas import EVENT_FIELDS
+from touchline.session import costly_row_settings, temporary_settings
 from touchline.sources import files
 from touchline.sources.keyed_table import KeyedTable
 
@@ -14,9 +15,9 @@ _CURRENT_EVENTS = f"match_id string, delivered_at timestamp, document_id bigint,
 
 
 def validate_documents(documents: DataFrame, quarantine: str, load: str) -> DataFrame:
-    """Judge each document, and write the rejected ones with their text to ``quarantine/load=<load>``."""
+    """Check each document, and write the rejected ones with their text to ``quarantine/load=<load>``."""
     parsed = parse_documents(documents.dropDuplicates(["document_id"]))
-    judged = files.materialize(verdicts(without_accepted_text(parsed)), "verdicts")
+    judged = _store(verdicts(without_accepted_text(parsed)))
     refused = judged.where(F.col("status") != wire.OK)
     files.write_once(documents.sparkSession, f"{quarantine}/load={load}", refused.write.parquet)
     return judged.drop("delivered_at", "body")
@@ -33,7 +34,7 @@ def merge_documents(documents: DataFrame, table: str, quarantine: str, load: str
     is_unnamed = (F.col("status") == wire.OK) & F.col("match_id").isNull()
     parsed = parse_documents(documents.dropDuplicates(["document_id"]))
     parsed = parsed.withColumn("status", F.when(is_unnamed, "unnamed").otherwise(F.col("status")))
-    parsed = files.materialize(without_accepted_text(parsed), "documents")
+    parsed = _store(without_accepted_text(parsed))
     files.write_once(spark, f"{quarantine}/load={load}", rejected(parsed).write.parquet)
 
     offered = accepted(parsed).select(*_DELIVERY, F.lit(False).alias("is_stored"))
@@ -52,5 +53,11 @@ def current_events(spark: SparkSession, table: str) -> DataFrame:
     return _event_table(spark, table).read().where(F.col("event_index").isNotNull())
 
 
+def _store(parsed: DataFrame) -> DataFrame:
+    """Parse once, on all cores, for the several steps that need the result."""
+    with temporary_settings(parsed.sparkSession, costly_row_settings(parsed.sparkSession)):
+        return files.materialize(parsed, "documents")
+
+
 def _event_table(spark: SparkSession, table: str) -> KeyedTable:
     return KeyedTable(spark, table, ("match_id",), _CURRENT_EVENTS)

@@ -144,7 +144,8 @@ def _decode(records: DataFrame, decoder: Callable[[Column], Column], paths: dict
         complaint = F.format_string("corrupt record at offset %d: %s", "log_offset", "record_value")
         decoded = decoded.where(F.assert_true(~is_corrupt, complaint).isNull())
     columns = {name: F.col(f"_decoded.{path}") for name, path in {"status": "status", **paths}.items()}
-    return decoded.withColumns({**columns, "corrupt_record": F.when(is_corrupt, F.col("record_value"))}).drop("_decoded")
+    columns["corrupt_record"] = F.when(is_corrupt, F.col("record_value"))
+    return decoded.withColumns(columns).drop("_decoded")
 
 
 @cache

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,7 +90,7 @@ def rule_sweep(
     totals = per_match.groupBy("length", "min_actions").agg(
         F.sum("alerts").alias("alerts"), F.sum("home_alerts").alias("home_alerts"), F.count("*").alias("matches")
     )
-    settings = events.sparkSession.createDataFrame(labels.items(), "length bigint, window_ms bigint")
+    settings = events.sparkSession.createDataFrame(pa.table({"length": [*labels], "window_ms": [*labels.values()]}))
     counts = [F.zeroifnull(name).alias(name) for name in ("alerts", "home_alerts", "matches")]
     return (
         settings.withColumn("min_actions", each_threshold)

@@ -63,9 +63,10 @@ CLUB_STRENGTH_RATINGS = statement(
         FROM (SELECT unnest([home, away]) AS club_id FROM games) GROUP BY club_id
         UNION ALL
         SELECT games.n, club_id, matches, rating + CASE club_id WHEN home THEN 20 WHEN away THEN -20 ELSE 0 END * (
-            outcome - 1 / (1 + pow(10, sum(CASE club_id WHEN away THEN rating WHEN home THEN -rating END) OVER () / 400))
+            outcome - 1 / (1 + 10 ^ (sum(CASE club_id WHEN away THEN rating WHEN home THEN -rating END) OVER () / 400))
         )
         FROM history JOIN games ON games.n = history.n + 1
     )""",
-    "SELECT club_id, matches, arg_max(rating, n) AS rating, max(history.rating) AS peak_rating FROM history GROUP BY ALL",
+    """SELECT club_id, matches, arg_max(rating, n) AS rating, max(history.rating) AS peak_rating
+    FROM history GROUP BY ALL""",
 )

@@ -7,7 +7,8 @@ def _runs(rows: str, also_starts: str = "false") -> str:
     """``runs``: the ``rows`` of ``ev`` with ``run_no``, which rises when the team or the period changes."""
     return f"""
     edges AS (
-        SELECT *, lag(team) OVER w IS DISTINCT FROM team OR lag(period_no) OVER w <> period_no OR {also_starts} AS starts
+        SELECT *, lag(team) OVER w IS DISTINCT FROM team OR lag(period_no) OVER w <> period_no
+            OR {also_starts} AS starts
         FROM ev WHERE {rows} WINDOW w AS (PARTITION BY match_id ORDER BY seq)
     ),
     runs AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY match_id ORDER BY seq) AS run_no FROM edges)"""
@@ -41,14 +42,15 @@ GAME_STATE_SPLITS = statement(
     EVENTS,
     ALERTS,
     """before AS (
-        SELECT *, (count(*) FILTER (is_goal AND side = 'home') OVER w - count(*) FILTER (is_goal AND side = 'away') OVER w)
-            * if(side = 'home', 1, -1) AS ahead
+        SELECT *, (count(*) FILTER (is_goal AND side = 'home') OVER w
+            - count(*) FILTER (is_goal AND side = 'away') OVER w) * if(side = 'home', 1, -1) AS ahead
         FROM ev WHERE event_type IS NOT NULL
         WINDOW w AS (PARTITION BY match_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
     )""",
     """SELECT match_id, side,
         CASE WHEN ahead > 0 THEN 'leading' WHEN ahead < 0 THEN 'trailing' ELSE 'level' END AS game_state,
-        count(*) AS events, count(*) FILTER (type_name = 'PASS') AS passes, count(*) FILTER (type_name = 'SHOT') AS shots,
+        count(*) AS events, count(*) FILTER (type_name = 'PASS') AS passes,
+        count(*) FILTER (type_name = 'SHOT') AS shots,
         count(*) FILTER (is_goal) AS goals, count(*) FILTER (type_name = 'CARD') AS cards,
         count(*) FILTER (seq IN (SELECT seq FROM alerts)) AS alerts
     FROM before GROUP BY ALL""",
@@ -80,7 +82,8 @@ POSSESSION_CHAINS = statement(
     EVENTS,
     _runs("is_action"),
     """SELECT match_id, run_no AS chain_no, team, period_no, min(seq) AS first_seq, max(seq) AS last_seq,
-        count(*) AS actions, count(*) FILTER (type_name = 'PASS') AS passes, count(*) FILTER (type_name = 'SHOT') AS shots,
+        count(*) AS actions, count(*) FILTER (type_name = 'PASS') AS passes,
+        count(*) FILTER (type_name = 'SHOT') AS shots,
         count(*) FILTER (is_goal) AS goals, count(*) FILTER (in_zone) AS zone_actions,
         last(end_loc.time ORDER BY seq) - first(start_loc.time ORDER BY seq) AS duration_s
     FROM runs GROUP BY ALL""",
@@ -90,7 +93,8 @@ GOAL_BUILDUPS = statement(
     EVENTS,
     _runs("type_name IN ('PASS', 'CARRY', 'SHOT')", "lag(type_name) OVER w = 'SHOT'"),
     """SELECT max(seq) AS seq, match_id, team, last(from_player.id ORDER BY runs.seq) AS scorer_id,
-        last(if(to_player.id = scorer, from_player.id, NULL) ORDER BY runs.seq) FILTER (type_name = 'PASS') AS assist_id,
+        last(if(to_player.id = scorer, from_player.id, NULL) ORDER BY runs.seq) FILTER (type_name = 'PASS')
+            AS assist_id,
         count(*) FILTER (type_name = 'PASS') AS passes, count(*) FILTER (type_name = 'CARRY') AS carries,
         count(DISTINCT from_player.id) AS players
     FROM runs JOIN (SELECT match_id, run_no, from_player.id AS scorer FROM runs WHERE is_goal) USING (match_id, run_no)
@@ -99,7 +103,10 @@ GOAL_BUILDUPS = statement(
 
 COUNTER_ATTACKS = statement(
     EVENTS,
-    _runs("type_name IN ('RECOVERY', 'PASS', 'CARRY', 'SHOT')", "lag(type_name) OVER w = 'SHOT' OR type_name = 'RECOVERY'"),
+    _runs(
+        "type_name IN ('RECOVERY', 'PASS', 'CARRY', 'SHOT')",
+        also_starts="lag(type_name) OVER w = 'SHOT' OR type_name = 'RECOVERY'",
+    ),
     """attacks AS (
         SELECT max(seq) AS shot_seq, min(seq) AS recovery_seq, match_id, team, count(*) - 2 AS moves,
             max(start_loc.time) FILTER (type_name = 'SHOT') - max(start_loc.time) FILTER (type_name = 'RECOVERY')

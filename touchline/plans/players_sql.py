@@ -51,7 +51,8 @@ PASS_NETWORK = statement(
 PASS_NETWORK_RANK = statement(
     _EDGES,
     """nodes AS MATERIALIZED (
-        SELECT player_id, sum(made)::BIGINT AS passes_made, sum(received)::BIGINT AS passes_received, count(*) OVER () AS n
+        SELECT player_id, sum(made)::BIGINT AS passes_made, sum(received)::BIGINT AS passes_received,
+            count(*) OVER () AS n
         FROM (
             SELECT passer_id AS player_id, passes AS made, 0 AS received FROM edges
             UNION ALL SELECT receiver_id, 0, passes FROM edges
@@ -109,7 +110,10 @@ _THREAT = [
 ]
 
 ACTION_HEATMAP = statement(
-    EVENTS, PLACED, _GRID, "SELECT cell_x, cell_y, actions, shots, goals, goals / nullif(shots, 0) AS conversion FROM grid"
+    EVENTS,
+    PLACED,
+    _GRID,
+    "SELECT cell_x, cell_y, actions, shots, goals, goals / nullif(shots, 0) AS conversion FROM grid",
 )
 
 EXPECTED_THREAT_GRID = statement(
@@ -130,6 +134,7 @@ PLAYER_THREAT_ADDED = statement(
         FROM placed JOIN threat10 origin USING (cell) JOIN threat10 target ON target.cell = end_cell
     )""",
     """SELECT player_id, count(*) AS kept_moves, sum(if(gain > 0 AND type_name = 'PASS', gain, 0)) AS pass_threat,
-        sum(if(gain > 0 AND type_name = 'CARRY', gain, 0)) AS carry_threat, sum(if(gain < 0, -gain, 0)) AS threat_given_up
+        sum(if(gain > 0 AND type_name = 'CARRY', gain, 0)) AS carry_threat,
+        sum(if(gain < 0, -gain, 0)) AS threat_given_up
     FROM gains WHERE player_id IS NOT NULL GROUP BY player_id""",
 )

@@ -53,7 +53,8 @@ SPLIT_REUSED_MATCH_IDS = statement(
         SELECT *, count(*) FILTER (starts) OVER (PARTITION BY match_id ORDER BY seq) AS publication_no FROM marked
     )""",
     """SELECT match_id, publication_no, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS events,
-        count(*) FILTER (is_goal AND side = 'home') AS goals_home, count(*) FILTER (is_goal AND side = 'away') AS goals_away
+        count(*) FILTER (is_goal AND side = 'home') AS goals_home,
+        count(*) FILTER (is_goal AND side = 'away') AS goals_away
     FROM numbered GROUP BY ALL""",
 )
 
@@ -70,7 +71,8 @@ SCORE_WITHOUT_RESENDS = statement(
     EVENTS,
     COPIES,
     """SELECT match_id, count(*) FILTER (is_first) AS events, count(*) FILTER (NOT is_first) AS resends,
-        count(*) FILTER (is_goal AND side = 'home') AS raw_home, count(*) FILTER (is_goal AND side = 'away') AS raw_away,
+        count(*) FILTER (is_goal AND side = 'home') AS raw_home,
+        count(*) FILTER (is_goal AND side = 'away') AS raw_away,
         count(*) FILTER (is_first AND is_goal AND side = 'home') AS goals_home,
         count(*) FILTER (is_first AND is_goal AND side = 'away') AS goals_away,
         sign(raw_home - raw_away) <> sign(goals_home - goals_away) AS result_changed

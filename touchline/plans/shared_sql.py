@@ -178,18 +178,22 @@ FEEDS = """
     ),
     noticed AS (SELECT * REPLACE (coalesce(sent_key, 'Unknown_Game') AS match_id) FROM ev),
     shots AS (
-        SELECT *, printf('[ALERTA | %s | Tempo: %s] Finalização do time ''%s''!', match_id, match_clock, team) AS message
+        SELECT *, printf('[ALERTA | %s | Tempo: %s] Finalização do time ''%s''!',
+            match_id, match_clock, team) AS message
         FROM noticed WHERE type_name = 'SHOT'
     ),
     cards AS (
-        SELECT *, printf('[AVISO | %s | Tempo: %s] Cartão aplicado para ''%s''!', match_id, match_clock, team) AS message
+        SELECT *, printf('[AVISO | %s | Tempo: %s] Cartão aplicado para ''%s''!',
+            match_id, match_clock, team) AS message
         FROM noticed WHERE type_name = 'CARD'
     )"""
 
 ALL_FEEDS = f"""{FEEDS},
     entries AS (
-        SELECT 'score' AS feed, * FROM goals UNION ALL BY NAME SELECT 'shots' AS feed, * FROM shots
-        UNION ALL BY NAME SELECT 'cards' AS feed, * FROM cards UNION ALL BY NAME SELECT 'pressure' AS feed, * FROM alerts
+        SELECT 'score' AS feed, * FROM goals
+        UNION ALL BY NAME SELECT 'shots' AS feed, * FROM shots
+        UNION ALL BY NAME SELECT 'cards' AS feed, * FROM cards
+        UNION ALL BY NAME SELECT 'pressure' AS feed, * FROM alerts
     )"""
 
 FIXTURES = "fixtures AS (SELECT DISTINCT * FROM match_fixtures)"

@@ -4,7 +4,10 @@ Jobs for which order matters get their table replayed through a log in offset or
 the table in place.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +19,15 @@ from touchline.operators.ordered import KeyOrder, numbering
 from touchline.rules import DEFAULT_RULE, PressureRule
 from touchline.schemas import RECORDS
 from touchline.session import BROKERS
-from touchline.sources.files import children, materialize, scratch_folder
+from touchline.sources.files import materialize, scratch_folder, scratch_scope
 from touchline.sources.match_files import MatchFolder
-from touchline.sources.tables import LOG_ORDER, TOPIC_TABLES, read_events, read_fixtures, read_table, stream_table
+from touchline.sources.tables import LOG_ORDER, TOPIC_TABLES, read_fixtures, read_table, stream_table
 from touchline.sources.topics import FileTopic, open_topic, replay
 from touchline.streaming import consumers, event_logs, live_tables, topology
 from touchline.streaming.consumers import CARDS, CONSUMERS, INSIGHTS, PRESSURE, SCORE, SHOTS, start_consumers
 from touchline.streaming.event_time import EventTimeMonitor
 from touchline.streaming.runner import StreamRun, finish
-from touchline.streaming.sinks import read_feed, read_lines, read_rows
+from touchline.streaming.sinks import feed_batches, read_feed, read_lines, read_rows
 
 _POSITION = "partition_no int, log_offset bigint, match_id string"
 _NOTICE = f"{_POSITION}, team string, match_clock string, message string"
@@ -57,8 +60,9 @@ def broker_topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_running_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score consumer: an announcement with the match's score on every goal."""
-    folder, run = _workspace(spark)
-    finish(start_consumers(_replay_records(spark, data_dir, folder), run, [SCORE]).values())
+    _, run = _workspace(spark)
+    with _replayed(spark, data_dir, "event_records") as records:
+        finish(start_consumers(records, run, [SCORE]).values())
     return read_feed(spark, run.folder(SCORE), f"{_SCORE}, message string")
 
 
@@ -98,8 +102,9 @@ def stream_insight_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score, shot, card and pressure consumers side by side on one topic."""
-    folder, run = _workspace(spark)
-    finish(start_consumers(_replay_records(spark, data_dir, folder), run).values())
+    _, run = _workspace(spark)
+    with _replayed(spark, data_dir, "event_records") as records:
+        finish(start_consumers(records, run).values())
     columns = f"{_POSITION}, message string"
     return _stack("feed", {name: read_feed(spark, run.folder(name), columns) for name in CONSUMERS})
 
@@ -107,7 +112,8 @@ def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_insight_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two stages joined by the insight log: one detects and publishes pressure, the other renders it."""
     folder, run = _workspace(spark)
-    topology.run_insight_chain(_replay_records(spark, data_dir, folder), FileTopic(spark, f"{folder}/insights"), run)
+    with _replayed(spark, data_dir, "event_records") as records:
+        topology.run_insight_chain(records, FileTopic(spark, f"{folder}/insights"), run)
     columns = "match_id string, key_position bigint, team string, match_clock string, message string"
     feed = read_feed(spark, run.folder(INSIGHTS), columns).withColumnRenamed("key_position", "insight_no")
     return feed.withColumn("insight_no", F.col("insight_no") + 1)
@@ -119,19 +125,25 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     The second run gets the rest of the topic and the third gets nothing new. ``run_no`` is the run
     that wrote a row.
     """
-    folder, run = _workspace(spark)
-    feeds, run_of_batch = (SCORE, PRESSURE), {}
-    deliveries = _match_halves(read_table(spark, data_dir, "event_records"))
-    for run_no in (1, 2, 3):
-        if run_no <= len(deliveries):
-            records = replay(deliveries[run_no - 1], f"{folder}/events", LOG_ORDER, f"delivery-{run_no}")
-        finish(start_consumers(records, run, feeds).values())
-        for feed in feeds:
-            for batch in children(spark, f"{run.folder(feed)}/rows"):
-                run_of_batch.setdefault((feed, int(batch.removeprefix("batch="))), run_no)
-    rows = _stack("feed", {feed: read_feed(spark, run.folder(feed), f"{_SCORE}, batch bigint") for feed in feeds})
-    runs = [(*batch, run_no) for batch, run_no in run_of_batch.items()]
-    return rows.join(spark.createDataFrame(runs, "feed string, batch bigint, run_no int"), ["feed", "batch"]).drop("batch")
+    _, run = _workspace(spark)
+    written = {SCORE: {}, PRESSURE: {}}
+    with scratch_scope(spark):
+        log = scratch_folder(spark, "replay")
+        deliveries = _match_halves(read_table(spark, data_dir, "event_records"))
+        for run_no in (1, 2, 3):
+            if deliveries:
+                records = replay(deliveries.pop(0), log, LOG_ORDER, f"delivery-{run_no}")
+            finish(start_consumers(records, run, written, quarantine=False).values())
+            for feed, run_of_batch in written.items():
+                for batch_id in feed_batches(spark, run.folder(feed)):
+                    run_of_batch.setdefault(batch_id, run_no)
+
+    def with_run_no(feed: str) -> DataFrame:
+        runs = F.create_map(*map(F.lit, chain.from_iterable(written[feed].items()))).cast("map<bigint, int>")
+        rows = read_feed(spark, run.folder(feed), f"{_SCORE}, batch bigint")
+        return rows.withColumn("run_no", runs[F.col("batch")]).drop("batch")
+
+    return _stack("feed", {feed: with_run_no(feed) for feed in written})
 
 
 def documents_to_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,17 +176,19 @@ def stream_scoreboard_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean event log, in which retries and republished matches appear only once."""
-    folder, run = _workspace(spark)
-    finish([event_logs.start_clean_log(replay(read_events(spark, data_dir), f"{folder}/events", ["seq"]), run)])
+    _, run = _workspace(spark)
+    with _replayed(spark, data_dir, "match_events") as events:
+        finish([event_logs.start_clean_log(events, run)])
     type_name = F.col("event_type.name").alias("type_name")
     return event_logs.read_clean_log(spark, run).select("seq", match_key(), "event_index", type_name)
 
 
 def stream_pressure_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pressure alerts with actions up to a minute late put back in place, and later ones set aside."""
-    folder, run = _workspace(spark)
+    _, run = _workspace(spark)
     monitor = EventTimeMonitor(spark, run)
-    finish([monitor.start(replay(read_events(spark, data_dir), f"{folder}/events", ["seq"]))])
+    with _replayed(spark, data_dir, "match_events") as events:
+        finish([monitor.start(events)])
     monitor.flush()
     return monitor.alerts()
 
@@ -206,8 +220,12 @@ def _workspace(spark: SparkSession) -> tuple[str, StreamRun]:
     return folder, StreamRun.under(folder)
 
 
-def _replay_records(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, "event_records"), f"{folder}/events", LOG_ORDER)
+@contextmanager
+def _replayed(spark: SparkSession, data_dir: str, table: str) -> Iterator[DataFrame]:
+    """A table as a stream in log order, through a log that lasts as long as the block."""
+    order = LOG_ORDER if table in TOPIC_TABLES.values() else ["seq"]
+    with scratch_scope(spark):
+        yield replay(read_table(spark, data_dir, table), scratch_folder(spark, "replay"), order)
 
 
 def _run_notices(spark: SparkSession, data_dir: str, *names: str) -> StreamRun:
@@ -218,8 +236,9 @@ def _run_notices(spark: SparkSession, data_dir: str, *names: str) -> StreamRun:
 
 def _run_monitor(spark: SparkSession, data_dir: str, rule: PressureRule) -> DataFrame:
     folder, run = _workspace(spark)
-    records, insights = _replay_records(spark, data_dir, folder), FileTopic(spark, f"{folder}/insights")
-    finish(start_consumers(records, run, [PRESSURE], rule=rule, insights=insights).values())
+    insights = FileTopic(spark, f"{folder}/insights")
+    with _replayed(spark, data_dir, "event_records") as records:
+        finish(start_consumers(records, run, [PRESSURE], rule=rule, insights=insights).values())
     return read_feed(spark, run.folder(PRESSURE), f"{_POSITION}, team string, match_clock string, record_value string")
 
 

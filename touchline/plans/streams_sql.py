@@ -64,8 +64,9 @@ STREAM_RESUME = statement(
     ALERTS,
     ALL_FEEDS,
     """deliveries AS (
-        SELECT partition_no, log_offset,
-            ntile(2) OVER (PARTITION BY coalesce(record_key, 'Game_Unknown') ORDER BY log_offset, partition_no) AS run_no
+        SELECT partition_no, log_offset, ntile(2) OVER (
+            PARTITION BY coalesce(record_key, 'Game_Unknown') ORDER BY log_offset, partition_no
+        ) AS run_no
         FROM event_records
     )""",
     f"""SELECT feed, {_POSITION}, match_clock, goals_home, goals_away, run_no::INT AS run_no
@@ -82,7 +83,8 @@ DOCUMENTS_TO_FEEDS = statement(
 
 STREAM_ARCHIVE_EVENTS = statement(
     RECORDS,
-    f"""SELECT partition_no, log_offset, record_key AS match_id, make_timestamp(epoch_us(record_ts))::DATE AS record_day,
+    f"""SELECT partition_no, log_offset, record_key AS match_id,
+        make_timestamp(epoch_us(record_ts))::DATE AS record_day,
         event_index, period_no, team_name, type_name, subtype_names, start_x, end_time
     FROM (SELECT {_RECORD}, {FLAT_EVENT} FROM decoded WHERE status = 'ok')""",
 )

@@ -23,6 +23,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks to plan for. A cluster that scales on demand may not have its executors yet."""
+    context = spark.sparkContext
+    planned = 1 if context.master.startswith("local") else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(context.defaultParallelism, planned)
+
+
 def slice_rows(spark: SparkSession) -> int:
     """About how many rows of one key a task may take before the key is split over several."""
     return int(spark.conf.get(SLICE_ROWS, "250000"))
@@ -30,7 +37,7 @@ def slice_rows(spark: SparkSession) -> int:
 
 def batch_bytes(spark: SparkSession) -> int:
     """The most bytes of files that one micro-batch reads: by default 32 MiB for each core."""
-    return int(spark.conf.get(BATCH_BYTES, str(spark.sparkContext.defaultParallelism * 32 * 2**20)))
+    return int(spark.conf.get(BATCH_BYTES, str(cores(spark) * 32 * 2**20)))
 
 
 def left_unset(spark: SparkSession, settings: Mapping[str, object]) -> dict[str, object]:
@@ -40,8 +47,12 @@ def left_unset(spark: SparkSession, settings: Mapping[str, object]) -> dict[str,
 
 def listing_settings(spark: SparkSession) -> dict[str, object]:
     """Settings to list many paths with a task for each core, where Spark would start one for each path."""
-    tasks = spark.sparkContext.defaultParallelism
-    return left_unset(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+    return left_unset(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark)})
+
+
+def costly_row_settings(spark: SparkSession) -> dict[str, object]:
+    """Settings to keep all cores busy after a small shuffle, for work that costs far more than its bytes."""
+    return left_unset(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"})
 
 
 @contextmanager

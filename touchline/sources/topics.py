@@ -72,9 +72,23 @@ class FileTopic:
 
     def _numbered(self, records: DataFrame, order: Sequence[str]) -> DataFrame:
         numbered = KeyOrder.measure(records, ["record_key"], order).scan(records, number=numbering())
-        ends = self.read().groupBy("record_key").agg(F.max("key_position").alias("last_position"))
-        position = F.coalesce("last_position", F.lit(-1)) + F.col("number")
-        return lookup(numbered, ends, ["record_key"]).withColumn("key_position", position)
+        additions = files.children(self.spark, self.folder)
+        if not additions:
+            return numbered.withColumn("key_position", F.col("number") - 1)
+        position = F.coalesce("key_position", F.lit(-1)) + F.col("number")
+        return lookup(numbered, self._key_ends(additions), ["record_key"]).withColumn("key_position", position)
+
+    def _key_ends(self, additions: list[str]) -> DataFrame:
+        """Each key's last position. An addition is scanned for this only once, into a hidden index."""
+
+        def last_positions(path: str) -> DataFrame:
+            positions = self.spark.read.schema("record_key string, key_position bigint").parquet(path)
+            return positions.groupBy("record_key").agg(F.max("key_position").alias("key_position"))
+
+        index = f"{self.folder}/_key_ends"
+        for name in set(additions) - set(files.children(self.spark, index)):
+            files.write_once(self.spark, f"{index}/{name}", last_positions(f"{self.folder}/{name}").write.parquet)
+        return last_positions(f"{index}/[^_]*")
 
 
 @dataclass(frozen=True)

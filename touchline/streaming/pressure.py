@@ -21,12 +21,13 @@ from touchline.operators.pressure.alerts import as_insights
 from touchline.operators.pressure.recurrence import group_starts, is_alert, link, resolve, with_opening_state
 from touchline.operators.pressure.scan import schema_with_state, timed_actions, window_ticks
 from touchline.rules import DEFAULT_RULE, PressureRule
+from touchline.session import cores
 
 _LOG2_SLICE_OFFSETS = 14
 _LANES_PER_CORE = 16
 
 _MATCH_STATE = "team string, window_clock bigint, streak_pos bigint, alerts bigint"
-_ALERT_DETAILS = ("seconds", "sent_at")
+_LINK_INPUTS = ("team", "window_clock", "streak_pos", "settled")
 
 
 def detect_pressure(events: DataFrame, rule: PressureRule = DEFAULT_RULE) -> DataFrame:
@@ -35,30 +36,27 @@ def detect_pressure(events: DataFrame, rule: PressureRule = DEFAULT_RULE) -> Dat
     A micro-batch is applied in log order, and micro-batches in the order in which they come.
     """
     order, length = log_order(events), window_ticks(rule)
-    actions = timed_actions(
-        events, rule, clock_seconds().alias("seconds"), F.unix_micros("published_at").alias("sent_at")
-    )
-    details = [*order, *_ALERT_DETAILS]
-    thinned = _thin_out(actions, order, rule).select("match_id", "team", "window_clock", "streak_pos", "settled", *details)
+    reported = ["match_id", *order, "seconds", "sent_at"]
 
-    def advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(chunks)
-        in_order = np.lexsort([rows[name].to_numpy() for name in reversed(order)])
+    def advance(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = {name: column.to_numpy() for name, column in pd.concat(chunks).items()}
+        in_order = np.lexsort([rows[name] for name in reversed(order)])
         *saved, alerts = state.getOption or (None, 0, 0, 0)
-        # The saved state goes ahead of the new rows as one more row.
+        # The saved state goes ahead of the new rows as one more row, a settled one.
         team, clock, streak_pos, settled = (
-            np.insert(rows[name].to_numpy()[in_order], 0, value)
-            for name, value in zip(("team", "window_clock", "streak_pos", "settled"), (*saved, True), strict=True)
+            np.insert(rows[name][in_order], 0, value) for name, value in zip(_LINK_INPUTS, (*saved, True), strict=True)
         )
         links = link(np.arange(len(team)) == 0, pd.factorize(team)[0], clock, streak_pos, settled, length)
-        raised = np.flatnonzero(is_alert(links.streak_pos[1:], rule.min_actions))
+        raised = in_order[is_alert(links.streak_pos[1:], rule.min_actions)]
         opener = links.opener[-1]
         state.update((team[opener], int(clock[opener]), int(links.streak_pos[-1]), alerts + len(raised)))
         if len(raised):
-            found = {name: rows[name].to_numpy()[in_order[raised]] for name in ("match_id", "team", *details)}
+            found = {name: rows[name][raised] for name in (*reported, "team")}
             yield pd.DataFrame(found | {"insight_no": alerts + 1 + np.arange(len(raised))})
 
-    schema = thinned.select("match_id", "team", *details, F.lit(0).cast("bigint").alias("insight_no")).schema
+    payload = [clock_seconds().alias("seconds"), F.unix_micros("published_at").alias("sent_at")]
+    thinned = _thin_out(timed_actions(events, rule, *payload), order, rule).select(*reported, *_LINK_INPUTS)
+    schema = thinned.select(*reported, "team").schema.add("insight_no", "long")
     alerts = thinned.groupBy("match_id").applyInPandasWithState(
         advance, schema, _MATCH_STATE, "append", GroupStateTimeout.NoTimeout
     )
@@ -68,7 +66,7 @@ def detect_pressure(events: DataFrame, rule: PressureRule = DEFAULT_RULE) -> Dat
 def _thin_out(actions: DataFrame, order: list[str], rule: PressureRule) -> DataFrame:
     """Resolve what can be resolved without the saved state, and drop the rows that no longer matter."""
     group, length = ["match_id", SLICE], window_ticks(rule)
-    lanes = _LANES_PER_CORE * actions.sparkSession.sparkContext.defaultParallelism
+    lanes = _LANES_PER_CORE * cores(actions.sparkSession)
     sliced = actions.withColumn(SLICE, F.shiftright("seq", _LOG2_SLICE_OFFSETS))
     sliced = sliced.withColumn("lane", F.pmod(F.xxhash64(*group), F.lit(lanes)))
 
@@ -78,6 +76,8 @@ def _thin_out(actions: DataFrame, order: list[str], rule: PressureRule) -> DataF
         resolved = resolve(rows, starts, length)
         settled = resolved["settled"].to_numpy()
         matters = np.roll(starts, -1) | is_alert(resolved["streak_pos"].to_numpy(), rule.min_actions)
-        return pa.concat_tables([rows.filter(~settled), resolved.filter(settled & matters)])
+        is_break = rows["streak_pos"].to_numpy() == 0
+        breaks_again = is_break & np.roll(is_break, 1) & ~starts
+        return pa.concat_tables([rows.filter(~settled & ~breaks_again), resolved.filter(settled & matters)])
 
     return sliced.groupBy("lane").applyInArrow(thin_out, schema_with_state(sliced))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.session import left_unset, temporary_settings
+from touchline.session import cores, left_unset, temporary_settings
 from touchline.sources import files
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -99,5 +99,5 @@ def _stream_settings(spark: SparkSession) -> dict[str, object]:
     return {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.shuffle.partitions": cores(spark),
     }

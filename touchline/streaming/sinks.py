@@ -43,6 +43,11 @@ def read_feed(spark: SparkSession, feed: str, columns: str) -> DataFrame:
     return read_rows(spark, f"{feed}/rows", columns)
 
 
+def feed_batches(spark: SparkSession, feed: str) -> list[int]:
+    """The numbers of the micro-batches that have added rows to a feed."""
+    return [int(name.removeprefix("batch=")) for name in files.children(spark, f"{feed}/rows")]
+
+
 def read_lines(spark: SparkSession, feed: str) -> DataFrame:
     """A feed's text, with one row and the column ``message`` for each line."""
     files.make_folder(spark, f"{feed}/lines")
