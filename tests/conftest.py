@@ -15,6 +15,8 @@ from touchline.session import build_session, temporary_settings
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
+        # The tests plan many queries over few rows, for which the JVM's quick compiler is the faster one.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that a result which depends on the session's time zone shows.

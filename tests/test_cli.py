@@ -1,6 +1,7 @@
 """The command line, from match files to feeds and tables."""
 
 import json
+import os
 
 import pytest
 
@@ -18,11 +19,12 @@ def touchline(spark, tmp_path):
 
 @pytest.fixture
 def inbox(tmp_path):
-    """A folder with one good match file, and one that is cut off on purpose."""
+    """A folder with one good match file, and two that are cut off or empty on purpose."""
     folder = tmp_path / "inbox"
     folder.mkdir()
     (folder / "first.json").write_text(json.dumps({"data": [event_object(row) for row in [*attack(2), goal()]]}))
     (folder / "broken.json").write_text('{"data": [')
+    (folder / "nothing é 100%.json").touch()
     return folder
 
 
@@ -31,13 +33,14 @@ def test_the_whole_system_takes_each_file_once_and_carries_matches_on(spark, tou
         --min-actions 5 --output @out --checkpoint @state"""
     touchline(system)
     (inbox / "second.json").write_text((inbox / "first.json").read_text())
+    os.utime(inbox / "second.json", (10**9, 10**9))
     touchline(system)
     scores = values(read_lines(spark, f"{tmp_path}/out/score"), "message")
     assert [line.split("PLACAR: ")[1] for (line,) in scores] == ["Team A 1 x 0 Team B", "Team A 2 x 0 Team B"]
     assert values(read_lines(spark, f"{tmp_path}/out/insights"), "message") == [
         ("[INSIGHT | Final | Tempo: [00:00]] Pressão ofensiva alta detectada da equipe: Team A!",)
     ]
-    assert values(spark.read.parquet(f"{tmp_path}/out/producer/quarantine"), "body") == [('{"data": [',)]
+    assert values(spark.read.parquet(f"{tmp_path}/out/producer/quarantine"), "body") == [("",), ('{"data": [',)]
 
 
 def test_chosen_consumers_run_with_their_options(spark, touchline, inbox, tmp_path):

@@ -60,8 +60,10 @@ def test_exported_files_read_back_as_the_same_documents(spark, tmp_path, monkeyp
 def test_a_plain_folder_can_take_matches_from_file_names(spark, tmp_path):
     (tmp_path / "week 1").mkdir()
     (tmp_path / "week 1" / "São Paulo+1 v.2.json").write_text(listing(1))
-    assert values(MatchFolder(spark, str(tmp_path)).read(), "match_id") == [(None,)]
-    assert values(MatchFolder(spark, str(tmp_path), match_from_name=True).read(), "match_id") == [("São Paulo+1 v.2",)]
+    (tmp_path / "empty").touch()
+    assert values(MatchFolder(spark, str(tmp_path)).read(), "match_id") == [(None,), (None,)]
+    named = MatchFolder(spark, str(tmp_path), match_from_name=True).read()
+    assert values(named, "match_id", "body") == [("São Paulo+1 v.2", listing(1)), ("empty", "")]
 
 
 LOADS = {

@@ -200,6 +200,12 @@ def test_the_clean_log_keeps_the_first_copy_however_late_the_others(spark, run,
     assert values(event_logs.read_clean_log(spark, run), "seq") == [(1,), (2,), (3,), (4,), (5,), (len(events),)]
 
 
+def test_the_clean_log_takes_matches_that_number_their_own_events(spark, run, deliver):
+    repeated, distinct = numbered([event(match_id="A")] * 2), numbered([event(match_id="B"), goal(match_id="B")])
+    finish([event_logs.start_clean_log(deliver(events_frame(spark, repeated + distinct)), run)])
+    assert values(event_logs.read_clean_log(spark, run), "match_id", "seq") == [("A", 1), ("B", 1), ("B", 2)]
+
+
 def test_the_archive_is_whole_after_a_crash_between_two_days(spark, run, deliver, crashing):
     records = [as_record(row) for row in numbered([event(), event(None, ms=60_000)])]
     stream = deliver(records_frame(spark, [*records, record(3, "null"), record(4, "made-up junk")]))

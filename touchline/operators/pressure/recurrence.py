@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 WINDOW_STATE = ("team", "window_clock", "window_seq")
 STATE = (*WINDOW_STATE, "streak_seq", "streak_pos")
 
-# A row that stands in for earlier ones brings these numbers along, packed in the array column SAVED.
+# A row that stands in for earlier ones brings these numbers along in SAVED, joined by commas. It is null
+# on nearly all rows, and Spark hands a null text to Arrow far faster than a null array or four null numbers.
 STATE_NUMBERS = STATE[1:]
 SAVED = "saved_state"
 
@@ -64,7 +65,8 @@ def with_opening_state(rows: pa.Table) -> pa.Table:
     settled = np.zeros(len(rows), bool)
     if SAVED in rows.column_names:
         settled = rows[SAVED].is_valid().to_numpy()
-        numbers[:, settled] = pc.list_flatten(rows[SAVED]).to_numpy().reshape(-1, len(STATE_NUMBERS)).T
+        saved = pc.list_flatten(pc.split_pattern(rows[SAVED], ",")).cast(pa.int64())
+        numbers[:, settled] = saved.to_numpy().reshape(-1, len(STATE_NUMBERS)).T
     return pa.table([*rows.columns, *numbers, settled], [*rows.column_names, *STATE_NUMBERS, "settled"])
 
 

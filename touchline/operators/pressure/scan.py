@@ -51,7 +51,7 @@ def schema_with_state(actions: DataFrame) -> StructType:
 
 def saved_state() -> Column:
     """A result row's state in the form in which it can enter the detector again."""
-    return F.array(*STATE_NUMBERS).alias(SAVED)
+    return F.concat_ws(",", *STATE_NUMBERS).alias(SAVED)
 
 
 def raises_alert(min_actions: int | Column) -> Column:
@@ -69,7 +69,7 @@ def scan_slices(
     Memory use is one Arrow batch, however long a match is.
     """
     group = [name for name in ("match_id", SLICE) if name in actions.columns]
-    ordered = actions.repartition(*group).sortWithinPartitions(F.xxhash64(*group), *group, *order)
+    ordered = actions.repartition(*group).sortWithinPartitions(*group, *order)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = {length: [] for length in lengths}

@@ -5,8 +5,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from touchline.session import listing_settings, side_session, temporary_settings
 from touchline.sources import files
@@ -26,13 +28,14 @@ class MatchFolder:
     have no match, an id that is derived from their path, and their time of modification as time of delivery.
 
     Files are read as whole texts and parsed by :func:`touchline.operators.documents.parse_documents`,
-    so that a rejected file can be quarantined with its text. Spark passes over files of no bytes.
+    so that a rejected file can be quarantined with its text.
     """
 
     spark: SparkSession
     folder: str
     manifest: str | None = None
     match_from_name: bool = False
+    may_hold_empty_files: bool = True
 
     @classmethod
     def export(cls, documents: DataFrame, location: str) -> "MatchFolder":
@@ -41,7 +44,7 @@ class MatchFolder:
         Copies of a row become one file.
         """
         spark = documents.sparkSession
-        exported = cls(spark, f"{location}/files", f"{location}/manifest")
+        exported = cls(spark, f"{location}/files", f"{location}/manifest", may_hold_empty_files=False)
         bodies = documents.select("document_id", "body").dropDuplicates(["document_id"])
         deliveries = documents.select("document_id", "match_id", "delivered_at").distinct()
         files.write_once(spark, exported.manifest, deliveries.write.parquet)
@@ -51,11 +54,24 @@ class MatchFolder:
     def read(self) -> DataFrame:
         """The files that are there now."""
         with temporary_settings(self.spark, listing_settings(self.spark)):
-            return self.identify(self._texts(self.spark.read))
+            documents = self.identify(self._texts(self.spark.read))
+        return documents.union(self.empty_files()) if self.may_hold_empty_files else documents
 
     def stream(self) -> DataFrame:
-        """Each file once, as it arrives. Pass the batches to :meth:`identify`."""
-        return self._texts(side_session(self.spark, listing_settings(self.spark)).readStream)
+        """Each file once, as it arrives, but for :meth:`empty_files`. Pass the batches to :meth:`identify`."""
+        reader = side_session(self.spark, listing_settings(self.spark)).readStream
+        # A file that is moved in keeps its time of modification, and Spark would skip it if that is a week ago.
+        return self._texts(reader.option("maxFileAge", "36500d"))
+
+    def empty_files(self) -> DataFrame:
+        """The files of no bytes, which Spark lists but gives no row for."""
+        with temporary_settings(self.spark, listing_settings(self.spark)):
+            scanned = self.spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
+        listed = self.spark.createDataFrame(pa.table({"path": pa.array(scanned.inputFiles(), pa.string())}))
+        # The listing writes ``file:///`` where the scan writes ``file:/``.
+        paths = listed.select(F.regexp_replace("path", r"^(\w+):///", "$1:/").alias("path"))
+        empty = paths.exceptAll(scanned.select("_metadata.file_path"))
+        return self.identify(empty.withColumns({"modified_at": F.current_timestamp(), "body": F.lit("")}))
 
     def identify(self, texts: DataFrame) -> DataFrame:
         """Turn the texts of files into documents, by the manifest as it is now."""
@@ -73,7 +89,7 @@ class MatchFolder:
         known = [F.coalesce(listed[name], documents[name]).alias(name) for name in ("match_id", "delivered_at")]
         return documents.join(listed, "document_id", "left").select("document_id", *known, "body")
 
-    def _texts(self, reader) -> DataFrame:
+    def _texts(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         texts = reader.schema("body string").text(self.folder, wholetext=True, recursiveFileLookup=True)
         modified = F.col("_metadata.file_modification_time").alias("modified_at")
         return texts.select(F.col("_metadata.file_path").alias("path"), modified, "body")

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from touchline.operators.joins import lookup
 from touchline.operators.ordered import KeyOrder, numbering
 from touchline.schemas import RECORDS
-from touchline.session import batch_bytes
+from touchline.session import batch_bytes, cores
 from touchline.sources import files
 
 _STORED_RECORDS = f"{RECORDS}, key_position bigint"
@@ -68,7 +68,7 @@ class FileTopic:
         defaults = {"log_offset": F.col("key_position"), "partition_no": F.lit(0)}
         records = records.withColumns({name: value for name, value in defaults.items() if name not in records.columns})
         stored = records.select("log_offset", "partition_no", "record_key", "record_value", "record_ts", "key_position")
-        append_in_order(stored, self.folder, ["record_key", "key_position"], name)
+        append_in_order(stored.orderBy("record_key", "key_position"), self.folder, name)
 
     def _numbered(self, records: DataFrame, order: Sequence[str]) -> DataFrame:
         numbered = KeyOrder.measure(records, ["record_key"], order).scan(records, number=numbering())
@@ -152,16 +152,15 @@ def to_kafka(records: DataFrame, order: Sequence[str]) -> DataFrame:
     return ordered.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"))
 
 
-def append_in_order(rows: DataFrame, folder: str, order: Sequence[str], name: str) -> None:
-    """Add ``rows`` to a log folder, once for each ``name``, so that a file stream meets them in ``order``.
+def append_in_order(ordered: DataFrame, folder: str, name: str) -> None:
+    """Add sorted rows to a log folder, once for each ``name``, so that a file stream meets them in that order.
 
-    The rows are range-partitioned, which splits crowded keys. A stream takes files by their time of
-    modification, so those times are set in file order before the files become visible.
+    A stream takes files by their time of modification, so those times are set before the files appear.
     """
-    spark = rows.sparkSession
+    spark = ordered.sparkSession
 
     def write(staging: str) -> None:
-        rows.orderBy(*order).write.option("maxRecordsPerFile", _RECORDS_PER_FILE).parquet(staging)
+        ordered.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).parquet(staging)
         stamp = 0
         for file in files.children(spark, staging):
             stamp = max(stamp + 1, time.time_ns() // 1_000_000)
@@ -172,7 +171,8 @@ def append_in_order(rows: DataFrame, folder: str, order: Sequence[str], name: st
 
 def replay(rows: DataFrame, folder: str, order: Sequence[str], name: str = "replay") -> DataFrame:
     """Add stored ``rows``, unchanged, to a log folder and return that log as a stream in ``order``."""
-    append_in_order(rows, folder, order, name)
+    tasks = max(rows.rdd.getNumPartitions(), cores(rows.sparkSession))
+    append_in_order(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order), folder, name)
     return stream_log(rows.sparkSession, folder, rows.schema)
 
 

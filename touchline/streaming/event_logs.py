@@ -1,6 +1,6 @@
 """Streams that turn the topics into tables for other jobs: the archive, the clean log and the follow-ups."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,12 +40,15 @@ def start_clean_log(events: DataFrame, run: StreamRun) -> StreamingQuery:
     task. Instead an aggregate keeps the least ``seq`` for each event's digest, combining copies before
     the shuffle, and a row is passed on if it has that ``seq``.
     """
-    typed = events.where(is_typed())
-    firsts = typed.groupBy(event_digest()).agg(F.min("seq").alias("seq")).select("seq")
+    typed = events.where(is_typed()).withColumn("match", match_key())
+    firsts = typed.groupBy("match", event_digest()).agg(F.min("seq").alias("seq")).select("match", "seq")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(is_typed()).join(batch.where(~is_typed()).select("seq"), "seq", "semi")
-        append_in_order(fresh, run.folder(CLEAN_LOG), ["seq"], batch_name(batch_id))
+        # The sort that the log needs anyway brings an event next to the aggregate's row with its seq.
+        is_first = F.count("*").over(Window.partitionBy("seq", "match")) > 1
+        marked = batch.repartitionByRange("seq", "match").withColumn("is_first", is_first)
+        fresh = marked.where(F.col("is_first") & is_typed()).select(*events.columns)
+        append_in_order(fresh, run.folder(CLEAN_LOG), batch_name(batch_id))
 
     return run.start(CLEAN_LOG, typed.unionByName(firsts, allowMissingColumns=True), write, mode="update")
 

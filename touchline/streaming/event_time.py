@@ -30,7 +30,7 @@ from touchline.streaming.sinks import append_rows, read_rows
 
 JOB = "event_time_pressure"
 
-_HELD = f"match_id string, seq bigint, team string, clock bigint, seconds int, {SAVED} array<bigint>"
+_HELD = f"match_id string, seq bigint, team string, clock bigint, seconds int, {SAVED} string"
 
 
 @dataclass(frozen=True)

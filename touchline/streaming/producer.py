@@ -11,7 +11,7 @@ from touchline.sources.files import materialize
 from touchline.sources.match_files import MatchFolder
 from touchline.sources.topics import Topic
 from touchline.streaming.runner import StreamRun, addition_name
-from touchline.streaming.sinks import append_rows
+from touchline.streaming.sinks import append_rows, read_rows
 
 PRODUCER = "producer"
 
@@ -23,10 +23,15 @@ def start_producer(
 
     Files that are found together are published in order of delivery, each with its events in order.
     """
+    quarantine = f"{run.folder(PRODUCER)}/quarantine"
 
     def write(texts: DataFrame, batch_id: int) -> None:
-        parsed = materialize(without_accepted_text(parse_documents(inbox.identify(texts))), "documents")
-        append_rows(rejected(parsed), f"{run.folder(PRODUCER)}/quarantine", batch_id)
+        documents = inbox.identify(texts)
+        if inbox.may_hold_empty_files:
+            reported = read_rows(inbox.spark, quarantine, "document_id bigint")
+            documents = documents.union(inbox.empty_files().join(reported, "document_id", "anti"))
+        parsed = materialize(without_accepted_text(parse_documents(documents)), "documents")
+        append_rows(rejected(parsed), quarantine, batch_id)
         records = document_events(parsed, default_match).select(
             F.col("match_id").alias("record_key"),
             F.when(~F.col("is_null"), event_json()).alias("record_value"),

@@ -99,5 +99,6 @@ def _stream_settings(spark: SparkSession) -> dict[str, object]:
     return {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": cores(spark),
     }
