@@ -4,11 +4,14 @@ import os
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.builders import table
 from tests.hostile_data import write_hostile_data
 from touchline.session import build_session, temporary_settings
+from touchline.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +42,14 @@ def hostile_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
     return write_hostile_data(tmp_path_factory.mktemp("hostile"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in SCHEMAS.items():
+        pq.write_table(table([], schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
     """Change session settings for one test."""

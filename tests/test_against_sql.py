@@ -1,24 +1,38 @@
-"""Every query whose result SQL can state returns exactly that result."""
+"""Every query whose result SQL can state returns exactly that result.
+
+Each runs on the sample season, on empty tables, and on hostile data with keys split into slices and a
+micro-batch for each file.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparison import assert_same_table, queries_with_sql, run_sql
-from touchline.session import BATCH_BYTES, SLICE_ROWS
+from touchline.session import BATCH_BYTES, SLICE_ROWS, side_session
 
 QUERIES = queries_with_sql()
+SETTINGS = {"season": {}, "hostile": {SLICE_ROWS: 150, BATCH_BYTES: 1}, "empty": {}}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_season(spark, data_root, name):
-    query, sql = QUERIES[name]
-    data_dir = f"{data_root}/sf0.01"
-    assert_same_table(query(spark, data_dir), run_sql(sql, data_dir))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, hostile_dir, empty_dir):
+    """The selected comparisons, several running at a time because one alone leaves most cores idle."""
+    folders = {"season": f"{data_root}/sf0.01", "hostile": hostile_dir, "empty": empty_dir}
+
+    def compare(data, name):
+        query, sql = QUERIES[name]
+        expected = run_sql(sql, folders[data])
+        assert len(expected) > 0 or data == "empty"
+        assert_same_table(query(side_session(spark, SETTINGS[data]), folders[data]), expected)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {(case["data"], case["name"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_hostile_data_with_split_keys_and_a_micro_batch_per_file(spark, configure, hostile_dir, name):
-    query, sql = QUERIES[name]
-    configure({SLICE_ROWS: 150, BATCH_BYTES: 1})
-    expected = run_sql(sql, hostile_dir)
-    assert len(expected) > 0
-    assert_same_table(query(spark, hostile_dir), expected)
+@pytest.mark.parametrize("data", SETTINGS)
+def test_the_query_equals_its_sql(comparisons, data, name):
+    comparisons[data, name].result()

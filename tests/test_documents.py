@@ -2,7 +2,6 @@
 
 import json
 from datetime import timedelta
-from itertools import permutations
 
 import pytest
 
@@ -72,7 +71,7 @@ LOADS = {
 }
 
 
-@pytest.mark.parametrize("order", permutations(LOADS))
+@pytest.mark.parametrize("order", ["ab", "ba"])
 def test_the_latest_delivery_wins_in_any_order_and_on_a_repeat(spark, tmp_path, order):
     table, quarantine = f"{tmp_path}/events", f"{tmp_path}/quarantine"
     for load in (*order, order[0]):

@@ -2,13 +2,11 @@
 
 import re
 
-import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import table
+from tests.comparison import queries_with_sql
 from touchline.plans.catalog import all_queries
 from touchline.session import SLICE_ROWS
-from touchline.sources.tables import SCHEMAS
 
 QUERIES = all_queries()
 
@@ -24,13 +22,6 @@ SHUFFLES = {
     "event_quality_report": 1,
 }
 
-FIXED_ROWS = {
-    "pressure_rule_sweep": 12,
-    "action_heatmap": 96,
-    "expected_threat_grid": 96,
-    "approx_distinct_passing_pairs": 1,
-}
-
 
 @pytest.fixture
 def plan_of(spark, data_root, capsys):
@@ -41,14 +32,6 @@ def plan_of(spark, data_root, capsys):
     return explain
 
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for name, schema in SCHEMAS.items():
-        pq.write_table(table([], schema), folder / f"{name}.parquet")
-    return str(folder)
-
-
 @pytest.mark.parametrize("name", SHUFFLES)
 def test_no_needless_shuffle(plan_of, name):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(name), re.MULTILINE)) == SHUFFLES[name]
@@ -74,6 +57,7 @@ def test_records_are_decoded_once_and_without_python(plan_of):
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_only_the_fixed_rows(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - queries_with_sql().keys()))
+def test_queries_without_sql_take_empty_tables(spark, empty_dir, name):
+    expected = [("all", 0, 0, 0, 0)] if name == "approx_distinct_passing_pairs" else []
+    assert QUERIES[name](spark, empty_dir).collect() == expected

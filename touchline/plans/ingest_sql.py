@@ -87,8 +87,8 @@ ENCODE_INSIGHT_RECORDS = statement(
 )
 
 _BOTH_TOPICS = """records AS (
-    SELECT 'events' AS topic, * FROM event_records
-    UNION ALL BY NAME SELECT 'insights' AS topic, 0 AS partition_no, * FROM insight_records
+    SELECT 'events' AS topic, partition_no, log_offset, record_key, record_value FROM event_records
+    UNION ALL SELECT 'insights', 0, log_offset, record_key, record_value FROM insight_records
 )"""
 
 PUBLISH_KEYED_RECORDS = statement(
