@@ -48,7 +48,7 @@ def decode_event(text: Column) -> Column:
         }
         event = F.struct(*(members.get(member, parsed[member]).alias(name) for name, member in EVENT_MEMBERS.items()))
         shape = F.when(~is_given, "none").when(as_list.isNull(), "object").otherwise("list")
-        return _judge(text, parsed, [*misfits, F.exists(tags, _is_no_item)], event=event, subtypes_shape=shape)
+        return _result(text, parsed, [*misfits, F.exists(tags, _is_no_item)], event=event, subtypes_shape=shape)
 
     strictly = _parse(text, _event_schema("int", "double"))
     loosely = _let(_parse(text, _event_schema("string", "string")), _with_numbers)
@@ -62,7 +62,7 @@ def decode_insight(text: Column) -> Column:
         whole = F.try_parse_json(text)
         misfits = [_holds_container(whole, parsed[member], member) for member in INSIGHT_MEMBERS.values()]
         insight = F.struct(*(parsed[member].alias(name) for name, member in INSIGHT_MEMBERS.items()))
-        return _judge(text, parsed, misfits, insight=insight)
+        return _result(text, parsed, misfits, insight=insight)
 
     return _let(_parse(text, ", ".join(f"{member} string" for member in INSIGHT_MEMBERS.values())), finish)
 
@@ -163,7 +163,7 @@ def _is_no_item(tag: Column) -> Column:
     return _let(F.try_variant_get(tag, "$", ITEM), misfit)
 
 
-def _judge(text: Column, parsed: Column, misfits: list[Column], **fields: Column) -> Column:
+def _result(text: Column, parsed: Column, misfits: list[Column], **fields: Column) -> Column:
     """The ``status`` with the ``fields``, which are null unless it is ``ok``."""
     is_null = text.isNull() | text.rlike(r"\A[ \t\r\n]*null[ \t\r\n]*\z")
     refused = F.struct(F.when(is_null, NULL).otherwise(CORRUPT).alias("status"), *map(F.lit(None).alias, fields))

@@ -17,10 +17,10 @@ _CURRENT_EVENTS = f"match_id string, delivered_at timestamp, document_id bigint,
 def validate_documents(documents: DataFrame, quarantine: str, load: str) -> DataFrame:
     """Check each document, and write the rejected ones with their text to ``quarantine/load=<load>``."""
     parsed = parse_documents(documents.dropDuplicates(["document_id"]))
-    judged = _store(verdicts(without_accepted_text(parsed)))
-    refused = judged.where(F.col("status") != wire.OK)
+    checked = _store(verdicts(without_accepted_text(parsed)))
+    refused = checked.where(F.col("status") != wire.OK)
     files.write_once(documents.sparkSession, f"{quarantine}/load={load}", refused.write.parquet)
-    return judged.drop("delivered_at", "body")
+    return checked.drop("delivered_at", "body")
 
 
 def merge_documents(documents: DataFrame, table: str, quarantine: str, load: str) -> None:

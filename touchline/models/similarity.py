@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.pitch import CELLS, grid_cell, is_placed
-from touchline.operators.codec import evaluate_once
+from touchline.operators.evaluation import evaluate_once
 from touchline.sources.files import materialize
 
 MIN_ACTIONS = 20
@@ -85,6 +85,7 @@ def _build_lists(candidates: DataFrame, players: DataFrame) -> tuple[np.ndarray,
 
 
 def _rows_per_list(rows: DataFrame, lists: int) -> np.ndarray:
+    """How many rows each list has. There are at most ``_MAX_LISTS``, which bounds all that is broadcast."""
     counts = dict(rows.groupBy("list_no").count().collect())
     return np.array([counts.get(number, 0) for number in range(lists)], np.int64)
 

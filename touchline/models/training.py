@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# What was published from this instant on is held out, so that a model is judged on its future.
+# What was published from this instant on is held out, so that a model is checked on its future.
 HOLDOUT_FROM = datetime(2026, 3, 1, tzinfo=UTC)
 
 _PRIOR_WEIGHT = 1e-3

@@ -8,17 +8,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions import wire
 from touchline.functions.events import subtype_names
+from touchline.operators.evaluation import evaluate_once
 from touchline.schemas import EVENT_MEMBERS, INSIGHT_MEMBERS
 
 
-def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is computed once per row.
-
-    Catalyst copies a projected expression into each filter that uses it, but not a generator's output.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def decode_events(records: DataFrame, strict: bool = False) -> DataFrame:
     """Add ``status``, the typed event columns, ``subtypes_shape`` and ``corrupt_record`` to each record.
 

@@ -1,6 +1,6 @@
 """Match files: JSON objects whose ``data`` member lists the events of a match in order.
 
-A file is accepted or rejected whole. It is parsed and judged within its own row, so nothing here
+A file is accepted or rejected whole. It is parsed and checked within its own row, so nothing here
 shuffles.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import wire
 from touchline.functions.events import match_key
-from touchline.operators.codec import evaluate_once
+from touchline.operators.evaluation import evaluate_once
 from touchline.rules import DEFAULT_MATCH
 from touchline.schemas import EVENT_MEMBERS
 

@@ -42,35 +42,37 @@ def pass_network(events: DataFrame) -> DataFrame:
 
 
 def pass_network_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each player's PageRank in the passing network, weighted by the passers' shares."""
+    """Each player's PageRank in the passing network, weighted by the passers' shares.
+
+    The score of players who never pass is dealt out to everyone. One more node, the *hub* with a null
+    id, holds their total, so that an iteration is one join and one sum, with no total taken in between.
+    """
     edges = materialize(pass_network(events).drop("matches", "return_passes"), "edges")
     players = materialize(_pass_totals(edges), "players")
-    is_dead_end = F.col("passes_made") == 0
-    count, dead_ends = players.agg(F.count("*"), F.count_if(is_dead_end)).first()
+    count, dead_ends = players.agg(F.count("*"), F.count_if(F.col("passes_made") == 0)).first()
     each = 1 / max(count, 1)
-
-    # The score of players who never pass is dealt out to everyone. A node with a null id stands for
-    # all of them together, so that an iteration is one join and one sum, with no total taken between.
-    hub = F.lit(None).cast("string")
-    links = edges.select("passer_id", F.col("receiver_id").alias("player_id"), "passer_share").union(
-        players.select(hub, "player_id", F.lit(each))
-    )
-    into_hub = links.join(players.where(is_dead_end), "player_id", "semi").withColumn("player_id", hub)
-    hub_alone = events.sparkSession.range(0, 1, numPartitions=1)
-    keep_hub = hub_alone.select(hub, hub, F.lit(0.0))
-    links = materialize(links.unionByName(into_hub).union(keep_hub), "links")
+    links = materialize(_links_with_hub(edges, players, each), "links")
 
     even_share = F.when(F.col("player_id").isNull(), dead_ends * each).otherwise(each)
-    inflow = F.sum(F.col("score") * F.col("passer_share"))
-    scores = players.select("player_id").union(hub_alone.select(hub)).withColumn("score", even_share)
+    next_score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("passer_share"))
+    scores = links.where(F.col("passer_id").isNull()).select("player_id").distinct().withColumn("score", even_share)
     for step in range(iterations):
         if step and step % _STEPS_PER_TABLE == 0:
             scores = materialize(scores, "scores")
         flows = lookup(links, scores.withColumnRenamed("player_id", "passer_id"), ["passer_id"], "inner")
-        scores = flows.groupBy("player_id").agg(((1 - damping) * even_share + damping * inflow).alias("score"))
+        scores = flows.groupBy("player_id").agg(next_score.alias("score"))
     return scores.join(players, "player_id")
 
 
+def _links_with_hub(edges: DataFrame, players: DataFrame, each: float) -> DataFrame:
+    """The edges, a link from the hub to every player, and a copy to the hub of each link into a dead end."""
+    hub = F.lit(None).cast("string")
+    passes = edges.select("passer_id", F.col("receiver_id").alias("player_id"), "passer_share")
+    links = passes.union(players.select(hub, "player_id", F.lit(each)))
+    into_dead_ends = lookup(links, players.where(F.col("passes_made") == 0), ["player_id"], "semi")
+    return links.union(into_dead_ends.withColumn("player_id", hub))
+
+
 def _pass_totals(edges: DataFrame) -> DataFrame:
     ends = edges.select("passes", F.posexplode(F.array("passer_id", "receiver_id")).alias("received", "player_id"))
     return ends.groupBy("player_id").agg(

@@ -102,6 +102,7 @@ class KeyOrder:
         size = max(slice_rows(rows.sparkSession), count / MAX_SLICES)
         if count <= size:
             return uncut
+        # The sample has at most about MAX_SLICES * stride rows, and each stride-th of a key is a cut.
         stride = min(_SAMPLES_PER_SLICE, int(size))
         number = F.row_number().over(Window.partitionBy("key").orderBy("position"))
         marks = (
@@ -124,7 +125,7 @@ class KeyOrder:
         return replace(self, descending=not self.descending)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add :data:`SLICE`, which rises with the order of a crowded key and is negative for other keys."""
+        """Add :data:`SLICE`: for a crowded key the number of cuts passed, by binary search; else negative."""
         if SLICE in rows.columns:
             return rows
         if not self.cuts:

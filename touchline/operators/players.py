@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import clock_seconds, format_clock
+from touchline.functions.counts import event_flags
 from touchline.functions.events import has_subtype, is_type, is_typed
 from touchline.operators.ordered import SLICE, KeyOrder, numbering
-from touchline.operators.reports import event_flags
 
 
 def player_totals(events: DataFrame) -> DataFrame:

@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from touchline.functions.events import is_goal, is_type, match_key, name_of
 from touchline.functions.pitch import in_attacking_third
-from touchline.operators.ordered import KeyOrder, latest, match_order, previous, total
+from touchline.operators.ordered import KeyOrder, latest, match_order, numbering, previous, total
 from touchline.operators.pressure import on_ball_actions, pressure_alerts
 from touchline.rules import ACTION_TYPES, DEFAULT_RULE, PressureRule
 
 
 def same_possession(neighbour: str) -> Column:
     """Whether the struct column ``neighbour`` has this row's team and period; false if it is null."""
-    return F.col(f"{neighbour}.team").eqNullSafe(F.col("team")) & F.col(f"{neighbour}.period_no").eqNullSafe(
-        F.col("period_no")
-    )
+    same_team, same_period = (F.col(neighbour)[name].eqNullSafe(F.col(name)) for name in ("team", "period_no"))
+    return same_team & same_period
 
 
 def possession_chains(events: DataFrame) -> DataFrame:
@@ -126,7 +125,7 @@ def _moves_to_shots(plays: DataFrame, order: KeyOrder, starts_move: Column, *of_
     """
     backward = order.backward()
     linked = backward.scan(
-        plays, after=previous("team", "period_no", starts_move.alias("starts_move")), rows_left=total(F.lit(1))
+        plays, after=previous("team", "period_no", starts_move.alias("starts_move")), rows_left=numbering()
     )
     ends_move = _is("SHOT") | ~same_possession("after") | F.col("after.starts_move")
     ending = F.struct("seq", "rows_left", _is("SHOT").alias("is_shot"), *of_shot)

@@ -34,6 +34,7 @@ def detect(actions: DataFrame, order: KeyOrder, lengths: Sequence[int], threshol
 
 
 def _entry_states(actions: DataFrame, order: Sequence[str], lengths: Sequence[int]) -> DataFrame:
+    """The state in which each slice starts. Every table made or broadcast here has a row per slice and length."""
     needed = {"match_id", SLICE, "seq", "team", "clock", SAVED, *order}
     actions = actions.select(*(name for name in actions.columns if name in needed))
     pieces = materialize(_summaries(actions, order, lengths), "slices")
@@ -78,10 +79,12 @@ def _exit_table(rows: pa.Table) -> pa.Table:
     in_zone, seq = rows["team"].is_valid().to_numpy(), rows["seq"].to_numpy()
     zone = np.flatnonzero(in_zone)
     clock = rows["clock"].to_numpy()[zone]
+    # For each action, the slice's last opener if that action opens a window.
     following = successors(np.zeros(len(zone), bool), clock, length)
     final = np.where(following < len(zone), following, np.arange(len(zone)))
     while ((further := final[final]) != final).any():
         final = further
+    # Only an action that is later than all before it can open one, and only if the open window ends near it.
     peaks, candidates = np.unique(np.maximum.accumulate(clock), return_index=True)
     low, high = np.searchsorted(peaks, [guess, guess + 2 * length], side="right")
     first = candidates[low : high + 1]
@@ -99,6 +102,7 @@ def _exit_table(rows: pa.Table) -> pa.Table:
 
 
 def _hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk the sorted summaries, and emit for each slice the state that the slices before it left."""
     match, state = None, None
     for batch in batches:
         entries = []
@@ -112,6 +116,7 @@ def _hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _state_after(piece: dict, state: dict | None) -> dict | None:
+    """The state at the end of a slice that starts in ``state``."""
     if piece["team"] is None:
         return state and state | {"streak_pos": 0}
     if not piece["continues"]:

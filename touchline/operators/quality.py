@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions import wire
 from touchline.functions.clock import utc_date
+from touchline.functions.counts import count_flags
 from touchline.functions.events import event_digest, is_goal, is_home, is_type, is_typed, match_key
 from touchline.operators.codec import decode_events
 from touchline.operators.ordered import KeyOrder, greatest, match_order, previous, total
-from touchline.operators.reports import count_flags
 from touchline.rules import ACTION_TYPES, HOME_TEAM
 
 

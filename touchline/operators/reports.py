@@ -1,9 +1,14 @@
-"""Per-match reports that bring the score, shot, card and pressure feeds together."""
+"""Per-match reports that bring the score, shot, card and pressure feeds together.
 
-from pyspark.sql import Column, DataFrame, Window
+Alerts are not joined to the events. They are added as rows of their own, ordered just ahead of the
+action that raised them, and go through the same window or aggregation.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import match_clock
+from touchline.functions.counts import count_flags, event_flags
 from touchline.functions.events import is_goal, is_home, is_type, is_typed, match_key, name_of, side
 from touchline.functions.pitch import in_attacking_third, is_action
 from touchline.operators.ordered import match_order, numbering, total
@@ -11,28 +16,14 @@ from touchline.operators.pressure import pressure_alerts
 from touchline.operators.score import tally
 from touchline.rules import DEFAULT_RULE, HOME_TEAM, UNKNOWN_NAME, PressureRule
 
-_TYPE_OF_COUNT = {"passes": "PASS", "carries": "CARRY", "shots": "SHOT", "cards": "CARD"}
 _LONGEST_MATCH_SECONDS = 3 * 3600
 
 
-def event_flags(*names: str, rule: PressureRule = DEFAULT_RULE) -> list[Column]:
-    """For each of the named counts, whether an event adds to it."""
-    flags = {
-        "events": F.lit(True),
-        "goals": is_goal(),
-        "zone_actions": is_action(rule) & in_attacking_third(rule),
-        **{name: is_type(type_name) for name, type_name in _TYPE_OF_COUNT.items()},
-    }
-    return [flags[name].alias(name) for name in names]
-
-
-def count_flags(*names: str) -> list[Column]:
-    """Aggregates that count the rows in which each named flag is true."""
-    return [F.count_if(name).alias(name) for name in names]
-
-
 def match_report(events: DataFrame, rule: PressureRule = DEFAULT_RULE) -> DataFrame:
-    """The post-match sheet: each team's totals and its share of the match's attacking-third actions."""
+    """The post-match sheet: each team's totals and its share of the match's attacking-third actions.
+
+    Events are counted per team first, so a match brings only one row for each team to the window.
+    """
     counts = ("events", "passes", "carries", "shots", "goals", "cards", "zone_actions")
     typed = events.where(is_typed())
     rows = typed.select(match_key(), name_of("team").alias("team"), *event_flags(*counts, rule=rule))
@@ -57,8 +48,9 @@ def match_timeline(events: DataFrame, rule: PressureRule = DEFAULT_RULE) -> Data
         F.when(is_goal(), "goal").when(is_type("SHOT"), "shot").otherwise("card").alias("kind"),
         F.when(is_goal(), side(is_home())).alias("side"),
     )
-    alerts = order.prepared(pressure_alerts(events, rule, order).drop("insight")).withColumn("kind", F.lit("pressure"))
-    moments = plays.unionByName(alerts, allowMissingColumns=True).withColumn("is_play", F.col("kind") != "pressure")
+    alerts = pressure_alerts(events, rule, order).drop("insight").withColumn("kind", F.lit("pressure"))
+    moments = plays.unionByName(order.prepared(alerts), allowMissingColumns=True)
+    moments = moments.withColumn("is_play", F.col("kind") != "pressure")
     story = tally(moments, order.then_by("is_play"), moment_no=numbering())
     return story.select("match_id", "moment_no", "seq", "kind", "team", "match_clock", "goals_home", "goals_away")
 
@@ -68,14 +60,13 @@ def game_state_splits(events: DataFrame, rule: PressureRule = DEFAULT_RULE) -> D
     order = match_order(events)
     counts = ("events", "passes", "shots", "goals", "cards")
     plays = events.where(is_typed()).select("seq", match_key(), is_home().alias("is_home"), *event_flags(*counts))
-    alerts = order.prepared(pressure_alerts(events, rule, order, is_home=is_home())).select(
-        "seq", "match_id", "is_home", *(F.lit(False).alias(name) for name in counts)
-    )
+    alerts = order.prepared(pressure_alerts(events, rule, order, is_home=is_home()))
+    alerts = alerts.select("seq", "match_id", "is_home", *(F.lit(False).alias(name) for name in counts))
     rows = plays.unionByName(alerts).withColumn("alerts", ~F.col("events"))
-    direction = F.when(F.col("is_home"), 1).otherwise(-1)
-    own_goal_count = F.col("goals").cast("int")
-    scored = order.then_by("events").scan(rows, home_lead=total(direction * own_goal_count))
-    lead = direction * F.col("home_lead") - own_goal_count
+
+    direction, scores_now = F.when(F.col("is_home"), 1).otherwise(-1), F.col("goals").cast("int")
+    scored = order.then_by("events").scan(rows, home_lead=total(direction * scores_now))
+    lead = direction * F.col("home_lead") - scores_now
     state = F.when(lead > 0, "leading").when(lead == 0, "level").otherwise("trailing").alias("game_state")
     return scored.groupBy("match_id", side(F.col("is_home")), state).agg(*count_flags(*counts, "alerts"))
 

@@ -5,12 +5,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.counts import count_flags, event_flags
 from touchline.functions.events import is_goal, is_type
 from touchline.functions.pitch import CELLS, cell_x, cell_y, grid_cell, is_placed, on_pitch
 from touchline.operators.ordered import match_order, previous
 from touchline.operators.possession import same_possession
 from touchline.operators.pressure import on_ball_actions
-from touchline.operators.reports import count_flags, event_flags
 from touchline.sources.files import materialize
 
 THREAT_HORIZON = 10

@@ -99,7 +99,7 @@ def decoding(source: str) -> str:
     ]
     return f"""
     parsed AS (SELECT *, if(json_valid(record_value), record_value, NULL)::JSON AS j FROM {source}),
-    judged AS (
+    checked AS (
         SELECT *, CASE
             WHEN record_value IS NULL OR json_type(j) = 'NULL' THEN 'null'
             WHEN j IS NULL OR json_type(j) <> 'OBJECT' OR {" OR ".join(misfits)} THEN 'corrupt'
@@ -115,7 +115,7 @@ def decoding(source: str) -> str:
             {location("start")} AS start_loc, {location("end")} AS end_loc,
             list_transform({tags}, lambda tag: {item("tag")}) AS subtypes,
             CASE {kind("subtypes")} WHEN 'ARRAY' THEN 'list' WHEN 'OBJECT' THEN 'object' ELSE 'none' END AS shape
-        FROM (SELECT * REPLACE (if(status = 'ok', j, NULL) AS j) FROM judged)
+        FROM (SELECT * REPLACE (if(status = 'ok', j, NULL) AS j) FROM checked)
     )"""
 
 

@@ -84,9 +84,9 @@ class EventTimeMonitor:
             .when(clock <= F.col("final_watermark"), "due")
             .otherwise("held")
         )
-        judged = lookup(on_arrival, at_end, ["match_id"]).select(*rows.columns, "watermark", fate.alias("fate"))
-        judged = materialize(judged, "actions")
-        late, due, held = (judged.where(F.col("fate") == name) for name in ("late", "due", "held"))
+        checked = lookup(on_arrival, at_end, ["match_id"]).select(*rows.columns, "watermark", fate.alias("fate"))
+        checked = materialize(checked, "actions")
+        late, due, held = (checked.where(F.col("fate") == name) for name in ("late", "due", "held"))
         append_rows(late.select("seq", "match_id", "clock", "watermark"), f"{self.run.folder(JOB)}/too_late", step)
         markers = self._release(due.select(*rows.columns), step)
         self._held.replace(markers.unionByName(held.select(*rows.columns)), step)

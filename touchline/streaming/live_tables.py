@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.clock import floor_div
+from touchline.functions.counts import count_flags, event_flags
 from touchline.functions.events import is_typed, match_key, record_match
 from touchline.operators.codec import events_in
 from touchline.operators.joins import lookup
-from touchline.operators.reports import count_flags, event_flags
 from touchline.operators.score import goal_counts
 from touchline.rules import AWAY_TEAM, HOME_TEAM
 from touchline.sources.keyed_table import KeyedTable
