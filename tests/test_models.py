@@ -16,7 +16,9 @@ from touchline.models.roles import FEATURES
 from touchline.models.training import HOLDOUT_FROM
 from touchline.models.win_probability import win_probabilities
 from touchline.plans import estimates
+from touchline.plans.players_sql import PLACED
 from touchline.plans.pressure_sql import PRESSURE_STREAKS
+from touchline.plans.shared_sql import EVENTS, SCORES, statement
 from touchline.sources.tables import read_events
 
 
@@ -68,6 +70,28 @@ def test_win_probabilities_know_nothing_of_later_events(spark):
     assert first[2:] == second[2:] and first[2:4] == (1, 0)
 
 
+def test_shots_match_states_and_styles_are_exact_on_hostile_data(spark, hostile_dir):
+    held_out = f"epoch(published_at) >= {HOLDOUT_FROM.timestamp()}"
+    shots = f"""SELECT seq, is_goal, {held_out} AS is_test, sqrt(
+        (105 * (start_loc.x - ((team = 'Team A') = (period_no = 1))::INT)) ^ 2 + (68 * (start_loc.y - 0.5)) ^ 2
+    ) AS distance_m FROM placed WHERE type_name = 'SHOT'"""
+    so_far = "is_goal AND end_loc.time >= 0 AND end_loc.time < 60 * match_minute"
+    states = f"""SELECT match_id, match_minute, count(*) FILTER ({so_far} AND side = 'home') AS goals_home,
+        count(*) FILTER ({so_far} AND side = 'away') AS goals_away,
+        ['away', 'draw', 'home'][2 + sign(scores.goals_home - scores.goals_away)] AS result, min({held_out}) AS is_test
+    FROM ev JOIN scores USING (match_id), (SELECT unnest([15, 30, 45, 60, 75]) AS match_minute) GROUP BY ALL"""
+    styles = """SELECT from_player.id AS player_id, count(*) AS actions, avg(cell[1]) AS depth, avg(cell[2]) AS width,
+        avg((type_name = 'SHOT')::INT) AS shot_share
+    FROM placed WHERE player_id IS NOT NULL GROUP BY 1 HAVING actions >= 20"""
+    for query, sql in (
+        (estimates.expected_goals_model, shots),
+        (estimates.win_probability_model, states),
+        (estimates.player_role_clusters, styles),
+    ):
+        expected = run_sql(statement(EVENTS, SCORES, PLACED, sql), hostile_dir)
+        assert_same_table(query(spark, hostile_dir).select(expected.column_names), expected)
+
+
 def test_early_warnings_beat_the_share_of_alerts(spark, season):
     rows = estimates.pressure_early_warning(spark, season).toPandas()
     chances = np.where(rows.becomes_alert, rows.probability, 1 - rows.probability)

@@ -96,11 +96,14 @@ class KeyOrder:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "KeyOrder":
-        """Find the crowded keys of ``rows``. The result also serves any frame with a subset of the rows."""
+        """Find the keys that fill two slices or more. The result also serves any subset of ``rows``.
+
+        This counts ``rows``, and reads their key and order once more if they are many.
+        """
         uncut = cls(tuple(key), tuple(order), {})
         count = rows.count()
         size = max(slice_rows(rows.sparkSession), count / MAX_SLICES)
-        if count <= size:
+        if count < 2 * size:
             return uncut
         # The sample has at most about MAX_SLICES * stride rows, and each stride-th of a key is a cut.
         stride = min(_SAMPLES_PER_SLICE, int(size))
@@ -112,7 +115,8 @@ class KeyOrder:
             .withColumn("is_cut", number % stride == 0)
             .where("is_cut")
             .groupBy("key")
-            .agg(F.sort_array(F.collect_list("position")))
+            .agg(F.sort_array(F.collect_list("position")).alias("cuts"))
+            .where(F.array_size("cuts") >= 2)
         )
         return replace(uncut, cuts=dict(marks.collect()))
 
@@ -152,7 +156,7 @@ class KeyOrder:
         return self.sliced(rows).where(F.xxhash64(*self.key).isin(list(self.cuts)))
 
     def prepared(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` that are costly to compute if there are cuts, for then a scan reads them twice."""
+        """Store ``rows`` that are few or costly to compute if there are cuts, for then a scan reads them twice."""
         return materialize(rows, "rows") if self.cuts else rows
 
     def scan(self, rows: DataFrame, **results: Running) -> DataFrame:

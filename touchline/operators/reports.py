@@ -49,7 +49,7 @@ def match_timeline(events: DataFrame, rule: PressureRule = DEFAULT_RULE) -> Data
         F.when(is_goal(), side(is_home())).alias("side"),
     )
     alerts = pressure_alerts(events, rule, order).drop("insight").withColumn("kind", F.lit("pressure"))
-    moments = plays.unionByName(order.prepared(alerts), allowMissingColumns=True)
+    moments = order.prepared(plays.unionByName(alerts, allowMissingColumns=True))
     moments = moments.withColumn("is_play", F.col("kind") != "pressure")
     story = tally(moments, order.then_by("is_play"), moment_no=numbering())
     return story.select("match_id", "moment_no", "seq", "kind", "team", "match_clock", "goals_home", "goals_away")

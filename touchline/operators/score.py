@@ -31,7 +31,8 @@ def running_score(
     events: DataFrame, home_team_id: str = HOME_TEAM_ID, order: KeyOrder | None = None, **extra: Column
 ) -> DataFrame:
     """The score after each goal, with its announcement and any ``extra`` columns of its event."""
-    return announce(tally(goal_events(events, home_team_id, **extra), order or match_order(events)), *extra)
+    order = order or match_order(events)
+    return announce(tally(order.prepared(goal_events(events, home_team_id, **extra)), order), *extra)
 
 
 def tally(moments: DataFrame, order: KeyOrder, **more: Running) -> DataFrame:

@@ -31,7 +31,7 @@ def cores(spark: SparkSession) -> int:
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """About how many rows of one key a task may take before the key is split over several."""
+    """About how many rows go in each of the slices into which a crowded key is cut."""
     return int(spark.conf.get(SLICE_ROWS, "250000"))
 
 

@@ -32,10 +32,12 @@ def append_feed(rows: DataFrame, feed: str, batch_id: int) -> None:
 
     A line break within a message is written as ``\\n`` or ``\\r``, so that each message is one line.
     """
+    spark, batch = rows.sparkSession, batch_name(batch_id)
     append_rows(rows, f"{feed}/rows", batch_id)
+    stored = spark.read.schema(rows.schema).parquet(f"{feed}/rows/{batch}")
     line = F.replace(F.replace("message", F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
-    lines = rows.orderBy("log_offset", "partition_no").select(line)
-    files.write_once(rows.sparkSession, f"{feed}/lines/{batch_name(batch_id)}", lines.write.text)
+    lines = stored.orderBy("log_offset", "partition_no").select(line)
+    files.write_once(spark, f"{feed}/lines/{batch}", lines.write.text)
 
 
 def read_feed(spark: SparkSession, feed: str, columns: str) -> DataFrame:
