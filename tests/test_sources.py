@@ -64,7 +64,10 @@ def test_a_keyed_table_has_every_version_right_through_merges(spark, tmp_path, m
     assert set(table.read().collect()) == states[18]
     for version in (3, 9, 15):
         assert set(table.read(before=version + 1).collect()) == states[version]
-    assert values(table.read(keys_of=spark.createDataFrame([(None,)], "key string")), "value") == [(6,), (7,)]
+    wanted = spark.createDataFrame([(None,), ("b",)], "key string")
+    for keys_in_filter in (1, 2):
+        monkeypatch.setattr(keyed_table, "_KEYS_IN_FILTER", keys_in_filter)
+        assert values(table.read(keys_of=wanted), "value") == [(5,), (6,), (7,)]
     assert len(files.children(spark, str(tmp_path))) - len(table.superseded()) == 3
 
 

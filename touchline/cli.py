@@ -23,7 +23,7 @@ from touchline.sources.topics import open_topic, stream_log
 from touchline.streaming import consumers, event_logs, live_tables, topology
 from touchline.streaming.event_time import EventTimeMonitor
 from touchline.streaming.producer import start_producer
-from touchline.streaming.runner import StreamRun, finish, trigger_for
+from touchline.streaming.runner import StreamRun, finish
 from touchline.streaming.sinks import watch_feed
 
 Handler = Callable[[SparkSession, Namespace], None]
@@ -112,7 +112,7 @@ def _system(spark: SparkSession, args: Namespace) -> None:
 @_command("watch", {"feed": {"help": "a consumer's output folder"}, "--interval": _RUN["--interval"]})
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Show a feed's lines on the console."""
-    finish([watch_feed(spark, args.feed, trigger_for(args.interval))])
+    finish([watch_feed(spark, args.feed, args.interval)])
 
 
 @_command("archive", _TOPIC | _RUN)

@@ -1,14 +1,13 @@
 """Topic records to typed rows and back. These operators are stateless, so they also work on streams."""
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import wire
 from touchline.functions.events import subtype_names
-from touchline.operators.evaluation import evaluate_once
+from touchline.operators.evaluation import built_once, evaluate_once
 from touchline.schemas import EVENT_MEMBERS, INSIGHT_MEMBERS
 
 
@@ -131,7 +130,7 @@ def standardize_insights(records: DataFrame) -> DataFrame:
 
 
 def _decode(records: DataFrame, decoder: Callable[[Column], Column], paths: dict[str, str], strict: bool) -> DataFrame:
-    decoded = evaluate_once(records, "_decoded", _applied_to_value(decoder))
+    decoded = evaluate_once(records, "_decoded", built_once(records, decoder, "record_value"))
     is_corrupt = F.col("_decoded.status") == wire.CORRUPT
     if strict:
         complaint = F.format_string("corrupt record at offset %d: %s", "log_offset", "record_value")
@@ -139,9 +138,3 @@ def _decode(records: DataFrame, decoder: Callable[[Column], Column], paths: dict
     columns = {name: F.col(f"_decoded.{path}") for name, path in {"status": "status", **paths}.items()}
     columns["corrupt_record"] = F.when(is_corrupt, F.col("record_value"))
     return decoded.withColumns(columns).drop("_decoded")
-
-
-@cache
-def _applied_to_value(decoder: Callable[[Column], Column]) -> Column:
-    """A decoder's expression has hundreds of nodes, so it is built only once."""
-    return decoder(F.col("record_value"))

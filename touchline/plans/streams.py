@@ -27,7 +27,7 @@ from touchline.streaming import consumers, event_logs, live_tables, topology
 from touchline.streaming.consumers import CARDS, CONSUMERS, INSIGHTS, PRESSURE, SCORE, SHOTS, start_consumers
 from touchline.streaming.event_time import EventTimeMonitor
 from touchline.streaming.runner import StreamRun, finish
-from touchline.streaming.sinks import feed_batches, read_feed, read_lines, read_rows
+from touchline.streaming.sinks import feed_batches, read_feed, read_lines, read_rows, start_appending
 
 _POSITION = "partition_no int, log_offset bigint, match_id string"
 _NOTICE = f"{_POSITION}, team string, match_clock string, message string"
@@ -39,7 +39,7 @@ def stream_topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, run = _workspace(spark)
     log = FileTopic(spark, f"{folder}/events")
     log.publish(read_table(spark, data_dir, "event_records"), LOG_ORDER, "all")
-    finish([consumers.start_copy("subscriber", log.stream(), run)])
+    finish([start_appending("subscriber", log.stream(), run, cache=False)])
     return read_rows(spark, run.folder("subscriber"), RECORDS)
 
 
@@ -54,7 +54,7 @@ def broker_topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = {name: open_topic(spark, prefix + name) for name in TOPIC_TABLES}
     for name, topic in topics.items():
         topic.publish(read_table(spark, data_dir, TOPIC_TABLES[name]), LOG_ORDER, "all")
-    finish(consumers.start_copy(name, topic.stream(), run) for name, topic in topics.items())
+    finish(start_appending(name, topic.stream(), run, cache=False) for name, topic in topics.items())
     return _stack("topic", {name: read_rows(spark, run.folder(name), RECORDS) for name in topics})
 
 

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import lookup
@@ -11,6 +11,9 @@ from touchline.sources import files
 
 _PARTS_PER_MERGE = 8
 
+# Up to this many wanted keys become a filter, by which Parquet skips most of the sorted files.
+_KEYS_IN_FILTER = 1_000
+
 
 class _Part(NamedTuple):
     """A folder with the changes of the versions ``first`` to ``last``, which are ``commits`` in number."""
@@ -41,10 +44,10 @@ class KeyedTable:
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as of the last version ``before``; only the keys in ``keys_of``, if given."""
         parts = self._live_parts(before)
-        rows = self._merged(parts)
         if keys_of is None or not parts:
-            return rows
-        return lookup(rows, keys_of.select(*self.key).distinct(), self.key, "semi")
+            return self._merged(parts)
+        keys = keys_of.select(*self.key).distinct()
+        return lookup(self._merged(parts, self._filter_for(keys)), keys, self.key, "semi")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the only rows of their keys, as ``version`` or else as the next one."""
@@ -62,7 +65,7 @@ class KeyedTable:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in older.schema))
         if absorbed:
             rows = rows.union(lookup(older, rows.select(*self.key).distinct(), self.key, "anti"))
-        files.write_once(self.spark, f"{self.folder}/{part.name}", rows.write.parquet)
+        files.write_once(self.spark, f"{self.folder}/{part.name}", rows.sortWithinPartitions(*self.key).write.parquet)
 
     def version(self) -> int | None:
         """The newest version, if there is one."""
@@ -85,16 +88,23 @@ class KeyedTable:
                 before = part.first
         return live
 
-    def _merged(self, parts: list[_Part]) -> DataFrame:
+    def _filter_for(self, keys: DataFrame) -> Column | None:
+        leading = F.col(self.key[0])
+        wanted = [row[0] for row in keys.take(_KEYS_IN_FILTER + 1)]
+        if len(wanted) > _KEYS_IN_FILTER:
+            return None
+        return leading.isNull() | leading.isin([value for value in wanted if value is not None])
+
+    def _merged(self, parts: list[_Part], wanted: Column | None = None) -> DataFrame:
+        """The rows of each key from the newest of ``parts`` that has any."""
         if not parts:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self._scan(parts)
-        if len(parts) > 1:
-            changed = self._scan(parts[1:]).groupBy(*self.key).agg(F.max("part").alias("newest_part"))
-            rows = lookup(rows, changed, self.key).where(F.col("part") == F.coalesce("newest_part", "part"))
-        return rows.drop("part", "newest_part")
-
-    def _scan(self, parts: list[_Part]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, part string").option("basePath", self.folder)
         rows = reader.parquet(*(f"{self.folder}/{part.name}" for part in parts))
-        return rows.withColumn("part", F.substring_index("part", "_", 1).cast("bigint"))
+        if wanted is not None:
+            rows = rows.where(wanted)
+        if len(parts) > 1:
+            version = F.substring_index("part", "_", 1).cast("bigint")
+            changed = rows.where(version > parts[0].last).groupBy(*self.key).agg(F.max(version).alias("_newest"))
+            rows = lookup(rows, changed, self.key).where(version == F.coalesce("_newest", version))
+        return rows.drop("part", "_newest")

@@ -19,7 +19,7 @@ from touchline.rules import DEFAULT_RULE, HOME_TEAM_ID, PressureRule
 from touchline.sources.topics import Topic
 from touchline.streaming.pressure import detect_pressure
 from touchline.streaming.runner import StreamRun, addition_name
-from touchline.streaming.sinks import append_feed, append_rows
+from touchline.streaming.sinks import append_feed, append_rows, start_appending
 
 SCORE, SHOTS, CARDS, PRESSURE = CONSUMERS = ("score", "shots", "cards", "pressure")
 INSIGHTS = "insights"
@@ -42,7 +42,7 @@ def start_consumers(
         SHOTS: lambda: _start_feed(SHOTS, feeds.shot_alerts(codec.events_in(records, "SHOT")), run),
         CARDS: lambda: _start_feed(CARDS, feeds.card_alerts(codec.events_in(records, "CARD")), run),
         PRESSURE: lambda: start_pressure_monitor(records, run, rule, insights),
-        EVENT_QUARANTINE: lambda: start_copy(EVENT_QUARANTINE, codec.corrupt_events(records), run),
+        EVENT_QUARANTINE: lambda: start_appending(EVENT_QUARANTINE, codec.corrupt_events(records), run),
     }
     chosen = {name: starters[name] for name in (*names, *([EVENT_QUARANTINE] if quarantine else []))}
     return {name: start() for name, start in chosen.items()}
@@ -95,15 +95,10 @@ def start_insight_feed(records: DataFrame, run: StreamRun) -> dict[str, Streamin
     insights = codec.readable(decoded).drop("status", "record_value", "corrupt_record")
     return {
         INSIGHTS: _start_feed(INSIGHTS, feeds.insight_feed(insights), run),
-        INSIGHT_QUARANTINE: start_copy(INSIGHT_QUARANTINE, codec.corrupt(decoded), run),
+        INSIGHT_QUARANTINE: start_appending(INSIGHT_QUARANTINE, codec.corrupt(decoded), run),
     }
 
 
-def start_copy(job: str, stream: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Append a stream without state to the job's table as it is."""
-    return run.start(job, stream, lambda batch, number: append_rows(batch, run.folder(job), number), cache=False)
-
-
 def _start_feed(job: str, rows: DataFrame, run: StreamRun) -> StreamingQuery:
     return run.start(job, _positioned(rows), lambda batch, number: append_feed(batch, run.folder(job), number))
 

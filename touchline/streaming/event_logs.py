@@ -11,7 +11,7 @@ from touchline.schemas import EVENTS
 from touchline.sources.files import write_partitions_once
 from touchline.sources.topics import append_in_order
 from touchline.streaming.runner import StreamRun
-from touchline.streaming.sinks import append_rows, batch_name, read_rows
+from touchline.streaming.sinks import append_rows, batch_name, read_rows, start_appending
 
 ARCHIVE, CLEAN_LOG, FOLLOW_UPS = "archive", "clean_log", "follow_ups"
 
@@ -94,8 +94,7 @@ def shots_after_insights(insight_records: DataFrame, event_records: DataFrame, w
 
 def start_follow_ups(insight_records: DataFrame, event_records: DataFrame, run: StreamRun) -> StreamingQuery:
     """Append each of the :func:`shots_after_insights` once, whichever side arrives first and however late."""
-    pairs = shots_after_insights(insight_records, event_records)
-    return run.start(FOLLOW_UPS, pairs, lambda batch, number: append_rows(batch, run.folder(FOLLOW_UPS), number))
+    return start_appending(FOLLOW_UPS, shots_after_insights(insight_records, event_records), run)
 
 
 def read_follow_ups(spark: SparkSession, run: StreamRun) -> DataFrame:

@@ -33,13 +33,13 @@ def start_scoreboard(records: DataFrame, fixtures: DataFrame, run: StreamRun) ->
     """Keep the :func:`scoreboard` current from a raw topic's stream."""
     table = scoreboard(records.sparkSession, run)
     scores = events_in(records).where(is_typed()).groupBy(match_key()).agg(*goal_counts(), F.count("*").alias("events"))
-    clubs = fixtures.select("match_id", "home_club", "away_club").distinct()
     labels = {
         "home_label": F.coalesce("home_club", F.lit(HOME_TEAM)),
         "away_label": F.coalesce("away_club", F.lit(AWAY_TEAM)),
     }
 
     def write(changed: DataFrame, batch_id: int) -> None:
+        clubs = fixtures.select("match_id", "home_club", "away_club").join(changed, "match_id", "semi").distinct()
         table.replace(lookup(changed, clubs, ["match_id"]).withColumns(labels), batch_id)
 
     return run.start(SCOREBOARD, scores, write, mode="update")

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from touchline.sources import files
+from touchline.streaming.runner import StreamRun, trigger_for
 
 _CONSOLE_LINES = 1_000
 
@@ -20,6 +21,11 @@ def append_rows(rows: DataFrame, table: str, batch_id: int) -> None:
     files.write_once(rows.sparkSession, f"{table}/{batch_name(batch_id)}", rows.write.parquet)
 
 
+def start_appending(job: str, stream: DataFrame, run: StreamRun, cache: bool = True) -> StreamingQuery:
+    """Append a stream to the job's table as it is."""
+    return run.start(job, stream, lambda batch, number: append_rows(batch, run.folder(job), number), cache=cache)
+
+
 def read_rows(spark: SparkSession, table: str, columns: str) -> DataFrame:
     """The ``columns`` (as DDL) of a table that a stream writes; no rows if it has written none."""
     if not files.exists(spark, table):
@@ -56,9 +62,9 @@ def read_lines(spark: SparkSession, feed: str) -> DataFrame:
     return spark.read.text(f"{feed}/lines", recursiveFileLookup=True).toDF("message")
 
 
-def watch_feed(spark: SparkSession, feed: str, trigger: dict[str, object]) -> StreamingQuery:
-    """Show a feed's lines on the console as they are written."""
+def watch_feed(spark: SparkSession, feed: str, interval: str | None = None) -> StreamingQuery:
+    """Show a feed's lines on the console as they are written, up to a thousand at a time."""
     files.make_folder(spark, f"{feed}/lines")
     lines = spark.readStream.text(f"{feed}/lines", recursiveFileLookup=True).toDF("message")
     console = lines.writeStream.format("console").options(truncate=False, numRows=_CONSOLE_LINES)
-    return console.trigger(**trigger).start(checkpointLocation=files.scratch_folder(spark, "console"))
+    return console.trigger(**trigger_for(interval)).start(checkpointLocation=files.scratch_folder(spark, "console"))
