@@ -4,14 +4,12 @@ A file is accepted or rejected whole. It is parsed and checked within its own ro
 shuffles.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import wire
 from touchline.functions.events import match_key
-from touchline.operators.evaluation import evaluate_once
+from touchline.operators.evaluation import built_once, evaluate_once
 from touchline.rules import DEFAULT_MATCH
 from touchline.schemas import EVENT_MEMBERS
 
@@ -28,7 +26,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     # The parser stops after the first value, so a marker behind the body shows up trailing text.
     parsed = evaluate_once(documents, "_tree", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",true]"))))
     is_json = F.try_variant_get("_tree", "$[1]", "boolean") & F.try_variant_get("_tree", "$[2]", "variant").isNull()
-    parsed = evaluate_once(parsed, "events", F.when(is_json, _decoded_elements()))
+    parsed = evaluate_once(parsed, "events", F.when(is_json, built_once(parsed, _decoded_elements, "body", "_tree")))
     status = (
         F.when(~is_json.eqNullSafe(True), "not_json")
         .when(F.col("events").isNull(), "no_data")
@@ -88,15 +86,14 @@ def document_events(parsed: DataFrame, default_match: str = DEFAULT_MATCH) -> Da
     )
 
 
-@cache
-def _decoded_elements() -> Column:
-    """Decode the text of each element of ``data``. The variant ``_tree`` tells objects from strings."""
-    objects = F.try_variant_get("_tree", "$[0].data", f"array<{_ANY_OBJECT}>")
+def _decoded_elements(body: Column, tree: Column) -> Column:
+    """Decode the text of each element of ``data``. The variant ``tree`` tells objects from strings."""
+    objects = F.try_variant_get(tree, "$[0].data", f"array<{_ANY_OBJECT}>")
     listed = F.zip_with(
-        F.from_json("body", "data array<string>")["data"],
+        F.from_json(body, "data array<string>")["data"],
         objects,
         lambda text, as_object: F.when(text.isNull() | as_object.isNotNull(), text).otherwise(""),
     )
-    is_lone_object = F.try_variant_get("_tree", "$[0].data", _ANY_OBJECT).isNotNull()
-    lone = F.array(F.from_json("body", "data string")["data"])
+    is_lone_object = F.try_variant_get(tree, "$[0].data", _ANY_OBJECT).isNotNull()
+    lone = F.array(F.from_json(body, "data string")["data"])
     return F.transform(F.when(objects.isNotNull(), listed).when(is_lone_object, lone), wire.decode_event)
