@@ -82,7 +82,11 @@ def test_later_additions_continue_each_key_and_leave_earlier_files_alone(spark,
     assert before == {path: path.stat().st_mtime_ns for path in before}
 
 
-def test_a_key_that_spans_many_files_is_streamed_in_order(spark, configure, tmp_path):
+@pytest.mark.parametrize("keeps_times", [True, False])
+def test_a_key_that_spans_many_files_is_streamed_in_order(spark, configure, tmp_path, monkeypatch, keeps_times):
+    if not keeps_times:
+        monkeypatch.setattr(files, "keeps_modified_times", lambda *_: False)
+        monkeypatch.setattr(files, "set_modified", lambda *_: None)
     configure({SLICE_ROWS: 50, BATCH_BYTES: 1, "spark.sql.adaptive.coalescePartitions.enabled": False})
     topic, batches = FileTopic(spark, f"{tmp_path}/topic"), []
     for start in (0, 300):
@@ -92,7 +96,8 @@ def test_a_key_that_spans_many_files_is_streamed_in_order(spark, configure, tmp_
         batches.append([position for (position,) in values(batch, "key_position")])
 
     finish([StreamRun.under(str(tmp_path)).start("reader", topic.stream(), note)])
-    assert len(batches) > 4 and sum(batches, []) == list(range(600))
+    assert sum(batches, []) == list(range(600))
+    assert len(batches) > 4 if keeps_times else len(batches) == 1
 
 
 def test_records_map_to_and_from_the_rows_of_the_kafka_connector(spark):

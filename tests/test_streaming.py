@@ -21,9 +21,11 @@ from tests.builders import (
     records_frame,
     values,
 )
+from tests.comparison import assert_same_table, queries_with_sql, run_sql
 from tests.pressure_model import attack, case_alerts, case_events, random_matches, streaks
 from touchline.rules import PressureRule
 from touchline.schemas import FIXTURES
+from touchline.session import BATCH_BYTES
 from touchline.sources import files
 from touchline.sources.topics import FileTopic, replay
 from touchline.streaming import event_logs, live_tables
@@ -114,6 +116,14 @@ def test_the_score_goes_on_after_a_crash_and_each_line_is_written_once(spark, ru
     assert values(read_lines(spark, run.folder(SCORE)), "message") == values(feed, "message")
 
 
+@pytest.mark.parametrize("name", ["stream_fanout", "stream_dedupe_events", "stream_shots_after_insights"])
+def test_state_is_not_applied_twice_when_a_cached_batch_is_lost(spark, configure, monkeypatch, hostile_dir, name):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda batch: batch)
+    configure({BATCH_BYTES: 100_000})
+    query, sql = queries_with_sql()[name]
+    assert_same_table(query(spark, hostile_dir), run_sql(sql, hostile_dir))
+
+
 def test_a_live_consumer_stops_and_resumes_while_the_others_go_on(spark, tmp_path, deliver):
     run = StreamRun(f"{tmp_path}/output", f"{tmp_path}/checkpoint", interval="100 milliseconds")
     records = [as_record(row) for row in numbered([event("SHOT"), event("CARD", item("two\nlines"))] * 2)]

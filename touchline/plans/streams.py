@@ -4,7 +4,7 @@ Jobs for which order matters get their table replayed through a log in offset or
 the table in place.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from itertools import chain
@@ -21,7 +21,7 @@ from touchline.schemas import RECORDS
 from touchline.session import BROKERS
 from touchline.sources.files import materialize, scratch_folder, scratch_scope
 from touchline.sources.match_files import MatchFolder
-from touchline.sources.tables import LOG_ORDER, TOPIC_TABLES, read_fixtures, read_table, stream_table
+from touchline.sources.tables import LOG_ORDER, TOPIC_TABLES, read_events, read_fixtures, read_table, stream_table
 from touchline.sources.topics import FileTopic, open_topic, replay
 from touchline.streaming import consumers, event_logs, live_tables, topology
 from touchline.streaming.consumers import CARDS, CONSUMERS, INSIGHTS, PRESSURE, SCORE, SHOTS, start_consumers
@@ -61,7 +61,7 @@ def broker_topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score consumer: an announcement with the match's score on every goal."""
     _, run = _workspace(spark)
-    with _replayed(spark, data_dir, "event_records") as records:
+    with _replayed(read_table(spark, data_dir, "event_records")) as records:
         finish(start_consumers(records, run, [SCORE]).values())
     return read_feed(spark, run.folder(SCORE), f"{_SCORE}, message string")
 
@@ -103,7 +103,7 @@ def stream_insight_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score, shot, card and pressure consumers side by side on one topic."""
     _, run = _workspace(spark)
-    with _replayed(spark, data_dir, "event_records") as records:
+    with _replayed(read_table(spark, data_dir, "event_records")) as records:
         finish(start_consumers(records, run).values())
     columns = f"{_POSITION}, message string"
     return _stack("feed", {name: read_feed(spark, run.folder(name), columns) for name in CONSUMERS})
@@ -112,7 +112,7 @@ def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_insight_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two stages joined by the insight log: one detects and publishes pressure, the other renders it."""
     folder, run = _workspace(spark)
-    with _replayed(spark, data_dir, "event_records") as records:
+    with _replayed(read_table(spark, data_dir, "event_records")) as records:
         topology.run_insight_chain(records, FileTopic(spark, f"{folder}/insights"), run)
     columns = "match_id string, key_position bigint, team string, match_clock string, message string"
     feed = read_feed(spark, run.folder(INSIGHTS), columns).withColumnRenamed("key_position", "insight_no")
@@ -177,7 +177,7 @@ def stream_scoreboard_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean event log, in which retries and republished matches appear only once."""
     _, run = _workspace(spark)
-    with _replayed(spark, data_dir, "match_events") as events:
+    with _replayed(read_events(spark, data_dir), ["seq"]) as events:
         finish([event_logs.start_clean_log(events, run)])
     type_name = F.col("event_type.name").alias("type_name")
     return event_logs.read_clean_log(spark, run).select("seq", match_key(), "event_index", type_name)
@@ -187,7 +187,7 @@ def stream_pressure_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pressure alerts with actions up to a minute late put back in place, and later ones set aside."""
     _, run = _workspace(spark)
     monitor = EventTimeMonitor(spark, run)
-    with _replayed(spark, data_dir, "match_events") as events:
+    with _replayed(read_events(spark, data_dir).drop("subtypes", "from_player", "to_player"), ["seq"]) as events:
         finish([monitor.start(events)])
     monitor.flush()
     return monitor.alerts()
@@ -221,11 +221,10 @@ def _workspace(spark: SparkSession) -> tuple[str, StreamRun]:
 
 
 @contextmanager
-def _replayed(spark: SparkSession, data_dir: str, table: str) -> Iterator[DataFrame]:
-    """A table as a stream in log order, through a log that lasts as long as the block."""
-    order = LOG_ORDER if table in TOPIC_TABLES.values() else ["seq"]
-    with scratch_scope(spark):
-        yield replay(read_table(spark, data_dir, table), scratch_folder(spark, "replay"), order)
+def _replayed(table: DataFrame, order: Sequence[str] = LOG_ORDER) -> Iterator[DataFrame]:
+    """A table as a stream in ``order``, through a log that lasts as long as the block."""
+    with scratch_scope(table.sparkSession):
+        yield replay(table, scratch_folder(table.sparkSession, "replay"), order)
 
 
 def _run_notices(spark: SparkSession, data_dir: str, *names: str) -> StreamRun:
@@ -237,7 +236,7 @@ def _run_notices(spark: SparkSession, data_dir: str, *names: str) -> StreamRun:
 def _run_monitor(spark: SparkSession, data_dir: str, rule: PressureRule) -> DataFrame:
     folder, run = _workspace(spark)
     insights = FileTopic(spark, f"{folder}/insights")
-    with _replayed(spark, data_dir, "event_records") as records:
+    with _replayed(read_table(spark, data_dir, "event_records")) as records:
         finish(start_consumers(records, run, [PRESSURE], rule=rule, insights=insights).values())
     return read_feed(spark, run.folder(PRESSURE), f"{_POSITION}, team string, match_clock string, record_value string")
 

@@ -116,6 +116,11 @@ def set_modified(spark: SparkSession, file: str, epoch_ms: int) -> None:
     system.setTimes(path, epoch_ms, -1)
 
 
+def keeps_modified_times(spark: SparkSession, folder: str) -> bool:
+    """Whether :func:`set_modified` has any effect there. Object stores ignore it."""
+    return _resolve(spark, folder)[0].getUri().getScheme() in ("file", "hdfs", "viewfs", "webhdfs")
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -177,7 +177,10 @@ def replay(rows: DataFrame, folder: str, order: Sequence[str], name: str = "repl
 
 
 def stream_log(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files under ``folder`` as a stream, oldest first, in batches of bounded size."""
+    """The Parquet files under ``folder`` as a stream, oldest first, in batches of bounded size.
+
+    Where files cannot be put in order by their times, a batch takes all that are new.
+    """
     files.make_folder(spark, folder)
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark))
-    return reader.parquet(folder, recursiveFileLookup=True)
+    limit = {"maxBytesPerTrigger": batch_bytes(spark)} if files.keeps_modified_times(spark, folder) else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(folder, recursiveFileLookup=True)
