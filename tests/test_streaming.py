@@ -150,11 +150,12 @@ def test_a_live_consumer_stops_and_resumes_while_the_others_go_on(spark, tmp_pat
     assert values(quarantined, *quarantined.columns) == [(9, '{"type": {"name": "SHOT"')]
 
 
-def test_output_from_another_checkpoint_is_refused(spark, run, deliver, tmp_path):
+def test_output_from_another_checkpoint_is_refused_and_nothing_is_left_running(spark, run, deliver, tmp_path):
     stream = deliver(records_frame(spark, [as_record(row) for row in numbered([event("SHOT")])]))
     finish(consume(stream, run, SHOTS))
     with pytest.raises(ValueError, match="another checkpoint"):
-        consume(stream, StreamRun(run.output, f"{tmp_path}/elsewhere"), SHOTS)
+        start_consumers(stream, StreamRun(run.output, f"{tmp_path}/elsewhere", "1 second"), [CARDS, SHOTS])
+    assert not spark.streams.active
 
 
 def test_stragglers_are_put_back_in_place_and_the_too_late_set_aside(spark, run, deliver, crashing):

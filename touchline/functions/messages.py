@@ -6,10 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Line formats, with column names in braces. The match clock brings its own brackets.
-GOAL = (
-    "GOOOOOOOOOOOOOOOOL! [{match_id} | Tempo: {match_clock}] -- "
-    "PLACAR: Team A {goals_home} x {goals_away} Team B"
-)
+GOAL = "GOOOOOOOOOOOOOOOOL! [{match_id} | Tempo: {match_clock}] -- PLACAR: Team A {goals_home} x {goals_away} Team B"
 SHOT = "[ALERTA | {match_id} | Tempo: {match_clock}] Finalização do time '{team}'!"
 CARD = "[AVISO | {match_id} | Tempo: {match_clock}] Cartão aplicado para '{team}'!"
 INSIGHT = "[INSIGHT | {match_id} | Tempo: {match_clock}] {insight} detectada da equipe: {team}!"

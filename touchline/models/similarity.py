@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.pitch import CELLS, grid_cell, is_placed
@@ -131,7 +131,7 @@ def _search(seekers: DataFrame, members: DataFrame, demand: np.ndarray, sizes: n
         }
     )
 
-    def dealt(rows: DataFrame, own: str, other: str):
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
         return (
             rows.join(F.broadcast(rows.sparkSession.createDataFrame(blocks)), "list_no")
             .withColumn(f"{own}_block", F.pmod(F.xxhash64("player_id"), F.col(f"{own}_blocks")))

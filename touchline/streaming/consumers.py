@@ -6,6 +6,7 @@ keeps those with their text.
 """
 
 from collections.abc import Iterable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ def start_consumers(
     insights: Topic | None = None,
     quarantine: bool = True,
 ) -> dict[str, StreamingQuery]:
-    """Start the named consumers of a raw topic's stream, and its quarantine unless that already runs."""
+    """Start the named consumers of a raw topic's stream, and with ``quarantine`` that one too."""
     starters = {
         SCORE: lambda: start_score_feed(records, run, home_team_id),
         SHOTS: lambda: _start_feed(SHOTS, feeds.shot_alerts(codec.events_in(records, "SHOT")), run),
@@ -44,8 +45,14 @@ def start_consumers(
         PRESSURE: lambda: start_pressure_monitor(records, run, rule, insights),
         EVENT_QUARANTINE: lambda: start_appending(EVENT_QUARANTINE, codec.corrupt_events(records), run),
     }
-    chosen = {name: starters[name] for name in (*names, *([EVENT_QUARANTINE] if quarantine else []))}
-    return {name: start() for name, start in chosen.items()}
+    chosen = [*names, EVENT_QUARANTINE] if quarantine else list(names)
+    with ExitStack() as unless_all_start:
+        queries = {}
+        for name in chosen:
+            queries[name] = starters[name]()
+            unless_all_start.callback(queries[name].stop)
+        unless_all_start.pop_all()
+    return queries
 
 
 def start_score_feed(records: DataFrame, run: StreamRun, home_team_id: str = HOME_TEAM_ID) -> StreamingQuery:

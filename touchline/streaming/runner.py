@@ -79,8 +79,9 @@ def trigger_for(interval: str | None) -> dict[str, object]:
 
 def finish(queries: Iterable[StreamingQuery]) -> None:
     """Wait until all ``queries`` have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+    running: list[StreamingQuery] = []
     try:
+        running.extend(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
     finally:
