@@ -11,7 +11,7 @@ from touchline.session import BATCH_BYTES, SLICE_ROWS
 from touchline.sources import files, keyed_table
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.tables import LOG_ORDER
-from touchline.sources.topics import FileTopic, KafkaTopic, from_kafka, open_topic, to_kafka
+from touchline.sources.topics import FileTopic, KafkaTopic, from_kafka, open_topic, place_in_write, to_kafka
 from touchline.streaming.runner import StreamRun, finish
 
 
@@ -100,6 +100,11 @@ def test_a_key_that_spans_many_files_is_streamed_in_order(spark, configure, tmp_
     assert len(batches) > 4 if keeps_times else len(batches) == 1
 
 
+def test_files_keep_their_order_in_a_very_large_write():
+    places = [(0, 999), (0, 1_000), (99_999, 0), (100_000, 0)]
+    assert [place_in_write(f"part-{task:05d}-5e-c123-9f-c{n:03d}.snappy.parquet") for task, n in places] == places
+
+
 def test_records_map_to_and_from_the_rows_of_the_kafka_connector(spark):
     topic = open_topic(spark, "kafka://a:1,b:2/events")
     assert topic == KafkaTopic(spark, "a:1,b:2", "events")

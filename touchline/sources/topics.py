@@ -4,6 +4,7 @@ A record has the columns of :data:`touchline.schemas.RECORDS`. A consumer's posi
 checkpoint, so the topic itself keeps none.
 """
 
+import re
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -162,13 +163,19 @@ def append_in_order(ordered: DataFrame, folder: str, name: str) -> None:
     def write(staging: str) -> None:
         ordered.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).parquet(staging)
         stamp = 0
-        for file in files.children(spark, staging):
+        for file in sorted(files.children(spark, staging), key=place_in_write):
             stamp = max(stamp + 1, time.time_ns() // 1_000_000)
             files.set_modified(spark, f"{staging}/{file}", stamp)
 
     files.write_once(spark, f"{folder}/{name}", write)
 
 
+def place_in_write(file: str) -> tuple[int, int]:
+    """The task that wrote a file and the file's number in it. The names stop sorting at 100,000 tasks."""
+    task, number = re.match(r"part-(\d+)-.*[-.]c(\d+)\.", file).groups()
+    return int(task), int(number)
+
+
 def replay(rows: DataFrame, folder: str, order: Sequence[str], name: str = "replay") -> DataFrame:
     """Add stored ``rows``, unchanged, to a log folder and return that log as a stream in ``order``."""
     tasks = max(rows.rdd.getNumPartitions(), cores(rows.sparkSession))
