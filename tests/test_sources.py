@@ -86,7 +86,7 @@ def test_later_additions_continue_each_key_and_leave_earlier_files_alone(spark,
 def test_a_key_that_spans_many_files_is_streamed_in_order(spark, configure, tmp_path, monkeypatch, keeps_times):
     if not keeps_times:
         monkeypatch.setattr(files, "keeps_modified_times", lambda *_: False)
-        monkeypatch.setattr(files, "set_modified", lambda *_: None)
+        monkeypatch.setattr(files, "touch_in_order", lambda *_: None)
     configure({SLICE_ROWS: 50, BATCH_BYTES: 1, "spark.sql.adaptive.coalescePartitions.enabled": False})
     topic, batches = FileTopic(spark, f"{tmp_path}/topic"), []
     for start in (0, 300):

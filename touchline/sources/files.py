@@ -6,8 +6,9 @@ Like Spark's own streaming checkpoints, this needs a file system on which a rena
 """
 
 import tempfile
+import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -110,14 +111,21 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def set_modified(spark: SparkSession, file: str, epoch_ms: int) -> None:
-    """Set a file's modification time, by which Spark's file streams order their input."""
-    system, path = _resolve(spark, file)
-    system.setTimes(path, epoch_ms, -1)
+def touch_in_order(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Give files rising times of modification, by which Spark's file streams order their input.
+
+    All of the times are past on return, so whatever is touched later also sorts later.
+    """
+    system, parent = _resolve(spark, folder)
+    stamp_ms = 0
+    for name in names:
+        stamp_ms = max(stamp_ms + 1, time.time_ns() // 1_000_000)
+        system.setTimes(parent.suffix(f"/{name}"), stamp_ms, -1)
+    time.sleep(max(0.0, (stamp_ms + 1) / 1000 - time.time()))
 
 
 def keeps_modified_times(spark: SparkSession, folder: str) -> bool:
-    """Whether :func:`set_modified` has any effect there. Object stores ignore it."""
+    """Whether :func:`touch_in_order` has any effect there. Object stores ignore it."""
     return _resolve(spark, folder)[0].getUri().getScheme() in ("file", "hdfs", "viewfs", "webhdfs")
 
 

@@ -5,7 +5,6 @@ checkpoint, so the topic itself keeps none.
 """
 
 import re
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -162,10 +161,7 @@ def append_in_order(ordered: DataFrame, folder: str, name: str) -> None:
 
     def write(staging: str) -> None:
         ordered.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).parquet(staging)
-        stamp = 0
-        for file in sorted(files.children(spark, staging), key=place_in_write):
-            stamp = max(stamp + 1, time.time_ns() // 1_000_000)
-            files.set_modified(spark, f"{staging}/{file}", stamp)
+        files.touch_in_order(spark, staging, sorted(files.children(spark, staging), key=place_in_write))
 
     files.write_once(spark, f"{folder}/{name}", write)
 
@@ -178,7 +174,7 @@ def place_in_write(file: str) -> tuple[int, int]:
 
 def replay(rows: DataFrame, folder: str, order: Sequence[str], name: str = "replay") -> DataFrame:
     """Add stored ``rows``, unchanged, to a log folder and return that log as a stream in ``order``."""
-    tasks = max(rows.rdd.getNumPartitions(), cores(rows.sparkSession))
+    tasks = cores(rows.sparkSession)
     append_in_order(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order), folder, name)
     return stream_log(rows.sparkSession, folder, rows.schema)
 
