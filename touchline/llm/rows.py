@@ -23,7 +23,7 @@ def unpacked(frame: DataFrame, **results: Column) -> DataFrame:
 
 def row_key(docs: DataFrame) -> Column:
     """The key, which only rows that are equal in every column share."""
-    cells = [docs[position] for position in range(len(docs.columns))]
+    cells = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns]
     content = F.xxhash64(*(part for cell in cells for part in (cell.isNull(), cell.cast("string"))))
     return F.struct(F.col("doc_id").alias("doc_id"), content.alias("content"))
 
