@@ -21,13 +21,14 @@ from touchline.llm.training import train_by_mixing
 from touchline.llm.words import PUNCTUATION, Words, pieces, scramble, split_words, tally
 from touchline.sources.files import scratch_scope
 
-_STEM_BYTES = (None, 4, 6, 7)
+_STEM_BYTES = (None, 4, 5, 6, 7)
 _FEATURES = 2**20
 # The two weights that follow those of the features.
 _BIAS, _BOND = _FEATURES, _FEATURES + 1
 _INITIAL_BIAS = -6.0
 _STEP_BYTES = 2**14
 _MAX_CUES = 100_000
+_FAINT = 0.1
 
 _TAGGED = f"struct<evidence: array<double>, spans: {SPANS}>"
 _ARROW_TAGGED = pa.struct({"evidence": pa.list_(pa.float64()), "spans": ARROW_SPANS})
@@ -56,19 +57,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = 20_0
     return store(sample.withColumn("lot", F.xxhash64("text", "toxic")).dropDuplicates(["lot"]).drop("lot"), "labelled")
 
 
-def mark_cues(labelled: DataFrame, min_precision: float = 0.5, min_surprise: float = 8.0) -> DataFrame:
+def mark_cues(labelled: DataFrame, min_precision: float = 0.6, min_surprise: float = 10.0) -> DataFrame:
     """Add ``spans`` to stored rows of ``text`` and boolean ``toxic``: the tokens of toxic texts that have a cue.
 
-    A cue is a feature for which the share of toxic texts goes at least ``min_precision`` of the way from their
-    overall share to 1, with a log-likelihood ratio of at least ``min_surprise`` against that being chance.
-    The 100,000 most surprising are used. Rows with a null are skipped.
+    A text uses a feature once for each distinct token that has it. A cue is a feature for which the share of
+    uses in toxic texts goes at least ``min_precision`` of the way from the overall share to 1, with a
+    log-likelihood ratio of at least ``min_surprise`` against that being chance. The 100,000 most surprising
+    are used. Rows with a null are skipped.
     """
     labelled = labelled.select("text", "toxic").dropna()
-    texts, toxic_texts = labelled.agg(F.count("*"), F.count_if("toxic")).first()
-    base = (toxic_texts + 0.5) / (texts + 1)
+    totals = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+    counted = labelled.mapInArrow(_count_features, "feature long, toxic long, clean long")
+    counted = store(counted.groupBy("feature").agg(*totals), "feature-uses")
+    all_toxic, all_clean = (total or 0 for total in counted.agg(*totals).first())
+    base = (all_toxic + 0.5) / (all_toxic + all_clean + 1)
 
-    counted = labelled.mapInArrow(_count_features, "feature long, toxic long, clean long").groupBy("feature")
-    counted = counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     share = toxic / (toxic + clean)
     surprise = toxic * F.log(share / base) + F.coalesce(clean * F.log((1 - share) / (1 - base)), F.lit(0.0))
@@ -140,8 +143,13 @@ def _tagger(weights: np.ndarray) -> Column:
 
 
 def _evidence(chances: np.ndarray) -> list[float] | None:
-    """A constant, how many toxic tokens to expect, how sure the surest is, and how long the text is."""
-    return [1.0, np.log1p(chances.sum()), chances.max(), np.log1p(len(chances) / 100)] if len(chances) else None
+    """A constant, how many toxic tokens to expect, how sure the surest is, and how long the text is.
+
+    Faint chances are not counted, or they would add up to toxic tokens in any text that is long enough.
+    """
+    if not len(chances):
+        return None
+    return [1.0, np.log1p(chances[chances > _FAINT].sum()), chances.max(), np.log1p(len(chances) / 100)]
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -183,14 +191,15 @@ def _continues(words: Words) -> np.ndarray:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts each feature occurs, in partial sums."""
+    """The uses of each feature in toxic and in clean texts, in partial sums."""
     for batch in batches:
         for label in (True, False):
             for piece in pieces(batch["text"].filter(np.asarray(batch["toxic"]) == label), 2**21):
                 words = split_words(piece, PUNCTUATION)
-                by_text = np.split(_features(words), words.bounds[1:-1], axis=1)
-                features, texts = tally(np.concatenate([tally(own.ravel())[0] for own in by_text]))
-                yield pa.record_batch({"feature": features, "toxic": texts * label, "clean": texts * (not label)})
+                features = _features(words)
+                _, distinct = np.unique(features[0] ^ words.text_of(np.arange(len(words.starts))), return_index=True)
+                found, uses = tally(features[:, distinct].ravel())
+                yield pa.record_batch({"feature": found, "toxic": uses * label, "clean": uses * (not label)})
 
 
 def _tags(words: Words, spans: list[list[dict]]) -> np.ndarray:
