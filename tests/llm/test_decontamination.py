@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpora import cut, frame, plan_of, prose, rows_of, with_clashes
 from touchline.llm import decontamination
-from touchline.llm.decontamination import decontaminate, find_contamination
+from touchline.llm.decontamination import Contamination, cut_contamination, drop_contaminated, find_contamination
 
 ITEMS = "item_id long, text string"
 
@@ -32,22 +32,26 @@ def test_hits_are_those_of_brute_force(spark, monkeypatch, case):
     rng = random.Random(0)
 
     def text(length):
-        return "".join(rng.choice(["a", "B", "c1", "É", "é"]) + rng.choice([" ", ", ", "_", "\n"]) for _ in range(length))
+        words = rng.choices(["a", "B", "c1", "É", "é"], k=length)
+        return "".join(word + rng.choice([" ", ", ", "_", "\n"]) for word in words)
 
     items = [(item_id, text(rng.randint(2, 9))) for item_id in range(5, 17)]
     texts = [text(rng.randint(0, 60)) for _ in range(60)]
-    limit = 120 if case == "in parts" else 2**20
-    found = find_contamination(frame(spark, enumerate(texts)), frame(spark, items, ITEMS), 4, broadcast_bytes=limit)
+    rule = Contamination(window_words=4, broadcast_bytes=120 if case == "in parts" else 2**20)
+    found = find_contamination(frame(spark, enumerate(texts)), frame(spark, items, ITEMS), rule)
     rows = found.orderBy("doc_id").select("n_words", "n_hit", "item_ids").collect()
     assert list(map(tuple, rows)) == [brute_force(text, items, 4) for text in texts]
 
 
-def test_contaminated_documents_go_and_lesser_hits_are_cut_in_one_scan(spark):
+def test_documents_or_spans_are_removed_in_one_scan_without_a_shuffle(spark):
     item = " ".join(f"q{number}" for number in range(13))
-    docs = frame(spark, [(1, f"{'é ' * 247}{item.upper()}"), (2, f"{'é ' * 247}{item}, end"), (3, item[3:]), (4, None)])
-    kept = decontaminate(docs, frame(spark, [(1, item)], ITEMS))
-    assert sorted(map(tuple, kept.collect())) == [(2, f"{'é ' * 247}, end"), (3, item[3:]), (4, None)]
-    assert plan_of(kept).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(kept)
+    filler, benchmark = "é " * 247, frame(spark, [(1, item)], ITEMS)
+    docs = [(1, filler + item.upper()), (2, f"{filler}{item}, end"), (3, item[3:]), (4, None)]
+    kept, shortened = (remove(frame(spark, docs), benchmark) for remove in (drop_contaminated, cut_contamination))
+    assert sorted(map(tuple, kept.collect())) == docs[1:]
+    assert sorted(map(tuple, shortened.collect())) == [(1, filler), (2, f"{filler}, end"), *docs[2:]]
+    for plan in map(plan_of, (kept, shortened)):
+        assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
 def test_odd_rows(spark):

@@ -5,6 +5,7 @@ a shuffle. A window whose hash is in the set is then compared word by word, so n
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -25,45 +26,54 @@ _ARROW_FOUND = pa.struct(
 _SLOTS_PER_WINDOW = 8
 
 
-def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_percent: int = 5, broadcast_bytes: int = 2**23
-) -> DataFrame:
-    """Mark the words of each document that lie in an occurrence of a window of ``benchmark``.
+@dataclass(frozen=True)
+class Contamination:
+    """What counts as benchmark text.
 
-    A window is ``window_words`` consecutive words of an item (``item_id``, ``text``), or a whole item that is
-    shorter. A-Z are lower-cased, and all other ASCII but letters and digits separates words. Each row gains
-    ``n_words``, ``n_hit``, ``hit_spans``, ``item_ids`` (as sorted strings) and ``contaminated``, which means
-    that some words, and at least ``min_percent`` of them, are hit.
-
-    Null and empty texts have no words. Rows are judged one by one, so ids and repeats do not matter. An item
-    without an id hits but is not listed, and items that share an id are listed once. A benchmark with over
+    A window is ``window_words`` consecutive words of an item, or a whole item that is shorter. A-Z are
+    lower-cased, and all other ASCII but letters and digits separates words. A document is contaminated if some
+    of its words, and at least ``min_percent`` of them, lie in an occurrence of a window. A benchmark with over
     ``broadcast_bytes`` of text is applied in parts of that size, at the cost of one stored pass for each.
     """
-    found = _scan(docs, benchmark, window_words, min_percent, broadcast_bytes)
+
+    window_words: int = 13
+    min_percent: int = 5
+    broadcast_bytes: int = 2**23
+
+    def __post_init__(self) -> None:
+        if min(self.window_words, self.broadcast_bytes) < 1:
+            raise ValueError("window_words and broadcast_bytes must be positive")
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()) -> DataFrame:
+    """Add ``n_words``, ``n_hit``, ``hit_spans``, ``item_ids`` (as sorted strings) and ``contaminated``.
+
+    ``benchmark`` has ``item_id`` and ``text``. Null and empty texts have no words. Rows are judged one by one,
+    so ids and repeats do not matter. An item without an id hits but is not listed, and items that share an id
+    are listed once.
+    """
+    found = _scan(docs, benchmark, rule)
     results = ("n_words", "n_hit", "hit_spans", "item_ids", "contaminated")
     return unpacked(found, **{name: F.col(name) for name in results})
 
 
-def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_percent: int = 5, broadcast_bytes: int = 2**23
-) -> DataFrame:
-    """Drop the documents that :func:`find_contamination` calls contaminated, and cut the hits out of the rest."""
-    found = _scan(docs, benchmark, window_words, min_percent, broadcast_bytes)
-    # A filter would be pushed below the scan and run it a second time.
-    spans_if_kept = F.explode(F.when(~F.col("contaminated"), F.array("hit_spans")))
-    kept = found.select("row", spans_if_kept.alias("spans"))
-    return unpacked(kept, text=without_spans(F.col("row.text"), F.col("spans")))
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()) -> DataFrame:
+    """The rows that :func:`find_contamination` does not call contaminated, unchanged."""
+    return unpacked(_scan(docs, benchmark, rule).where(~F.col("contaminated")))
+
+
+def cut_contamination(docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()) -> DataFrame:
+    """All rows, with the ``hit_spans`` of :func:`find_contamination` cut out of their ``text``."""
+    return unpacked(_scan(docs, benchmark, rule), text=without_spans(F.col("row.text"), F.col("hit_spans")))
 
 
-def _scan(docs: DataFrame, benchmark: DataFrame, width: int, min_percent: int, broadcast_bytes: int) -> DataFrame:
-    if width < 1:
-        raise ValueError("window_words must be positive")
+def _scan(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFrame:
     rows = packed(docs, found=F.lit(None).cast(_FOUND))
-    for number, items in enumerate(_parts(benchmark, broadcast_bytes)):
-        scan = _scanner(docs.sparkSession.sparkContext.broadcast(_window_set(items, width)))
+    for number, items in enumerate(_parts(benchmark, rule.broadcast_bytes)):
+        scan = _scanner(docs.sparkSession.sparkContext.broadcast(_window_set(items, rule.window_words)))
         rows = (store(rows, "contamination") if number else rows).withColumn("found", scan("row.text", "found"))
     n_hit, n_words = total_length(F.col("found.word_spans")), F.col("found.n_words")
-    contaminated = ((n_hit > 0) & (100 * n_hit >= min_percent * n_words)).alias("contaminated")
+    contaminated = ((n_hit > 0) & (100 * n_hit >= rule.min_percent * n_words)).alias("contaminated")
     hit_spans = F.col("found.spans").alias("hit_spans")
     return rows.select("row", n_words, n_hit.alias("n_hit"), hit_spans, "found.item_ids", contaminated)
 
