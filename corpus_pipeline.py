@@ -7,9 +7,8 @@ return the columns that they were given, further ones included. An empty table s
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from touchline.llm.decontamination import decontaminate
+from touchline.llm.decontamination import drop_contaminated
 from touchline.llm.frames import store_outcome
 from touchline.llm.jaccard import drop_near_duplicates
 from touchline.llm.language import keep_identified, train_language_model
@@ -37,12 +36,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text, and cut smaller amounts out of the others.
-
-    ``n_chars`` follows the text. Null and empty texts stay, and repeated rows share one fate.
-    """
-    kept = decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
-    return kept.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Drop the documents of which a twentieth or more is benchmark text. Null and empty texts stay."""
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
