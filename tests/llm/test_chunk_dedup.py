@@ -71,7 +71,7 @@ def test_passages_of_51_words_are_caught_and_clean_texts_left_alone(spark):
 def test_odd_rows(spark):
     rng = random.Random(3)
     unnamed, twice, other, long = prose(rng, 60), prose(rng, 60), prose(rng, 60), prose(rng, 300_000)
-    kept = [(None, unnamed), (1, None), (2, ""), (3, "short"), (4, "short"), (5, twice), (5, twice), (5, other), (6, long)]
+    kept = [(None, unnamed), (1, None), (2, ""), (3, "short"), (4, "short"), *[(5, twice)] * 2, (5, other), (6, long)]
     rows = rows_of(remove_repeated_passages(with_clashes(frame(spark, [*kept, (7, long), (8, unnamed), (8, unnamed)]))))
     expected = [*kept, (7, ""), (8, ""), (8, "")]
     assert sorted(repr((row["doc_id"], row["text"])) for row in rows) == sorted(map(repr, expected))

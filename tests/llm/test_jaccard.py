@@ -37,14 +37,21 @@ def edited(rng: random.Random, tokens: list[str], edits: int) -> list[str]:
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.integers(1, 700), st.floats(0, 1), st.sampled_from(["3/4", "1/5", "9/10", "1"]), st.integers(1, 4), st.integers(0))
+@given(
+    shared=st.integers(1, 700),
+    split=st.floats(0, 1),
+    threshold=st.sampled_from(["3/4", "1/5", "9/10", "1"]),
+    grades=st.integers(1, 4),
+    seed=st.integers(0),
+)
 def test_sets_at_the_very_threshold_share_a_signature(shared, split, threshold, grades, seed):
     threshold = Fraction(threshold)
     differences = int(shared / threshold) - shared
     features = np.random.default_rng(seed).integers(0, 2**64, shared + differences, np.uint64)
     own = round(split * differences)
     one, other = (
-        signatures(part, (part % grades).astype(np.uint8), threshold)[0] for part in (features[: own + shared], features[own:])
+        signatures(part, (part % grades).astype(np.uint8), threshold)[0]
+        for part in (features[: own + shared], features[own:])
     )
     assert set(one) & set(other)
 
@@ -105,4 +112,5 @@ def test_odd_rows_get_components(odd_docs):
 
 
 def test_one_odd_row_of_each_component_stays(odd_docs):
-    assert Counter(row["doc_id"] for row in rows_of(drop_near_duplicates(odd_docs))) == Counter([1, 2, 3, 4, None, 6, 7, 7, 8])
+    kept = rows_of(drop_near_duplicates(odd_docs))
+    assert Counter(row["doc_id"] for row in kept) == Counter([1, 2, 3, 4, None, 6, 7, 7, 8])

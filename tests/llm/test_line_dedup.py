@@ -20,7 +20,9 @@ def brute_force(texts: list[str], min_lines: int) -> list[list[int]]:
     return removed
 
 
-@pytest.mark.parametrize(("min_lines", "gram_lines", "alphabet"), [(3, 2, "abcdefghi"), (6, 2, "abc"), (2, 2, "abcdefg")])
+@pytest.mark.parametrize(
+    ("min_lines", "gram_lines", "alphabet"), [(3, 2, "abcdefghi"), (6, 2, "abc"), (2, 2, "abcdefg")]
+)
 def test_exactly_the_repeated_runs_go(spark, stays_in_the_jvm, min_lines, gram_lines, alphabet):
     rng = random.Random(min_lines)
     lines = [*alphabet, "", " \t", f" {alphabet[0]}\r"]
@@ -29,7 +31,7 @@ def test_exactly_the_repeated_runs_go(spark, stays_in_the_jvm, min_lines, gram_l
     rows = remove_repeated_lines(frame(spark, enumerate(texts)), min_lines, gram_lines).orderBy("doc_id").collect()
     assert [row.removed_lines for row in rows] == expected and any(expected)
     for row, text in zip(rows, texts, strict=True):
-        assert row.text == "\n".join(line for number, line in enumerate(text.split("\n")) if number not in row.removed_lines)
+        assert row.text == "\n".join(line for no, line in enumerate(text.split("\n")) if no not in row.removed_lines)
 
 
 def test_odd_rows(spark):

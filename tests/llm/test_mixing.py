@@ -24,7 +24,8 @@ def test_draws_follow_the_multivariate_hypergeometric_law(spark):
 
 
 def test_draws_from_a_huge_urn_have_the_right_mean_and_spread(spark):
-    draws = spark.range(200).select(hypergeometric(F.lit(10**10), F.lit(10**10 - 40_000), F.lit(5 * 10**9), F.col("id")))
+    total, marked, drawn = map(F.lit, (10**10, 10**10 - 40_000, 5 * 10**9))
+    draws = spark.range(200).select(hypergeometric(total, marked, drawn, F.col("id")))
     misses = [5 * 10**9 - row[0] for row in draws.collect()]
     assert mean(misses) == pytest.approx(20_000, abs=30) and stdev(misses) == pytest.approx(100, rel=0.2)
 
@@ -34,7 +35,7 @@ def test_the_tree_deals_every_draw_once_and_shards_evenly(spark, shards):
     quotas = [1000, 0, 3, 411, 1]
     rows = split_quotas(frame(spark, enumerate(quotas), "source_no int, blocks long"), shards, seed=0).collect()
     dealt = [(row.source_no, row.first_draw + draw, row.shard) for row in rows for draw in range(row.draws)]
-    assert sorted(each[:2] for each in dealt) == [(no, draw) for no, quota in enumerate(quotas) for draw in range(quota)]
+    assert sorted(each[:2] for each in dealt) == [(no, draw) for no, size in enumerate(quotas) for draw in range(size)]
     per_shard = Counter(each[2] for each in dealt)
     assert sorted(per_shard) == list(range(shards)) and max(per_shard.values()) - min(per_shard.values()) <= 1
 
@@ -68,8 +69,10 @@ def test_sources_give_their_targets_in_blended_shards_whatever_the_partitions(sp
 def test_odd_rows(spark):
     docs = [(1, None, "a"), (2, " ", "wordless"), *[(3, "x\ty", "a")] * 2, (None, "z", "a"), (4, "unnamed source", "b")]
     docs.append((5, "w " * 299_993, None))
-    mix = mix_sources(with_clashes(frame(spark, docs, DOCS)), Recipe({"a": 1, None: 1, "wordless": 9}, total_share=0.75))
+    recipe = Recipe({"a": 1, None: 1, "wordless": 9}, total_share=0.75)
+    mix = mix_sources(with_clashes(frame(spark, docs, DOCS)), recipe)
+    small = [(1, 0, 15, 0), (2, 0, 0, 0), *[(3, 2, 15, 6)] * 2, (None, 1, 15, 3), (4, 2, 0, 0)]
     assert Counter((row.doc_id, row.size, row.target, row.taken) for row in mix.usage().collect()) == Counter(
-        [(1, 0, 15, 0), (2, 0, 0, 0), *[(3, 2, 15, 6)] * 2, (None, 1, 15, 3), (4, 2, 0, 0), (5, 299_993, 224_985, 224_985)]
+        [*small, (5, 299_993, 224_985, 224_985)]
     )
     assert Counter(tuple(row.values()) for row in rows_of(mix.resampled())) == {docs[2]: 6, docs[4]: 3, docs[6]: 1}

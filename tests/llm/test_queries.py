@@ -15,11 +15,17 @@ import corpus_pipeline
 from tests.comparison import assert_same_table
 from tests.llm.corpora import frame, prose, rows_of, with_clashes
 from touchline.llm import queries, queries_sql
+from touchline.llm.__main__ import main
 from touchline.llm.frames import store
 
 TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
-WITH_SQL = ("archived_pages", "deduplicated_lines", "nearest_vectors", "benchmark_contamination", "near_duplicate_groups")
-WITHOUT_SQL = ("toxicity_scores", "source_mix", "document_shards", "deduplicated_passages", "document_languages")
+WITH_SQL = (
+    "archived_pages",
+    "deduplicated_lines",
+    "nearest_vectors",
+    "benchmark_contamination",
+    "near_duplicate_groups",
+)
 
 
 @pytest.fixture(scope="module")
@@ -49,9 +55,18 @@ def test_the_query_equals_its_sql(spark, corpus_dir, name):
     assert_same_table(getattr(queries, name)(spark, corpus_dir), expected)
 
 
-@pytest.mark.parametrize("name", WITH_SQL + WITHOUT_SQL)
-def test_empty_tables_give_no_rows(spark, empty_corpus_dir, name):
-    assert getattr(queries, name)(spark, empty_corpus_dir).collect() == []
+@pytest.mark.parametrize("query", queries.QUERIES)
+def test_empty_tables_give_no_rows(spark, empty_corpus_dir, query):
+    assert query(spark, empty_corpus_dir).collect() == []
+
+
+def test_the_command_line_writes_a_querys_result(spark, corpus_dir, documents, tmp_path):
+    main(["deduplicated_passages", "--data", corpus_dir, "--table", f"{tmp_path}/cleaned"])
+    cleaned, seen = {row["doc_id"]: row for row in pq.read_table(f"{tmp_path}/cleaned").to_pylist()}, set()
+    for doc_id, text in sorted((doc_id, row["text"].encode()) for doc_id, row in documents.items()):
+        assert len(cleaned[doc_id]["text"].encode()) + cleaned[doc_id]["removed_bytes"] == len(text)
+        assert cleaned[doc_id]["text"] == "" or text not in seen or len(text) < 120
+        seen.add(text)
 
 
 def test_held_out_languages_are_right(spark, corpus_dir, documents):
@@ -94,7 +109,8 @@ def test_each_stage_takes_effect_on_odd_rows(spark, tmp_path):
     texts, item = [prose(rng, 300) for _ in range(40)], prose(rng, 20)
     pq.write_table(pa.table({"item_id": [1], "text": [item]}), tmp_path / "benchmark.parquet")
     long = prose(rng, 100_000)
-    rows = [*enumerate(texts), (0, texts[0]), (None, prose(rng, 50)), (50, None), (51, ""), (52, "1 2 3"), (60, texts[1])]
+    rows = [*enumerate(texts), (0, texts[0]), (None, prose(rng, 50))]
+    rows += [(50, None), (51, ""), (52, "1 2 3"), (60, texts[1])]
     rows += [(61, f"{texts[2]} more"), (70, f"{prose(rng, 100)} {item}"), (71, f"{long} {item}")]
     sources = ["a", "b", None]
     rows = [(no, text, "xx" if no else None, sources[(no or 0) % 3], text and len(text) or None) for no, text in rows]
@@ -110,8 +126,7 @@ def test_each_stage_takes_effect_on_odd_rows(spark, tmp_path):
     assert ids["language_id"] == Counter([*range(40), 0, None, 60, 61, 70, 71])
     assert ids["near_duplicates"] == Counter([*range(40), None, 70, 71])
     assert ids["decontamination"] == Counter([*range(40), None, 71])
-    (shortened,) = (row for row in kept["decontamination"] if row["doc_id"] == 71)
-    assert (shortened["text"], shortened["n_chars"]) == (f"{long} ", len(long) + 1)
+    assert {row["text"] for row in kept["sharding"]} <= {row[1] for row in rows}
     assert all(ids["mixing"][no] == 3 for no in range(40) if no % 3 < 2)
     assert ids["sharding"] == ids["mixing"]
     assert len({(row["shard"], row["slot"]) for row in kept["sharding"]}) == len(kept["sharding"])

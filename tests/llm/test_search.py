@@ -11,7 +11,8 @@ VECTORS = "vec_id long, vector array<long>"
 
 def test_blocks_give_the_ranking_of_brute_force_with_its_ties(spark):
     rng = random.Random(0)
-    rows = [(vec_id, rng.choices([0, 0, 0, 1, -1, 2], k=rng.randint(0, 9))) for vec_id in rng.sample(range(-500, 500), 300)]
+    ids = rng.sample(range(-500, 500), 300)
+    rows = [(vec_id, rng.choices([0, 0, 0, 1, -1, 2], k=rng.randint(0, 9))) for vec_id in ids]
     expected = []
     for query_id, query in rows[:70]:
         scores = [(sum(x * y for x, y in zip(query, vector)), -vec_id) for vec_id, vector in rows if vec_id != query_id]

@@ -19,7 +19,8 @@ def test_propagation_finds_communities_and_keeps_counts_even(spark, stays_in_the
     links += [tuple(rng.sample(nodes, 2)) for _ in range(50)]
     odd_links = [(nodes[0], nodes[0]), (nodes[0], None), (nodes[0], -1), links[0]]
     sized = frame(spark, [(node, 1) for node in nodes], "node long, size long")
-    rows = balanced_shards(sized, frame(spark, links + odd_links, "node long, neighbour long"), 4, max_sweeps=4).collect()
+    linked = frame(spark, links + odd_links, "node long, neighbour long")
+    rows = balanced_shards(sized, linked, 4, max_sweeps=4).collect()
     shard = {row.node: row.shard for row in rows}
     assert sorted(Counter(shard.values()).values()) == [100, 100, 101, 101]
     assert_gapless(rows)

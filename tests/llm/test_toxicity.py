@@ -24,7 +24,8 @@ def test_marginals_are_those_of_all_taggings(chain):
     pairs = taggings[:, 1:] * taggings[:, :-1]
     chances = np.exp(taggings @ scores + pairs @ bonds[1:])
     single, paired = crf.marginals(scores, bonds)
-    assert np.allclose(single, chances @ taggings / chances.sum()) and np.allclose(paired, chances @ pairs / chances.sum())
+    assert np.allclose(single, chances @ taggings / chances.sum())
+    assert np.allclose(paired, chances @ pairs / chances.sum())
 
 
 def test_a_long_chain_of_texts_gives_each_its_own_marginals():
@@ -80,7 +81,8 @@ def test_the_sample_is_bounded_and_skips_odd_labels(spark):
 
 def test_odd_rows(spark, model):
     long = prose(random.Random(3), 200_000)
-    docs = [(1, None), (2, ""), (3, "?!"), (None, "Snörvel!"), *[(4, "bade")] * 2, (5, long), (6, long + " blorch ba" * 9)]
+    docs = [(1, None), (2, ""), (3, "?!"), (None, "Snörvel!"), *[(4, "bade")] * 2]
+    docs += [(5, long), (6, long + " blorch ba" * 9)]
     rows = rows_of(score_toxicity(with_clashes(frame(spark, docs)), model))
     assert [row["score"] for row in rows[:3]] == [0, 0, 0]
     assert [row["score"] >= 0.3 for row in rows[3:]] == [True, False, False, False, True]

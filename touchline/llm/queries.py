@@ -77,7 +77,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     described = _texts(spark, data_dir).select(
         "doc_id",
         text_size(F.col("text")).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.unhex(F.sha2("text", 256)).alias("digest"),
     )
     placed = shard_documents(described, SHARDS, size=F.col("size"), group=F.col("digest"))
@@ -122,6 +122,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_components(_texts(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
 
 
+QUERIES = (
+    archived_pages,
+    deduplicated_lines,
+    toxicity_scores,
+    source_mix,
+    document_shards,
+    deduplicated_passages,
+    nearest_vectors,
+    benchmark_contamination,
+    document_languages,
+    near_duplicate_groups,
+)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -58,7 +58,8 @@ BENCHMARK_CONTAMINATION = rf"""
 WITH items AS (
     SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS width FROM benchmark
 ), windows AS (
-    SELECT item_id, width, unnest([words[at_word:at_word + width - 1] FOR at_word IN range(1, len(words) - width + 2)]) AS run
+    SELECT item_id, width,
+           unnest([words[at_word:at_word + width - 1] FOR at_word IN range(1, len(words) - width + 2)]) AS run
     FROM items WHERE width > 0
 ), texts AS (
     SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents
@@ -94,5 +95,6 @@ WITH RECURSIVE sets AS MATERIALIZED (
     UNION
     SELECT origin, other_id FROM reached JOIN links USING (doc_id)
 )
-SELECT doc_id, len(shingles) AS n_shingles, min(origin) AS component_id FROM sets JOIN reached USING (doc_id) GROUP BY ALL
+SELECT doc_id, len(shingles) AS n_shingles, min(origin) AS component_id
+FROM sets JOIN reached USING (doc_id) GROUP BY ALL
 """

@@ -47,7 +47,7 @@ def shard_documents(
 
 
 def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int, max_sweeps: int = 10, seed: int = 0) -> DataFrame:
-    """Give each unique ``node`` a ``shard`` and a ``slot`` in it from 0, cutting few ``links`` (``node``, ``neighbour``).
+    """Give each unique ``node`` a ``shard`` and a ``slot`` from 0, cutting few ``links`` (``node``, ``neighbour``).
 
     A shard's summed ``size`` is within the largest node's size of the mean. With sizes of 1, counts differ by at
     most one. Links have no direction; repeated links and those to oneself or to unknown nodes are ignored.

@@ -93,15 +93,15 @@ def train_toxicity_model(examples: DataFrame, epochs: int = 4, rate: float = 1.0
     """Learn from all rows of ``text``, its toxic ``spans`` and whether it is ``toxic`` as a whole.
 
     The field maximises the penalised likelihood of the tags by AdaGrad; a token is toxic if it starts inside a
-    span. Rows with a null are skipped, and without any rows the model finds nothing toxic. Calibration gathers
-    five numbers for each example, so pass a bounded sample such as :func:`labelled_sample`.
+    span. Rows without a text or label are skipped, and without any rows the model finds nothing toxic.
+    Calibration gathers five numbers for each example, so pass a bounded sample such as :func:`labelled_sample`.
     """
 
     def learn(state: np.ndarray, batch: pa.RecordBatch) -> None:
         spans = iter(batch["spans"].to_pylist())
         for piece in pieces(batch["text"], _STEP_BYTES):
             words = split_words(piece, PUNCTUATION)
-            touched, gradient = _gradient(words, _tags(words, [next(spans) for _ in piece]), state[:, 0])
+            touched, gradient = _gradient(words, _tags(words, [next(spans) or [] for _ in piece]), state[:, 0])
             gradient += l2 * state[touched, 0] * (touched < _FEATURES)
             state[touched, 1] += gradient**2
             state[touched, 0] -= rate * gradient / np.sqrt(state[touched, 1])
@@ -109,7 +109,7 @@ def train_toxicity_model(examples: DataFrame, epochs: int = 4, rate: float = 1.0
     state = np.zeros((_FEATURES + 2, 2), np.float32)
     state[:, 1], state[_BIAS, 0] = 1.0, _INITIAL_BIAS
     with scratch_scope(examples.sparkSession):
-        usable = examples.select("text", "spans", F.col("toxic").cast("boolean")).dropna()
+        usable = examples.select("text", "spans", F.col("toxic").cast("boolean")).dropna(subset=["text", "toxic"])
         usable = store(usable.withColumn("lot", F.xxhash64(*usable.columns)), "toxicity-examples")
         weights = train_by_mixing(usable, state, learn, epochs)[:, 0].copy()
         seen = usable.select(_tagger(weights)["evidence"].alias("evidence"), "toxic").toArrow().drop_null()
