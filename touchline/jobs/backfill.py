@@ -38,22 +38,18 @@ def rebuild_feeds(
 ) -> None:
     """Replace the feed table, which is laid out by feed and day.
 
-    Each rebuild is a numbered folder that takes over once it is complete, so readers never see a
-    part of one. Earlier builds are no longer read, and may be deleted.
+    Readers never see a part of a rebuild.
     """
     spark = events.sparkSession
-    builds = [int(name.removeprefix("build-")) for name in files.children(spark, table)]
     entries = feed_entries(events, home_team_id, rule).hint("rebalance", "feed", "feed_day")
-    target = f"{table}/build-{max(builds, default=0) + 1:06d}"
     with temporary_settings(spark, costly_row_settings(spark)):
-        files.write_once(spark, target, entries.write.partitionBy("feed", "feed_day").parquet)
+        files.write_build(spark, table, entries.write.partitionBy("feed", "feed_day").parquet)
 
 
 def read_feed_table(spark: SparkSession, table: str) -> DataFrame:
     """The feed table as it was last rebuilt."""
-    newest = files.children(spark, table)[-1]
     with temporary_settings(spark, listing_settings(spark)):
-        return spark.read.schema(_FEED_TABLE).parquet(f"{table}/{newest}")
+        return spark.read.schema(_FEED_TABLE).parquet(files.newest_build(spark, table))
 
 
 def daily_summary(entries: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ STREAM_CARD_FEED = statement(RECORD_EVENTS, FEEDS, f"SELECT {_POSITION}, team, m
 STREAM_FEED_SINK = statement(
     RECORD_EVENTS,
     FEEDS,
-    r"""SELECT feed, replace(replace(message, chr(10), '\n'), chr(13), '\r') AS message
+    r"""SELECT feed, message.replace('\', '\\').replace(chr(10), '\n').replace(chr(13), '\r') AS message
     FROM (SELECT 'shots' AS feed, message FROM shots UNION ALL SELECT 'cards', message FROM cards)""",
 )
 

@@ -40,3 +40,8 @@ FIXTURES = """
     match_id string, competition_id bigint, kickoff_at timestamp,
     home_club_id bigint, home_club string, away_club_id bigint, away_club string
 """
+
+# The positions that readers of topics saved. ``commit_id`` orders them.
+COMMITS = """
+    commit_id bigint, group_id string, topic string, partition_no int, next_offset bigint, committed_at timestamp
+"""

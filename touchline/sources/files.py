@@ -11,11 +11,16 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from touchline.session import batch_bytes
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_HIDDEN = ("_", ".")
 _scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
 
 
@@ -61,6 +66,20 @@ def write_once(spark: SparkSession, target: str, write: Callable[[str], None]) -
         rename(spark, staging, target)
 
 
+def write_build(spark: SparkSession, table: str, write: Callable[[str], None]) -> None:
+    """Replace ``table`` by a numbered folder that takes over once it is complete.
+
+    Earlier builds are no longer read, and may be deleted.
+    """
+    builds = [int(name.removeprefix("build-")) for name in children(spark, table)]
+    write_once(spark, f"{table}/build-{max(builds, default=0) + 1:06d}", write)
+
+
+def newest_build(spark: SparkSession, table: str) -> str:
+    """The folder of the last :func:`write_build`."""
+    return f"{table}/{children(spark, table)[-1]}"
+
+
 def write_partitions_once(frame: DataFrame, table: str, column: str, part: str) -> None:
     """Add ``frame`` to ``table`` as the folders ``column=value/part``, keeping those that exist."""
     spark = frame.sparkSession
@@ -85,10 +104,27 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def mounted_path(spark: SparkSession, location: str) -> str | None:
-    """The operating system's path for ``location``, unless it is in a store such as HDFS or S3."""
-    system, path = _resolve(spark, location)
-    return system.makeQualified(path).toUri().getPath() if system.getUri().getScheme() == "file" else None
+def stream_reader(spark: SparkSession, bounded: bool = True) -> DataStreamReader:
+    """A reader that takes every file once, however old it is. Spark would skip one that is a week older than others.
+
+    Files come by their time of modification, in batches of bounded size or else all that are new at once.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark)) if bounded else reader
+
+
+def empty_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The addresses of the files of no bytes under ``folder``, for which Spark's readers give no row."""
+    system, path = _resolve(spark, folder)
+    entries = system.listStatusIterator(path)
+    while entries.hasNext():
+        status = entries.next()
+        if status.getPath().getName().startswith(_HIDDEN):
+            continue
+        if status.isDirectory():
+            yield from empty_files(spark, status.getPath().toString())
+        elif status.getLen() == 0:
+            yield status.getPath().toUri().toString()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -101,7 +137,7 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder`` that are not hidden; none if it does not exist."""
     system, path = _resolve(spark, folder)
     names = [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -136,8 +172,13 @@ def _resolve(spark: SparkSession, location: str):
 
 def _checkpoint_dir_of_context(spark: SparkSession) -> str:
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
-    return context.getCheckpointDir()
+    if folder := context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    return _folder_on_this_machine()
+
+
+@cache
+def _folder_on_this_machine() -> str:
+    return tempfile.mkdtemp(prefix="touchline-")

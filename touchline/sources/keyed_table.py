@@ -11,8 +11,8 @@ from touchline.sources import files
 
 _PARTS_PER_MERGE = 8
 
-# Up to this many wanted keys become a filter, by which Parquet skips most of the sorted files.
-_KEYS_IN_FILTER = 1_000
+# Rows lie in the order of a hash of their key, so Parquet can skip the buckets that hold no wanted key.
+_BUCKETS = 2**14
 
 
 class _Part(NamedTuple):
@@ -44,10 +44,7 @@ class KeyedTable:
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as of the last version ``before``; only the keys in ``keys_of``, if given."""
         parts = self._live_parts(before)
-        if keys_of is None or not parts:
-            return self._merged(parts)
-        keys = keys_of.select(*self.key).distinct()
-        return lookup(self._merged(parts, self._filter_for(keys)), keys, self.key, "semi")
+        return self._merged(parts, None if keys_of is None else keys_of.select(*self.key).distinct())
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the only rows of their keys, as ``version`` or else as the next one."""
@@ -65,7 +62,8 @@ class KeyedTable:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in older.schema))
         if absorbed:
             rows = rows.union(lookup(older, rows.select(*self.key).distinct(), self.key, "anti"))
-        files.write_once(self.spark, f"{self.folder}/{part.name}", rows.sortWithinPartitions(*self.key).write.parquet)
+        laid_out = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        files.write_once(self.spark, f"{self.folder}/{part.name}", laid_out.write.parquet)
 
     def version(self) -> int | None:
         """The newest version, if there is one."""
@@ -88,23 +86,20 @@ class KeyedTable:
                 before = part.first
         return live
 
-    def _filter_for(self, keys: DataFrame) -> Column | None:
-        leading = F.col(self.key[0])
-        wanted = [row[0] for row in keys.take(_KEYS_IN_FILTER + 1)]
-        if len(wanted) > _KEYS_IN_FILTER:
-            return None
-        return leading.isNull() | leading.isin([value for value in wanted if value is not None])
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), _BUCKETS).cast("int")
 
-    def _merged(self, parts: list[_Part], wanted: Column | None = None) -> DataFrame:
-        """The rows of each key from the newest of ``parts`` that has any."""
+    def _merged(self, parts: list[_Part], keys: DataFrame | None = None) -> DataFrame:
+        """The rows of each key, or of each of ``keys``, from the newest of ``parts`` that has any."""
         if not parts:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(f"{self.schema}, part string").option("basePath", self.folder)
+        reader = self.spark.read.schema(f"{self.schema}, bucket int, part string").option("basePath", self.folder)
         rows = reader.parquet(*(f"{self.folder}/{part.name}" for part in parts))
-        if wanted is not None:
-            rows = rows.where(wanted)
+        if keys is not None:
+            buckets = ", ".join(map(str, keys.agg(F.collect_set(self._bucket())).first()[0])) or "NULL"
+            rows = lookup(rows.where(f"bucket IN ({buckets}) OR bucket IS NULL"), keys, self.key, "semi")
         if len(parts) > 1:
             version = F.substring_index("part", "_", 1).cast("bigint")
             changed = rows.where(version > parts[0].last).groupBy(*self.key).agg(F.max(version).alias("_newest"))
             rows = lookup(rows, changed, self.key).where(version == F.coalesce("_newest", version))
-        return rows.drop("part", "_newest")
+        return rows.drop("bucket", "part", "_newest")

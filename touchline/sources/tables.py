@@ -1,10 +1,10 @@
-"""The five stored tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
+"""The stored tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import schemas
-from touchline.session import batch_bytes
+from touchline.sources.files import stream_reader
 
 SCHEMAS = {
     "match_events": schemas.EVENTS,
@@ -12,6 +12,7 @@ SCHEMAS = {
     "insight_records": schemas.RECORDS,
     "match_documents": schemas.DOCUMENTS,
     "match_fixtures": schemas.FIXTURES,
+    "consumer_commits": schemas.COMMITS,
 }
 
 # The tables that hold a topic, and the order of their records.
@@ -41,7 +42,7 @@ def read_records(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table in place as a stream of bounded batches, in no particular order."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes(spark))
+    reader = stream_reader(spark).schema(SCHEMAS[table])
     # A stream needs a folder or a pattern; the braces make a pattern that fits a single file too.
     stream = _with_partition(reader.parquet(f"{data_dir}/{{{table}}}.parquet"), table)
     return spread(stream, like=read_table(spark, data_dir, table))

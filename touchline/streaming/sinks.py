@@ -1,5 +1,7 @@
 """Append-only outputs with a folder for each micro-batch, so that a repeated batch adds nothing."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,9 +9,10 @@ from pyspark.sql.types import StructType
 
 from touchline.session import listing_settings, temporary_settings
 from touchline.sources import files
-from touchline.streaming.runner import StreamRun, trigger_for
+from touchline.streaming.runner import StreamRun
 
-_CONSOLE_LINES = 1_000
+_ESCAPES = {"\\": "\\\\", "\n": "\\n", "\r": "\\r"}
+_LINES_PER_FETCH = 100_000
 
 
 def batch_name(batch_id: int) -> str:
@@ -22,6 +25,12 @@ def append_rows(rows: DataFrame, table: str, batch_id: int) -> None:
     files.write_once(rows.sparkSession, f"{table}/{batch_name(batch_id)}", rows.write.parquet)
 
 
+def keep_rows(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Add a micro-batch to a Parquet table and read it back. A repeated batch gets what its first attempt wrote."""
+    append_rows(rows, table, batch_id)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{table}/{batch_name(batch_id)}")
+
+
 def start_appending(job: str, stream: DataFrame, run: StreamRun, cache: bool = True) -> StreamingQuery:
     """Append a stream to the job's table as it is."""
     return run.start(job, stream, lambda batch, number: append_rows(batch, run.folder(job), number), cache=cache)
@@ -35,17 +44,19 @@ def read_rows(spark: SparkSession, table: str, columns: str) -> DataFrame:
         return spark.read.schema(columns).parquet(table).select(*StructType.fromDDL(columns).names)
 
 
-def append_feed(rows: DataFrame, feed: str, batch_id: int) -> None:
-    """Add a micro-batch to a feed: typed under ``rows``, and its messages in log order under ``lines``.
+def append_feed(rows: DataFrame, feed: str, batch_id: int) -> DataFrame:
+    r"""Add a micro-batch to a feed: typed under ``rows``, and its messages in log order under ``lines``.
 
-    A line break within a message is written as ``\\n`` or ``\\r``, so that each message is one line.
+    A line break within a message is written as ``\n`` or ``\r``, so that each message is one line, and a
+    backslash as ``\\``, so that different messages give different lines. Returns the stored rows.
     """
-    spark, batch = rows.sparkSession, batch_name(batch_id)
-    append_rows(rows, f"{feed}/rows", batch_id)
-    stored = spark.read.schema(rows.schema).parquet(f"{feed}/rows/{batch}")
-    line = F.replace(F.replace("message", F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+    stored = keep_rows(rows, f"{feed}/rows", batch_id)
+    line = F.col("message")
+    for character, escape in _ESCAPES.items():
+        line = F.replace(line, F.lit(character), F.lit(escape))
     lines = stored.orderBy("log_offset", "partition_no").select(line)
-    files.write_once(spark, f"{feed}/lines/{batch}", lines.write.text)
+    files.write_once(rows.sparkSession, f"{feed}/lines/{batch_name(batch_id)}", lines.write.text)
+    return stored
 
 
 def read_feed(spark: SparkSession, feed: str, columns: str) -> DataFrame:
@@ -65,8 +76,17 @@ def read_lines(spark: SparkSession, feed: str) -> DataFrame:
 
 
 def watch_feed(spark: SparkSession, feed: str, interval: str | None = None) -> StreamingQuery:
-    """Show a feed's lines on the console as they are written, up to a thousand at a time."""
+    """Print every line of a feed, in order, as it is written. A backlog is fetched a bounded part at a time."""
+    order = ("file_path", "file_block_start", "number")
+
+    def show(batch: DataFrame, _: int) -> None:
+        numbered = files.materialize(batch.withColumn("number", F.monotonically_increasing_id()), "lines")
+        fetches = numbered.count() // _LINES_PER_FETCH + 1
+        for line in numbered.repartitionByRange(fetches, *order).sortWithinPartitions(*order).toLocalIterator():
+            print(line.value, flush=True)
+
     files.make_folder(spark, f"{feed}/lines")
-    lines = spark.readStream.text(f"{feed}/lines", recursiveFileLookup=True).toDF("message")
-    console = lines.writeStream.format("console").options(truncate=False, numRows=_CONSOLE_LINES)
-    return console.trigger(**trigger_for(interval)).start(checkpointLocation=files.scratch_folder(spark, "console"))
+    lines = files.stream_reader(spark, bounded=False).text(f"{feed}/lines", recursiveFileLookup=True)
+    run = replace(StreamRun.under(files.scratch_folder(spark, "console")), interval=interval)
+    placed = lines.select("value", "_metadata.file_path", "_metadata.file_block_start")
+    return run.start("console", placed, show, cache=False)
