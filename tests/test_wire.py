@@ -29,6 +29,7 @@ MISFIT_EVENTS = [
     {"start": {"x": "left"}},
     {"start": {"x": "inf"}},
     {"start": {"x": "1d"}},
+    {"start": {"x": "0x1p-1"}},
     {"start": {"x": True}},
     {"end": {"time": [1]}},
     {"end": {"frame": 2**31}},
@@ -48,6 +49,10 @@ LOOSE_EVENTS = [
     ({"index": -1.9, "period": 1.0}, {"event_index": -1, "period_no": 1}),
     ({"start": {"frame": "7.5", "x": "0.7", "y": 1}}, {"start_frame": 7, "start_x": 0.7, "start_y": 1.0}),
     ({"end": {"time": "-Infinity", "x": "1e-2"}}, {"end_time": -math.inf, "end_x": 0.01}),
+    ({"start": {"x": "+INF"}}, {"start_x": math.inf}),
+    ({"start": {"x": "+INF"}, "index": "1"}, {"start_x": math.inf}),
+    ({"team": {"id": 30.0}, "subtypes": {"name": 30.0}}, {"team_id": "30.0", "subtype_names": "30.0"}),
+    ({"subtypes": [item("A"), None, item(2.0), item(3)]}, {"subtype_names": "A||2.0|3"}),
     ({"team": {"id": 12, "name": "[A] {1}", "kit": {}}}, {"team_id": "12", "team_name": "[A] {1}"}),
     ({"subtypes": {"id": 30, "name": "GOAL"}, "index": "4"}, {"subtype_names": "GOAL", "event_index": 4}),
     ({"subtypes": [None, {}, item("GOAL")]}, {"subtype_names": "||GOAL"}),

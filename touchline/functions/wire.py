@@ -21,7 +21,7 @@ from touchline.schemas import EVENT_MEMBERS, INSIGHT_MEMBERS, ITEM
 OK, NULL, CORRUPT = "ok", "null", "corrupt"
 
 _UNREADABLE = "_unreadable"
-_READ_OPTIONS = {"columnNameOfCorruptRecord": _UNREADABLE, "allowSingleQuotes": "false"}
+_READ_OPTIONS = {"columnNameOfCorruptRecord": _UNREADABLE, "allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1)}
 _WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
 _COUNTERS = ("index", "period")
@@ -29,7 +29,10 @@ _ITEMS = ("team", "type", "from", "to")
 _LEAVES = ("id", "name")
 _LOCATIONS = ("start", "end")
 _COORDINATES = ("time", "x", "y")
-_NON_FINITE = ("NaN", "Infinity", "-Infinity")
+
+# What may stand in quotes for a number: decimal notation, or one of the words that Spark's JSON reader takes.
+_DECIMAL = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+_NON_FINITE = ("NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF")
 
 
 def decode_event(text: Column) -> Column:
@@ -42,17 +45,21 @@ def decode_event(text: Column) -> Column:
         tags = F.when(is_given, F.coalesce(as_list, F.array(subtypes)))
         whole = F.try_parse_json(text)
         misfits = [_holds_container(whole, parsed[item][leaf], f"{item}.{leaf}") for item in _ITEMS for leaf in _LEAVES]
+        # A variant forgets how a fraction was written, so such subtypes are read again as the other items are.
+        may_hold_fraction = F.schema_of_variant(subtypes).rlike("DECIMAL|DOUBLE|VARIANT")
+        as_written = F.from_json(parse(text, "subtypes string")["subtypes"], f"array<{ITEM}>")
+        items = F.transform(tags, lambda tag: F.try_variant_get(tag, "$", ITEM))
         members = {
-            "subtypes": F.transform(tags, lambda tag: F.try_variant_get(tag, "$", ITEM)),
+            "subtypes": F.when(may_hold_fraction, as_written).otherwise(items),
             **{counter: F.coalesce(parsed[counter], F.lit(0)) for counter in _COUNTERS},
         }
         event = F.struct(*(members.get(member, parsed[member]).alias(name) for name, member in EVENT_MEMBERS.items()))
         shape = F.when(~is_given, "none").when(as_list.isNull(), "object").otherwise("list")
         return _result(text, parsed, [*misfits, F.exists(tags, _is_no_item)], event=event, subtypes_shape=shape)
 
-    strictly = _parse(text, _event_schema("int", "double"))
-    loosely = _let(_parse(text, _event_schema("string", "string")), _with_numbers)
-    return _let(F.coalesce(strictly, loosely), finish)
+    strictly = parse(text, _event_schema("int", "double"))
+    loosely = let(parse(text, _event_schema("string", "string")), _with_numbers)
+    return let(F.coalesce(strictly, loosely), finish)
 
 
 def decode_insight(text: Column) -> Column:
@@ -64,7 +71,7 @@ def decode_insight(text: Column) -> Column:
         insight = F.struct(*(parsed[member].alias(name) for name, member in INSIGHT_MEMBERS.items()))
         return _result(text, parsed, misfits, insight=insight)
 
-    return _let(_parse(text, ", ".join(f"{member} string" for member in INSIGHT_MEMBERS.values())), finish)
+    return let(parse(text, ", ".join(f"{member} string" for member in INSIGHT_MEMBERS.values())), finish)
 
 
 def event_json() -> Column:
@@ -108,10 +115,10 @@ def _event_schema(integer: str, double: str) -> str:
     return ", ".join(f"`{member}` {kind}" for member, kind in (types | {"subtypes": "variant"}).items())
 
 
-def _parse(text: Column, schema: str) -> Column:
+def parse(text: Column, schema: str) -> Column:
     """The object in ``text``, or null if any part of it does not fit ``schema``."""
     parsed = F.from_json(text, f"{schema}, {_UNREADABLE} string", _READ_OPTIONS)
-    return _let(parsed, lambda value: F.when(value[_UNREADABLE].isNull(), value))
+    return let(parsed, lambda value: F.when(value[_UNREADABLE].isNull(), value))
 
 
 def _with_numbers(loose: Column) -> Column:
@@ -138,8 +145,8 @@ def _with_numbers(loose: Column) -> Column:
 
 
 def _double(text: Column) -> Column:
-    """The cast alone would also take words such as ``inf`` and ``1d``."""
-    return F.when(text.rlike(r"\d\s*\z") | text.isin(*_NON_FINITE), text.try_cast("double"))
+    """The cast alone would also take ``inf``, ``1d`` and ``0x1p-1``."""
+    return F.when(text.rlike(_DECIMAL) | text.isin(*_NON_FINITE), text.try_cast("double"))
 
 
 def _integer(text: Column) -> Column:
@@ -160,7 +167,7 @@ def _is_no_item(tag: Column) -> Column:
         leaves = [_holds_container(tag, item[leaf], leaf) for leaf in _LEAVES]
         return _any([item.isNull() & ~F.is_variant_null(tag), *leaves])
 
-    return _let(F.try_variant_get(tag, "$", ITEM), misfit)
+    return let(F.try_variant_get(tag, "$", ITEM), misfit)
 
 
 def _result(text: Column, parsed: Column, misfits: list[Column], **fields: Column) -> Column:
@@ -194,7 +201,7 @@ def _shorten(text: Column, number: Column) -> Column:
     return F.regexp_replace(text, written, F.regexp_replace(shortest, r"E\+?(-?)0*", "E$1"))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body uses it."""
     return F.transform(F.array(value), body)[0]
 

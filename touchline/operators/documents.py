@@ -4,6 +4,9 @@ A file is accepted or rejected whole. It is parsed and checked within its own ro
 shuffles.
 """
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +14,15 @@ from touchline.functions import wire
 from touchline.functions.events import match_key
 from touchline.operators.evaluation import built_once, evaluate_once
 from touchline.rules import DEFAULT_MATCH
-from touchline.schemas import EVENT_MEMBERS
+from touchline.schemas import DOCUMENTS, EVENT_FIELDS, EVENT_MEMBERS
+
+PARSED_DOCUMENTS = f"{DOCUMENTS}, status string, events array<struct<status: string, event: struct<{EVENT_FIELDS}>>>"
+
+# A name that no file can hold, because no sender can know it.
+_MARKER = f"end_{uuid.uuid4().hex}"
 
-# Casting a variant to this type succeeds for any JSON object and for nothing else.
-_ANY_OBJECT = "struct<_: int>"
+# Where a JSON string begins whose content might pass for an object or a null.
+_DECEPTIVE_STRING = r'"\s*(?:[{\\]|n[ul\\]{3}|nu?\\)'
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
@@ -23,17 +31,14 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     The status is ``not_json``, ``no_data`` (no list or object under ``data``), ``bad_event`` (an
     element is corrupt) or ``ok``. Each element has a ``status`` of its own and the typed ``event``.
     """
-    # The parser stops after the first value, so a marker behind the body shows up trailing text.
-    parsed = evaluate_once(documents, "_tree", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",true]"))))
-    is_json = F.try_variant_get("_tree", "$[1]", "boolean") & F.try_variant_get("_tree", "$[2]", "variant").isNull()
-    parsed = evaluate_once(parsed, "events", F.when(is_json, built_once(parsed, _decoded_elements, "body", "_tree")))
+    parsed = evaluate_once(documents, "_content", built_once(documents, _content, "body"))
     status = (
-        F.when(~is_json.eqNullSafe(True), "not_json")
-        .when(F.col("events").isNull(), "no_data")
-        .when(F.array_contains("events.status", wire.CORRUPT), "bad_event")
+        F.when(F.col("_content").isNull(), "not_json")
+        .when(F.col("_content.events").isNull(), "no_data")
+        .when(F.array_contains("_content.events.status", wire.CORRUPT), "bad_event")
         .otherwise(wire.OK)
     )
-    return parsed.withColumn("status", status).drop("_tree")
+    return parsed.withColumns({"status": status, "events": F.col("_content.events")}).drop("_content")
 
 
 def verdicts(parsed: DataFrame) -> DataFrame:
@@ -86,14 +91,48 @@ def document_events(parsed: DataFrame, default_match: str = DEFAULT_MATCH) -> Da
     )
 
 
-def _decoded_elements(body: Column, tree: Column) -> Column:
-    """Decode the text of each element of ``data``. The variant ``tree`` tells objects from strings."""
-    objects = F.try_variant_get(tree, "$[0].data", f"array<{_ANY_OBJECT}>")
-    listed = F.zip_with(
-        F.from_json(body, "data array<string>")["data"],
-        objects,
-        lambda text, as_object: F.when(text.isNull() | as_object.isNotNull(), text).otherwise(""),
-    )
-    is_lone_object = F.try_variant_get(tree, "$[0].data", _ANY_OBJECT).isNotNull()
-    lone = F.array(F.from_json(body, "data string")["data"])
-    return F.transform(F.when(objects.isNotNull(), listed).when(is_lone_object, lone), wire.decode_event)
+def _content(body: Column) -> Column:
+    """Null unless ``body`` is well-formed JSON, and else a struct with the decoded ``events`` if it has any.
+
+    One streaming parse cuts an ordinary file into the texts of its elements. Only other files are read again.
+    """
+
+    def elements(texts: Column) -> Column:
+        return F.struct(texts.alias("texts"))
+
+    # Read as text, an object looks the same as a string that holds one. With a space behind every quote,
+    # all strings and names begin with a space, and nothing else changes.
+    spaced = F.replace(body, F.lit('"'), F.lit('" '))
+
+    def from_list(document: Column) -> Column:
+        told_apart = F.zip_with(
+            document["data"],
+            wire.parse(spaced, "` data` array<string>")[" data"],
+            lambda text, twin: F.when(twin.startswith(" "), "").otherwise(text),
+        )
+        texts = F.when(body.rlike(_DECEPTIVE_STRING), told_apart).otherwise(document["data"])
+        return F.when(document.isNotNull(), elements(texts))
+
+    has_lone_object = wire.parse(spaced, "` data` string")[" data"].startswith("{")
+    lone = elements(F.when(has_lone_object, F.array(wire.parse(body, "data string")["data"])))
+    listing = _only_value(body, f"struct<data: array<string>, {_MARKER}: int>", lambda end: end[_MARKER].isNotNull())
+    anything = _only_value(body, "string", lambda end: end.contains(_MARKER))
+    found = F.coalesce(wire.let(listing["value"], from_list), F.when(anything.isNotNull(), lone))
+
+    def decoded(found: Column) -> Column:
+        return F.when(found.isNotNull(), F.struct(F.transform(found["texts"], wire.decode_event).alias("events")))
+
+    return wire.let(found, decoded)
+
+
+def _only_value(body: Column, kind: str, is_marker: Callable[[Column], Column]) -> Column:
+    """A struct with the ``value`` of ``body``, or null unless that is exactly one JSON value of that ``kind``.
+
+    The parser stops after the first value, so the body goes in a list with a marker behind it.
+    """
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), body, F.lit(f',{{"{_MARKER}":0}}]}}'))
+
+    def checked(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & is_marker(F.get(values, 1)), F.struct(values[0].alias("value")))
+
+    return wire.let(wire.parse(wrapped, f"{_MARKER} array<{kind}>")[_MARKER], checked)
