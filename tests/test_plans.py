@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tests.builders import event, events_frame, goal
 from tests.comparison import queries_with_sql
+from touchline.operators.score import running_score
 from touchline.plans.catalog import all_queries
 from touchline.session import SLICE_ROWS
 
@@ -37,10 +39,21 @@ def test_no_needless_shuffle(plan_of, name):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(name), re.MULTILINE)) == SHUFFLES[name]
 
 
-@pytest.mark.parametrize("name", ["running_score", "pressure_alerts", "possession_chains", "match_timeline"])
+@pytest.mark.parametrize("name", ["pressure_alerts", "possession_chains", "match_timeline"])
 def test_a_crowded_match_is_never_shuffled_by_its_id_alone(configure, plan_of, name):
     configure({SLICE_ROWS: 100})
-    plan = plan_of(name)
+    assert_sliced(plan_of(name))
+
+
+def test_the_running_score_slices_a_match_that_is_crowded_with_goals_and_no_other(spark, configure, capsys):
+    configure({SLICE_ROWS: 100})
+    running_score(events_frame(spark, [goal()] * 400)).explain("formatted")
+    assert_sliced(capsys.readouterr().out)
+    running_score(events_frame(spark, [goal(), *[event()] * 400])).explain("formatted")
+    assert "_slice" not in capsys.readouterr().out
+
+
+def assert_sliced(plan):
     assert re.search(r"hashpartitioning\(match_id#\d+, _slice#", plan)
     assert not re.search(r"hashpartitioning\(match_id#\d+, \d+\)|SinglePartition|NestedLoop|Cartesian", plan)
 

@@ -201,9 +201,17 @@ class KeyOrder:
         return F.array(*(F.col(name).cast("bigint") for name in self.order))
 
 
-def match_order(events: DataFrame) -> KeyOrder:
-    """The log order within each match, with keyless events as one more match."""
+def match_order(events: DataFrame, only: Column | None = None) -> KeyOrder:
+    """The log order within each match, with keyless events as one more match.
+
+    With ``only``, just the events that meet it decide what is crowded. They are not even looked for if all
+    events together are too few, which a stored table tells without a scan.
+    """
     order = log_order(events)
+    if only is not None:
+        if events.count() < 2 * slice_rows(events.sparkSession):
+            return KeyOrder(("match_id",), tuple(order), {})
+        events = events.where(only)
     return KeyOrder.measure(events.select(match_key(), *order), ["match_id"], order)
 
 

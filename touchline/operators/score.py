@@ -31,7 +31,7 @@ def running_score(
     events: DataFrame, home_team_id: str = HOME_TEAM_ID, order: KeyOrder | None = None, **extra: Column
 ) -> DataFrame:
     """The score after each goal, with its announcement and any ``extra`` columns of its event."""
-    order = order or match_order(events)
+    order = order or match_order(events, only=is_goal())
     return announce(tally(order.prepared(goal_events(events, home_team_id, **extra)), order), *extra)
 
 
