@@ -1,13 +1,11 @@
 """Players who use the pitch alike, found through an inverted-file index.
 
-Profiles are clustered into about the square root of their number of *lists*, and a player is
-compared only with the members of the nearest few lists. How many is not fixed: an audit searches
-exactly for a few hundred players, and the search then probes as many lists as it takes to find the
-wanted share of their true neighbours. Every similarity that is reported is exact.
+All profiles are clustered into about the square root of their number of *lists*. A first search, in a
+player's nearest list, shows how far away that player's neighbours can be. A second then also probes each list
+whose border is within reach of that distance. Every similarity that is reported is exact.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +21,13 @@ from touchline.sources.files import materialize
 
 MIN_ACTIONS = 20
 
-_MAX_LISTS = 2**15
-_MIN_LIST_SIZE = 128
-_TRAINING_ROWS_PER_LIST = 256
-_AUDITED_PLAYERS = 512
-
 # A list's members and its seekers are both dealt into blocks of about this size, a task for each pair.
 _BLOCK_ROWS = 16_384
 _PRODUCT_CELLS = 2**20
 
 # Cosines are compared at this many decimals, so that equal ones tie whatever the order of summation.
 _DECIMALS = 9
-_NEIGHBOURS = "player_id string, similar_id string, similarity double, list_no int"
+_NEIGHBOURS = "player_id string, similar_id string, similarity double"
 
 
 def pitch_profiles(events: DataFrame, min_actions: int = MIN_ACTIONS) -> DataFrame:
@@ -51,8 +44,13 @@ def pitch_profiles(events: DataFrame, min_actions: int = MIN_ACTIONS) -> DataFra
     return players.select("player_id", counts.cast("array<double>").alias("profile"))
 
 
-def similar_players(profiles: DataFrame, k: int = 5, recall: float = 0.97) -> DataFrame:
-    """For each player, the ``k`` others whose profiles have the greatest cosine with theirs."""
+def similar_players(profiles: DataFrame, k: int = 5, reach: float = 0.3) -> DataFrame:
+    """For each player, the ``k`` others whose profiles have the greatest cosine with theirs.
+
+    A list is probed if its border is no further than ``reach`` times the distance of the player's ``k``-th
+    neighbour so far. A ``reach`` of 1 makes the search exact. Far less is enough in many dimensions, where
+    hardly any neighbour lies straight across a border.
+    """
     norm = F.sqrt(F.aggregate("profile", F.lit(0.0), lambda so_far, count: so_far + count * count))
     unit = F.transform("profile", lambda count: count / F.col("norm")).alias("vector")
     players = materialize(evaluate_once(profiles, "norm", norm).select("player_id", unit), "players")
@@ -62,63 +60,58 @@ def similar_players(profiles: DataFrame, k: int = 5, recall: float = 0.97) -> Da
     candidates = players.withColumn("twin_no", among_equals).where(F.col("twin_no") <= k + 1).drop("twin_no")
     centres, members = _build_lists(candidates, players)
     sizes = _rows_per_list(members, len(centres))
-    probes = _probes_needed(players, members, centres, k, recall) if len(centres) > 1 else 1
 
-    probing = materialize(players.withColumn("lists", _nearest_lists(players, centres, sizes, probes, k)), "probes")
-    seekers = probing.select("player_id", "vector", F.explode("lists").alias("list_no"))
-    found = _search(seekers, members, _rows_per_list(seekers, len(centres)), sizes, k)
-    return _best(found, k).select("player_id", "place", "similar_id", "similarity")
+    def search(seeking: DataFrame, radius: Column) -> DataFrame:
+        lists = _lists_to_probe(seeking, centres, sizes, radius, k)
+        probing = materialize(seeking.select("player_id", "vector", lists.alias("lists")), "probes")
+        seekers = probing.select("player_id", "vector", F.explode("lists").alias("list_no"))
+        return _best(_search(seekers, members, _rows_per_list(seekers, len(centres)), sizes, k), k)
+
+    nearby = search(players, F.lit(0.0)).groupBy("player_id").agg(F.min("similarity").alias("weakest"))
+    distance = F.sqrt(F.greatest(2 - 2 * F.col("weakest"), F.lit(0.0)))
+    found = search(players.join(nearby, "player_id"), reach * distance)
+    return found.select("player_id", "place", "similar_id", "similarity")
 
 
 def _build_lists(candidates: DataFrame, players: DataFrame) -> tuple[np.ndarray, DataFrame]:
     """The lists' centres, and the candidates with their ``list_no``."""
     count = players.count()
-    lists = min(math.isqrt(count), count // _MIN_LIST_SIZE, _MAX_LISTS)
-    if lists < 2:
+    if not count:
         return np.zeros((1, CELLS)), candidates.withColumn("list_no", F.lit(0))
     features = array_to_vector(F.col("vector"))
-    training = players.sample(min(1.0, lists * _TRAINING_ROWS_PER_LIST / count), seed=0)
-    clustering = KMeans(k=lists, initMode="random", maxIter=8, seed=0, predictionCol="list_no")
-    model = clustering.fit(training.withColumn("features", features))
+    clustering = KMeans(k=math.isqrt(count) + 1, initMode="random", maxIter=8, seed=0, predictionCol="list_no")
+    model = clustering.fit(players.withColumn("features", features))
     members = model.transform(candidates.withColumn("features", features)).drop("features")
     return np.array(model.clusterCenters()), materialize(members, "members")
 
 
 def _rows_per_list(rows: DataFrame, lists: int) -> np.ndarray:
-    """How many rows each list has. There are at most ``_MAX_LISTS``, which bounds all that is broadcast."""
+    """How many rows each list has. All that is broadcast has a row for each list: 24 MB for a billion players."""
     counts = dict(rows.groupBy("list_no").count().collect())
     return np.array([counts.get(number, 0) for number in range(lists)], np.int64)
 
 
-def _probes_needed(players: DataFrame, members: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
-    """How many of a player's nearest lists hold the share ``recall`` of the true neighbours."""
-    audited = players.orderBy(F.xxhash64("player_id")).limit(_AUDITED_PLAYERS).toArrow()
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _nearest(audited, pa.Table.from_batches([batch]), k).to_batches()
-
-    truth = _best(members.mapInArrow(search, _NEIGHBOURS), k).toArrow()
-    list_rank = _lists_by_distance(_matrix(audited["vector"]), centres).argsort(axis=1)
-    seeker = pc.index_in(truth["player_id"], audited["player_id"]).to_numpy()
-    return int(np.quantile(list_rank[seeker, truth["list_no"].to_numpy()], recall, method="higher")) + 1
-
-
-def _nearest_lists(players: DataFrame, centres: np.ndarray, sizes: np.ndarray, probes: int, k: int) -> Column:
-    """The ``probes`` nearest lists, and further ones if those do not hold ``k`` other players."""
+def _lists_to_probe(players: DataFrame, centres: np.ndarray, sizes: np.ndarray, radius: Column, k: int) -> Column:
+    """The nearest lists that hold ``k`` other players, and those whose border is within ``radius``."""
     index = players.sparkSession.sparkContext.broadcast((centres, sizes))
 
     @F.arrow_udf("array<int>")
-    def nearest_lists(vectors: pa.Array) -> pa.Array:
+    def lists_to_probe(vectors: pa.Array, radii: pa.Array) -> pa.Array:
         centres, sizes = index.value
-        chosen = []
-        for chunk in _chunks(_matrix(vectors), len(centres)):
-            ranked = _lists_by_distance(chunk, centres)
-            needed = np.maximum((sizes[ranked].cumsum(axis=1) <= k).sum(axis=1) + 1, probes)
-            chosen += [lists[:count].copy() for lists, count in zip(ranked, needed, strict=True)]
+        vectors, radii, chosen = _matrix(vectors), radii.to_numpy(), []
+        for rows in _chunks(np.arange(len(vectors)), len(centres)):
+            distances = _squared_distances(vectors[rows], centres)
+            ranked = distances.argsort(axis=1)
+            # The border between two lists is the plane halfway between their centres.
+            apart = np.sqrt(_squared_distances(centres[ranked[:, 0]], centres))
+            probed = distances - distances.min(axis=1, keepdims=True) <= 2 * apart * radii[rows, None]
+            needed = (sizes[ranked].cumsum(axis=1) <= k).sum(axis=1) + 1
+            for within, nearest, count in zip(probed, ranked, needed, strict=True):
+                within[nearest[:count]] = True
+                chosen.append(np.flatnonzero(within).astype(np.int32))
         return pa.array(chosen, pa.list_(pa.int32()))
 
-    return nearest_lists("vector")
+    return lists_to_probe("vector", radius)
 
 
 def _search(seekers: DataFrame, members: DataFrame, demand: np.ndarray, sizes: np.ndarray, k: int) -> DataFrame:
@@ -170,13 +163,12 @@ def _nearest(seekers: pa.Table, members: pa.Table, k: int) -> pa.Table:
             "player_id": seekers["player_id"].take(np.nonzero(found)[0]),
             "similar_id": members["player_id"].take(best[found]),
             "similarity": similarity[found],
-            "list_no": members["list_no"].take(best[found]),
         }
     )
 
 
-def _lists_by_distance(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argsort((centres**2).sum(axis=1) - 2 * vectors @ centres.T, axis=1).astype(np.int32)
+def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((vectors**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1) - 2 * vectors @ centres.T).clip(0)
 
 
 def _chunks(rows: np.ndarray, partners: int) -> list[np.ndarray]:
