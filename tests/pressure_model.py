@@ -78,4 +78,5 @@ def streaks(events: list[dict], window_ms: int | None = 10_000) -> list[tuple[in
             opener = row if in_zone and not joins else opener
             labelled.append((opener["seq"] if in_zone else None, row["seq"]))
     runs = [(window_seq, [seq for _, seq in run]) for window_seq, run in groupby(labelled, key=lambda pair: pair[0])]
-    return [(seq, window_seq, run[0], pos) for window_seq, run in runs if window_seq for pos, seq in enumerate(run, 1)]
+    in_windows = [(window_seq, run) for window_seq, run in runs if window_seq is not None]
+    return [(seq, window_seq, run[0], pos) for window_seq, run in in_windows for pos, seq in enumerate(run, 1)]

@@ -4,12 +4,17 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import START, frame, values
 from touchline.jobs.deliveries import current_events, merge_documents, validate_documents
+from touchline.operators.documents import parse_documents
 from touchline.schemas import DOCUMENTS
-from touchline.sources import files
+from touchline.session import BATCH_BYTES
 from touchline.sources.match_files import MatchFolder
+from touchline.sources.topics import FileTopic
+from touchline.streaming.producer import run_producer
+from touchline.streaming.runner import StreamRun
 
 # Each body with its status, and its numbers of elements, null ones and corrupt ones, and the first corrupt one.
 VERDICTS = {
@@ -17,6 +22,17 @@ VERDICTS = {
     '{"data": [{}': ("not_json", None, None, None, None),
     '{"data": []} and more': ("not_json", None, None, None, None),
     '{"data": []}, true': ("not_json", None, None, None, None),
+    '{"data":[{"index":1}]},true] junk': ("not_json", None, None, None, None),
+    '{"data": []}]}': ("not_json", None, None, None, None),
+    '{"data": [tru], "data": []}': ("not_json", None, None, None, None),
+    "{'data': []}": ("not_json", None, None, None, None),
+    '{"meta":{"a":1,"a":2},"data":[{"index":1}]}': ("ok", 1, 0, 0, None),
+    '{"data": "{}"}': ("no_data", None, None, None, None),
+    '"text"': ("no_data", None, None, None, None),
+    '{"data": ["null"]}': ("bad_event", 1, 0, 1, 0),
+    r'{"data": [{}, "\u007b}"]}': ("bad_event", 2, 0, 1, 1),
+    r'{"data": ["n\u0075ll"]}': ("bad_event", 1, 0, 1, 0),
+    r'{"data": [{"team": {"name": "{\"a\": 1}"}}]}': ("ok", 1, 0, 0, None),
     "null": ("no_data", None, None, None, None),
     '[{"data": []}]': ("no_data", None, None, None, None),
     '{"data": null}': ("no_data", None, None, None, None),
@@ -46,23 +62,40 @@ def test_each_file_gets_one_verdict_and_the_rejected_are_quarantined(spark, tmp_
     assert values(spark.read.parquet(str(tmp_path)), "body", "status") == rejected
 
 
-@pytest.mark.parametrize("is_mounted", [True, False])
-def test_exported_files_read_back_as_the_same_documents(spark, tmp_path, monkeypatch, is_mounted):
-    if not is_mounted:
-        monkeypatch.setattr(files, "mounted_path", lambda spark, location: None)
+def test_a_file_is_not_rejected_for_its_size(spark):
+    # More than the 128 MiB that one variant value can hold.
+    video = F.repeat(F.lit("x"), (F.col("id") + 2**27).cast("int"))
+    body = F.concat(F.lit('{"video": "'), video, F.lit('", "data": [{}]}'))
+    assert values(parse_documents(spark.range(1).select(body.alias("body"))), "status") == [("ok",)]
+
+
+def test_exported_files_read_back_as_the_same_documents(spark, tmp_path):
     documents = [document(-1, "", None), document(2, '{"a":\r\n"é😀"}', ""), document(3, "x", "a/b=%" * 99, 5)]
     inbox = MatchFolder.export(frame(spark, documents * 2, DOCUMENTS), str(tmp_path))
-    read = inbox.read().orderBy("document_id").toArrow().to_pylist()
-    assert read == [row | {"body": row["body"] + "\n"} for row in documents]
+    assert inbox.label(inbox.read()).orderBy("document_id").toArrow().to_pylist() == documents
+
+
+def test_small_batches_and_a_repeated_manifest_publish_each_file_once_in_order_of_delivery(spark, configure, tmp_path):
+    configure({BATCH_BYTES: 1})
+    delivered = [document(1, listing(3, 4), hour=2), document(2, listing(1)), document(3, listing(2))]
+    documents = frame(spark, delivered, DOCUMENTS)
+    inbox, topic = MatchFolder.export(documents, f"{tmp_path}/inbox"), FileTopic(spark, f"{tmp_path}/topic")
+    documents.drop("body").write.mode("append").parquet(inbox.manifest)
+    run_producer(inbox, topic, StreamRun.under(str(tmp_path)))
+    published = values(topic.read(), "log_offset", "record_value")
+    assert [(offset, json.loads(value)["index"]) for offset, value in published] == [(0, 1), (1, 2), (2, 3), (3, 4)]
+    assert len(list(tmp_path.glob("output/producer/parsed/batch=*"))) == 3
 
 
 def test_a_plain_folder_can_take_matches_from_file_names(spark, tmp_path):
     (tmp_path / "week 1").mkdir()
     (tmp_path / "week 1" / "São Paulo+1 v.2.json").write_text(listing(1))
     (tmp_path / "empty").touch()
-    assert values(MatchFolder(spark, str(tmp_path)).read(), "match_id") == [(None,), (None,)]
-    named = MatchFolder(spark, str(tmp_path), match_from_name=True).read()
-    assert values(named, "match_id", "body") == [("São Paulo+1 v.2", listing(1)), ("empty", "")]
+    (tmp_path / "_SUCCESS").touch()
+    plain, named = (MatchFolder(spark, str(tmp_path), match_from_name=choice) for choice in (False, True))
+    assert values(plain.read().union(plain.empty_files()), "match_id") == [(None,), (None,)]
+    assert values(named.read(), "match_id", "body") == [("São Paulo+1 v.2", listing(1))]
+    assert values(named.empty_files(), "match_id", "body") == [("empty", "")]
 
 
 LOADS = {

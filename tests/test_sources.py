@@ -3,7 +3,10 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import START, events_frame, goal, record, records_frame, values
 from touchline.jobs.backfill import read_feed_table, rebuild_feeds
@@ -65,12 +68,35 @@ def test_a_keyed_table_has_every_version_right_through_merges(spark, tmp_path, m
     for version in (3, 9, 15):
         assert set(table.read(before=version + 1).collect()) == states[version]
     wanted = spark.createDataFrame([(None,), ("b",)], "key string")
-    for keys_in_filter in (1, 2):
-        monkeypatch.setattr(keyed_table, "_KEYS_IN_FILTER", keys_in_filter)
-        assert values(table.read(keys_of=wanted), "value") == [(5,), (6,), (7,)]
+    assert values(table.read(keys_of=wanted), "value") == [(5,), (6,), (7,)]
+    assert table.read(keys_of=wanted.limit(0)).isEmpty()
     assert len(files.children(spark, str(tmp_path))) - len(table.superseded()) == 3
 
 
+def test_many_wanted_keys_are_picked_out_before_versions_are_compared(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ("id",), "id bigint, value int")
+    for version, step in enumerate((1, 2)):
+        table.replace(spark.range(0, 20_000, step).withColumn("value", F.lit(version)))
+    read = table.read(keys_of=spark.range(5_000))
+    assert values(read, "id", "value") == [(key, 1 - key % 2) for key in range(5_000)]
+    plan = read._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftOuter") < plan.index("Join LeftSemi") < plan.index("INSET")
+    assert plan.count("INSET") == plan.count("Relation")
+
+
+def test_the_fiftieth_addition_reads_a_few_index_folders_and_no_earlier_records(spark, tmp_path):
+    topic = FileTopic(spark, str(tmp_path))
+    for number in range(49):
+        index = topic._index_before(f"addition-{number}")
+        (tmp_path / f"addition-{number}").mkdir()
+        positions = pa.table({"record_key": ["M", f"key {number}"], "key_position": [number, 0]})
+        pq.write_table(positions, tmp_path / f"addition-{number}" / "records.parquet")
+    topic.publish(records_frame(spark, [record(1, "new"), record(2, "new", "key 0")]), LOG_ORDER, "fiftieth")
+    assert values(topic.read().where("record_value = 'new'"), "log_offset", "key_position") == [(1, 49), (2, 1)]
+    folders = {Path(file).parent for file in index.read().inputFiles()}
+    assert len(folders) <= 7 and {folder.parent.name for folder in folders} == {"_positions"}
+
+
 def test_later_additions_continue_each_key_and_leave_earlier_files_alone(spark, tmp_path):
     topic = FileTopic(spark, str(tmp_path))
     topic.publish(records_frame(spark, [record(5, "b"), record(2, "a"), record(3, None, None)]), LOG_ORDER, "first")
@@ -110,11 +136,18 @@ def test_records_map_to_and_from_the_rows_of_the_kafka_connector(spark):
     assert topic == KafkaTopic(spark, "a:1,b:2", "events")
     assert topic.read_options()["startingOffsets"] == "earliest"
     outgoing = to_kafka(records_frame(spark, [record(-n, str(n)) for n in range(50)]), LOG_ORDER)
-    assert [tuple(row) for row in outgoing.collect()] == [("M", str(n)) for n in reversed(range(50))]
-    incoming = spark.createDataFrame(
-        [(None, "é".encode(), 2, 7, START)], "key binary, value binary, partition int, offset long, timestamp timestamp"
-    )
-    assert from_kafka(incoming).toArrow().to_pylist() == [record(7, "é", None, partition=2)]
+    assert [(row.key, row.value) for row in outgoing.collect()] == [("M", str(n)) for n in reversed(range(50))]
+    columns = "key binary, value binary, partition int, offset long, timestamp timestamp"
+    incoming = spark.createDataFrame([(None, "é".encode(), 2, 7, START)], columns)
+    without_header = incoming.withColumn("headers", F.lit(None).cast(outgoing.schema["headers"].dataType))
+    assert from_kafka(without_header).toArrow().to_pylist() == [record(7, "é", None, partition=2)]
+
+
+def test_a_record_keeps_its_time_through_kafka(spark):
+    sent = record(7, "é", sent=START.replace(microsecond=123_456), partition=2)
+    stamped = {"offset": F.lit(7), "partition": F.lit(2), "timestamp": F.current_timestamp()}
+    stored = to_kafka(records_frame(spark, [sent]), LOG_ORDER).withColumns(stamped)
+    assert from_kafka(stored).toArrow().to_pylist() == [sent]
 
 
 def test_a_rebuild_replaces_the_feed_table(spark, tmp_path):

@@ -1,8 +1,11 @@
 """Streams give the batch answer across micro-batches, restarts and failures."""
 
+import os
 import random
+import time
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -19,20 +22,36 @@ from tests.builders import (
     numbered,
     record,
     records_frame,
+    table,
     values,
 )
 from tests.comparison import assert_same_table, queries_with_sql, run_sql
 from tests.pressure_model import attack, case_alerts, case_events, random_matches, streaks
+from touchline.models.expected_goals import fit_expected_goals, rate_shots, shot_features
+from touchline.operators.pressure import handover
 from touchline.rules import PressureRule
-from touchline.schemas import FIXTURES
-from touchline.session import BATCH_BYTES
+from touchline.schemas import EVENTS, FIXTURES
+from touchline.session import BATCH_BYTES, SLICE_ROWS
 from touchline.sources import files
-from touchline.sources.topics import FileTopic, replay
+from touchline.sources.tables import stream_table
+from touchline.sources.topics import FileTopic, replay, stream_log
 from touchline.streaming import event_logs, live_tables
-from touchline.streaming.consumers import CARDS, EVENT_QUARANTINE, PRESSURE, SCORE, SHOTS, start_consumers
+from touchline.streaming.consumers import (
+    CARDS,
+    EVENT_QUARANTINE,
+    INSIGHT_QUARANTINE,
+    INSIGHTS,
+    PRESSURE,
+    RATED_SHOTS,
+    SCORE,
+    SHOTS,
+    start_consumers,
+    start_insight_feed,
+    start_rated_shots,
+)
 from touchline.streaming.event_time import EventTimeMonitor
 from touchline.streaming.runner import StreamRun, finish
-from touchline.streaming.sinks import read_feed, read_lines, read_rows
+from touchline.streaming.sinks import append_feed, read_feed, read_lines, read_rows
 
 
 @pytest.fixture
@@ -97,14 +116,72 @@ def test_pressure_equals_brute_force_and_is_published_once_despite_a_crash(spark
         assert positions == list(range(len(positions)))
 
 
+@pytest.mark.parametrize("spacing", [1, 10**6])
+def test_a_crowded_one_sided_match_is_cut_into_bounded_slices(spark, run, deliver, configure, monkeypatch, spacing):
+    configure({SLICE_ROWS: 100})
+    largest, scan_slices = [], handover.scan_slices
+
+    def measuring(actions, *rest):
+        largest.append(max(row["count"] for row in actions.groupBy("match_id", "_slice").count().collect()))
+        return scan_slices(actions, *rest)
+
+    monkeypatch.setattr(handover, "scan_slices", measuring)
+    events = [event(seq=spacing * step, ms=90 * step) for step in range(2_400)]
+    for part in (events[:1_205], events[1_205:]):
+        finish(consume(deliver(records_frame(spark, map(as_record, part))), run, PRESSURE))
+    alerts = values(read_feed(spark, run.folder(PRESSURE), "log_offset bigint"), "log_offset")
+    assert alerts == [(seq,) for seq, *_, position in streaks(events) if position % 10 == 0]
+    assert max(largest) < 200
+
+
 def test_the_wall_clock_ignores_record_times_and_runs_on_between_batches(spark, run, deliver):
-    rule = PressureRule(window_ms=1, clock="wall")
+    rule = PressureRule(window_ms=3_000, clock="wall")
     records = [as_record(row) for row in numbered(event(ms=10**6 * step) for step in range(28))]
-    for part in (records[:19], records[19:]):
-        finish(consume(deliver(records_frame(spark, part)), run, PRESSURE, rule=rule))
+    finish(consume(deliver(records_frame(spark, records[:19])), run, PRESSURE, rule=rule))
+    time.sleep(3)
+    finish(consume(deliver(records_frame(spark, records[19:])), run, PRESSURE, rule=rule))
     assert values(read_feed(spark, run.folder(PRESSURE), "log_offset bigint"), "log_offset") == [(10,)]
 
 
+def test_the_wall_clock_ends_windows_inside_a_batch_and_a_retry_keeps_its_readings(spark, run, deliver, crashing):
+    rule = PressureRule(window_ms=1, min_actions=2, clock="wall")
+    records = deliver(records_frame(spark, map(as_record, numbered(attack(3_000)))))
+    crashing(lambda: consume(records, run, PRESSURE, rule=rule))
+    readings = values(spark.read.parquet(f"{run.checkpoint}/{PRESSURE}/stamped"), "seq", "clock")
+    finish(consume(records, run, PRESSURE, rule=rule))
+    as_timed = streaks([event(seq=seq, ms=10 * (micros - readings[0][1])) for seq, micros in readings])
+    alerts = values(read_feed(spark, run.folder(PRESSURE), "log_offset bigint"), "log_offset")
+    assert alerts == [(seq,) for seq, *_, position in as_timed if position % 2 == 0]
+    assert 0 < len(alerts) < 1_500
+
+
+@pytest.mark.parametrize("reader", ["log", "table"])
+def test_activity_counts_a_file_of_eight_days_ago_after_a_restart(spark, run, tmp_path, reader):
+    folder = tmp_path / "match_events.parquet"
+    folder.mkdir()
+    on_time = [event(ms=0), event("SHOT", x=0.5, ms=29_999), event("CARD", ms=30_000), event(None)]
+    for days, events in ((0, on_time), (8, [event(ms=-1), event(match_id=None, ms=60_000)])):
+        pq.write_table(table(numbered(events), EVENTS), folder / f"{days}.parquet")
+        os.utime(folder / f"{days}.parquet", (time.time() - days * 86_400,) * 2)
+        readers = {"log": stream_log(spark, str(folder), EVENTS), "table": stream_table(spark, tmp_path, folder.stem)}
+        finish([live_tables.start_activity(readers[reader], run)])
+    windows = [tuple(row.values()) for row in live_tables.activity(spark, run).read().toArrow().to_pylist()]
+    assert sorted((match, (start - START).total_seconds(), *counts) for match, start, *counts in windows) == [
+        ("Game_Unknown", 30, 1, 0, 0, 1),
+        ("Game_Unknown", 60, 1, 0, 0, 1),
+        ("M", -60, 1, 0, 0, 1),
+        ("M", -30, 3, 1, 0, 2),
+        ("M", 0, 3, 1, 1, 1),
+        ("M", 30, 1, 0, 1, 0),
+    ]
+
+
+def test_different_messages_give_different_lines(spark, tmp_path):
+    messages = [(1, 0, "a\nb\r"), (2, 0, r"a\nb\r")]
+    append_feed(spark.createDataFrame(messages, "log_offset long, partition_no int, message string"), str(tmp_path), 0)
+    assert values(read_lines(spark, str(tmp_path)), "message") == [(r"a\\nb\\r",), (r"a\nb\r",)]
+
+
 def test_the_score_goes_on_after_a_crash_and_each_line_is_written_once(spark, run, deliver, crashing):
     records = [as_record(row) for row in numbered([goal(), goal(AWAY), goal(match_id=None), goal(), goal()])]
     finish(consume(deliver(records_frame(spark, records[:3])), run, SCORE))
@@ -211,6 +288,12 @@ def test_the_clean_log_keeps_the_first_copy_however_late_the_others(spark, run,
     assert values(event_logs.read_clean_log(spark, run), "seq") == [(1,), (2,), (3,), (4,), (5,), (len(events),)]
 
 
+def test_the_clean_log_passes_an_event_once_even_if_an_earlier_copy_comes_later(spark, run, deliver):
+    for part in ([event(seq=5), goal(seq=6)], [event(seq=1), goal(seq=6), goal(AWAY, seq=2)]):
+        finish([event_logs.start_clean_log(deliver(events_frame(spark, part)), run)])
+    assert values(event_logs.read_clean_log(spark, run), "seq") == [(2,), (5,), (6,)]
+
+
 def test_the_clean_log_takes_matches_that_number_their_own_events(spark, run, deliver):
     repeated, distinct = numbered([event(match_id="A")] * 2), numbered([event(match_id="B"), goal(match_id="B")])
     finish([event_logs.start_clean_log(deliver(events_frame(spark, repeated + distinct)), run)])
@@ -235,3 +318,35 @@ def test_a_shot_and_an_insight_pair_whichever_comes_first(spark, run, deliver):
         finish([event_logs.start_follow_ups(*streams, run)])
     pairs = event_logs.read_follow_ups(spark, run)
     assert values(pairs, "insight_offset", "delay_ms") == [(0, 0), (0, 10_000), (1, 0), (1, 10_000)]
+
+
+def test_corrupt_insights_are_quarantined_with_their_text_and_null_ones_are_not(spark, run, deliver):
+    # All but the first three records are corrupted on purpose.
+    texts = ['{"matchId": "M"}', None, "null", '{"team": {}}', '{"matchId": "cut', ""]
+    records = deliver(records_frame(spark, [record(offset, text) for offset, text in enumerate(texts)]))
+    finish(start_insight_feed(records, run).values())
+    columns = "log_offset long, record_key string, corrupt_record string"
+    quarantined = read_rows(spark, run.folder(INSIGHT_QUARANTINE), columns)
+    assert values(quarantined, *quarantined.columns) == [(offset, "M", texts[offset]) for offset in (3, 4, 5)]
+    assert read_lines(spark, run.folder(INSIGHTS)).count() == 1
+
+
+def test_live_shots_are_rated_by_the_saved_model_across_a_crash(spark, run, deliver, crashing, tmp_path):
+    history = shot_features(events_frame(spark, [goal(x=0.95), event("SHOT", x=0.95), *[event("SHOT", x=0.6)] * 8] * 9))
+    model = fit_expected_goals(history)
+    model.save(f"{tmp_path}/model")
+    near, far = values(rate_shots(history, model).dropDuplicates(["xg"]), "distance_m", "xg")
+    events = [goal(x=0.95), event(), event("SHOT", x=None), event("SHOT", x=0.95), goal(x=0.6), goal(period_no=3)]
+    records = [as_record(row) for row in numbered(events)]
+    finish(start_rated_shots(deliver(records_frame(spark, records[:3])), f"{tmp_path}/model", run).values())
+    stream = deliver(records_frame(spark, records[3:]))
+    crashing(lambda: start_rated_shots(stream, f"{tmp_path}/model", run).values())
+    finish(start_rated_shots(stream, f"{tmp_path}/model", run).values())
+    rated = spark.read.parquet(run.folder(RATED_SHOTS))
+    assert values(rated, "log_offset", "is_goal", "distance_m", "xg", "danger") == [
+        (1, True, *near, "high"),
+        (3, False, None, None, "unrated"),
+        (4, False, *near, "high"),
+        (5, True, *far, "low"),
+        (6, True, None, None, "unrated"),
+    ]

@@ -39,10 +39,15 @@ def utc_date(timestamp: str) -> Column:
 
 
 class Clock(NamedTuple):
-    """A way to time an event, in whole ticks."""
+    """A way to time an event, in whole ticks. Readings that are not ``repeatable`` must be stored before use."""
 
     read: Callable[[], Column]
     ticks_per_ms: int
+    repeatable: bool = True
+
+
+def _wall_micros() -> Column:
+    return F.unix_micros(F.reflect(F.lit("java.time.Instant"), F.lit("now")).cast("timestamp"))
 
 
 def _match_millis() -> Column:
@@ -58,6 +63,6 @@ CLOCKS = {
     "match": Clock(_match_millis, 1),
     # As if the log were played back at a steady pace.
     "replay": Clock(lambda: F.col("seq") * REPLAY_STEP_MS, 1),
-    # When the micro-batch started. Spark saves that time, so a repeated batch reads the same.
-    "wall": Clock(lambda: F.unix_micros(F.current_timestamp()), 1000),
+    # When the event is processed, by the clock of the machine that does so.
+    "wall": Clock(_wall_micros, 1000, repeatable=False),
 }

@@ -1,5 +1,7 @@
 """Loads of delivered match files: checking them, and keeping each match's current events."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,17 +15,36 @@ from touchline.sources.keyed_table import KeyedTable
 _DELIVERY = ("match_id", "delivered_at", "document_id")
 _CURRENT_EVENTS = f"match_id string, delivered_at timestamp, document_id bigint, seq bigint, {EVENT_FIELDS}"
 
+Label = Callable[[DataFrame], DataFrame]
+
+
+def as_given(parsed: DataFrame) -> DataFrame:
+    """The label of documents that already have their match and time of delivery."""
+    return parsed
+
+
+def parse_load(documents: DataFrame, label: Label = as_given) -> DataFrame:
+    """Parse each distinct document, keeping the texts of only the rejected ones, and ``label`` the outcome."""
+    return label(without_accepted_text(parse_documents(documents.dropDuplicates(["document_id"]))))
+
 
-def validate_documents(documents: DataFrame, quarantine: str, load: str) -> DataFrame:
+def parse_named(documents: DataFrame, label: Label = as_given) -> DataFrame:
+    """A stored table of the parsed documents, in which those that name no match are rejected as ``unnamed``."""
+    is_unnamed = (F.col("status") == wire.OK) & F.col("match_id").isNull()
+    parsed = label(parse_documents(documents.dropDuplicates(["document_id"])))
+    parsed = parsed.withColumn("status", F.when(is_unnamed, "unnamed").otherwise(F.col("status")))
+    return _store(without_accepted_text(parsed))
+
+
+def validate_documents(documents: DataFrame, quarantine: str, load: str, label: Label = as_given) -> DataFrame:
     """Check each document, and write the rejected ones with their text to ``quarantine/load=<load>``."""
-    parsed = parse_documents(documents.dropDuplicates(["document_id"]))
-    checked = _store(verdicts(without_accepted_text(parsed)))
+    checked = _store(verdicts(parse_load(documents, label)))
     refused = checked.where(F.col("status") != wire.OK)
     files.write_once(documents.sparkSession, f"{quarantine}/load={load}", refused.write.parquet)
     return checked.drop("delivered_at", "body")
 
 
-def merge_documents(documents: DataFrame, table: str, quarantine: str, load: str) -> None:
+def merge_documents(documents: DataFrame, table: str, quarantine: str, load: str, label: Label = as_given) -> None:
     """Apply one load to the table of current events: a match's latest delivery replaces all its events.
 
     Rejected documents and those that name no match go to ``quarantine/load=<load>``. Loads may come
@@ -31,10 +52,7 @@ def merge_documents(documents: DataFrame, table: str, quarantine: str, load: str
     """
     spark = documents.sparkSession
     stored = _event_table(spark, table)
-    is_unnamed = (F.col("status") == wire.OK) & F.col("match_id").isNull()
-    parsed = parse_documents(documents.dropDuplicates(["document_id"]))
-    parsed = parsed.withColumn("status", F.when(is_unnamed, "unnamed").otherwise(F.col("status")))
-    parsed = _store(without_accepted_text(parsed))
+    parsed = parse_named(documents, label)
     files.write_once(spark, f"{quarantine}/load={load}", rejected(parsed).write.parquet)
 
     offered = accepted(parsed).select(*_DELIVERY, F.lit(False).alias("is_stored"))

@@ -3,29 +3,26 @@
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.events import has_subtype, is_goal, is_type, log_order
+from touchline.functions.events import has_subtype, is_goal, is_type, log_order, named
 from touchline.functions.pitch import GOAL_WIDTH_M, is_placed, off_centre_m, to_goal_line_m
 from touchline.models.training import HOLDOUT_FROM, chance_of, fit_classifier
+from touchline.operators.feeds import shot_alerts
 
 FEATURES = ("distance_m", "log_distance", "goal_angle", "is_header")
 
+HIGH_DANGER_FROM, MEDIUM_DANGER_FROM = 0.3, 0.1
+
 
 def shot_features(events: DataFrame, holdout_from: datetime = HOLDOUT_FROM) -> DataFrame:
     """Each placed shot with its outcome and what was known as it was struck. Works on streams too."""
-    ahead, aside = to_goal_line_m(), off_centre_m()
-    distance = F.hypot(ahead, aside)
-    angle = F.atan2(aside + GOAL_WIDTH_M / 2, ahead) - F.atan2(aside - GOAL_WIDTH_M / 2, ahead)
     return events.where(is_type("SHOT") & is_placed()).select(
         *log_order(events),
         is_goal().alias("is_goal"),
         (F.col("published_at") >= F.lit(holdout_from)).alias("is_test"),
-        distance.alias("distance_m"),
-        F.log1p(distance).alias("log_distance"),
-        angle.alias("goal_angle"),
-        has_subtype("HEAD").cast("double").alias("is_header"),
+        *named(_features()),
     )
 
 
@@ -38,3 +35,33 @@ def rate_shots(shots: DataFrame, model: PipelineModel) -> DataFrame:
     """Give each of the :func:`shot_features` its ``xg``. Works on streams too."""
     columns = [*log_order(shots), "is_goal", "is_test", "distance_m"]
     return model.transform(shots).select(*columns, chance_of(1).alias("xg"))
+
+
+def rated_shot_alerts(events: DataFrame, model: PipelineModel) -> DataFrame:
+    """The alert for every shot with its ``xg`` and ``danger``. Works on streams too.
+
+    A shot that cannot be placed on the pitch is ``unrated``, and has no distance and no ``xg``.
+    """
+    features = {name: F.when(is_placed(), value).otherwise(0.0) for name, value in _features().items()}
+    alerts = shot_alerts(events, is_goal=is_goal(), is_rated=is_placed(), **features)
+    xg = F.col("xg")
+    danger = F.when(xg >= HIGH_DANGER_FROM, "high").when(xg >= MEDIUM_DANGER_FROM, "medium").when(xg > 0, "low")
+    rated = model.transform(alerts).select(
+        *log_order(events),
+        "match_id",
+        "team",
+        "match_clock",
+        "message",
+        "is_goal",
+        F.when(F.col("is_rated"), F.col("distance_m")).alias("distance_m"),
+        F.when(F.col("is_rated"), chance_of(1)).alias("xg"),
+    )
+    return rated.withColumn("danger", danger.otherwise("unrated"))
+
+
+def _features() -> dict[str, Column]:
+    ahead, aside = to_goal_line_m(), off_centre_m()
+    distance = F.hypot(ahead, aside)
+    angle = F.atan2(aside + GOAL_WIDTH_M / 2, ahead) - F.atan2(aside - GOAL_WIDTH_M / 2, ahead)
+    values = (distance, F.log1p(distance), angle, has_subtype("HEAD").cast("double"))
+    return dict(zip(FEATURES, values, strict=True))

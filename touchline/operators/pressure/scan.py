@@ -22,6 +22,7 @@ from touchline.operators.pressure.recurrence import (
     with_opening_state,
 )
 from touchline.rules import PressureRule
+from touchline.sources.files import materialize
 
 # Longer than any clock's range, yet short enough to be added to a reading twice.
 _ENDLESS = 2**61
@@ -34,13 +35,14 @@ def window_ticks(rule: PressureRule) -> int:
 
 def timed_actions(events: DataFrame, rule: PressureRule, *payload: Column | str) -> DataFrame:
     """The detector's input: each action's place in the log, ``clock``, and ``team`` if it is in zone."""
-    return events.where(is_action(rule)).select(
+    actions = events.where(is_action(rule)).select(
         match_key(),
         *log_order(events),
         F.when(in_attacking_third(rule), name_of("team")).alias("team"),
         CLOCKS[rule.clock].read().alias("clock"),
         *payload,
     )
+    return actions if CLOCKS[rule.clock].repeatable or events.isStreaming else materialize(actions, "actions")
 
 
 def schema_with_state(actions: DataFrame) -> StructType:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.events import match_key, record_match
+from touchline.models.expected_goals import fit_expected_goals, shot_features
 from touchline.operators.codec import flat_event_columns
 from touchline.operators.joins import lookup
 from touchline.operators.ordered import KeyOrder, numbering
@@ -71,6 +72,15 @@ def stream_shot_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, _run_notices(spark, data_dir, SHOTS).folder(SHOTS), _NOTICE)
 
 
+def stream_rated_shots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live shot alert with its danger, by an expected-goals model that was fitted on the stored log."""
+    folder, run = _workspace(spark)
+    fit_expected_goals(materialize(shot_features(read_events(spark, data_dir)), "shots")).save(f"{folder}/model")
+    finish(consumers.start_rated_shots(stream_table(spark, data_dir, "event_records"), f"{folder}/model", run).values())
+    columns = f"{_NOTICE}, is_goal boolean, distance_m double, xg double, danger string"
+    return read_rows(spark, run.folder(consumers.RATED_SHOTS), columns)
+
+
 def stream_card_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card consumer: a notice for every card on the raw topic."""
     return read_feed(spark, _run_notices(spark, data_dir, CARDS).folder(CARDS), _NOTICE)
@@ -88,7 +98,7 @@ def stream_pressure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_pressure_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The match monitor with its window timed by the cluster's clock, so that it hardly expires on a backlog."""
+    """The match monitor with its window timed by the cluster's clock, which is read for each action."""
     return _run_monitor(spark, data_dir, PressureRule(clock="wall"))
 
 

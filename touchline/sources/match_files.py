@@ -1,20 +1,18 @@
 """A folder of match files as rows of :data:`touchline.schemas.DOCUMENTS`."""
 
-import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
-from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from touchline.session import listing_settings, side_session, temporary_settings
+from touchline.session import costly_row_settings, listing_settings, side_session, temporary_settings
 from touchline.sources import files
 
 _MANIFEST = "document_id bigint, match_id string, delivered_at timestamp"
 _NUMBER_IN_PATH = r"/document_id=(-?\d+)(\.json|/[^/]*)$"
+_WRITTEN_BY_SPARK = r"/document_id=-?\d+/part-[^/]*$"
 _NAME_IN_PATH = r"([^/]*?)(\.[^./]*)?$"
 
 
@@ -28,85 +26,63 @@ class MatchFolder:
     have no match, an id that is derived from their path, and their time of modification as time of delivery.
 
     Files are read as whole texts and parsed by :func:`touchline.operators.documents.parse_documents`,
-    so that a rejected file can be quarantined with its text.
+    so that a rejected file can be quarantined with its text. Apply :meth:`label` after parsing, which keeps
+    the texts out of its join.
     """
 
     spark: SparkSession
     folder: str
     manifest: str | None = None
     match_from_name: bool = False
-    may_hold_empty_files: bool = True
 
     @classmethod
     def export(cls, documents: DataFrame, location: str) -> "MatchFolder":
-        """Write a table of documents out as files, each ending in a line break, and a manifest.
-
-        Copies of a row become one file.
-        """
+        """Write a table of documents out as files and a manifest. Copies of a row become one file."""
         spark = documents.sparkSession
-        exported = cls(spark, f"{location}/files", f"{location}/manifest", may_hold_empty_files=False)
+        exported = cls(spark, f"{location}/files", f"{location}/manifest")
         bodies = documents.select("document_id", "body").dropDuplicates(["document_id"])
-        deliveries = documents.select("document_id", "match_id", "delivered_at").distinct()
-        files.write_once(spark, exported.manifest, deliveries.write.parquet)
-        files.write_once(spark, exported.folder, lambda staging: _write_bodies(bodies, staging))
+        files.write_once(spark, exported.manifest, documents.drop("body").write.parquet)
+        with temporary_settings(spark, costly_row_settings(spark)):
+            files.write_once(spark, exported.folder, bodies.write.partitionBy("document_id").text)
         return exported
 
     def read(self) -> DataFrame:
-        """The files that are there now."""
+        """The files that are there now, but for :meth:`empty_files`."""
         with temporary_settings(self.spark, listing_settings(self.spark)):
-            documents = self.identify(self._texts(self.spark.read))
-        return documents.union(self.empty_files()) if self.may_hold_empty_files else documents
+            return self._documents(self.spark.read)
 
     def stream(self) -> DataFrame:
-        """Each file once, as it arrives, but for :meth:`empty_files`. Pass the batches to :meth:`identify`."""
-        reader = side_session(self.spark, listing_settings(self.spark)).readStream
-        # A file that is moved in keeps its time of modification, and Spark would skip it if that is a week ago.
-        return self._texts(reader.option("maxFileAge", "36500d"))
+        """Each file once, as it arrives and in batches of bounded size, but for :meth:`empty_files`."""
+        return self._documents(files.stream_reader(side_session(self.spark, listing_settings(self.spark))))
 
     def empty_files(self) -> DataFrame:
-        """The files of no bytes, which Spark lists but gives no row for."""
-        with temporary_settings(self.spark, listing_settings(self.spark)):
-            scanned = self.spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
-        listed = self.spark.createDataFrame(pa.table({"path": pa.array(scanned.inputFiles(), pa.string())}))
-        # The listing writes ``file:///`` where the scan writes ``file:/``.
-        paths = listed.select(F.regexp_replace("path", r"^(\w+):///", "$1:/").alias("path"))
-        empty = paths.exceptAll(scanned.select("_metadata.file_path"))
-        return self.identify(empty.withColumns({"modified_at": F.current_timestamp(), "body": F.lit("")}))
-
-    def identify(self, texts: DataFrame) -> DataFrame:
-        """Turn the texts of files into documents, by the manifest as it is now."""
-        number = F.regexp_extract("path", _NUMBER_IN_PATH, 1).try_cast("bigint")
-        name = F.url_decode(F.replace(F.regexp_extract("path", _NAME_IN_PATH, 1), F.lit("+"), F.lit("%2B")))
-        documents = texts.select(
-            F.coalesce(number, F.xxhash64("path")).alias("document_id"),
-            F.when(F.lit(self.match_from_name), name).alias("match_id"),
-            F.col("modified_at").alias("delivered_at"),
-            "body",
-        )
+        """The files of no bytes. Finding them takes a walk through the whole folder, so it is a job of its own."""
+        paths = pa.table({"path": pa.array(files.empty_files(self.spark, self.folder), pa.string())})
+        return self.spark.createDataFrame(paths).select(self._columns(F.col("path"), F.current_timestamp(), F.lit("")))
+
+    def label(self, documents: DataFrame) -> DataFrame:
+        """Set ``match_id`` and ``delivered_at`` by the manifest as it is now. A file's earliest entry counts."""
         if self.manifest is None:
             return documents
-        listed = texts.sparkSession.read.schema(_MANIFEST).parquet(self.manifest)
-        known = [F.coalesce(listed[name], documents[name]).alias(name) for name in ("match_id", "delivered_at")]
-        return documents.join(listed, "document_id", "left").select("document_id", *known, "body")
+        entries = documents.sparkSession.read.schema(_MANIFEST).parquet(self.manifest)
+        listed = entries.groupBy("document_id").agg(F.min(F.struct("delivered_at", "match_id")).alias("listed"))
+        known = {name: F.coalesce(f"listed.{name}", name) for name in ("match_id", "delivered_at")}
+        return documents.join(listed, "document_id", "left").withColumns(known).drop("listed")
 
-    def _texts(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _documents(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         texts = reader.schema("body string").text(self.folder, wholetext=True, recursiveFileLookup=True)
-        modified = F.col("_metadata.file_modification_time").alias("modified_at")
-        return texts.select(F.col("_metadata.file_path").alias("path"), modified, "body")
-
-
-def _write_bodies(bodies: DataFrame, folder: str) -> None:
-    """On a mounted file system the tasks write plain files; Spark's writer needs a folder for each."""
-    mounted = files.mounted_path(bodies.sparkSession, folder)
-    if mounted is None:
-        bodies.write.partitionBy("document_id").text(folder)
-        return
-
-    def write(rows: Iterator[Row]) -> None:
-        draft = Path(mounted, f".draft-{uuid.uuid4().hex}")
-        for document_id, body in rows:
-            draft.write_bytes(body + b"\n")
-            draft.replace(Path(mounted, f"document_id={document_id}.json"))
-
-    files.make_folder(bodies.sparkSession, folder)
-    bodies.withColumn("body", F.col("body").cast("binary")).foreachPartition(write)
+        path, text = F.col("_metadata.file_path"), F.col("body")
+        # Spark's writer closes a text with a line break that is no part of it.
+        unclosed = text.cast("binary").substr(F.lit(1), F.octet_length(text) - 1).cast("string")
+        body = F.when(path.rlike(_WRITTEN_BY_SPARK) & text.endswith("\n"), unclosed).otherwise(text)
+        return texts.select(self._columns(path, F.col("_metadata.file_modification_time"), body))
+
+    def _columns(self, path: Column, modified_at: Column, body: Column) -> list[Column]:
+        number = F.regexp_extract(path, _NUMBER_IN_PATH, 1).try_cast("bigint")
+        name = F.url_decode(F.replace(F.regexp_extract(path, _NAME_IN_PATH, 1), F.lit("+"), F.lit("%2B")))
+        return [
+            F.coalesce(number, F.xxhash64(path)).alias("document_id"),
+            F.when(F.lit(self.match_from_name), name).alias("match_id"),
+            modified_at.alias("delivered_at"),
+            body.alias("body"),
+        ]

@@ -17,12 +17,17 @@ from pyspark.sql.types import StructType
 from touchline.operators.joins import lookup
 from touchline.operators.ordered import KeyOrder, numbering
 from touchline.schemas import RECORDS
-from touchline.session import batch_bytes, cores
+from touchline.session import cores
 from touchline.sources import files
+from touchline.sources.keyed_table import KeyedTable
 
 _STORED_RECORDS = f"{RECORDS}, key_position bigint"
+_POSITIONS = "record_key string, key_position bigint"
 _RECORDS_PER_FILE = 500_000
 
+# Kafka stamps a record anew when it is sent, so its own time travels in this header, in microseconds.
+_TIME_HEADER = "record_ts"
+
 
 class Topic(Protocol):
     """What producers and consumers need of a log."""
@@ -42,7 +47,7 @@ class FileTopic:
     """A topic in a folder, with one sub-folder of Parquet files for each addition.
 
     An addition appears atomically, is made only once for each name, and is never changed afterwards.
-    A key must have one producer at a time.
+    A topic must have one producer at a time.
     """
 
     spark: SparkSession
@@ -60,35 +65,35 @@ class FileTopic:
     def publish(self, records: DataFrame, order: Sequence[str], name: str) -> None:
         """Add ``records``, each key's in ``order`` and numbered on from where that key left off.
 
-        The number, from 0, is stored as ``key_position``, unless the producer brings its own. It also
-        serves as ``log_offset`` for records that do not come from another log.
+        The number, from 0, is stored as ``key_position``. It also serves as ``log_offset`` for records that
+        do not come from another log. Files follow ``order`` too, so a crowded key does not fill any alone.
         """
-        if "key_position" not in records.columns:
-            records = self._numbered(records, order)
-        defaults = {"log_offset": F.col("key_position"), "partition_no": F.lit(0)}
-        records = records.withColumns({name: value for name, value in defaults.items() if name not in records.columns})
-        stored = records.select("log_offset", "partition_no", "record_key", "record_value", "record_ts", "key_position")
-        append_in_order(stored.orderBy("record_key", "key_position"), self.folder, name)
-
-    def _numbered(self, records: DataFrame, order: Sequence[str]) -> DataFrame:
+        if files.exists(self.spark, f"{self.folder}/{name}"):
+            return
+        key_ends = self._index_before(name).read(keys_of=records)
         numbered = KeyOrder.measure(records, ["record_key"], order).scan(records, number=numbering())
-        additions = files.children(self.spark, self.folder)
-        if not additions:
-            return numbered.withColumn("key_position", F.col("number") - 1)
         position = F.coalesce("key_position", F.lit(-1)) + F.col("number")
-        return lookup(numbered, self._key_ends(additions), ["record_key"]).withColumn("key_position", position)
-
-    def _key_ends(self, additions: list[str]) -> DataFrame:
-        """Each key's last position. An addition is scanned for this only once, into a hidden index."""
+        placed = lookup(numbered.drop("key_position"), key_ends, ["record_key"]).withColumn("key_position", position)
+        defaults = {"log_offset": F.col("key_position"), "partition_no": F.lit(0)}
+        placed = placed.withColumns({name: value for name, value in defaults.items() if name not in records.columns})
+        append_in_order(placed.orderBy(*order).select(StructType.fromDDL(_STORED_RECORDS).names), self.folder, name)
 
-        def last_positions(path: str) -> DataFrame:
-            positions = self.spark.read.schema("record_key string, key_position bigint").parquet(path)
-            return positions.groupBy("record_key").agg(F.max("key_position").alias("key_position"))
+    def _index_before(self, name: str) -> KeyedTable:
+        """A hidden table of each key's last position, brought up to date for the addition ``name``.
 
-        index = f"{self.folder}/_key_ends"
-        for name in set(additions) - set(files.children(self.spark, index)):
-            files.write_once(self.spark, f"{index}/{name}", last_positions(f"{self.folder}/{name}").write.parquet)
-        return last_positions(f"{index}/[^_]*")
+        An addition signs a journal under the table's next version before it appears, and the addition
+        after it enters it as that version. So each is read once, and a crash at any point loses nothing.
+        """
+        spark, journal = self.spark, f"{self.folder}/_journal"
+        index = KeyedTable(spark, f"{self.folder}/_positions", ("record_key",), _POSITIONS)
+        version = (index.version() or 0) + 1
+        signed = files.children(spark, f"{journal}/{version}" if files.exists(spark, journal) else self.folder)
+        if added := [path for each in signed if files.exists(spark, path := f"{self.folder}/{each}")]:
+            positions = spark.read.schema(_POSITIONS).parquet(*added)
+            index.replace(positions.groupBy("record_key").agg(F.max("key_position").alias("key_position")), version)
+            version += 1
+        files.make_folder(spark, f"{journal}/{version}/{name}")
+        return index
 
 
 @dataclass(frozen=True)
@@ -119,7 +124,8 @@ class KafkaTopic:
 
     def read_options(self) -> dict[str, str]:
         """The connector's options for reading this topic from its earliest record."""
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "startingOffsets": "earliest"}
+        source = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic}
+        return source | {"startingOffsets": "earliest", "includeHeaders": "true"}
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
@@ -131,13 +137,15 @@ def open_topic(spark: SparkSession, location: str) -> Topic:
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:
-    """The connector's rows as records."""
+    """The connector's rows as records. One that does not bring its own time has Kafka's."""
+    header = F.get(F.filter("headers", lambda each: each["key"] == _TIME_HEADER), 0)
+    own_time = F.timestamp_micros(header["value"].cast("string").try_cast("bigint"))
     return messages.select(
         F.col("offset").alias("log_offset"),
         F.col("partition").alias("partition_no"),
         F.col("key").cast("string").alias("record_key"),
         F.col("value").cast("string").alias("record_value"),
-        F.col("timestamp").alias("record_ts"),
+        F.coalesce(own_time, "timestamp").alias("record_ts"),
     )
 
 
@@ -149,7 +157,9 @@ def to_kafka(records: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     sender = F.when(F.col("record_key").isNull(), F.xxhash64(*order)).otherwise(F.xxhash64("record_key"))
     ordered = records.repartition(sender).sortWithinPartitions(*order)
-    return ordered.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"))
+    sent = F.unix_micros("record_ts").cast("string").cast("binary")
+    headers = F.array(F.struct(F.lit(_TIME_HEADER).alias("key"), sent.alias("value")))
+    return ordered.select("record_key", "record_value", headers).toDF("key", "value", "headers")
 
 
 def append_in_order(ordered: DataFrame, folder: str, name: str) -> None:
@@ -179,11 +189,12 @@ def replay(rows: DataFrame, folder: str, order: Sequence[str], name: str = "repl
     return stream_log(rows.sparkSession, folder, rows.schema)
 
 
-def stream_log(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def stream_log(spark: SparkSession, folder: str, schema: StructType | str, bounded: bool = True) -> DataFrame:
     """The Parquet files under ``folder`` as a stream, oldest first, in batches of bounded size.
 
-    Where files cannot be put in order by their times, a batch takes all that are new.
+    A reader that needs rows in order, from files that were not written in order, must not be ``bounded``.
+    Its batches then take all files that are new, as they also do where files cannot be ordered by their times.
     """
     files.make_folder(spark, folder)
-    limit = {"maxBytesPerTrigger": batch_bytes(spark)} if files.keeps_modified_times(spark, folder) else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(folder, recursiveFileLookup=True)
+    reader = files.stream_reader(spark, bounded and files.keeps_modified_times(spark, folder))
+    return reader.schema(schema).parquet(folder, recursiveFileLookup=True)

@@ -8,22 +8,27 @@ keeps those with their text.
 from collections.abc import Iterable
 from contextlib import ExitStack
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from touchline.models.expected_goals import rated_shot_alerts
 from touchline.operators import codec, feeds
 from touchline.operators.joins import lookup
 from touchline.operators.ordered import match_order
 from touchline.operators.score import announce, goal_events, tally
 from touchline.rules import DEFAULT_RULE, HOME_TEAM_ID, PressureRule
+from touchline.sources.keyed_table import KeyedTable
+from touchline.sources.tables import LOG_ORDER
 from touchline.sources.topics import Topic
-from touchline.streaming.pressure import detect_pressure
+from touchline.streaming.pressure import start_detector
 from touchline.streaming.runner import StreamRun, addition_name
 from touchline.streaming.sinks import append_feed, append_rows, start_appending
 
 SCORE, SHOTS, CARDS, PRESSURE = CONSUMERS = ("score", "shots", "cards", "pressure")
 INSIGHTS = "insights"
+RATED_SHOTS = "rated_shots"
 EVENT_QUARANTINE = "event_quarantine"
 INSIGHT_QUARANTINE = "insight_quarantine"
 
@@ -58,42 +63,47 @@ def start_consumers(
 def start_score_feed(records: DataFrame, run: StreamRun, home_team_id: str = HOME_TEAM_ID) -> StreamingQuery:
     """Announce the score on every goal.
 
-    A streaming aggregate keeps each match's score. It yields only the score at the end of a
-    micro-batch, so it travels with the batch's goals, and each goal's score is that less the later goals.
+    A streaming aggregate would yield only the score at the end of a micro-batch. So each batch's goals
+    are tallied on from a table of scores in the job's checkpoint, which is versioned by micro-batch.
     """
     sides = ("home", "away")
-    goals = goal_events(codec.events_in(records, "GOAL"), home_team_id)
-    final = F.struct(*(F.count_if(F.col("side") == side).alias(side) for side in sides)).alias("final")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        new_goals = batch.where(F.col("final").isNull()).drop("final")
-        from_here_on = tally(new_goals, match_order(new_goals).backward())
-        finals = batch.where(F.col("final").isNotNull()).select("match_id", "final")
-        score = {
-            f"goals_{side}": F.col(f"final.{side}") - F.col(f"goals_{side}") + (F.col("side") == side).cast("int")
-            for side in sides
-        }
-        scores = announce(lookup(from_here_on, finals, ["match_id"]).withColumns(score))
-        append_feed(_positioned(scores), run.folder(SCORE), batch_id)
+    def write(goals: DataFrame, batch_id: int) -> None:
+        columns = "match_id string, home bigint, away bigint"
+        saved = KeyedTable(goals.sparkSession, f"{run.checkpoint}/{SCORE}/scores", ("match_id",), columns)
+        tallied = lookup(tally(goals, match_order(goals)), saved.read(before=batch_id, keys_of=goals), ["match_id"])
+        scores = tallied.withColumns({f"goals_{side}": F.col(f"goals_{side}") + F.zeroifnull(side) for side in sides})
+        announced = append_feed(_positioned(announce(scores)), run.folder(SCORE), batch_id)
+        finals = (F.max(f"goals_{side}").alias(side) for side in sides)
+        saved.replace(announced.groupBy("match_id").agg(*finals), batch_id)
 
-    both = goals.unionByName(goals.groupBy("match_id").agg(final), allowMissingColumns=True)
-    return run.start(SCORE, both, write, mode="update")
+    return run.start(SCORE, goal_events(codec.events_in(records, "GOAL"), home_team_id), write)
 
 
 def start_pressure_monitor(
     records: DataFrame, run: StreamRun, rule: PressureRule = DEFAULT_RULE, insights: Topic | None = None
 ) -> StreamingQuery:
     """Detect pressure. Alerts are published to the topic ``insights``, or without one go straight to a feed."""
-    alerts = _positioned(detect_pressure(codec.events_in(records), rule))
-    if insights is None:
-        return _start_feed(PRESSURE, feeds.insight_feed(alerts), run)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_rows(batch, f"{run.folder(PRESSURE)}/rows", batch_id)
-        outgoing = batch.withColumns({"key_position": F.col("insight_no") - 1, "record_ts": F.col("published_at")})
-        insights.publish(outgoing, ["key_position"], addition_name(batch, batch_id))
+    def to_feed(alerts: DataFrame, batch_id: int) -> None:
+        append_feed(feeds.insight_feed(_positioned(alerts)), run.folder(PRESSURE), batch_id)
 
-    return run.start(PRESSURE, codec.encode_insights(alerts), write)
+    def to_topic(alerts: DataFrame, batch_id: int) -> None:
+        encoded = codec.encode_insights(_positioned(alerts))
+        append_rows(encoded, f"{run.folder(PRESSURE)}/rows", batch_id)
+        outgoing = encoded.withColumn("record_ts", F.col("published_at"))
+        insights.publish(outgoing, LOG_ORDER, addition_name(alerts, batch_id))
+
+    return start_detector(PRESSURE, codec.events_in(records), run, rule, to_feed if insights is None else to_topic)
+
+
+def start_rated_shots(records: DataFrame, model: str, run: StreamRun) -> dict[str, StreamingQuery]:
+    """Start appending each shot alert with its danger by the expected-goals model saved at ``model``.
+
+    The model is only ever loaded, so the records cannot change it. The quarantine starts too.
+    """
+    rated = _positioned(rated_shot_alerts(codec.events_in(records, "SHOT"), PipelineModel.load(model)))
+    return start_consumers(records, run, []) | {RATED_SHOTS: start_appending(RATED_SHOTS, rated, run, cache=False)}
 
 
 def start_insight_feed(records: DataFrame, run: StreamRun) -> dict[str, StreamingQuery]:

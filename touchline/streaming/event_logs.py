@@ -34,14 +34,17 @@ def read_archive(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 
 def start_clean_log(events: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Pass on only the first occurrence of each typed event in a stream that comes in ``seq`` order.
+    """Pass on only the first occurrence of each typed event: by micro-batch, and within one by ``seq``.
 
     ``dropDuplicates`` would keep any one of the copies in a micro-batch, and send all of them to one
-    task. Instead an aggregate keeps the least ``seq`` for each event's digest, combining copies before
-    the shuffle, and a row is passed on if it has that ``seq``.
+    task. Instead an aggregate keeps the first occurrence of each event's digest, combining copies before
+    the shuffle, and a row is passed on if it is that occurrence.
     """
     typed = events.where(is_typed()).withColumn("match", match_key())
-    firsts = typed.groupBy("match", event_digest()).agg(F.min("seq").alias("seq")).select("match", "seq")
+    # The current time is that of the micro-batch. Spark saves it, so a repeated batch reads the same.
+    copies = typed.withColumn("batch", F.current_timestamp()).groupBy("match", event_digest())
+    firsts = copies.agg(F.min(F.struct("batch", "seq")).alias("first"))
+    firsts = firsts.where(F.col("first.batch") == F.current_timestamp()).select("match", "first.seq")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # The sort that the log needs anyway brings an event next to the aggregate's row with its seq.

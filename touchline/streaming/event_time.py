@@ -44,6 +44,8 @@ class EventTimeMonitor:
 
     def start(self, events: DataFrame) -> StreamingQuery:
         """Start or resume the monitor."""
+        if not CLOCKS[self.rule.clock].repeatable:
+            raise ValueError(f"events cannot be put back in order by the {self.rule.clock} clock")
         actions = timed_actions(events, self.rule, clock_seconds().alias("seconds"))
         # Micro-batches take the even steps, which leaves a step after each for a flush.
         return self.run.start(JOB, actions, lambda batch, batch_id: self._take_in(batch, 2 * batch_id))

@@ -1,83 +1,55 @@
-"""The pressure detector on a stream, with each match's window and streak in Spark's state store.
+"""The pressure detector on a stream.
 
-All of a match's state is in one task, so a crowded match is thinned out before it gets there. The
-micro-batch is cut into slices of the log that are resolved in parallel. From its first change of
-team on, a slice does not depend on earlier rows, and only its alerts and its last row are passed on.
+Spark's state store would take all of a match's actions to one task. So each micro-batch goes through the
+batch detector instead, which cuts a crowded match into slices of equally many rows. What it needs from earlier
+batches is one row for each match, kept in a table in the job's checkpoint and versioned by micro-batch.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
-from touchline.functions.clock import clock_seconds
-from touchline.functions.events import log_order
-from touchline.operators.ordered import SLICE
+from touchline.functions.clock import CLOCKS, clock_seconds
+from touchline.operators.ordered import match_order
 from touchline.operators.pressure.alerts import as_insights
-from touchline.operators.pressure.recurrence import group_starts, is_alert, link, resolve, with_opening_state
-from touchline.operators.pressure.scan import schema_with_state, timed_actions, window_ticks
-from touchline.rules import DEFAULT_RULE, PressureRule
-from touchline.session import cores
+from touchline.operators.pressure.handover import detect
+from touchline.operators.pressure.recurrence import SAVED
+from touchline.operators.pressure.scan import raises_alert, saved_state, timed_actions, window_ticks
+from touchline.rules import PressureRule
+from touchline.sources.files import materialize
+from touchline.sources.keyed_table import KeyedTable
+from touchline.streaming.runner import StreamRun
+from touchline.streaming.sinks import keep_rows
 
-_LOG2_SLICE_OFFSETS = 14
-_LANES_PER_CORE = 16
+_MATCH_STATE = f"match_id string, team string, {SAVED} string"
 
-_MATCH_STATE = "team string, window_clock bigint, streak_pos bigint, alerts bigint"
-_LINK_INPUTS = ("team", "window_clock", "streak_pos", "settled")
 
-
-def detect_pressure(events: DataFrame, rule: PressureRule = DEFAULT_RULE) -> DataFrame:
-    """The alerts in a stream of events, numbered within each match by ``insight_no``.
+def start_detector(
+    job: str, events: DataFrame, run: StreamRun, rule: PressureRule, write: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Pass the alerts of each micro-batch of ``events`` to ``write``, which must be safe to repeat.
 
     A micro-batch is applied in log order, and micro-batches in the order in which they come.
     """
-    order, length = log_order(events), window_ticks(rule)
-    reported = ["match_id", *order, "seconds", "sent_at"]
-
-    def advance(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = {name: column.to_numpy() for name, column in pd.concat(chunks).items()}
-        in_order = np.lexsort([rows[name] for name in reversed(order)])
-        *saved, alerts = state.getOption or (None, 0, 0, 0)
-        # The saved state goes ahead of the new rows as one more row, a settled one.
-        team, clock, streak_pos, settled = (
-            np.insert(rows[name][in_order], 0, value) for name, value in zip(_LINK_INPUTS, (*saved, True), strict=True)
-        )
-        links = link(np.arange(len(team)) == 0, pd.factorize(team)[0], clock, streak_pos, settled, length)
-        raised = in_order[is_alert(links.streak_pos[1:], rule.min_actions)]
-        opener = links.opener[-1]
-        state.update((team[opener], int(clock[opener]), int(links.streak_pos[-1]), alerts + len(raised)))
-        if len(raised):
-            found = {name: rows[name][raised] for name in (*reported, "team")}
-            yield pd.DataFrame(found | {"insight_no": alerts + 1 + np.arange(len(raised))})
+    folder = f"{run.checkpoint}/{job}"
+
+    def advance(actions: DataFrame, batch_id: int) -> None:
+        if not CLOCKS[rule.clock].repeatable:
+            # A repeated batch finds the readings of its first attempt, and so raises the same alerts.
+            actions = keep_rows(actions, f"{folder}/stamped", batch_id)
+        matches = KeyedTable(actions.sparkSession, f"{folder}/matches", ("match_id",), _MATCH_STATE)
+        # A saved state has no place in the log, so it sorts ahead of its match's actions.
+        rows = actions.unionByName(matches.read(before=batch_id, keys_of=actions), allowMissingColumns=True)
+        order = match_order(actions)
+        resolved = detect(rows, order, [window_ticks(rule)], [rule.min_actions]).where(F.col("seq").isNotNull())
+        resolved = materialize(resolved, "resolved")
+
+        sent_at = F.timestamp_micros("sent_at").alias("published_at")
+        write(as_insights(resolved.where(raises_alert(rule.min_actions)), sent_at), batch_id)
+        last = F.max_by(F.struct("team", saved_state()), F.struct(*order.order)).alias("last")
+        matches.replace(resolved.groupBy("match_id").agg(last).select("match_id", "last.*"), batch_id)
 
     payload = [clock_seconds().alias("seconds"), F.unix_micros("published_at").alias("sent_at")]
-    thinned = _thin_out(timed_actions(events, rule, *payload), order, rule).select(*reported, *_LINK_INPUTS)
-    schema = thinned.select(*reported, "team").schema.add("insight_no", "long")
-    alerts = thinned.groupBy("match_id").applyInPandasWithState(
-        advance, schema, _MATCH_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return as_insights(alerts, "insight_no", F.timestamp_micros("sent_at").alias("published_at"))
-
-
-def _thin_out(actions: DataFrame, order: list[str], rule: PressureRule) -> DataFrame:
-    """Resolve what can be resolved without the saved state, and drop the rows that no longer matter."""
-    group, length = ["match_id", SLICE], window_ticks(rule)
-    lanes = _LANES_PER_CORE * cores(actions.sparkSession)
-    sliced = actions.withColumn(SLICE, F.shiftright("seq", _LOG2_SLICE_OFFSETS))
-    sliced = sliced.withColumn("lane", F.pmod(F.xxhash64(*group), F.lit(lanes)))
-
-    def thin_out(rows: pa.Table) -> pa.Table:
-        rows = with_opening_state(rows.sort_by([(name, "ascending") for name in (*group, *order)]))
-        starts = group_starts(rows, group)
-        resolved = resolve(rows, starts, length)
-        settled = resolved["settled"].to_numpy()
-        matters = np.roll(starts, -1) | is_alert(resolved["streak_pos"].to_numpy(), rule.min_actions)
-        is_break = rows["streak_pos"].to_numpy() == 0
-        breaks_again = is_break & np.roll(is_break, 1) & ~starts
-        return pa.concat_tables([rows.filter(~settled & ~breaks_again), resolved.filter(settled & matters)])
-
-    return sliced.groupBy("lane").applyInArrow(thin_out, schema_with_state(sliced))
+    return run.start(job, timed_actions(events, rule, *payload), advance)

@@ -1,38 +1,50 @@
-"""The producer: it follows a folder of match files and publishes their events to the raw topic."""
+"""The producer: it follows a folder of match files and publishes their events to the raw topic.
 
-from pyspark.sql import DataFrame
+It has two stages, because the order in which files are found need not be that of their delivery. The intake
+parses files in batches of bounded size into a typed table. The publisher takes all that is new there, and
+sorts it by delivery.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.wire import event_json
-from touchline.operators.documents import document_events, parse_documents, rejected, without_accepted_text
+from touchline.operators import documents
 from touchline.rules import DEFAULT_MATCH
-from touchline.sources.files import materialize
 from touchline.sources.match_files import MatchFolder
-from touchline.sources.topics import Topic
-from touchline.streaming.runner import StreamRun, addition_name
-from touchline.streaming.sinks import append_rows, read_rows
+from touchline.sources.topics import Topic, stream_log
+from touchline.streaming.runner import Stage, StreamRun, addition_name, run_stages
+from touchline.streaming.sinks import append_rows, keep_rows
 
-PRODUCER = "producer"
+PRODUCER, PUBLISHER = "producer", "publisher"
 
 
-def start_producer(
-    inbox: MatchFolder, topic: Topic, run: StreamRun, default_match: str = DEFAULT_MATCH
-) -> StreamingQuery:
+def run_producer(inbox: MatchFolder, topic: Topic, run: StreamRun, default_match: str = DEFAULT_MATCH) -> None:
     """Publish each file once, keyed by its match. A rejected file goes whole to ``producer/quarantine``.
 
-    Files that are found together are published in order of delivery, each with its events in order.
+    Files that are waiting together are published in order of delivery, each with its events in order.
     """
-    quarantine = f"{run.folder(PRODUCER)}/quarantine"
+    run_stages(run, *producer_stages(inbox, topic, run, default_match))
+
+
+def producer_stages(inbox: MatchFolder, topic: Topic, run: StreamRun, default_match: str) -> list[Stage]:
+    """The stages of :func:`run_producer`, to be run with others."""
+    return [lambda: [_start_intake(inbox, run)], lambda: [_start_publisher(inbox.spark, topic, run, default_match)]]
 
+
+def _start_intake(inbox: MatchFolder, run: StreamRun) -> StreamingQuery:
     def write(texts: DataFrame, batch_id: int) -> None:
-        documents = inbox.identify(texts)
-        if inbox.may_hold_empty_files:
-            reported = read_rows(inbox.spark, quarantine, "document_id bigint")
-            documents = documents.union(inbox.empty_files().join(reported, "document_id", "anti"))
-        parsed = materialize(without_accepted_text(parse_documents(documents)), "documents")
-        append_rows(rejected(parsed), quarantine, batch_id)
-        records = document_events(parsed, default_match).select(
+        parsed = inbox.label(documents.without_accepted_text(documents.parse_documents(texts)))
+        stored = keep_rows(parsed, _parsed_table(run), batch_id)
+        append_rows(documents.rejected(stored), f"{run.folder(PRODUCER)}/quarantine", batch_id)
+
+    return run.start(PRODUCER, inbox.stream(), write, cache=False)
+
+
+def _start_publisher(spark: SparkSession, topic: Topic, run: StreamRun, default_match: str) -> StreamingQuery:
+    def write(parsed: DataFrame, batch_id: int) -> None:
+        records = documents.document_events(parsed, default_match).select(
             F.col("match_id").alias("record_key"),
             F.when(~F.col("is_null"), event_json()).alias("record_value"),
             F.col("delivered_at").alias("record_ts"),
@@ -40,6 +52,11 @@ def start_producer(
             "document_id",
             "seq",
         )
-        topic.publish(records, ["delivered", "document_id", "seq"], addition_name(texts, batch_id))
+        topic.publish(records, ["delivered", "document_id", "seq"], addition_name(parsed, batch_id))
 
-    return run.start(PRODUCER, inbox.stream(), write, cache=False)
+    waiting = stream_log(spark, _parsed_table(run), documents.PARSED_DOCUMENTS, bounded=False)
+    return run.start(PUBLISHER, documents.accepted(waiting).drop("body"), write, cache=False)
+
+
+def _parsed_table(run: StreamRun) -> str:
+    return f"{run.folder(PRODUCER)}/parsed"

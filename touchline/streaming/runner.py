@@ -13,6 +13,8 @@ _ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+Stage = Callable[[], Iterable[StreamingQuery]]
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -89,6 +91,15 @@ def finish(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
+def run_stages(run: StreamRun, *stages: Stage) -> None:
+    """Live stages run side by side. Stages that stop at the end of their input run one after another."""
+    if run.interval:
+        finish(query for stage in stages for query in stage())
+    else:
+        for stage in stages:
+            finish(stage())
+
+
 def addition_name(batch: DataFrame, batch_id: int) -> str:
     """What a micro-batch calls its addition to a topic: the same on a retry, and unlike any other job's."""
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

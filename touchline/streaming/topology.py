@@ -1,17 +1,15 @@
 """Stages that are chained through topics."""
 
-from collections.abc import Callable, Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from touchline.rules import DEFAULT_MATCH, DEFAULT_RULE, HOME_TEAM_ID, PressureRule
 from touchline.sources.match_files import MatchFolder
 from touchline.sources.topics import Topic
 from touchline.streaming.consumers import CONSUMERS, PRESSURE, start_consumers, start_insight_feed
-from touchline.streaming.producer import start_producer
-from touchline.streaming.runner import StreamRun, finish
+from touchline.streaming.producer import producer_stages
+from touchline.streaming.runner import StreamRun, run_stages
 
 # A file's events are all published at once, so their windows are timed as if they were played back.
 REPLAY_RULE = replace(DEFAULT_RULE, clock="replay")
@@ -19,7 +17,7 @@ REPLAY_RULE = replace(DEFAULT_RULE, clock="replay")
 
 def run_insight_chain(records: DataFrame, insights: Topic, run: StreamRun, rule: PressureRule = DEFAULT_RULE) -> None:
     """Detect pressure and publish it to ``insights``; then read only that topic and render it as a feed."""
-    _run_stages(
+    run_stages(
         run,
         lambda: start_consumers(records, run, [PRESSURE], rule=rule, insights=insights).values(),
         lambda: start_insight_feed(insights.stream(), run).values(),
@@ -36,18 +34,9 @@ def run_system(
     rule: PressureRule = REPLAY_RULE,
 ) -> None:
     """Run everything: match files to the raw topic, its four consumers, and the insight topic's feed."""
-    _run_stages(
+    run_stages(
         run,
-        lambda: [start_producer(inbox, events, run, default_match)],
+        *producer_stages(inbox, events, run, default_match),
         lambda: start_consumers(events.stream(), run, CONSUMERS, home_team_id, rule, insights).values(),
         lambda: start_insight_feed(insights.stream(), run).values(),
     )
-
-
-def _run_stages(run: StreamRun, *stages: Callable[[], Iterable[StreamingQuery]]) -> None:
-    """Live stages run side by side. Stages that stop at the end of their input run one after another."""
-    if run.interval:
-        finish(query for stage in stages for query in stage())
-    else:
-        for stage in stages:
-            finish(stage())
