@@ -31,7 +31,8 @@ def write_hostile_data(folder: Path, seed: int = 1, count: int = 2_400) -> str:
         "event_records": [_record(rng, number, row) for number, row in enumerate(events)],
         "insight_records": [_insight(rng, offset, rng.choice(events)) for offset in range(150)],
         "match_documents": _with_copies(rng, [_document(rng, number, events) for number in range(40)]),
-        "match_fixtures": _with_copies(rng, [_fixture(rng, match) for match in (*MATCHES[5:], "Game_3", "unplayed")]),
+        "match_fixtures": _with_copies(rng, [_fixture(rng, match) for match in (*MATCHES[5:-1], "Game_3", "unplayed")]),
+        "consumer_commits": [_commit(rng, number, count) for number in range(90)],
     }
     for name, rows in tables.items():
         rng.shuffle(rows)
@@ -135,5 +136,16 @@ def _fixture(rng: random.Random, match: str) -> dict:
     }
 
 
+def _commit(rng: random.Random, number: int, records: int) -> dict:
+    return {
+        "commit_id": 7 * number - 99,
+        "group_id": rng.choice(["score", "score ", "é", *"abcdefgh"]),
+        "topic": rng.choice(["events", "events", "insights", "Events"]),
+        "partition_no": rng.choice([0, 0, 1, 2, 9]),
+        "next_offset": rng.choice([None, 0, 80, 2**63 - 1, rng.randrange(150), rng.randrange(14 * records)]),
+        "committed_at": START - timedelta(days=rng.randrange(30)),
+    }
+
+
 def _with_copies(rng: random.Random, rows: list[dict]) -> list[dict]:
     return rows + rng.choices(rows, k=len(rows) // 2)

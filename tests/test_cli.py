@@ -5,9 +5,11 @@ import os
 
 import pytest
 
-from tests.builders import event_object, goal, values
+from tests.builders import event, event_object, events_frame, goal, numbered, values
 from tests.pressure_model import attack
 from touchline.cli import main
+from touchline.session import BATCH_BYTES
+from touchline.streaming import sinks, topology
 from touchline.streaming.sinks import read_lines
 
 
@@ -40,7 +42,9 @@ def test_the_whole_system_takes_each_file_once_and_carries_matches_on(spark, tou
     assert values(read_lines(spark, f"{tmp_path}/out/insights"), "message") == [
         ("[INSIGHT | Final | Tempo: [00:00]] Pressão ofensiva alta detectada da equipe: Team A!",)
     ]
-    assert values(spark.read.parquet(f"{tmp_path}/out/producer/quarantine"), "body") == [("",), ('{"data": [',)]
+    assert values(spark.read.parquet(f"{tmp_path}/out/producer/quarantine"), "body") == [('{"data": [',)]
+    touchline("empty-files --input @inbox --match-from-name --quarantine @empty --load first")
+    assert values(spark.read.parquet(f"{tmp_path}/empty"), "match_id", "body") == [("nothing é 100%", "")]
 
 
 def test_chosen_consumers_run_with_their_options(spark, touchline, inbox, tmp_path):
@@ -56,3 +60,31 @@ def test_chosen_consumers_run_with_their_options(spark, touchline, inbox, tmp_pa
 def test_a_query_is_written_to_a_table(spark, touchline, data_root, tmp_path):
     touchline(f"query action_heatmap --data {data_root}/sf0.001 --table @heatmap")
     assert spark.read.parquet(f"{tmp_path}/heatmap").count() == 96
+
+
+def test_watch_prints_every_line_in_order(spark, touchline, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(sinks, "_LINES_PER_FETCH", 700)
+    for batch_id, offsets in enumerate((spark.range(1_500), spark.range(1_500, 2_500))):
+        rows = offsets.selectExpr("id AS log_offset", "0 AS partition_no", "'line ' || id AS message").repartition(3)
+        sinks.append_feed(rows, f"{tmp_path}/feed", batch_id)
+    touchline("watch @feed")
+    assert capsys.readouterr().out.splitlines() == [f"line {number}" for number in range(2_500)]
+
+
+def test_jobs_that_need_order_take_unordered_files_at_any_batch_size(spark, touchline, configure, tmp_path):
+    configure({BATCH_BYTES: 1})
+    events = numbered([*attack(10), event(x=0.5, ms=10**6)])
+    for part in (events[8:], events[4:8], events[:4]):
+        events_frame(spark, part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/events")
+    touchline("event-time --events @events --flush --output @out --checkpoint @state")
+    touchline("dedupe --events @events --output @out --checkpoint @state")
+    assert values(spark.read.parquet(f"{tmp_path}/out/event_time_pressure/alerts"), "seq") == [(10,)]
+    assert values(spark.read.parquet(f"{tmp_path}/out/clean_log"), "seq") == [(1,), (11,)]
+
+
+@pytest.mark.parametrize(("topic", "clock"), [("@events", "replay"), ("kafka://nowhere:1/events", "published")])
+def test_windows_on_kafka_go_by_the_time_of_the_record(touchline, monkeypatch, topic, clock):
+    rules = []
+    monkeypatch.setattr(topology, "run_system", lambda *arguments: rules.append(arguments[-1]))
+    touchline(f"system --input @inbox --topic {topic} --insight-topic @insights --output @out --checkpoint @state")
+    assert [rule.clock for rule in rules] == [clock]

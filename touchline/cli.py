@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline import schemas
 from touchline.functions.clock import CLOCKS
-from touchline.jobs import backfill, deliveries
+from touchline.jobs import backfill, deliveries, season
 from touchline.models import expected_goals
 from touchline.plans.catalog import all_queries
 from touchline.rules import DEFAULT_MATCH, DEFAULT_RULE, HOME_TEAM_ID, PressureRule
 from touchline.session import build_session
 from touchline.sources.match_files import MatchFolder
-from touchline.sources.topics import open_topic, stream_log
+from touchline.sources.topics import KafkaTopic, open_topic, stream_log
 from touchline.streaming import consumers, event_logs, live_tables, topology
 from touchline.streaming.event_time import EventTimeMonitor
-from touchline.streaming.producer import start_producer
+from touchline.streaming.producer import run_producer
 from touchline.streaming.runner import StreamRun, finish
 from touchline.streaming.sinks import watch_feed
 
@@ -54,6 +54,7 @@ _RULE = {
 _TOPIC = {"--topic": {"required": True, "help": "the raw event topic"}}
 _INSIGHT_TOPIC = {"--insight-topic": {"required": True, "help": "the insight topic"}}
 _EVENTS = {"--events": {"required": True, "help": "typed event log in Parquet"}}
+_FIXTURES = {"--fixtures": {"required": True, "help": "the schedule in Parquet"}}
 _TABLE = {"--table": {"required": True, "help": "folder of the table to write"}}
 _MODEL = {"--model": {"required": True, "help": "folder of the saved model"}}
 _HOME_ID = {"--home-team-id": {"default": HOME_TEAM_ID, "help": "team id whose goals count as home goals"}}
@@ -77,7 +78,7 @@ def _command(name: str, options: dict[str, dict]) -> Callable[[Handler], Handler
 @_command("publish", _INBOX | _TOPIC | _DEFAULT_MATCH | _RUN)
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Validate match files and publish their events to the raw topic."""
-    finish([start_producer(_inbox(spark, args), open_topic(spark, args.topic), _run(args), args.default_match)])
+    run_producer(_inbox(spark, args), open_topic(spark, args.topic), _run(args), args.default_match)
 
 
 _CONSUME = {
@@ -105,7 +106,8 @@ def _insights(spark: SparkSession, args: Namespace) -> None:
 def _system(spark: SparkSession, args: Namespace) -> None:
     """Run every stage from match files to the four feeds."""
     topics = (open_topic(spark, args.topic), open_topic(spark, args.insight_topic))
-    rule = _rule(args, topology.REPLAY_RULE.clock)
+    # On Kafka all matches of a partition share its offsets, so these say nothing about the pace of one.
+    rule = _rule(args) if isinstance(topics[0], KafkaTopic) else _rule(args, topology.REPLAY_RULE.clock)
     topology.run_system(_inbox(spark, args), *topics, _run(args), args.default_match, args.home_team_id, rule)
 
 
@@ -121,11 +123,10 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
     finish([event_logs.start_archive(_records(spark, args), _run(args))])
 
 
-@_command("scoreboard", _TOPIC | {"--fixtures": {"required": True, "help": "the schedule in Parquet"}} | _RUN)
+@_command("scoreboard", _TOPIC | _FIXTURES | _RUN)
 def _scoreboard(spark: SparkSession, args: Namespace) -> None:
     """Keep a table with each match's current score."""
-    fixtures = spark.read.schema(schemas.FIXTURES).parquet(args.fixtures)
-    finish([live_tables.start_scoreboard(_records(spark, args), fixtures, _run(args))])
+    finish([live_tables.start_scoreboard(_records(spark, args), _fixtures(spark, args), _run(args))])
 
 
 @_command("sessions", _TOPIC | _RUN)
@@ -150,7 +151,7 @@ def _activity(spark: SparkSession, args: Namespace) -> None:
 @_command("dedupe", _EVENTS | _RUN)
 def _dedupe(spark: SparkSession, args: Namespace) -> None:
     """Copy a typed event log without its repeats."""
-    finish([event_logs.start_clean_log(stream_log(spark, args.events, schemas.EVENTS), _run(args))])
+    finish([event_logs.start_clean_log(_new_events(spark, args), _run(args))])
 
 
 _EVENT_TIME = {
@@ -163,7 +164,7 @@ _EVENT_TIME = {
 def _event_time(spark: SparkSession, args: Namespace) -> None:
     """Detect pressure in a typed event log that is out of order."""
     monitor = EventTimeMonitor(spark, _run(args), _rule(args), args.lateness_ms)
-    finish([monitor.start(stream_log(spark, args.events, schemas.EVENTS))])
+    finish([monitor.start(_new_events(spark, args))])
     if args.flush:
         monitor.flush()
 
@@ -177,14 +178,31 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 @_command("validate", _INBOX | _LOAD)
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Count match files by status, and quarantine those that cannot be published."""
-    verdicts = deliveries.validate_documents(_inbox(spark, args).read(), args.quarantine, args.load)
+    inbox = _inbox(spark, args)
+    verdicts = deliveries.validate_documents(inbox.read(), args.quarantine, args.load, inbox.label)
     verdicts.groupBy("status").count().show()
 
 
+@_command("empty-files", _INBOX | _LOAD)
+def _empty_files(spark: SparkSession, args: Namespace) -> None:
+    """Quarantine the match files of no bytes, which the other jobs do not see."""
+    inbox = _inbox(spark, args)
+    print(deliveries.validate_documents(inbox.empty_files(), args.quarantine, args.load, inbox.label).count())
+
+
 @_command("merge", _INBOX | _TABLE | _LOAD)
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge match files into the table of each match's current events."""
-    deliveries.merge_documents(_inbox(spark, args).read(), args.table, args.quarantine, args.load)
+    inbox = _inbox(spark, args)
+    deliveries.merge_documents(inbox.read(), args.table, args.quarantine, args.load, inbox.label)
+
+
+@_command("season", _EVENTS | _TOPIC | _INBOX | _FIXTURES | _TABLE)
+def _season(spark: SparkSession, args: Namespace) -> None:
+    """Merge a typed event log, the raw topic and match files into one season archive."""
+    inbox = _inbox(spark, args)
+    sources = (_events(spark, args), open_topic(spark, args.topic).read(), inbox.read())
+    season.build_season_archive(*sources, _fixtures(spark, args), args.table, inbox.label)
 
 
 @_command("fit-shots", _EVENTS | _MODEL)
@@ -200,9 +218,15 @@ def _rate_shots(spark: SparkSession, args: Namespace) -> None:
     expected_goals.rate_shots(shots, PipelineModel.load(args.model)).write.parquet(args.table)
 
 
+@_command("rate-live-shots", _TOPIC | _MODEL | _RUN)
+def _rate_live_shots(spark: SparkSession, args: Namespace) -> None:
+    """Follow the raw topic and rate each shot alert with a saved expected-goals model."""
+    finish(consumers.start_rated_shots(_records(spark, args), args.model, _run(args)).values())
+
+
 _QUERY = {
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
-    "--data": {"required": True, "help": "folder with the five tables"},
+    "--data": {"required": True, "help": "folder with the tables"},
     "--table": {"help": "write the result to this new Parquet folder, in place of showing its first rows"},
 }
 
@@ -247,5 +271,14 @@ def _records(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_topic(spark, args.topic).stream()
 
 
+def _fixtures(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(schemas.FIXTURES).parquet(args.fixtures)
+
+
 def _events(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(schemas.EVENTS).parquet(args.events)
+
+
+def _new_events(spark: SparkSession, args: Namespace) -> DataFrame:
+    """All new files as one micro-batch, which the job puts in ``seq`` order. The files need not be in any."""
+    return stream_log(spark, args.events, schemas.EVENTS, bounded=False)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchline.functions import wire
 from touchline.functions.clock import utc_date
 from touchline.functions.counts import count_flags
-from touchline.functions.events import event_digest, is_goal, is_home, is_type, is_typed, match_key
+from touchline.functions.events import event_digest, is_goal, is_home, is_type, is_typed, match_key, named
 from touchline.operators.codec import decode_events
 from touchline.operators.ordered import KeyOrder, greatest, match_order, previous, total
 from touchline.rules import ACTION_TYPES, HOME_TEAM
@@ -70,38 +70,31 @@ def missing_event_ranges(events: DataFrame) -> DataFrame:
     return gaps.where(F.col("missing") > 0)
 
 
-def split_reused_match_ids(events: DataFrame) -> DataFrame:
-    """Separate the publications that share a key, and score each on its own.
+def with_publication_no(events: DataFrame, /, **columns: Column) -> DataFrame:
+    """Each event's ``seq``, ``match_id`` and ``columns``, with the number of its publication under that key.
 
     A publication starts with the key's first row and with each event number 1, unless that repeats
     the publishing time of an earlier number 1 and so is only a retry.
     """
-    rows = events.select(
-        "seq",
-        match_key(),
-        F.lit(True).alias("events"),
-        (is_goal() & is_home()).alias("goals_home"),
-        (is_goal() & ~is_home()).alias("goals_away"),
-    )
+    rows = events.select("seq", match_key(), F.lit(True).alias("is_event"), *named(columns))
     kickoffs = (
         events.where(F.col("event_index") == 1)
         .groupBy(match_key(), "published_at")
         .agg(F.min("seq").alias("seq"))
-        .select("seq", "match_id", F.lit(False).alias("events"))
+        .select("seq", "match_id", F.lit(False).alias("is_event"))
     )
     # Each kick-off joins the events as a marker just ahead of its own event.
-    order = match_order(events).then_by("events")
-    linked = order.scan(rows.unionByName(kickoffs, allowMissingColumns=True), before=previous("events"))
-    numbered = order.scan(linked, publication_no=total(F.col("before").isNull() | ~F.col("events")))
-    return (
-        numbered.where("events")
-        .groupBy("match_id", "publication_no")
-        .agg(
-            F.min("seq").alias("first_seq"),
-            F.max("seq").alias("last_seq"),
-            *count_flags("events", "goals_home", "goals_away"),
-        )
-    )
+    order = match_order(events).then_by("is_event")
+    linked = order.scan(rows.unionByName(kickoffs, allowMissingColumns=True), before=previous("is_event"))
+    numbered = order.scan(linked, publication_no=total(F.col("before").isNull() | ~F.col("is_event")))
+    return numbered.where("is_event").select("seq", "match_id", "publication_no", *columns)
+
+
+def split_reused_match_ids(events: DataFrame) -> DataFrame:
+    """Separate the publications that share a key, and score each on its own."""
+    flags = {"events": F.lit(True), "goals_home": is_goal() & is_home(), "goals_away": is_goal() & ~is_home()}
+    publications = with_publication_no(events, **flags).groupBy("match_id", "publication_no")
+    return publications.agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), *count_flags(*flags))
 
 
 def score_without_resends(events: DataFrame) -> DataFrame:

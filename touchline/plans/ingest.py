@@ -5,22 +5,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.jobs import deliveries
-from touchline.operators import codec
+from touchline.jobs import deliveries, season
+from touchline.operators import codec, corrections
 from touchline.operators.documents import document_events, parse_documents
 from touchline.schemas import INSIGHT_MEMBERS
 from touchline.sources.files import scratch_folder
 from touchline.sources.match_files import MatchFolder
-from touchline.sources.tables import LOG_ORDER, TOPIC_TABLES, read_records, read_table
+from touchline.sources.tables import LOG_ORDER, TOPIC_TABLES, read_events, read_fixtures, read_records, read_table
 from touchline.sources.topics import FileTopic
-from touchline.streaming.producer import start_producer
-from touchline.streaming.runner import StreamRun, finish
+from touchline.streaming.producer import run_producer
+from touchline.streaming.runner import StreamRun
 
 
 def scan_event_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the match documents as files, into one typed row for each event of each accepted file."""
     inbox = MatchFolder.export(read_table(spark, data_dir, "match_documents"), scratch_folder(spark, "inbox"))
-    events = document_events(parse_documents(inbox.read()))
+    events = document_events(inbox.label(parse_documents(inbox.read())))
     return events.select("document_id", "seq", "match_id", "is_null", *codec.flat_event_columns())
 
 
@@ -35,7 +35,7 @@ def publish_match_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "producer")
     inbox = MatchFolder.export(read_table(spark, data_dir, "match_documents"), f"{folder}/inbox")
     log = FileTopic(spark, f"{folder}/events")
-    finish([start_producer(inbox, log, StreamRun.under(folder))])
+    run_producer(inbox, log, StreamRun.under(folder))
     return log.read().select("record_key", "log_offset", "record_value")
 
 
@@ -50,6 +50,19 @@ def merge_redelivered_documents(spark: SparkSession, data_dir: str) -> DataFrame
     return events.select(*identity, "event_index", "team_name", "type_name", "subtype_names", "end_time")
 
 
+def redelivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each new delivery of a match added, withdrew or corrected, so that announced goals can be taken back."""
+    return corrections.redelivery_corrections(deliveries.parse_named(read_table(spark, data_dir, "match_documents")))
+
+
+def build_season_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the stored log, the raw topic and the match files into one archive, and account for every fixture."""
+    archive, fixtures = scratch_folder(spark, "season"), read_fixtures(spark, data_dir)
+    records, documents = read_records(spark, data_dir, "event_records"), read_table(spark, data_dir, "match_documents")
+    season.build_season_archive(read_events(spark, data_dir), records, documents, fixtures, archive)
+    return season.fixture_totals(season.read_season_table(spark, archive), fixtures)
+
+
 def decode_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the raw topic, telling null records from corrupt ones."""
     decoded = codec.decode_events(read_records(spark, data_dir, "event_records"))

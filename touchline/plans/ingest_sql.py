@@ -1,6 +1,16 @@
 """The queries of :mod:`touchline.plans.ingest` in DuckDB SQL."""
 
-from touchline.plans.shared_sql import DOCUMENTS, FLAT_EVENT, INSIGHT_JSON, INSIGHTS, RECORDS, statement
+from touchline.plans.shared_sql import (
+    DOCUMENTS,
+    FIXTURES,
+    FLAT_EVENT,
+    INSIGHT_JSON,
+    INSIGHTS,
+    RECORDS,
+    labelled,
+    statement,
+)
+from touchline.schemas import EVENT_MEMBERS
 
 
 def _double_json(value: str) -> str:
@@ -41,16 +51,63 @@ PUBLISH_MATCH_DOCUMENTS = statement(
     DOCUMENTS, f"SELECT record_key, log_offset, {_EVENT_JSON} AS record_value FROM published"
 )
 
+_WINNERS = """winners AS (
+    SELECT match_id, document_id FROM verdicts WHERE status = 'ok' AND match_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY delivered_at DESC, document_id DESC) = 1
+)"""
+
 MERGE_REDELIVERED_DOCUMENTS = statement(
     DOCUMENTS,
-    """winners AS (
-        SELECT match_id, document_id FROM verdicts WHERE status = 'ok' AND match_id IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY delivered_at DESC, document_id DESC) = 1
-    )""",
+    _WINNERS,
     f"""SELECT match_id, seq, document_id, event_index, team_name, type_name, subtype_names, end_time
     FROM (SELECT document_id, seq, {FLAT_EVENT} FROM decoded WHERE status = 'ok') JOIN winners USING (document_id)""",
 )
 
+REDELIVERY_CORRECTIONS = statement(
+    DOCUMENTS,
+    """pairs AS (
+        SELECT document_id, match_id,
+            lag(document_id) OVER (PARTITION BY match_id ORDER BY delivered_at, document_id) AS previous_id
+        FROM verdicts WHERE status = 'ok' AND match_id IS NOT NULL QUALIFY previous_id IS NOT NULL
+    )""",
+    labelled(f"(SELECT *, record_key AS match_id, {_EVENT_JSON} AS value FROM published WHERE status = 'ok')"),
+    """versions AS (
+        SELECT document_id AS holder, event_index, value,
+            row_number() OVER (PARTITION BY document_id, event_index ORDER BY seq) AS occurrence_no,
+            (is_goal AND side = 'home')::INT AS home, (is_goal AND side = 'away')::INT AS away
+        FROM ev
+    )""",
+    """SELECT document_id, event_index, occurrence_no, match_id, previous_id,
+        CASE WHEN was.value IS NULL THEN 'added' WHEN now.value IS NULL THEN 'removed' ELSE 'changed' END AS change,
+        was.value AS old_value, now.value AS new_value,
+        coalesce(now.home, 0) - coalesce(was.home, 0) AS home_change,
+        coalesce(now.away, 0) - coalesce(was.away, 0) AS away_change
+    FROM (SELECT * FROM pairs JOIN versions ON holder = previous_id) was
+    FULL JOIN (SELECT * FROM pairs JOIN versions ON holder = document_id) now
+        USING (document_id, event_index, occurrence_no, match_id, previous_id)
+    WHERE was.value IS DISTINCT FROM now.value""",
+)
+
+_MEMBERS = ", ".join(EVENT_MEMBERS)
+_FROM_TOPIC = statement(RECORDS, f"SELECT record_key, {_MEMBERS} FROM decoded")
+_FROM_FILES = statement(
+    DOCUMENTS, _WINNERS, f"SELECT match_id, {_MEMBERS} FROM decoded JOIN winners USING (document_id)"
+)
+
+BUILD_SEASON_ARCHIVE = statement(
+    FIXTURES,
+    f"sent AS (SELECT match_id, {_MEMBERS} FROM match_events UNION ALL ({_FROM_TOPIC}) UNION ALL ({_FROM_FILES}))",
+    labelled("(SELECT *, count(*) AS copies FROM sent WHERE event_type NOTNULL AND match_id NOTNULL GROUP BY ALL)"),
+    """sides AS (
+        SELECT match_id, 'home' AS side, competition_id, home_club_id AS club_id FROM fixtures
+        UNION ALL SELECT match_id, 'away', competition_id, away_club_id FROM fixtures
+    )""",
+    """SELECT sides.*, count(copies) AS events, coalesce(sum(copies - 1), 0)::BIGINT AS repeats,
+        count(*) FILTER (type_name = 'SHOT') AS shots, count(*) FILTER (is_goal) AS goals,
+        count(DISTINCT from_player.id) AS players
+    FROM sides LEFT JOIN ev USING (match_id, side) GROUP BY ALL""",
+)
+
 DECODE_EVENT_RECORDS = statement(
     RECORDS,
     f"""SELECT partition_no, log_offset, record_key, status, {FLAT_EVENT},

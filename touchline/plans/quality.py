@@ -1,9 +1,12 @@
 """The health of the event log and of the raw topic."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.operators import quality
-from touchline.sources.tables import read_events, read_records
+from touchline.operators import identification, lag, quality
+from touchline.sources.tables import TOPIC_TABLES, read_events, read_fixtures, read_records, read_table
 
 
 def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +32,16 @@ def split_reused_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores corrected for retries and republished matches."""
     return quality.score_without_resends(read_events(spark, data_dir))
+
+
+def identify_unnamed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixture behind each match that was published under a key without one, going by its players."""
+    return identification.identify_unnamed_matches(read_events(spark, data_dir), read_fixtures(spark, data_dir))
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each consumer's saved position is behind its topic, partition by partition."""
+    topics = (
+        read_table(spark, data_dir, table).withColumn("topic", F.lit(name)) for name, table in TOPIC_TABLES.items()
+    )
+    return lag.consumer_lag(read_table(spark, data_dir, "consumer_commits"), reduce(DataFrame.unionByName, topics))

@@ -1,6 +1,6 @@
 """The queries of :mod:`touchline.plans.quality` in DuckDB SQL."""
 
-from touchline.plans.shared_sql import EVENTS, RECORDS, statement
+from touchline.plans.shared_sql import EVENTS, FIXTURES, RECORDS, statement
 
 EVENT_QUALITY_REPORT = statement(
     EVENTS,
@@ -42,16 +42,19 @@ MISSING_EVENT_RANGES = statement(
     FROM numbers WHERE event_index - below > 1""",
 )
 
-SPLIT_REUSED_MATCH_IDS = statement(
-    EVENTS,
-    """marked AS (
+_PUBLICATIONS = """
+    marked AS (
         SELECT *, seq = min(seq) OVER (PARTITION BY match_id)
             OR (event_index = 1 AND seq = min(seq) OVER (PARTITION BY match_id, event_index, published_at)) AS starts
         FROM ev
-    )""",
-    """numbered AS (
+    ),
+    numbered AS (
         SELECT *, count(*) FILTER (starts) OVER (PARTITION BY match_id ORDER BY seq) AS publication_no FROM marked
-    )""",
+    )"""
+
+SPLIT_REUSED_MATCH_IDS = statement(
+    EVENTS,
+    _PUBLICATIONS,
     """SELECT match_id, publication_no, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS events,
         count(*) FILTER (is_goal AND side = 'home') AS goals_home,
         count(*) FILTER (is_goal AND side = 'away') AS goals_away
@@ -78,3 +81,52 @@ SCORE_WITHOUT_RESENDS = statement(
         sign(raw_home - raw_away) <> sign(goals_home - goals_away) AS result_changed
     FROM copies GROUP BY match_id""",
 )
+
+IDENTIFY_UNNAMED_MATCHES = statement(
+    EVENTS,
+    FIXTURES,
+    _PUBLICATIONS,
+    """clubs AS (
+        SELECT from_player.id AS player, if(side = 'home', home_club_id, away_club_id) AS club
+        FROM ev JOIN fixtures ON sent_key = fixtures.match_id GROUP BY player, club
+        QUALIFY row_number() OVER (PARTITION BY player ORDER BY count(*) DESC, club) = 1
+    )""",
+    """sides AS (
+        SELECT match_id, publication_no, side, club, count(DISTINCT player) AS players
+        FROM numbered LEFT JOIN clubs ON from_player.id = player
+        WHERE match_id <> 'Game_Unknown' AND match_id NOT IN (SELECT match_id FROM fixtures)
+        GROUP BY match_id, publication_no, side, club
+        QUALIFY row_number() OVER (PARTITION BY match_id, publication_no, side ORDER BY players DESC, club) = 1
+    )""",
+    """guesses AS (
+        SELECT match_id, publication_no,
+            max(club) FILTER (side = 'home') AS home_club_id, max(if(side = 'home', players, 0)) AS home_players,
+            max(club) FILTER (side = 'away') AS away_club_id, max(if(side = 'away', players, 0)) AS away_players
+        FROM sides GROUP BY ALL
+    )""",
+    "unplayed AS (SELECT * FROM fixtures ANTI JOIN match_events USING (match_id))",
+    """SELECT guesses.*, count(unplayed.match_id) AS candidates,
+        if(count(unplayed.match_id) = 1, min(unplayed.match_id), NULL) AS fixture_id
+    FROM guesses LEFT JOIN unplayed USING (home_club_id, away_club_id) GROUP BY ALL""",
+)
+
+CONSUMER_LAG = statement(
+    """records AS (
+        SELECT 'events' AS topic, partition_no, log_offset, record_ts FROM event_records
+        UNION ALL SELECT 'insights', 0, log_offset, record_ts FROM insight_records
+    )""",
+    """wanted AS (
+        SELECT group_id, topic, partition_no FROM consumer_commits
+        UNION SELECT group_id, topic, parts.partition_no
+        FROM consumer_commits JOIN (SELECT DISTINCT topic, partition_no FROM records) parts USING (topic)
+    )""",
+    """saved AS (
+        SELECT * FROM consumer_commits
+        QUALIFY commit_id = max(commit_id) OVER (PARTITION BY group_id, topic, partition_no)
+    )""",
+    """SELECT group_id, topic, partition_no, next_offset, max(log_offset) AS last_offset,
+        count(*) FILTER (log_offset >= coalesce(next_offset, log_offset)) AS lag_records,
+        min(record_ts) FILTER (log_offset >= coalesce(next_offset, log_offset)) AS oldest_pending_ts
+    FROM wanted LEFT JOIN saved USING (group_id, topic, partition_no) LEFT JOIN records USING (topic, partition_no)
+    GROUP BY ALL""",
+)
