@@ -6,12 +6,14 @@ Here such records are read as they were meant, and only those pay for a second p
 
 A decoded value is a struct with a ``status``: ``ok``, ``null`` for a missing text or a JSON null, and
 ``corrupt`` for a text that is no JSON object or has a known member that does not fit its type.
+
+The decoders take and give SQL text. As column objects, their hundreds of nodes would take seconds to build.
 """
 
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import reduce
-from operator import getitem, or_
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from touchline.schemas import EVENT_MEMBERS, INSIGHT_MEMBERS, ITEM
 OK, NULL, CORRUPT = "ok", "null", "corrupt"
 
 _UNREADABLE = "_unreadable"
-_READ_OPTIONS = {"columnNameOfCorruptRecord": _UNREADABLE, "allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1)}
+_READ_OPTIONS = {"columnNameOfCorruptRecord": _UNREADABLE, "allowSingleQuotes": "false", "maxStringLen": 2**31 - 1}
 _WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
 _COUNTERS = ("index", "period")
@@ -35,43 +37,47 @@ _DECIMAL = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 _NON_FINITE = ("NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF")
 
 
-def decode_event(text: Column) -> Column:
+def decode_event(text: str) -> str:
     """A struct of ``status``, the typed ``event``, and ``subtypes_shape``: ``list``, ``object`` or ``none``."""
-
-    def finish(parsed: Column) -> Column:
-        subtypes = parsed["subtypes"]
-        as_list = F.try_variant_get(subtypes, "$", "array<variant>")
-        is_given = subtypes.isNotNull() & ~F.is_variant_null(subtypes)
-        tags = F.when(is_given, F.coalesce(as_list, F.array(subtypes)))
-        whole = F.try_parse_json(text)
-        misfits = [_holds_container(whole, parsed[item][leaf], f"{item}.{leaf}") for item in _ITEMS for leaf in _LEAVES]
-        # A variant forgets how a fraction was written, so such subtypes are read again as the other items are.
-        may_hold_fraction = F.schema_of_variant(subtypes).rlike("DECIMAL|DOUBLE|VARIANT")
-        as_written = F.from_json(parse(text, "subtypes string")["subtypes"], f"array<{ITEM}>")
-        items = F.transform(tags, lambda tag: F.try_variant_get(tag, "$", ITEM))
-        members = {
-            "subtypes": F.when(may_hold_fraction, as_written).otherwise(items),
-            **{counter: F.coalesce(parsed[counter], F.lit(0)) for counter in _COUNTERS},
-        }
-        event = F.struct(*(members.get(member, parsed[member]).alias(name) for name, member in EVENT_MEMBERS.items()))
-        shape = F.when(~is_given, "none").when(as_list.isNull(), "object").otherwise("list")
-        return _result(text, parsed, [*misfits, F.exists(tags, _is_no_item)], event=event, subtypes_shape=shape)
-
+    as_list = "try_variant_get(parsed.subtypes, '$', 'array<variant>')"
+    is_given = "(parsed.subtypes IS NOT NULL AND NOT is_variant_null(parsed.subtypes))"
+    tags = f"if({is_given}, coalesce({as_list}, array(parsed.subtypes)), NULL)"
+    # A variant forgets how a fraction was written, so such subtypes are read again as the other items are.
+    subtypes = f"""if(
+        schema_of_variant(parsed.subtypes) RLIKE 'DECIMAL|DOUBLE|VARIANT',
+        from_json({parse(text, "subtypes string")}.subtypes, 'array<{ITEM}>'),
+        transform({tags}, tag -> try_variant_get(tag, '$', '{ITEM}'))
+    )"""
+    members = {member: _at("parsed", member) for member in EVENT_MEMBERS.values()}
+    members |= {"subtypes": subtypes} | {counter: f"coalesce({members[counter]}, 0)" for counter in _COUNTERS}
+    event = _struct({name: members[member] for name, member in EVENT_MEMBERS.items()})
+    shape = f"CASE WHEN NOT {is_given} THEN 'none' WHEN {as_list} IS NULL THEN 'object' ELSE 'list' END"
+
+    leaves = [f"{item}.{leaf}" for item in _ITEMS for leaf in _LEAVES]
+    has_misfit = f"{_has_container(f'try_parse_json({text})', 'parsed', leaves)} OR exists({tags}, {_is_no_item()})"
     strictly = parse(text, _event_schema("int", "double"))
-    loosely = let(parse(text, _event_schema("string", "string")), _with_numbers)
-    return let(F.coalesce(strictly, loosely), finish)
+    loosely = _with_numbers(parse(text, _event_schema("string", "string")))
+    return _result(text, f"coalesce({strictly}, {loosely})", has_misfit, event=event, subtypes_shape=shape)
 
 
-def decode_insight(text: Column) -> Column:
+def decode_insight(text: str) -> str:
     """A struct of ``status`` and the ``insight``, in which numbers and booleans have become text."""
+    parsed = parse(text, ", ".join(f"{member} string" for member in INSIGHT_MEMBERS.values()))
+    has_misfit = _has_container(f"try_parse_json({text})", "parsed", INSIGHT_MEMBERS.values())
+    insight = _struct({name: _at("parsed", member) for name, member in INSIGHT_MEMBERS.items()})
+    return _result(text, parsed, has_misfit, insight=insight)
 
-    def finish(parsed: Column) -> Column:
-        whole = F.try_parse_json(text)
-        misfits = [_holds_container(whole, parsed[member], member) for member in INSIGHT_MEMBERS.values()]
-        insight = F.struct(*(parsed[member].alias(name) for name, member in INSIGHT_MEMBERS.items()))
-        return _result(text, parsed, misfits, insight=insight)
 
-    return let(parse(text, ", ".join(f"{member} string" for member in INSIGHT_MEMBERS.values())), finish)
+def parse(text: str, schema: str) -> str:
+    """The object in ``text``, or null if any part of it does not fit ``schema``."""
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _READ_OPTIONS.items())
+    parsed = f"from_json({text}, '{schema}, {_UNREADABLE} string', map({options}))"
+    return let("object", parsed, f"if(object.{_UNREADABLE} IS NULL, object, NULL)")
+
+
+def let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``. That is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def event_json() -> Column:
@@ -115,67 +121,66 @@ def _event_schema(integer: str, double: str) -> str:
     return ", ".join(f"`{member}` {kind}" for member, kind in (types | {"subtypes": "variant"}).items())
 
 
-def parse(text: Column, schema: str) -> Column:
-    """The object in ``text``, or null if any part of it does not fit ``schema``."""
-    parsed = F.from_json(text, f"{schema}, {_UNREADABLE} string", _READ_OPTIONS)
-    return let(parsed, lambda value: F.when(value[_UNREADABLE].isNull(), value))
-
-
-def _with_numbers(loose: Column) -> Column:
+def _with_numbers(loose: str) -> str:
     """Convert the numbers of an event that were read as text; null if one of them is no number."""
-    conversions = {
-        **dict.fromkeys(_COUNTERS, _integer),
-        **{f"{place}.frame": _integer for place in _LOCATIONS},
-        **{f"{place}.{field}": _double for place in _LOCATIONS for field in _COORDINATES},
+    kinds = {
+        **dict.fromkeys(_COUNTERS, "int"),
+        **{f"{place}.frame": "int" for place in _LOCATIONS},
+        **{f"{place}.{field}": "double" for place in _LOCATIONS for field in _COORDINATES},
     }
-    texts = {path: reduce(getitem, path.split("."), loose) for path in conversions}
-    numbers = {path: convert(texts[path]) for path, convert in conversions.items()}
+    numbers = {path: _number(_at("loose", path), kind) for path, kind in kinds.items()}
 
-    def location(place: str) -> Column:
-        fields = [numbers[f"{place}.{field}"].alias(field) for field in ("frame", *_COORDINATES)]
-        return F.when(loose[place].isNotNull(), F.struct(*fields)).alias(place)
+    def location(place: str) -> str:
+        fields = _struct({field: numbers[f"{place}.{field}"] for field in ("frame", *_COORDINATES)})
+        return f"if({_at('loose', place)} IS NULL, NULL, {fields})"
 
-    typed = F.struct(
-        *(numbers[counter].alias(counter) for counter in _COUNTERS),
-        *map(location, _LOCATIONS),
-        *(loose[member].alias(member) for member in (*_ITEMS, "subtypes", _UNREADABLE)),
-    )
-    has_misfit = _any(texts[path].isNotNull() & numbers[path].isNull() for path in conversions)
-    return F.when(loose.isNotNull() & ~has_misfit, typed)
+    typed = {
+        **{counter: numbers[counter] for counter in _COUNTERS},
+        **{place: location(place) for place in _LOCATIONS},
+        **{member: _at("loose", member) for member in (*_ITEMS, "subtypes", _UNREADABLE)},
+    }
+    has_misfit = " OR ".join(f"{_at('loose', path)} IS NOT NULL AND {numbers[path]} IS NULL" for path in kinds)
+    return let("loose", loose, f"if(loose IS NULL OR {has_misfit}, NULL, {_struct(typed)})")
 
 
-def _double(text: Column) -> Column:
+def _number(text: str, kind: str) -> str:
     """The cast alone would also take ``inf``, ``1d`` and ``0x1p-1``."""
-    return F.when(text.rlike(_DECIMAL) | text.isin(*_NON_FINITE), text.try_cast("double"))
+    is_number = f"{text} RLIKE r'{_DECIMAL}' OR {text} IN {_NON_FINITE}"
+    return f"if({is_number}, try_cast(try_cast({text} AS double) AS {kind}), NULL)"
+
 
+def _has_container(variant: str, typed: str, paths: Iterable[str]) -> str:
+    """Whether a member of ``variant`` that was read into ``typed`` as a string is an object or a list.
 
-def _integer(text: Column) -> Column:
-    return _double(text).try_cast("int")
+    Only a string that starts with a bracket can be, and only then is ``variant`` computed.
+    """
 
+    def is_container(path: str) -> str:
+        has_bracket = " OR ".join(f"startswith({_at(typed, path)}, '{bracket}')" for bracket in "{[")
+        return f"CASE WHEN {has_bracket} THEN schema_of_variant(try_variant_get({variant}, '$.{path}')) <> 'STRING' END"
 
-def _holds_container(value: Column, leaf: Column, path: str) -> Column:
-    """Whether the member of the variant ``value`` that was read as the string ``leaf`` is an object or a list.
+    return " OR ".join(map(is_container, paths))
 
-    Only a string that starts with a bracket can be, and only then is ``value`` computed.
-    """
-    kind = F.schema_of_variant(F.try_variant_get(value, f"$.{path}", "variant"))
-    return F.when(leaf.startswith("{") | leaf.startswith("["), kind != "STRING")
 
+def _is_no_item() -> str:
+    misfit = f"item IS NULL AND NOT is_variant_null(tag) OR {_has_container('tag', 'item', _LEAVES)}"
+    return "tag -> " + let("item", f"try_variant_get(tag, '$', '{ITEM}')", misfit)
 
-def _is_no_item(tag: Column) -> Column:
-    def misfit(item: Column) -> Column:
-        leaves = [_holds_container(tag, item[leaf], leaf) for leaf in _LEAVES]
-        return _any([item.isNull() & ~F.is_variant_null(tag), *leaves])
 
-    return let(F.try_variant_get(tag, "$", ITEM), misfit)
+def _result(text: str, parsed: str, has_misfit: str, **fields: str) -> str:
+    """The ``status`` with the ``fields``, which are null unless it is ``ok``. They refer to ``parsed`` by name."""
+    is_null = rf"{text} IS NULL OR {text} RLIKE r'\A[ \t\r\n]*null[ \t\r\n]*\z'"
+    refused = _struct({"status": f"if({is_null}, '{NULL}', '{CORRUPT}')"} | dict.fromkeys(fields, "NULL"))
+    readable = _struct({"status": f"'{OK}'"} | fields)
+    return let("parsed", parsed, f"if(parsed IS NULL OR {has_misfit}, {refused}, {readable})")
 
 
-def _result(text: Column, parsed: Column, misfits: list[Column], **fields: Column) -> Column:
-    """The ``status`` with the ``fields``, which are null unless it is ``ok``."""
-    is_null = text.isNull() | text.rlike(r"\A[ \t\r\n]*null[ \t\r\n]*\z")
-    refused = F.struct(F.when(is_null, NULL).otherwise(CORRUPT).alias("status"), *map(F.lit(None).alias, fields))
-    readable = F.struct(F.lit(OK).alias("status"), *(value.alias(name) for name, value in fields.items()))
-    return F.when(_any([parsed.isNull(), *misfits]), refused).otherwise(readable)
+def _at(struct: str, path: str) -> str:
+    return struct + "".join(f".`{name}`" for name in path.split("."))
+
+
+def _struct(fields: dict[str, str]) -> str:
+    return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in fields.items()) + ")"
 
 
 def _to_json(members: dict[str, str]) -> Column:
@@ -201,10 +206,5 @@ def _shorten(text: Column, number: Column) -> Column:
     return F.regexp_replace(text, written, F.regexp_replace(shortest, r"E\+?(-?)0*", "E$1"))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _any(tests: Iterable[Column]) -> Column:
     return reduce(or_, tests)

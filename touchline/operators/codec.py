@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import wire
 from touchline.functions.events import subtype_names
-from touchline.operators.evaluation import built_once, evaluate_once
+from touchline.operators.evaluation import evaluate_once
 from touchline.schemas import EVENT_MEMBERS, INSIGHT_MEMBERS
 
 
@@ -129,8 +129,8 @@ def standardize_insights(records: DataFrame) -> DataFrame:
     return encoded.select("log_offset", "record_key", value.alias("record_value"))
 
 
-def _decode(records: DataFrame, decoder: Callable[[Column], Column], paths: dict[str, str], strict: bool) -> DataFrame:
-    decoded = evaluate_once(records, "_decoded", built_once(records, decoder, "record_value"))
+def _decode(records: DataFrame, decoder: Callable[[str], str], paths: dict[str, str], strict: bool) -> DataFrame:
+    decoded = evaluate_once(records, "_decoded", F.expr(decoder("record_value")))
     is_corrupt = F.col("_decoded.status") == wire.CORRUPT
     if strict:
         complaint = F.format_string("corrupt record at offset %d: %s", "log_offset", "record_value")

@@ -5,14 +5,13 @@ shuffles.
 """
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import wire
 from touchline.functions.events import match_key
-from touchline.operators.evaluation import built_once, evaluate_once
+from touchline.operators.evaluation import evaluate_once
 from touchline.rules import DEFAULT_MATCH
 from touchline.schemas import DOCUMENTS, EVENT_FIELDS, EVENT_MEMBERS
 
@@ -31,7 +30,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     The status is ``not_json``, ``no_data`` (no list or object under ``data``), ``bad_event`` (an
     element is corrupt) or ``ok``. Each element has a ``status`` of its own and the typed ``event``.
     """
-    parsed = evaluate_once(documents, "_content", built_once(documents, _content, "body"))
+    parsed = evaluate_once(documents, "_content", F.expr(_content()))
     status = (
         F.when(F.col("_content").isNull(), "not_json")
         .when(F.col("_content.events").isNull(), "no_data")
@@ -91,48 +90,34 @@ def document_events(parsed: DataFrame, default_match: str = DEFAULT_MATCH) -> Da
     )
 
 
-def _content(body: Column) -> Column:
+def _content() -> str:
     """Null unless ``body`` is well-formed JSON, and else a struct with the decoded ``events`` if it has any.
 
     One streaming parse cuts an ordinary file into the texts of its elements. Only other files are read again.
     """
-
-    def elements(texts: Column) -> Column:
-        return F.struct(texts.alias("texts"))
-
     # Read as text, an object looks the same as a string that holds one. With a space behind every quote,
     # all strings and names begin with a space, and nothing else changes.
-    spaced = F.replace(body, F.lit('"'), F.lit('" '))
-
-    def from_list(document: Column) -> Column:
-        told_apart = F.zip_with(
-            document["data"],
-            wire.parse(spaced, "` data` array<string>")[" data"],
-            lambda text, twin: F.when(twin.startswith(" "), "").otherwise(text),
-        )
-        texts = F.when(body.rlike(_DECEPTIVE_STRING), told_apart).otherwise(document["data"])
-        return F.when(document.isNotNull(), elements(texts))
+    spaced = """replace(body, '"', '" ')"""
+    twins = f"{wire.parse(spaced, '` data` array<string>')}.` data`"
+    without_strings = f"zip_with(document.data, {twins}, (text, twin) -> if(startswith(twin, ' '), '', text))"
+    texts = f"if(body RLIKE r'{_DECEPTIVE_STRING}', {without_strings}, document.data)"
+    listed = _only_value(f"struct<data: array<string>, {_MARKER}: int>", f"marker.{_MARKER} = 0", texts)
 
-    has_lone_object = wire.parse(spaced, "` data` string")[" data"].startswith("{")
-    lone = elements(F.when(has_lone_object, F.array(wire.parse(body, "data string")["data"])))
-    listing = _only_value(body, f"struct<data: array<string>, {_MARKER}: int>", lambda end: end[_MARKER].isNotNull())
-    anything = _only_value(body, "string", lambda end: end.contains(_MARKER))
-    found = F.coalesce(wire.let(listing["value"], from_list), F.when(anything.isNotNull(), lone))
+    has_lone_object = f"startswith({wire.parse(spaced, '` data` string')}.` data`, '{{')"
+    lone = f"if({has_lone_object}, array({wire.parse('body', 'data string')}.data), NULL)"
+    other = _only_value("string", f"contains(marker, '{_MARKER}')", lone)
 
-    def decoded(found: Column) -> Column:
-        return F.when(found.isNotNull(), F.struct(F.transform(found["texts"], wire.decode_event).alias("events")))
+    events = f"transform(found.texts, element -> {wire.decode_event('element')})"
+    return wire.let("found", f"coalesce({listed}, {other})", f"if(found IS NULL, NULL, struct({events} AS events))")
 
-    return wire.let(found, decoded)
 
+def _only_value(kind: str, is_marker: str, texts: str) -> str:
+    """A struct of ``texts`` from the ``document`` in ``body``; null unless that is one JSON value of ``kind``.
 
-def _only_value(body: Column, kind: str, is_marker: Callable[[Column], Column]) -> Column:
-    """A struct with the ``value`` of ``body``, or null unless that is exactly one JSON value of that ``kind``.
-
-    The parser stops after the first value, so the body goes in a list with a marker behind it.
+    The parser stops after the first value, so the body goes in a list with a ``marker`` behind it.
     """
-    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), body, F.lit(f',{{"{_MARKER}":0}}]}}'))
-
-    def checked(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & is_marker(F.get(values, 1)), F.struct(values[0].alias("value")))
-
-    return wire.let(wire.parse(wrapped, f"{_MARKER} array<{kind}>")[_MARKER], checked)
+    wrapped = f"""concat('{{"{_MARKER}":[', body, ',{{"{_MARKER}":0}}]}}')"""
+    is_whole = f"size(pair) = 2 AND {wire.let('marker', 'get(pair, 1)', is_marker)}"
+    outcome = wire.let("document", "pair[0]", f"struct({texts} AS texts)")
+    pair = f"{wire.parse(wrapped, f'{_MARKER} array<{kind}>')}.{_MARKER}"
+    return wire.let("pair", pair, f"if({is_whole}, {outcome}, NULL)")

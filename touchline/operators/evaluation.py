@@ -1,7 +1,4 @@
-"""Control over how often an expression is built and computed."""
-
-from collections.abc import Callable
-from functools import lru_cache
+"""Control over how often an expression is computed."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +10,3 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst copies a projected expression into each filter that uses it, but not a generator's output.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def built_once(rows: DataFrame, build: Callable[..., Column], *columns: str) -> Column:
-    """``build`` applied to the named ``columns``, remembered for the Spark application of ``rows``.
-
-    An expression of hundreds of nodes takes about a second to put together from Python.
-    """
-    return _built(rows.sparkSession.sparkContext.applicationId, build, columns)
-
-
-@lru_cache(maxsize=16)
-def _built(_application: str, build: Callable[..., Column], columns: tuple[str, ...]) -> Column:
-    return build(*map(F.col, columns))

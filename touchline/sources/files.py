@@ -162,7 +162,12 @@ def touch_in_order(spark: SparkSession, folder: str, names: Iterable[str]) -> No
 
 def keeps_modified_times(spark: SparkSession, folder: str) -> bool:
     """Whether :func:`touch_in_order` has any effect there. Object stores ignore it."""
-    return _resolve(spark, folder)[0].getUri().getScheme() in ("file", "hdfs", "viewfs", "webhdfs")
+    return scheme(spark, folder) in ("file", "hdfs", "viewfs", "webhdfs")
+
+
+def scheme(spark: SparkSession, location: str) -> str:
+    """The kind of file system that ``location`` is on, such as ``file`` or ``hdfs``."""
+    return _resolve(spark, location)[0].getUri().getScheme()
 
 
 def _resolve(spark: SparkSession, location: str):

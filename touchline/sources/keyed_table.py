@@ -92,7 +92,7 @@ class KeyedTable:
     def _merged(self, parts: list[_Part], keys: DataFrame | None = None) -> DataFrame:
         """The rows of each key, or of each of ``keys``, from the newest of ``parts`` that has any."""
         if not parts:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{self.schema}>>)) LIMIT 0")
         reader = self.spark.read.schema(f"{self.schema}, bucket int, part string").option("basePath", self.folder)
         rows = reader.parquet(*(f"{self.folder}/{part.name}" for part in parts))
         if keys is not None:

@@ -12,6 +12,7 @@ from touchline.sources import files
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 Stage = Callable[[], Iterable[StreamingQuery]]
 
@@ -70,7 +71,7 @@ class StreamRun:
                     batch.unpersist()
 
         writer = stream.writeStream.outputMode(mode).trigger(**trigger_for(self.interval)).foreachBatch(process)
-        with temporary_settings(spark, left_unset(spark, _stream_settings(spark))):
+        with temporary_settings(spark, left_unset(spark, _stream_settings(spark, checkpoint))):
             return writer.start(queryName=checkpoint, checkpointLocation=checkpoint)
 
 
@@ -106,9 +107,14 @@ def addition_name(batch: DataFrame, batch_id: int) -> str:
     return f"{query_id}-{batch_id:012d}"
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, object]:
-    """State never expires, so it is kept off the heap; and it gets a partition for each core."""
+def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, object]:
+    """State never expires, so it is kept off the heap; and it gets a partition for each core.
+
+    On a mounted file system a plain rename is atomic, and Spark's usual one starts several processes.
+    """
+    is_mounted = files.scheme(spark, checkpoint) == "file"
     return {
+        **({"spark.sql.streaming.checkpointFileManagerClass": _PLAIN_RENAMES} if is_mounted else {}),
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
