@@ -54,8 +54,16 @@ def test_a_failed_write_shows_nothing_and_a_repeated_one_changes_nothing(spark,
     assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 1
 
 
+def test_children_are_listed_by_their_exact_names(spark, tmp_path):
+    names = ["a,b", "{c}", "d é=%20,"]
+    for name in (*names, "_hidden", ".hidden"):
+        (tmp_path / "x, y" / name).mkdir(parents=True)
+    assert files.children(spark, f"{tmp_path}/x, y/") == sorted(names)
+
+
 def test_a_keyed_table_has_every_version_right_through_merges(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "_PARTS_PER_MERGE", 2)
+    monkeypatch.setattr(keyed_table, "_VERSIONS_PER_SHELF", 5)
     schema = "key string, value int"
     table, state, states = KeyedTable(spark, str(tmp_path), ("key",), schema), {}, {}
     for step in range(7):
@@ -70,7 +78,7 @@ def test_a_keyed_table_has_every_version_right_through_merges(spark, tmp_path, m
     wanted = spark.createDataFrame([(None,), ("b",)], "key string")
     assert values(table.read(keys_of=wanted), "value") == [(5,), (6,), (7,)]
     assert table.read(keys_of=wanted.limit(0)).isEmpty()
-    assert len(files.children(spark, str(tmp_path))) - len(table.superseded()) == 3
+    assert len(list(tmp_path.glob("*/part=*"))) - len(table.superseded()) == 3
 
 
 def test_many_wanted_keys_are_picked_out_before_versions_are_compared(spark, tmp_path):
@@ -94,7 +102,7 @@ def test_the_fiftieth_addition_reads_a_few_index_folders_and_no_earlier_records(
     topic.publish(records_frame(spark, [record(1, "new"), record(2, "new", "key 0")]), LOG_ORDER, "fiftieth")
     assert values(topic.read().where("record_value = 'new'"), "log_offset", "key_position") == [(1, 49), (2, 1)]
     folders = {Path(file).parent for file in index.read().inputFiles()}
-    assert len(folders) <= 7 and {folder.parent.name for folder in folders} == {"_positions"}
+    assert len(folders) <= 7 and {folder.parents[1].name for folder in folders} == {"_positions"}
 
 
 def test_later_additions_continue_each_key_and_leave_earlier_files_alone(spark, tmp_path):

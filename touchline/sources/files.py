@@ -136,7 +136,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder`` that are not hidden; none if it does not exist."""
     system, path = _resolve(spark, folder)
-    names = [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
+    statuses = system.listStatus(path) if system.exists(path) else []
+    if not statuses:
+        return []
+    # Fetching all paths as one text, "{parent/a,parent/b}", saves three calls into the JVM for each.
+    apache = spark._jvm.org.apache
+    listed = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+    names = f",{listed[1:-1]}".split(f",{statuses[0].getPath().getParent().toString().rstrip('/')}/")[1:]
     return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 

@@ -1,5 +1,7 @@
 """A Parquet table in which all rows of a key can be replaced, without rewriting the other keys."""
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,6 +13,9 @@ from touchline.sources import files
 
 _PARTS_PER_MERGE = 8
 
+# Parts are kept on shelves, so that finding the live ones does not list the table's whole history.
+_VERSIONS_PER_SHELF = 512
+
 # Rows lie in the order of a hash of their key, so Parquet can skip the buckets that hold no wanted key.
 _BUCKETS = 2**14
 
@@ -24,7 +29,7 @@ class _Part(NamedTuple):
 
     @property
     def name(self) -> str:
-        return f"part={self.last:012d}_{self.first}_{self.commits}"
+        return f"shelf={self.last // _VERSIONS_PER_SHELF:09d}/part={self.last:012d}_{self.first}_{self.commits}"
 
 
 @dataclass(frozen=True)
@@ -67,23 +72,32 @@ class KeyedTable:
 
     def version(self) -> int | None:
         """The newest version, if there is one."""
-        return max((part.last for part in self._all_parts()), default=None)
+        return max((part.last for part in self._live_parts()), default=None)
 
     def superseded(self) -> list[str]:
         """Folders that neither readers nor a repeat of the last version need. They may be deleted."""
         needed = {*self._live_parts(), *self._live_parts(self.version())}
-        return [f"{self.folder}/{part.name}" for part in self._all_parts() if part not in needed]
+        every = (part for shelf in self._shelves() for part in self._parts_on(shelf))
+        return [f"{self.folder}/{part.name}" for part in every if part not in needed]
+
+    def _shelves(self) -> Iterator[int]:
+        """The newest first."""
+        return (int(name.removeprefix("shelf=")) for name in reversed(files.children(self.spark, self.folder)))
 
-    def _all_parts(self) -> list[_Part]:
-        names = files.children(self.spark, self.folder)
-        return [_Part(*map(int, name.removeprefix("part=").split("_"))) for name in names]
+    def _parts_on(self, shelf: int) -> Iterator[_Part]:
+        """The newest first."""
+        names = files.children(self.spark, f"{self.folder}/shelf={shelf:09d}")
+        return (_Part(*map(int, name.removeprefix("part=").split("_"))) for name in reversed(names))
 
     def _live_parts(self, before: int | None = None) -> list[_Part]:
-        live = []
-        for part in reversed(self._all_parts()):
-            if before is None or part.last < before:
-                live.insert(0, part)
-                before = part.first
+        live, before = [], math.inf if before is None else before
+        for shelf in self._shelves():
+            if shelf * _VERSIONS_PER_SHELF >= before:
+                continue
+            for part in self._parts_on(shelf):
+                if part.last < before:
+                    live.insert(0, part)
+                    before = part.first
         return live
 
     def _bucket(self) -> Column:
@@ -93,13 +107,13 @@ class KeyedTable:
         """The rows of each key, or of each of ``keys``, from the newest of ``parts`` that has any."""
         if not parts:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{self.schema}>>)) LIMIT 0")
-        reader = self.spark.read.schema(f"{self.schema}, bucket int, part string").option("basePath", self.folder)
+        reader = self.spark.read.schema(f"{self.schema}, bucket int, shelf int, part string").option("basePath", self.folder)
         rows = reader.parquet(*(f"{self.folder}/{part.name}" for part in parts))
         if keys is not None:
             buckets = ", ".join(map(str, keys.agg(F.collect_set(self._bucket())).first()[0])) or "NULL"
-            rows = lookup(rows.where(f"bucket IN ({buckets}) OR bucket IS NULL"), keys, self.key, "semi")
+            rows = lookup(rows.where(f"bucket IN ({buckets})"), keys, self.key, "semi")
         if len(parts) > 1:
             version = F.substring_index("part", "_", 1).cast("bigint")
             changed = rows.where(version > parts[0].last).groupBy(*self.key).agg(F.max(version).alias("_newest"))
             rows = lookup(rows, changed, self.key).where(version == F.coalesce("_newest", version))
-        return rows.drop("bucket", "part", "_newest")
+        return rows.drop("bucket", "shelf", "part", "_newest")

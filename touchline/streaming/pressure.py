@@ -46,8 +46,9 @@ def start_detector(
         resolved = detect(rows, order, [window_ticks(rule)], [rule.min_actions]).where(F.col("seq").isNotNull())
         resolved = materialize(resolved, "resolved")
 
-        sent_at = F.timestamp_micros("sent_at").alias("published_at")
-        write(as_insights(resolved.where(raises_alert(rule.min_actions)), sent_at), batch_id)
+        alerts = resolved.where(raises_alert(rule.min_actions))
+        if alerts.count():
+            write(as_insights(alerts, F.timestamp_micros("sent_at").alias("published_at")), batch_id)
         last = F.max_by(F.struct("team", saved_state()), F.struct(*order.order)).alias("last")
         matches.replace(resolved.groupBy("match_id").agg(last).select("match_id", "last.*"), batch_id)
 
