@@ -1,6 +1,8 @@
 """DataFrame building blocks that hold up when one key owns much of a table. All are plain SQL operations."""
 
+import uuid
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,12 +17,16 @@ _SALTED_KEYS = 1024
 _ROWS_PER_SALT = 200
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, an action frees its shuffle files as it ends. Spark would wait for a garbage collection."""
+    return temporary_settings(spark, left_unset(spark, _DROP_SHUFFLE_FILES))
+
+
 def write_table(frame: DataFrame, folder: str) -> DataFrame:
-    """Write ``frame`` as a new Parquet table, free the shuffle files that it took, and read it again."""
-    spark = frame.sparkSession
-    with temporary_settings(spark, left_unset(spark, _DROP_SHUFFLE_FILES)):
+    """Write ``frame`` as a new Parquet table and read it again."""
+    with freeing_shuffles(frame.sparkSession):
         frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def store(frame: DataFrame, label: str) -> DataFrame:
@@ -28,6 +34,21 @@ def store(frame: DataFrame, label: str) -> DataFrame:
     return write_table(frame, f"{scratch_folder(frame.sparkSession, label)}/rows")
 
 
+def store_bucketed(frame: DataFrame, key: str, label: str) -> DataFrame:
+    """:func:`store` bulky rows in buckets, so that a join on ``key`` shuffles only its other side.
+
+    Spark knows buckets through the catalog, in which the table is listed just until it has been opened.
+    """
+    spark, name = frame.sparkSession, f"touchline_{uuid.uuid4().hex}"
+    options = {"path": f"{scratch_folder(spark, label)}/rows", "compression": "zstd"}
+    with freeing_shuffles(spark):
+        frame.write.bucketBy(shuffle_partitions(frame), key).saveAsTable(name, "parquet", **options)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def store_outcome(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``compute`` returns, and remove the scratch tables that it made on the way."""
     folder = scratch_folder(spark, label)
@@ -51,7 +72,7 @@ def with_first(rows: DataFrame, key: str, order: str, min_rows: int = 1) -> Data
     Rows whose key is null or has fewer than ``min_rows`` rows are left out. A key's rows are salted by
     ``order``, so that they meet only as one partial result for each shuffle partition. ``rows`` is read twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(order), _partitions(rows)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(order), shuffle_partitions(rows)))
     parts = salted.groupBy(key, "_salt").agg(F.min(order).alias("first"), F.count("*").alias("_rows"))
     whole = Window.partitionBy(key)
     groups = parts.withColumns({"first": F.min("first").over(whole), "_rows": F.sum("_rows").over(whole)})
@@ -68,7 +89,7 @@ def salted_join(
     """
     counts = rows.groupBy(key).count() if counts is None else counts
     crowded = counts.where(F.col("count") > _ROWS_PER_SALT).orderBy(F.desc("count"), key).limit(_SALTED_KEYS)
-    needed = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(_partitions(rows))).cast("int")
+    needed = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(shuffle_partitions(rows))).cast("int")
     crowded = F.broadcast(crowded.select(key, needed.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     left = rows.join(crowded, key, "left").withColumn("_salt", F.pmod(F.hash(salt_by), salts))
@@ -86,7 +107,7 @@ def with_offset(
     whole group. ``rows`` is read twice.
     """
     lot = F.xxhash64(F.lit(seed), identity)
-    lot_range = F.shiftright(lot, 62 - _partitions(rows).bit_length())
+    lot_range = F.shiftright(lot, 62 - shuffle_partitions(rows).bit_length())
     cell = F.struct(*within, (F.lit(0) if tier is None else tier).alias("_tier"), lot_range.alias("_range"))
     celled = rows.withColumn("_cell", cell)
 
@@ -98,5 +119,6 @@ def with_offset(
     return celled.join(bases, "_cell").withColumn("offset", offset).drop("_cell", "_base")
 
 
-def _partitions(frame: DataFrame) -> int:
+def shuffle_partitions(frame: DataFrame) -> int:
+    """Into how many parts the session cuts a shuffle, which is its measure of how large the data is."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -14,7 +14,7 @@ Shingles are compared by 64-bit hashes, and whole sets by 128-bit digests.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import chain, groupby, islice
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +24,13 @@ from xxhash import xxh3_128_digest
 
 from touchline.llm import partenum
 from touchline.llm.components import connected_components
-from touchline.llm.frames import salted_join, store, store_outcome, with_first
+from touchline.llm.frames import salted_join, store, store_bucketed, store_outcome, with_first
 from touchline.llm.rows import packed, row_key, unpacked
 from touchline.llm.words import WHITESPACE, pieces, split_words, tally, window_hashes
 
 _COMMON_SHINGLES = 2**18
 _COMMONNESS_SLOTS = 2**23
-_SHINGLES_PER_COUNT = 2**21
+_BYTES_PER_COUNT = 2**24
 _TEXTS_PER_BATCH = 256
 _MATRIX_COLUMNS = 2048
 
@@ -65,7 +65,7 @@ def similarity_components(docs: DataFrame, rule: Similarity = Similarity()) -> D
     texts = docs.select("doc_id", "text")
     groups = store_outcome(docs.sparkSession, "similar", lambda: _groups(_nodes(texts, rule), rule))
     rows = packed(docs, set=_describe_set(rule)).select("row", "set.*")
-    known = groups.select("digest", F.col("leader.doc_id").alias("least_id"))
+    known = groups.select("digest", F.col("leader.key.doc_id").alias("least_id"))
     counts = groups.select("digest", F.col("copies").alias("count"))
     labelled = salted_join(rows, known, "digest", F.col("row.doc_id"), "left", counts)
     least_id = F.when(F.col("size") > 0, F.col("least_id"))
@@ -109,18 +109,16 @@ def _describe_set(rule: Similarity) -> Column:
 
 def _nodes(docs: DataFrame, rule: Similarity) -> DataFrame:
     """One numbered ``node`` for each distinct set, with the ``row`` that takes ``precedence`` among its ``copies``."""
-    key = row_key(docs)
-    precedence = F.struct(F.isnull("doc_id").alias("unnamed"), *(key[part].alias(part) for part in ("doc_id", "content")))
+    precedence = F.struct(F.isnull("doc_id").alias("unnamed"), row_key(docs).alias("key"))
     rows = packed(docs, precedence=precedence, set=_describe_set(rule)).select("row", "precedence", "set.*")
-    distinct = rows.groupBy("digest", "size").agg(
-        F.count("*").alias("copies"), F.min("precedence").alias("precedence"), F.min_by("row", "precedence").alias("row")
-    )
-    return store(distinct.withColumn("node", F.monotonically_increasing_id()), "sets")
+    first = F.min("precedence").alias("precedence"), F.min_by("row", "precedence").alias("row")
+    distinct = rows.groupBy("digest").agg(F.max("size").alias("size"), F.count("*").alias("copies"), *first)
+    return store_bucketed(distinct.withColumn("node", F.monotonically_increasing_id()), "digest", "sets")
 
 
 def _groups(nodes: DataFrame, rule: Similarity) -> DataFrame:
     """The nodes that have links or copies, each with the ``leader`` of its component: its least precedence."""
-    texts = nodes.where(F.col("size") > 0).select("node", "size", "row.text")
+    texts = nodes.where(F.col("size") > 0).select("node", "digest", "size", "row.text")
     roots = _components(texts, rule)
     members = roots.union(roots.select(F.col("root").alias("node"), "root").distinct())
     grouped = nodes.drop("row").join(members, "node", "left").where(F.col("root").isNotNull() | (F.col("copies") > 1))
@@ -131,15 +129,16 @@ def _groups(nodes: DataFrame, rule: Similarity) -> DataFrame:
 def _components(texts: DataFrame, rule: Similarity) -> DataFrame:
     """``node`` and ``root`` for all linked nodes but the roots."""
     load = F.greatest(F.col("size") / rule.block_shingles, F.lit(1 / rule.block_documents))
-    members = store(_pools(texts, rule).join(texts.select("node", load.alias("load")), "node"), "pools")
-    large = store(_block_counts(members, "pool").where(F.col("blocks") > 1), "large-pools")
+    members = store(_pools(texts, rule).join(texts.select("node", "digest", load.alias("load")), "node"), "pools")
+    pools = members.groupBy("pool").agg(F.ceil(F.sum("load")).cast("int").alias("blocks"), F.count("*").alias("count"))
+    large = store(pools.where(F.col("blocks") > 1), "large-pools")
     counts = large.select("pool", "count")
     sized = salted_join(members, large.select("pool", "blocks"), "pool", F.col("node"), "left", counts)
 
     # The node that a pool is named after goes into each of its blocks, which tends to connect them.
     blocks = F.coalesce("blocks", F.lit(1))
     visits = F.when(F.col("node") == F.col("pool"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
-    seats = sized.select("node", "pool", F.explode(visits).alias("meeting"))
+    seats = sized.select("digest", "pool", F.explode(visits).alias("meeting"))
     roots = connected_components(_verify(seats, texts, rule))
     if large.isEmpty():
         return roots
@@ -183,17 +182,11 @@ def _commonness(texts: DataFrame, rule: Similarity) -> np.ndarray:
     """
 
     def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stretch, size = [], 0
-        for (shingles,) in chain(_with_sets(batches, rule), [(None,)]):
-            if shingles is not None:
-                stretch.append(shingles)
-                size += len(shingles)
-            if stretch and (shingles is None or size >= _SHINGLES_PER_COUNT):
-                ordered = np.concatenate(stretch).view(np.int64)
-                ordered.sort()
-                values, repeats = tally(ordered[1:][ordered[1:] == ordered[:-1]])
-                yield pa.record_batch({"shingle": values, "repeats": repeats})
-                stretch, size = [], 0
+        for stretch in (piece for batch in batches for piece in pieces(batch["text"], _BYTES_PER_COUNT)):
+            shingles = np.concatenate([*shingle_sets(pa.array(stretch), rule.shingle_words)]).view(np.int64)
+            shingles.sort()
+            values, repeats = tally(shingles[1:][shingles[1:] == shingles[:-1]])
+            yield pa.record_batch({"shingle": values, "repeats": repeats})
 
     reports = texts.select("text").mapInArrow(recurring, "shingle long, repeats long")
     totals = reports.groupBy("shingle").agg(F.sum("repeats").alias("repeats"))
@@ -222,13 +215,9 @@ def _seats_across_blocks(members: DataFrame, roots: DataFrame, counts: DataFrame
     own = F.when(in_core, strays + _block(cores)).otherwise(_block(strays))
     others = F.sequence(F.lit(0), F.when(in_core, strays).otherwise(strays + cores) - 1)
     planned = salted_join(members, plans, "pool", F.col("node"), counts=counts)
-    seats = planned.select("node", "pool", own.alias("own"), F.explode(others).alias("other"))
+    seats = planned.select("digest", "pool", own.alias("own"), F.explode(others).alias("other"))
     meeting = F.shiftleft(F.least("own", "other").cast("long"), 32) + F.greatest("own", "other")
-    return seats.where(F.col("own") != F.col("other")).select("node", "pool", meeting.alias("meeting"))
-
-
-def _block_counts(members: DataFrame, key: str) -> DataFrame:
-    return members.groupBy(key).agg(F.ceil(F.sum("load")).cast("int").alias("blocks"), F.count("*").alias("count"))
+    return seats.where(F.col("own") != F.col("other")).select("digest", "pool", meeting.alias("meeting"))
 
 
 def _block(blocks: Column) -> Column:
@@ -246,7 +235,8 @@ def _verify(seats: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
             if (linked := roots != nodes).any():
                 yield pa.record_batch({"node": nodes[linked], "root": roots[linked]})
 
-    seated = seats.join(texts.select("node", "text"), "node").repartition("pool", "meeting")
+    # The seats go to the buckets of the texts, so only the texts of candidates are moved.
+    seated = texts.join(seats.hint("shuffle_hash"), "digest").drop("digest", "size").repartition("pool", "meeting")
     return seated.sortWithinPartitions("pool", "meeting", "node").mapInArrow(verify, "node long, root long")
 
 

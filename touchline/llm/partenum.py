@@ -6,8 +6,8 @@ part into three *cells*. A *signature* is what a set holds in one subset of two
 subsets are enumerated. One differing feature leaves one of a part's signatures equal; it takes two to spoil all.
 
 A band has twice the parts that this argument needs, which lets a set avoid signatures made of common features.
-It takes its signatures rarest first, until spoiling all of them would need more differences than a similar set
-can have. The order is the same for all sets, so two similar sets both take the first signature that they share.
+It takes its signatures rarest and fullest first, until spoiling all of them would need more differences than a
+similar set can have. The order is the same for all sets, so two similar sets both take the first that they share.
 """
 
 from fractions import Fraction
@@ -22,6 +22,8 @@ _SUBSETS = np.array(list(combinations(range(_CELLS), _CELLS - 1))).T
 # Keeps the features of tiny sets in cells of their own, so that they need no empty signature.
 _SPARE_PARTS = 32
 _EMPTY = 255
+# Unrelated sets hardly ever agree on a signature with this many features.
+_FULL = 3
 
 
 def signatures(features: np.ndarray, commonness: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
@@ -39,27 +41,32 @@ def signatures(features: np.ndarray, commonness: np.ndarray, threshold: Fraction
     taken = []
     for band in range((size - 1).bit_length(), (largest_partner - 1).bit_length() + 1):
         parts = max_differences(2 * 2**band) + _SPARE_PARTS
-        hashes, ranks = _enumerate(features, commonness, band, parts)
-        chosen = _rarest(ranks, max_differences(size + min(largest_partner, 2**band)))
-        taken.append((hashes[chosen], ranks[chosen]))
-    hashes, ranks = zip(*taken, strict=True)
-    return np.concatenate(hashes), np.concatenate(ranks)
+        hashes, grades, sizes = _enumerate(features, commonness, band, parts)
+        ranks = (grades.astype(np.uint16) << 8) + (_FULL - np.minimum(sizes, _FULL)).astype(np.uint16)
+        chosen = _first_enough(ranks, max_differences(size + min(largest_partner, 2**band)))
+        taken.append((hashes[chosen], grades[chosen]))
+    hashes, grades = zip(*taken, strict=True)
+    return np.concatenate(hashes), np.concatenate(grades)
 
 
-def _enumerate(features: np.ndarray, commonness: np.ndarray, band: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """All signatures, part by part. A signature is as common as its rarest feature."""
+def _enumerate(features: np.ndarray, commonness: np.ndarray, band: int, parts: int) -> tuple[np.ndarray, ...]:
+    """All signatures, part by part: their hashes, the commonness of their rarest features, and their sizes."""
     cells = _CELLS * parts
     cell = ((features >> np.uint64(32)).view(np.int64) * cells) >> 32
-    sums, ranks = np.zeros(cells, np.uint64), np.full(cells, _EMPTY, np.uint8)
+    sums, grades = np.zeros(cells, np.uint64), np.full(cells, _EMPTY, np.uint8)
     np.add.at(sums, cell, features)
-    np.minimum.at(ranks, cell, commonness)
-    contents = sums.reshape(_CELLS, parts)[_SUBSETS].sum(axis=0).T.ravel()
+    np.minimum.at(grades, cell, commonness)
+
+    def over_subsets(combine: np.ufunc, per_cell: np.ndarray) -> np.ndarray:
+        return combine.reduce(per_cell.reshape(_CELLS, parts).take(_SUBSETS, axis=0)).T.ravel()
+
+    contents = over_subsets(np.add, sums)
     names = np.arange(band << 32, (band << 32) + len(contents), dtype=np.uint64) * GOLDEN
-    return contents + names, ranks.reshape(_CELLS, parts)[_SUBSETS].min(axis=0).T.ravel()
+    return contents + names, over_subsets(np.minimum, grades), over_subsets(np.add, np.bincount(cell, minlength=cells))
 
 
-def _rarest(ranks: np.ndarray, differences: int) -> np.ndarray:
-    """The fewest signatures, rarest first, that so many ``differences`` cannot all spoil."""
+def _first_enough(ranks: np.ndarray, differences: int) -> np.ndarray:
+    """The fewest signatures, in the order of their ``ranks``, that so many ``differences`` cannot all spoil."""
     order = ranks.argsort(kind="stable")
     places = np.empty(len(order), np.int32)
     places[order] = np.arange(len(order), dtype=np.int32)
