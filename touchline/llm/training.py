@@ -8,6 +8,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.frames import freeing_shuffles
+
 # Fixed, so that a model does not depend on the cluster that trained it.
 _LEARNERS = 8
 
@@ -23,7 +25,8 @@ def train_by_mixing(examples: DataFrame, state: np.ndarray, learn: Learn, epochs
     dealt = examples.repartitionById(_LEARNERS, F.pmod("lot", _LEARNERS).cast("int")).sortWithinPartitions("lot")
     for _ in range(epochs):
         start = examples.sparkSession.sparkContext.broadcast(state)
-        reports = dealt.mapInArrow(_learner(start, learn), "features binary, changes binary").collect()
+        with freeing_shuffles(examples.sparkSession):
+            reports = dealt.mapInArrow(_learner(start, learn), "features binary, changes binary").collect()
         start.destroy()
         total, learners = np.zeros_like(state), np.zeros((len(state), 1), state.dtype)
         for report in reports:
