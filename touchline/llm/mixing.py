@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.frames import let, salted_join, store, whole_quotient, with_offset
+from touchline.llm.frames import let, salted_join, shuffle_partitions, store, whole_quotient, with_offset
 from touchline.llm.hypergeometric import multivariate_hypergeometric
 from touchline.llm.rows import as_nodes, unpacked, with_row
 
@@ -56,7 +56,6 @@ class Mix:
     docs: DataFrame
     nodes: DataFrame
     draws: DataFrame
-    seed: int
 
     def documents(self) -> DataFrame:
         """A row for each time that a document is drawn, with ``pass_no``, ``shard``, ``position`` and ``words``.
@@ -64,28 +63,30 @@ class Mix:
         Positions count from 0 in each shard. Texts are whole; ``words`` is how many of the ``size`` words count
         towards the target, which is all of them except in the last draw of a source.
         """
-        shuffled = with_offset(self.draws, F.lit(1), F.struct("node", "pass_no"), self.seed + 1, within=["shard"])
-        placed = with_row(shuffled.withColumnRenamed("offset", "position"), self.docs)
+        placed = self._in_order(self.draws)
         return unpacked(placed, **{name: F.col(name) for name in ("pass_no", "shard", "position", "size", "words")})
 
     def resampled(self) -> DataFrame:
         """The input's rows, unchanged, once for each draw that takes at least half of the document."""
-        return unpacked(with_row(self.draws.where(2 * F.col("words") >= F.col("size")), self.docs))
+        return unpacked(self._in_order(self.draws.where(2 * F.col("words") >= F.col("size"))))
 
     def usage(self) -> DataFrame:
-        """For each input row: ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken`` and ``shards``."""
-        used = self.draws.groupBy("node").agg(
-            F.sum("words").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
-        )
+        """For each input row: ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken`` and ``places``."""
+        places = F.sort_array(F.collect_list(F.struct("shard", "position"))).alias("places")
+        used = self.draws.groupBy("node").agg(F.sum("words").alias("taken"), places)
         return self.nodes.join(used, "node", "left").select(
             "node.key.doc_id",
             "size",
             "source_size",
             "target",
             F.coalesce("taken", F.lit(0)).alias("taken"),
-            F.coalesce("shards", F.array().cast("array<int>")).alias("shards"),
+            F.coalesce("places", F.array()).alias("places"),
         )
 
+    def _in_order(self, draws: DataFrame) -> DataFrame:
+        """The texts are moved once, by their key, and each task sorts what it holds of each shard."""
+        return with_row(draws, self.docs).sortWithinPartitions("shard", "position")
+
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     """Draw documents so that each ``source`` gives its target, rounded to a whole word.
@@ -110,7 +111,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     wanted = passes.select("node", "size", "pass_no", words, "source_no", block).where(F.col("words") > 0)
 
     dealt = _draw_blocks(split_quotas(sources, recipe.shards, recipe.seed), recipe.seed)
-    return Mix(docs, nodes, store(wanted.join(dealt, ["source_no", "block"]), "draws"), recipe.seed)
+    draws = store(wanted.join(dealt, ["source_no", "block"]), "draws")
+    shuffled = with_offset(draws, F.lit(1), F.struct("node", "pass_no"), recipe.seed + 1, within=["shard"])
+    return Mix(docs, nodes, shuffled.withColumnRenamed("offset", "position"))
 
 
 def split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
@@ -154,7 +157,7 @@ def _draw_blocks(quotas: DataFrame, seed: int) -> DataFrame:
     last_draw = F.col("first_draw") + F.col("draws") - 1
     runs = quotas.withColumn("run", F.explode(F.sequence("first_draw", last_draw, F.lit(_DRAWS_PER_ROW))))
     # A stated count keeps adaptive execution from merging these few rows, which stand for many.
-    runs = runs.repartition(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_no", "run")
+    runs = runs.repartition(shuffle_partitions(runs), "source_no", "run")
     draws = runs.withColumn("draw", F.explode(F.sequence("run", F.least(last_draw, F.col("run") + _DRAWS_PER_ROW - 1))))
     scrambled = F.col("draw").cast("decimal(38, 0)") * _PRIME + F.xxhash64(F.lit(seed), "source_no")
     return draws.select("source_no", F.pmod(scrambled, "blocks").cast("long").alias("block"), "shard")
