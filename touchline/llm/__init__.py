@@ -2,5 +2,6 @@
 
 Unless it says otherwise, an operator takes a DataFrame of documents with the columns ``doc_id`` and ``text``.
 Further columns pass through whatever their names, except that a result column replaces one of its own name.
+Texts are processed whole however long they are, and an empty table gives an empty result.
 A span is ``struct<start, end>``: offsets into the UTF-8 bytes of the text, from 0, without the end.
 """

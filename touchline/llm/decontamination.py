@@ -50,7 +50,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Contaminatio
 
     ``benchmark`` has ``item_id`` and ``text``. Null and empty texts have no words. Rows are judged one by one,
     so ids and repeats do not matter. An item without an id hits but is not listed, and items that share an id
-    are listed once.
+    are listed once. An empty benchmark hits nothing. Long texts are scanned whole, other columns pass through,
+    and no rows give no rows.
     """
     found = _scan(docs, benchmark, rule)
     results = ("n_words", "n_hit", "hit_spans", "item_ids", "contaminated")

@@ -82,6 +82,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with a score of 0, as is any text if the model knows no
     language. Ties go to the first language in order. Rows are judged one by one, so ids and repeats do not matter.
+    Other columns pass through, and no rows give no rows.
     """
     judged = packed(docs, verdict=_verdict(model))
     return unpacked(judged, lang_pred=F.col("verdict.language"), score=F.col("verdict.score"))

@@ -93,6 +93,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
 
     The result depends on the rows and the recipe only. Null is a source like any other. Null and wordless
     texts have size 0 and are never drawn. Every row is a document, also if it is repeated or has no id.
+    Long texts are counted whole, other columns pass through, and no rows give an empty mix.
+
     Documents are never gathered by source; the targets and a node of the tree hold a few numbers for each source.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")

@@ -36,6 +36,7 @@ def top_inner_products(
     the smaller ``vec_id``, and components that a shorter vector lacks are zero. A row takes no part if its
     id, its vector or a component is null, or if its squared length does not fit in 64 bits. Repeated rows
     count once. Where different vectors share an id, each is a candidate, and as queries they share one ranking.
+    Without queries or without candidates the result is empty.
     """
     if k < 1:
         raise ValueError("k must be positive")

@@ -32,7 +32,8 @@ def shard_documents(
 
     By default the size is :func:`text_size` and a group is the documents with equal texts. A row whose group is
     null, as for a null text, has no links; a null size is 0. A group too large for a shard is divided. Every
-    row gets a slot of its own, also if it is repeated or has no id. See :func:`balanced_shards` for the bounds.
+    row gets a slot of its own, also if it is repeated or has no id. A text is never divided, however long; see
+    :func:`balanced_shards` for the bounds. Other columns pass through, and no rows give no rows.
     """
     size = text_size(F.col("text")) if size is None else F.coalesce(size, F.lit(0)).cast("long")
     group = F.unhex(F.sha2("text", 256)) if group is None else group

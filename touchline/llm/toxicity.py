@@ -121,7 +121,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is toxic, and ``toxic_spans``.
 
     The spans are the runs of tokens that are likelier toxic than not. A text that is null or has no token
-    scores 0 and has no spans. Rows are judged one by one, so ids and repeats do not matter.
+    scores 0 and has no spans. Rows are judged one by one, so ids and repeats do not matter. Other columns
+    pass through, and no rows give no rows.
     """
     terms = (F.col("tagged.evidence")[index] * weight for index, weight in enumerate(model.calibration.tolist()))
     score = F.coalesce(1 / (1 + F.exp(-sum(terms))), F.lit(0.0))

@@ -32,7 +32,8 @@ def archive_pages(
     The payload is the html in UTF-8, and empty for null. Among equal payloads of at least
     ``min_revisit_bytes``, the least ``page_id`` is a ``response`` and the others ``revisit`` it. Record ids are
     ``urn:<crawl>:page:<page_id>``. Repeated rows give repeated records, a page without an id is called
-    ``unnamed`` and is never referred to, a null url is ``about:blank``, and other columns are ignored.
+    ``unnamed`` and is never referred to, a null url is ``about:blank``, and other columns are ignored. Pages
+    are stored whole however long, and an empty table gives an empty archive.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     fetched = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
