@@ -1,7 +1,8 @@
 """From raw documents to a sharded training mix.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last
-return the columns that they were given, further ones included. An empty table stays empty.
+return the columns that they were given, further ones included whatever their names. Texts are judged whole
+however long they are, and are never altered. An empty table stays empty.
 """
 
 from functools import partial
@@ -24,29 +25,38 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep the texts that are likelier than not in one language, by a model learned from the ``lang`` column.
 
     Null texts and texts without a letter go. A row with a null ``lang`` is judged like any other, but if no
-    row has one there is nothing to learn from and all go.
+    row has one there is nothing to learn from and all go. Repeated rows share one fate.
     """
     docs = spread(docs)
     return keep_identified(docs, train_language_model(docs), MIN_LANGUAGE_SCORE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of copies and near copies. Wordless texts all stay."""
+    """Keep one row of each group of repeated rows, copies and near copies: the least id, nulls last.
+
+    Null and wordless texts are like nothing else, so they all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text. Null and empty texts stay."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay, and repeated rows share one fate.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents until the sources have their weights. Wordless texts are never drawn."""
+    """Repeat or leave out whole documents until the sources have their weights.
+
+    Null is a source like any other, repeated rows each count, and null and wordless texts are never drawn.
+    """
     return mix_sources(docs, RECIPE).resampled()
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, each repeat too, a ``shard`` and a ``slot``. Shards have near equal bytes."""
+    """Give every row, repeated or null ones too, a ``shard`` and a ``slot``. Shards have near equal bytes."""
     return shard_documents(docs, SHARDS)
 
 
