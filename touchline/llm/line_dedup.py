@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import let, store, store_outcome, with_first
-from touchline.llm.rows import packed, row_key, unpacked
+from touchline.llm.rows import packed, row_key, unpacked, with_edits
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
@@ -19,7 +19,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int =
     went. Documents count in the order of ``doc_id``, nulls first and ties by content. Lines end at line feeds
     and are compared without surrounding spaces, tabs and carriage returns. Blank lines are skipped and stay.
     Null, empty and short texts are unchanged. Rows that are equal in every column are one document, and each
-    of them gets its result.
+    of them gets its result. Long texts are compared whole, other columns pass through, and no rows give no rows.
     """
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must be from 1 to min_lines")
@@ -32,7 +32,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int =
 
     text = F.col("row.text")
     return unpacked(
-        rows.join(repeats, "key", "left"),
+        with_edits(rows, repeats),
         text=F.when(F.col("removed").isNull(), text).otherwise(let(F.split(text, "\n"), remainder)),
         removed_lines=F.coalesce("removed", F.array().cast("array<int>")),
     )

@@ -39,3 +39,11 @@ def with_row(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Give each ``node`` its ``row`` back."""
     rows = packed(docs, key=row_key(docs)).dropDuplicates(["key"])
     return nodes.withColumn("key", F.col("node.key")).join(rows, "key")
+
+
+def with_edits(rows: DataFrame, edits: DataFrame) -> DataFrame:
+    """Attach to ``rows`` the ``edits`` of their ``key``, where there are any.
+
+    Edits grow with the corpus, so they are not broadcast at any size. A hash join spares the texts a sort.
+    """
+    return rows.join(edits.hint("shuffle_hash"), "key", "left")
