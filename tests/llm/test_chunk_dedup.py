@@ -34,7 +34,7 @@ def test_chunks_cover_the_text_in_whole_characters_and_are_bounded(text, radius)
     data = text.encode()
     chunks = [data[start:end] for start, end in pairwise(cut_points(data, radius))]
     assert "".join(chunk.decode() for chunk in chunks) == text
-    assert all(0 < len(chunk) <= 32 * radius + 4 for chunk in chunks)
+    assert all(0 < len(chunk) <= 5 * radius + 4 for chunk in chunks)
 
 
 def test_an_insertion_moves_only_the_cuts_next_to_it():
@@ -59,7 +59,7 @@ def test_exactly_the_repeated_stretches_go_however_rows_are_batched(spark, confi
 
 def test_passages_of_51_words_are_caught_and_clean_texts_left_alone(spark):
     rng = random.Random(2)
-    passages = [prose(rng, 51) for _ in range(200)]
+    passages = [prose(rng, 51) for _ in range(199)] + [" ".join(["again"] * 51)]
     texts = [f"{prose(rng, rng.randint(5, 80))} {passage} {prose(rng, 30)}" for passage in passages * 2]
     rows = remove_repeated_passages(frame(spark, enumerate(texts))).orderBy("doc_id").toArrow().to_pylist()
     assert [row["text"] for row in rows[:200]] == texts[:200]

@@ -1,9 +1,9 @@
 """Deleting repeated passages, found by content-defined chunking.
 
-A gear hash rolls over the bytes of a text, and the text is cut where the hash is lower than anywhere else
-within ``radius`` bytes. A cut thus depends on its surroundings only: a passage is cut the same way wherever it
-stands, and an insertion moves no cut but those next to it. Chunks are longer than ``radius`` bytes, and about
-twice that on average. Cuts favour the starts of words and never divide a character.
+A gear hash rolls over the bytes of a text, and the text is cut where the hash is the lowest within ``radius``
+bytes, or the first of equals. A cut thus depends on its surroundings only: a passage is cut the same way
+wherever it stands, and an insertion moves no cut but those next to it. Chunks are about twice ``radius`` on
+average, and at most about five times. Cuts favour the starts of words and never divide a character.
 """
 
 from collections.abc import Iterator
@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from touchline.llm.frames import store
-from touchline.llm.rows import packed, row_key, unpacked
+from touchline.llm.rows import packed, row_key, unpacked, with_edits
 from touchline.llm.spans import SPANS, without_spans
 from touchline.llm.words import GOLDEN, pieces, scramble
 
 _GEAR_BITS = 16
 _GEAR = scramble(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint16)
 _MID_WORD, _NO_CUT = np.uint16(0x8000), np.uint16(0xFFFF)
-_MAX_RADII = 32
+_MAX_RADII = 5
 _ROWS_PER_BATCH = 2**16
 
 
@@ -34,7 +34,8 @@ def remove_repeated_passages(docs: DataFrame, radius: int = 16, min_bytes: int =
     Returns each row with its ``text`` cleaned and with ``removed_spans``. Documents count in the order of
     ``doc_id``, nulls first and ties by content, and a chunk's first occurrence always stays. About a chunk at
     either end of a repeat stays too, because it takes in the text around it. Null, empty and short texts are
-    unchanged. Rows that are equal in every column are one document, and each of them gets its result.
+    unchanged. Rows that are equal in every column are one document, and each of them gets its result. Long
+    texts are chunked whole, other columns pass through, and no rows give no rows.
     """
     if radius < 1:
         raise ValueError("radius must be positive")
@@ -56,7 +57,7 @@ def remove_repeated_passages(docs: DataFrame, radius: int = 16, min_bytes: int =
 
     spans = F.coalesce("spans", F.array().cast(SPANS))
     cleaned = without_spans(F.col("row.text"), spans)
-    return unpacked(rows.join(removed, "key", "left"), text=cleaned, removed_spans=spans)
+    return unpacked(with_edits(rows, removed), text=cleaned, removed_spans=spans)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -80,10 +81,10 @@ def cut_points(text: bytes, radius: int) -> list[int]:
     while covered < radius:
         step = min(covered, radius - covered)
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    is_cut = rank[radius:-radius] < np.minimum(lowest[: -radius - 1], lowest[radius + 1 :])
+    is_cut = (rank[radius:-radius] < lowest[: -radius - 1]) & (rank[radius:-radius] <= lowest[radius + 1 :])
     cuts = np.concatenate([[0], is_cut.nonzero()[0] + radius + 1, [len(text)]])
 
-    # Text with a short period, such as a rule of dashes, has no lowest hash and is cut by length.
+    # Text with a short period, such as a rule of dashes, is cut where it begins and then by length.
     longest = _MAX_RADII * radius
     forced = [
         position + int(np.argmax(data[position : position + 4] & 0xC0 != 0x80))
