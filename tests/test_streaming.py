@@ -144,15 +144,16 @@ def test_the_wall_clock_ignores_record_times_and_runs_on_between_batches(spark,
 
 
 def test_the_wall_clock_ends_windows_inside_a_batch_and_a_retry_keeps_its_readings(spark, run, deliver, crashing):
-    rule = PressureRule(window_ms=1, min_actions=2, clock="wall")
-    records = deliver(records_frame(spark, map(as_record, numbered(attack(3_000)))))
+    rule = PressureRule(window_ms=1, min_actions=7, clock="wall")
+    records = deliver(records_frame(spark, map(as_record, numbered(attack(10_000)))))
     crashing(lambda: consume(records, run, PRESSURE, rule=rule))
     readings = values(spark.read.parquet(f"{run.checkpoint}/{PRESSURE}/stamped"), "seq", "clock")
     finish(consume(records, run, PRESSURE, rule=rule))
     as_timed = streaks([event(seq=seq, ms=10 * (micros - readings[0][1])) for seq, micros in readings])
     alerts = values(read_feed(spark, run.folder(PRESSURE), "log_offset bigint"), "log_offset")
-    assert alerts == [(seq,) for seq, *_, position in as_timed if position % 2 == 0]
-    assert 0 < len(alerts) < 1_500
+    assert alerts == [(seq,) for seq, *_, position in as_timed if position % 7 == 0]
+    assert [micros for _, micros in readings] == sorted(micros for _, micros in readings)
+    assert alerts and len({window for _, window, *_ in as_timed}) > 1
 
 
 @pytest.mark.parametrize("reader", ["log", "table"])

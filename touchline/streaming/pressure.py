@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.clock import CLOCKS, clock_seconds
-from touchline.operators.ordered import match_order
+from touchline.operators.ordered import SLICE, KeyOrder, match_order
 from touchline.operators.pressure.alerts import as_insights
 from touchline.operators.pressure.handover import detect
 from touchline.operators.pressure.recurrence import SAVED
@@ -36,13 +36,13 @@ def start_detector(
     folder = f"{run.checkpoint}/{job}"
 
     def advance(actions: DataFrame, batch_id: int) -> None:
+        order = match_order(actions)
         if not CLOCKS[rule.clock].repeatable:
             # A repeated batch finds the readings of its first attempt, and so raises the same alerts.
-            actions = keep_rows(actions, f"{folder}/stamped", batch_id)
+            actions = keep_rows(_stamped_in_order(actions, order, rule), f"{folder}/stamped", batch_id)
         matches = KeyedTable(actions.sparkSession, f"{folder}/matches", ("match_id",), _MATCH_STATE)
         # A saved state has no place in the log, so it sorts ahead of its match's actions.
         rows = actions.unionByName(matches.read(before=batch_id, keys_of=actions), allowMissingColumns=True)
-        order = match_order(actions)
         resolved = detect(rows, order, [window_ticks(rule)], [rule.min_actions]).where(F.col("seq").isNotNull())
         resolved = materialize(resolved, "resolved")
 
@@ -54,3 +54,9 @@ def start_detector(
 
     payload = [clock_seconds().alias("seconds"), F.unix_micros("published_at").alias("sent_at")]
     return run.start(job, timed_actions(events, rule, *payload), advance)
+
+
+def _stamped_in_order(actions: DataFrame, order: KeyOrder, rule: PressureRule) -> DataFrame:
+    """Read the clock as each action has its turn in its match, whatever the order of the files."""
+    in_turn = order.sliced(actions).repartition("match_id", SLICE).sortWithinPartitions("match_id", *order.order)
+    return in_turn.withColumn("clock", CLOCKS[rule.clock].read()).drop(SLICE)
