@@ -7,8 +7,8 @@ from tests.llm.corpora import plan_of
 
 
 @pytest.fixture
-def stays_in_the_jvm(monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Fail unless the test writes tables, and none of them takes Python or a cross join to compute."""
+def stays_in_the_jvm(monkeypatch: pytest.MonkeyPatch) -> Iterator[list[str]]:
+    """The plans of the tables that the test writes. There must be some, and none may use Python or a cross join."""
     plans, write = [], DataFrameWriter.parquet
 
     def recording(writer: DataFrameWriter, *args, **options) -> None:
@@ -16,6 +16,6 @@ def stays_in_the_jvm(monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
         write(writer, *args, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    yield
+    yield plans
     assert plans
     assert not [node for plan in plans for node in ("Python", "InArrow", "Cartesian", "NestedLoop") if node in plan]

@@ -48,6 +48,7 @@ def test_sources_give_their_targets_in_blended_shards_whatever_the_partitions(sp
     docs = frame(spark, [(doc_id, "word " * 10, source) for doc_id, source in enumerate(sources)], DOCS)
     recipe = Recipe((5, 2, 1), shards=5, block_words=20)
     mix = mix_sources(docs, recipe)
+    assert "ShuffledHashJoin" in stays_in_the_jvm[-1] and "Broadcast" not in stays_in_the_jvm[-1]
 
     usage, targets = mix.usage().collect(), {"B": 600, None: 4800, "a": 3400, "é": 1700}
     for source, target in targets.items():

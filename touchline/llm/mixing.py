@@ -113,7 +113,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     wanted = passes.select("node", "size", "pass_no", words, "source_no", block).where(F.col("words") > 0)
 
     dealt = _draw_blocks(split_quotas(sources, recipe.shards, recipe.seed), recipe.seed)
-    draws = store(wanted.join(dealt, ["source_no", "block"]), "draws")
+    # Spark takes the blocks for as few as the counts that they are made from, and would broadcast them at any size.
+    draws = store(wanted.join(dealt.hint("shuffle_hash"), ["source_no", "block"]), "draws")
     shuffled = with_offset(draws, F.lit(1), F.struct("node", "pass_no"), recipe.seed + 1, within=["shard"])
     return Mix(docs, nodes, shuffled.withColumnRenamed("offset", "position"))
 
