@@ -33,7 +33,7 @@ _LOCATIONS = ("start", "end")
 _COORDINATES = ("time", "x", "y")
 
 # What may stand in quotes for a number: decimal notation, or one of the words that Spark's JSON reader takes.
-_DECIMAL = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+_DECIMAL = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 _NON_FINITE = ("NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF")
 
 
@@ -44,7 +44,7 @@ def decode_event(text: str) -> str:
     tags = f"if({is_given}, coalesce({as_list}, array(parsed.subtypes)), NULL)"
     # A variant forgets how a fraction was written, so such subtypes are read again as the other items are.
     subtypes = f"""if(
-        schema_of_variant(parsed.subtypes) RLIKE 'DECIMAL|DOUBLE|VARIANT',
+        {is_given} AND schema_of_variant(parsed.subtypes) RLIKE 'DECIMAL|DOUBLE|VARIANT',
         from_json({parse(text, "subtypes string")}.subtypes, 'array<{ITEM}>'),
         transform({tags}, tag -> try_variant_get(tag, '$', '{ITEM}'))
     )"""

@@ -23,11 +23,6 @@ def as_given(parsed: DataFrame) -> DataFrame:
     return parsed
 
 
-def parse_load(documents: DataFrame, label: Label = as_given) -> DataFrame:
-    """Parse each distinct document, keeping the texts of only the rejected ones, and ``label`` the outcome."""
-    return label(without_accepted_text(parse_documents(documents.dropDuplicates(["document_id"]))))
-
-
 def parse_named(documents: DataFrame, label: Label = as_given) -> DataFrame:
     """A stored table of the parsed documents, in which those that name no match are rejected as ``unnamed``."""
     is_unnamed = (F.col("status") == wire.OK) & F.col("match_id").isNull()
@@ -38,7 +33,8 @@ def parse_named(documents: DataFrame, label: Label = as_given) -> DataFrame:
 
 def validate_documents(documents: DataFrame, quarantine: str, load: str, label: Label = as_given) -> DataFrame:
     """Check each document, and write the rejected ones with their text to ``quarantine/load=<load>``."""
-    checked = _store(verdicts(parse_load(documents, label)))
+    parsed = parse_documents(documents.dropDuplicates(["document_id"]))
+    checked = _store(label(verdicts(without_accepted_text(parsed))))
     refused = checked.where(F.col("status") != wire.OK)
     files.write_once(documents.sparkSession, f"{quarantine}/load={load}", refused.write.parquet)
     return checked.drop("delivered_at", "body")

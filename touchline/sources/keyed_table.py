@@ -107,8 +107,8 @@ class KeyedTable:
         """The rows of each key, or of each of ``keys``, from the newest of ``parts`` that has any."""
         if not parts:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{self.schema}>>)) LIMIT 0")
-        reader = self.spark.read.schema(f"{self.schema}, bucket int, shelf int, part string").option("basePath", self.folder)
-        rows = reader.parquet(*(f"{self.folder}/{part.name}" for part in parts))
+        reader = self.spark.read.schema(f"{self.schema}, bucket int, shelf int, part string")
+        rows = reader.option("basePath", self.folder).parquet(*(f"{self.folder}/{part.name}" for part in parts))
         if keys is not None:
             buckets = ", ".join(map(str, keys.agg(F.collect_set(self._bucket())).first()[0])) or "NULL"
             rows = lookup(rows.where(f"bucket IN ({buckets})"), keys, self.key, "semi")
