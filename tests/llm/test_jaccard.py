@@ -90,9 +90,9 @@ def test_a_large_group_of_near_copies_takes_bounded_tasks_and_linear_work(spark,
         return verify(seats, *rest)
 
     monkeypatch.setattr(jaccard, "_verify", counting)
-    result = similarity_components(frame(spark, enumerate(texts)), Similarity(block_documents=25))
+    result = similarity_components(frame(spark, enumerate(texts)), Similarity(block_documents=200))
     assert {row.component_id for row in result.collect()} == {0}
-    assert max(meetings.values()) < 100 and meetings.total() < 10 * len(texts)
+    assert max(meetings.values()) < 2.5 * 200 and meetings.total() < 10 * len(texts)
 
 
 @pytest.fixture(scope="module")

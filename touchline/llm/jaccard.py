@@ -3,10 +3,10 @@
 1. Documents with the same set of shingles become one *node*, so copies cost nothing further.
 2. Nodes that share a PartEnum signature are candidates. They are never paired up: a signature's nodes join the
    *pool* of the least of them, which puts every candidate pair together in some pool.
-3. Pools are cut into blocks of bounded size. A task measures the overlaps in a block and returns a spanning
-   forest of its links.
-4. Blocks of one pool then meet each other, except those that are already known to be connected. A large group
-   of near copies thus takes linear work, and no link that could join two components is missed.
+3. Pools are cut into small blocks. A task measures the overlaps in a block and returns a spanning forest of
+   its links, which settles small pools and connects most of a large one.
+4. Larger blocks of one pool then meet each other, except those that are already known to be connected. A large
+   group of near copies thus takes linear work, and no link that could join two components is missed.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit digests.
 """
@@ -34,6 +34,11 @@ _BYTES_PER_COUNT = 2**24
 _TEXTS_PER_BATCH = 256
 _MATRIX_COLUMNS = 2048
 
+# The first blocks only need to connect a pool, and their work is quadratic, so they are this many times smaller.
+_FIRST_BLOCKS_PER_BLOCK = 8
+# One node in so many sits in a second of those blocks too, as a bridge between them.
+_NODES_PER_BRIDGE = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -60,7 +65,8 @@ def similarity_components(docs: DataFrame, rule: Similarity = Similarity()) -> D
 
     A null or wordless text has no shingles and links with nothing. Rows link by their texts alone, so repeated
     rows get the same result and rows that merely share an id do not link. A row with a null id links like
-    any other; ``component_id`` is null only if a whole component lacks ids.
+    any other; ``component_id`` is null only if a whole component lacks ids. Long texts are compared whole,
+    other columns pass through, and no rows give no rows.
     """
     texts = docs.select("doc_id", "text")
     groups = store_outcome(docs.sparkSession, "similar", lambda: _groups(_nodes(texts, rule), rule))
@@ -130,14 +136,15 @@ def _components(texts: DataFrame, rule: Similarity) -> DataFrame:
     """``node`` and ``root`` for all linked nodes but the roots."""
     load = F.greatest(F.col("size") / rule.block_shingles, F.lit(1 / rule.block_documents))
     members = store(_pools(texts, rule).join(texts.select("node", "digest", load.alias("load")), "node"), "pools")
-    pools = members.groupBy("pool").agg(F.ceil(F.sum("load")).cast("int").alias("blocks"), F.count("*").alias("count"))
+    needed = F.ceil(F.sum("load") * _FIRST_BLOCKS_PER_BLOCK).cast("int")
+    pools = members.groupBy("pool").agg(needed.alias("blocks"), F.count("*").alias("count"))
     large = store(pools.where(F.col("blocks") > 1), "large-pools")
     counts = large.select("pool", "count")
     sized = salted_join(members, large.select("pool", "blocks"), "pool", F.col("node"), "left", counts)
 
-    # The node that a pool is named after goes into each of its blocks, which tends to connect them.
     blocks = F.coalesce("blocks", F.lit(1))
-    visits = F.when(F.col("node") == F.col("pool"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
+    second = F.pmod(F.hash("pool", "node"), blocks * _NODES_PER_BRIDGE)
+    visits = F.array_distinct(F.array(_block(blocks), F.when(second < blocks, second).otherwise(_block(blocks))))
     seats = sized.select("digest", "pool", F.explode(visits).alias("meeting"))
     roots = connected_components(_verify(seats, texts, rule))
     if large.isEmpty():
