@@ -1,4 +1,4 @@
-"""Words, salted joins, offsets and connected components."""
+"""Words, salted joins, offsets, repeated rows and connected components."""
 
 import random
 import re
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import frame
 from touchline.llm.components import connected_components
 from touchline.llm.frames import salted_join, with_first, with_offset
+from touchline.llm.rows import as_nodes, with_row
 from touchline.llm.words import PUNCTUATION, WHITESPACE, pieces, split_words
 
 WIDE_SHUFFLES = {
@@ -63,6 +64,19 @@ def test_a_crowded_key_is_joined_in_many_tasks(spark, configure):
     assert largest_share(rows) < 0.1
 
 
+def test_a_much_repeated_row_is_numbered_and_fetched_in_many_tasks(spark, configure):
+    configure(WIDE_SHUFFLES)
+    doc_id = F.when(F.col("id") % 3 > 0, F.col("id"))
+    docs = spark.range(120_000).select(doc_id.alias("doc_id"), F.concat_ws("-", F.lit("text"), doc_id).alias("text"))
+    nodes = as_nodes(docs, size=F.length("text"))
+    fetched = with_row(nodes, docs).where(F.length("row.text") == F.col("size"))
+    for result in (nodes, fetched):
+        rows = result.select("node.key.doc_id", "node.repeat", F.spark_partition_id().alias("task")).collect()
+        assert sorted(row.repeat for row in rows if row.doc_id is None) == list(range(1, 40_001))
+        assert [row.repeat for row in rows if row.doc_id is not None] == [1] * 80_000
+        assert largest_share(rows) < 0.1
+
+
 def test_offsets_tile_each_group_whatever_the_partitions(spark, configure):
     group, weight = F.when(F.col("id") % 3 > 0, "large"), F.col("id") % 7 + 1
     rows = spark.range(3000).withColumns({"group": group, "weight": weight})

@@ -54,6 +54,24 @@ def test_documents_or_spans_are_removed_in_one_scan_without_a_shuffle(spark):
         assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+def test_a_benchmark_in_parts_stores_only_hits_and_gives_odd_rows_the_same_results(spark, monkeypatch):
+    stored, store = [], decontamination.store
+
+    def recording(rows, label):
+        stored.append((label, store(rows, label)))
+        return stored[-1][1]
+
+    monkeypatch.setattr(decontamination, "store", recording)
+    items = frame(spark, [(10, "X1 y1"), (9, "y1 z1"), (None, "w1"), (1, None), (2, "?!")], ITEMS)
+    texts = ["x1 y1 z1", "x1 y1 z1", "w1 other", None, "", *(f"clean {number}" for number in range(50))]
+    docs = with_clashes(frame(spark, zip(texts), "text string"))
+    rules = (Contamination(), Contamination(broadcast_bytes=4))
+    whole, in_parts = (sorted(rows_of(find_contamination(docs, items, rule)), key=repr) for rule in rules)
+    assert in_parts == whole and sorted(row["n_hit"] for row in whole) == [0] * 52 + [1, 3, 3]
+    hits = [rows for label, rows in stored if label != "benchmark"]
+    assert len(hits) > 2 and all(rows.count() <= 2 and "text" not in rows.schema.simpleString() for rows in hits)
+
+
 def test_odd_rows(spark):
     items = [(10, "X1 y1"), (10, "x1 y1"), (9, "y1"), (None, "z1"), (1, None), (2, "?!")]
     long = prose(random.Random(0), 300_000) + " x1-Y1"

@@ -6,7 +6,7 @@ a shuffle. A window whose hash is in the set is then compared word by word, so n
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import store, whole_quotient, with_offset
-from touchline.llm.rows import packed, unpacked
+from touchline.llm.rows import content_hash, packed, unpacked, with_edits
 from touchline.llm.spans import ARROW_SPANS, SPANS, total_length, without_spans
 from touchline.llm.words import PUNCTUATION, Words, pieces, split_words, window_hashes
 
@@ -33,7 +33,8 @@ class Contamination:
     A window is ``window_words`` consecutive words of an item, or a whole item that is shorter. A-Z are
     lower-cased, and all other ASCII but letters and digits separates words. A document is contaminated if some
     of its words, and at least ``min_percent`` of them, lie in an occurrence of a window. A benchmark with over
-    ``broadcast_bytes`` of text is applied in parts of that size, at the cost of one stored pass for each.
+    ``broadcast_bytes`` of text is applied in parts of that size. Each part costs a scan of the documents that
+    stores only its hits, and one join brings those together.
     """
 
     window_words: int = 13
@@ -69,18 +70,34 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, rule: Contamination
 
 
 def _scan(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFrame:
-    rows = packed(docs, found=F.lit(None).cast(_FOUND))
-    for number, items in enumerate(_parts(benchmark, rule.broadcast_bytes)):
-        scan = _scanner(docs.sparkSession.sparkContext.broadcast(_window_set(items, rule.window_words)))
-        rows = (store(rows, "contamination") if number else rows).withColumn("found", scan("row.text", "found"))
+    parts = _parts(benchmark, rule.broadcast_bytes)
+    window_sets = (docs.sparkSession.sparkContext.broadcast(_window_set(items, rule.window_words)) for items in parts)
+    scan = _scanner(next(window_sets))
+    # The text decides the hits; the rest of the row keeps copies of one text from sharing a key.
+    key = F.struct(F.unhex(F.sha2("text", 256)).alias("digest"), content_hash(docs).alias("content"))
+    rows = packed(docs, key=key, earlier=F.lit(None).cast(_FOUND))
+    if hits := [_stored_hits(rows, window_set) for window_set in window_sets]:
+        gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("word_spans", "item_ids"))
+        earlier = reduce(DataFrame.union, hits).groupBy("key").agg(F.struct(*gathered).alias("earlier"))
+        rows = with_edits(rows.drop("earlier"), store(earlier, "hits"))
+    rows = rows.withColumn("found", scan("row.text", "earlier"))
     n_hit, n_words = total_length(F.col("found.word_spans")), F.col("found.n_words")
     contaminated = ((n_hit > 0) & (100 * n_hit >= rule.min_percent * n_words)).alias("contaminated")
     hit_spans = F.col("found.spans").alias("hit_spans")
     return rows.select("row", n_words, n_hit.alias("n_hit"), hit_spans, "found.item_ids", contaminated)
 
 
+def _stored_hits(rows: DataFrame, window_set: Broadcast) -> DataFrame:
+    """``key``, ``word_spans`` and ``item_ids`` of the rows that one part hits. Its broadcast is released."""
+    found = rows.select("key", _scanner(window_set)("row.text", "earlier").alias("found"))
+    hits = found.select("key", "found.word_spans", "found.item_ids").where(F.size("word_spans") > 0)
+    stored = store(hits.distinct(), "hits")
+    window_set.destroy()
+    return stored
+
+
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
-    """The items, in tables of at most ``part_bytes`` plus one item."""
+    """The items, in one or more tables of at most ``part_bytes`` plus one item."""
     items = benchmark.where(F.length("text") > 0).select(F.col("item_id").cast("string"), "text")
     size = (F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0))).cast("long")
     total = items.agg(F.sum(size)).first()[0] or 0
@@ -121,7 +138,7 @@ def _window_set(items: pa.Table, width: int) -> dict:
 
 
 def _scanner(window_set: Broadcast):
-    """A function of a text and of what earlier parts of the benchmark found in it."""
+    """A function of a text and of what other parts of the benchmark found in it."""
 
     @F.arrow_udf(_FOUND)
     def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:

@@ -5,9 +5,14 @@ A row's ``key`` is its ``doc_id`` and a hash of its content. It is never null an
 first, so operators tell rows apart even where ids are missing or used twice.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.frames import salted_join, shuffle_partitions
+
+# How many repeats of one row may stay together.
+_REPEATS_PER_RUN = 1024
+
 
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:
     """``row``, and ``columns`` computed from ``docs``."""
@@ -21,24 +26,38 @@ def unpacked(frame: DataFrame, **results: Column) -> DataFrame:
     return frame.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def content_hash(docs: DataFrame) -> Column:
+    """A hash of all of a row's columns."""
+    cells = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns]
+    return F.xxhash64(*(part for cell in cells for part in (cell.isNull(), cell.cast("string"))))
+
+
 def row_key(docs: DataFrame) -> Column:
     """The key, which only rows that are equal in every column share."""
-    cells = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns]
-    content = F.xxhash64(*(part for cell in cells for part in (cell.isNull(), cell.cast("string"))))
-    return F.struct(F.col("doc_id").alias("doc_id"), content.alias("content"))
+    return F.struct(F.col("doc_id").alias("doc_id"), content_hash(docs).alias("content"))
 
 
 def as_nodes(docs: DataFrame, **columns: Column) -> DataFrame:
-    """``columns`` of each row under a unique ``node``: its key, and a number that tells repeats apart."""
+    """``columns`` of each row under a unique ``node``: its key, and a number that tells repeats apart.
+
+    Repeats are counted before the shuffle and then numbered in runs, so no task meets all those of one row.
+    """
     keyed = packed(docs, key=row_key(docs), **columns)
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return keyed.select(F.struct("key", repeat.alias("repeat")).alias("node"), *columns)
+    counted = keyed.groupBy("key").agg(F.count("*").alias("_rows"), *(F.min(name).alias(name) for name in columns))
+    runs = counted.withColumn("_first", F.explode(F.sequence(F.lit(1), "_rows", F.lit(_REPEATS_PER_RUN))))
+    # A stated count keeps adaptive execution from merging the runs, each of which may stand for many rows.
+    runs = runs.repartition(shuffle_partitions(docs), "key", "_first")
+    repeat = F.explode(F.sequence("_first", F.least("_rows", F.col("_first") + _REPEATS_PER_RUN - 1)))
+    return runs.withColumn("repeat", repeat).select(F.struct("key", "repeat").alias("node"), *columns)
 
 
 def with_row(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Give each ``node`` its ``row`` back."""
+    """Give each ``node`` its ``row`` back. Salting moves the texts twice, so it is kept for much repeated rows."""
     rows = packed(docs, key=row_key(docs)).dropDuplicates(["key"])
-    return nodes.withColumn("key", F.col("node.key")).join(rows, "key")
+    keyed = nodes.withColumn("key", F.col("node.key"))
+    if nodes.where(F.col("node.repeat") > _REPEATS_PER_RUN).count():
+        return salted_join(keyed, rows, "key", F.col("node"))
+    return keyed.join(rows, "key")
 
 
 def with_edits(rows: DataFrame, edits: DataFrame) -> DataFrame:
