@@ -5,7 +5,14 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import frame, prose, rows_of, with_clashes
-from touchline.llm.language import LanguageTraining, identify_language, keep_identified, train_language_model
+from touchline.llm.language import (
+    LanguageModel,
+    LanguageTraining,
+    identify_language,
+    keep_identified,
+    train_language_model,
+)
+from touchline.llm.model_files import load_model, save_model
 
 LABELLED = "doc_id long, text string, lang string"
 # Made-up languages, of which the first two share most syllables.
@@ -46,6 +53,13 @@ def test_the_l1_penalty_removes_weights_and_partitions_change_nothing(spark):
     assert np.array_equal(train_language_model(docs.repartition(3), strict).weights, weights)
 
 
+def test_a_saved_model_judges_alike(spark, model, tmp_path):
+    save_model(spark, model, f"{tmp_path}/model")
+    loaded, docs = load_model(spark, LanguageModel, f"{tmp_path}/model"), frame(spark, samples(5, 50, 5), LABELLED)
+    assert (loaded.languages, loaded.temperature) == (model.languages, model.temperature)
+    assert identify_language(docs, loaded).collect() == identify_language(docs, model).collect()
+
+
 def test_odd_rows(spark, model):
     rng = random.Random(4)
     mostly_at_the_end = f"{prose(rng, 20_000, SYLLABLES['cc'][:2])} {prose(rng, 200_000, SYLLABLES['bb'])}"

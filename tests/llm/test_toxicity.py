@@ -6,11 +6,14 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
 from tests.llm.corpora import cut, frame, prose, rows_of, with_clashes, words
 from touchline.llm import crf
+from touchline.llm.language import LanguageModel
+from touchline.llm.model_files import load_model, save_model
 from touchline.llm.spans import SPANS
-from touchline.llm.toxicity import labelled_sample, mark_cues, score_toxicity, train_toxicity_model
+from touchline.llm.toxicity import ToxicityModel, labelled_sample, mark_cues, score_toxicity, train_toxicity_model
 
 # Made-up insults.
 INSULTS = ["grubnik", "snörvel", "twazzle", "blorch"]
@@ -79,6 +82,17 @@ def test_the_sample_is_bounded_and_skips_odd_labels(spark):
     assert labelled_sample(docs, labels, max_examples=1).count() <= 1
 
 
+def test_a_saved_model_judges_alike_and_is_neither_replaced_nor_mistaken(spark, model, tmp_path):
+    folder, docs = f"{tmp_path}/model", frame(spark, [row[:2] for row in samples(4, 50)])
+    save_model(spark, model, folder)
+    with pytest.raises(AnalysisException, match="already exists"):
+        save_model(spark, model, folder)
+    with pytest.raises(ValueError, match="holds no LanguageModel"):
+        load_model(spark, LanguageModel, folder)
+    loaded = load_model(spark, ToxicityModel, folder)
+    assert score_toxicity(docs, loaded).collect() == score_toxicity(docs, model).collect()
+
+
 def test_odd_rows(spark, model):
     long = prose(random.Random(3), 200_000)
     docs = [(1, None), (2, ""), (3, "?!"), (None, "Snörvel!"), *[(4, "bade")] * 2]
