@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.events import is_type
 from touchline.operators.joins import lookup
+from touchline.session import cores
 from touchline.sources.files import materialize
 
 _STEPS_PER_TABLE = 10
@@ -46,29 +47,34 @@ def pass_network_rank(events: DataFrame, iterations: int = 20, damping: float =
 
     The score of players who never pass is dealt out to everyone. One more node, the *hub* with a null
     id, holds their total, so that an iteration is one join and one sum, with no total taken in between.
+    The hub links to every player, so its links are salted and its score is copied to each salt.
     """
     edges = materialize(pass_network(events).drop("matches", "return_passes"), "edges")
     players = materialize(_pass_totals(edges), "players")
     count, dead_ends = players.agg(F.count("*"), F.count_if(F.col("passes_made") == 0)).first()
     each = 1 / max(count, 1)
-    links = materialize(_links_with_hub(edges, players, each), "links")
+    salts = F.when(F.col("passer_id").isNull(), cores(events.sparkSession)).otherwise(1)
+    links = materialize(_links_with_hub(edges, players, each, salts), "links")
 
     even_share = F.when(F.col("player_id").isNull(), dead_ends * each).otherwise(each)
     next_score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("passer_share"))
     scores = links.where(F.col("passer_id").isNull()).select("player_id").distinct().withColumn("score", even_share)
+    each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     for step in range(iterations):
         if step and step % _STEPS_PER_TABLE == 0:
             scores = materialize(scores, "scores")
-        flows = lookup(links, scores.withColumnRenamed("player_id", "passer_id"), ["passer_id"], "inner")
+        passers = scores.withColumnRenamed("player_id", "passer_id")
+        flows = lookup(links, passers.withColumn("salt", each_salt), ["passer_id", "salt"], "inner")
         scores = flows.groupBy("player_id").agg(next_score.alias("score"))
     return scores.join(players, "player_id")
 
 
-def _links_with_hub(edges: DataFrame, players: DataFrame, each: float) -> DataFrame:
+def _links_with_hub(edges: DataFrame, players: DataFrame, each: float, salts: Column) -> DataFrame:
     """The edges, a link from the hub to every player, and a copy to the hub of each link into a dead end."""
     hub = F.lit(None).cast("string")
     passes = edges.select("passer_id", F.col("receiver_id").alias("player_id"), "passer_share")
     links = passes.union(players.select(hub, "player_id", F.lit(each)))
+    links = links.withColumn("salt", F.pmod(F.xxhash64("player_id"), salts).cast("int"))
     into_dead_ends = lookup(links, players.where(F.col("passes_made") == 0), ["player_id"], "semi")
     return links.union(into_dead_ends.withColumn("player_id", hub))
 
