@@ -1,8 +1,13 @@
 import random
+from itertools import combinations
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpora import frame, rows_of, with_clashes
+from tests.llm.corpora import frame, prose, rows_of, with_clashes
+from touchline.llm import queries, queries_sql
 from touchline.llm.line_dedup import remove_repeated_lines
 
 
@@ -10,9 +15,9 @@ def brute_force(texts: list[str], min_lines: int) -> list[list[int]]:
     first_seen, removed = {}, []
     for doc, text in enumerate(texts):
         filled = [(number, line.strip()) for number, line in enumerate(text.split("\n")) if line.strip()]
-        gone = set()
-        for start in range(len(filled) - min_lines + 1):
-            numbers, run = zip(*filled[start : start + min_lines])
+        gone, width = set(), min(min_lines, len(filled)) or 1
+        for start in range(len(filled) - width + 1):
+            numbers, run = zip(*filled[start : start + width])
             first_doc, first_start = first_seen.setdefault(run, (doc, start))
             if first_doc < doc or first_start + min_lines <= start:
                 gone.update(numbers)
@@ -50,3 +55,49 @@ def test_odd_rows(spark):
     rows = rows_of(remove_repeated_lines(with_clashes(frame(spark, docs))))
     expected = [*docs[:5], (4, "own\n"), (4, "own\n"), *docs[7:9], (6, "new"), (7, "same\nsame\nsame")]
     assert sorted(repr((row["doc_id"], row["text"])) for row in rows) == sorted(map(repr, expected))
+
+
+def test_short_copies_and_boilerplate_go_in_the_query_and_its_sql(spark, tmp_path):
+    # All texts are made up for the test.
+    paragraph, unspaced = prose(random.Random(0), 2_000), "字" * 40
+    cases = [
+        (paragraph, paragraph),
+        (paragraph, ""),
+        (f"before\n{paragraph}\nafter", "before\nafter"),
+        (f"other\n{paragraph}\nafter\nend", "other\nend"),
+        ("one two\nthree", "one two\nthree"),
+        ("head\none two\n\nthree\ntail", "head\n\ntail"),
+        ("Yes.", "Yes."),
+        ("Yes.", ""),
+        ("Really?\nYes.", "Really?\nYes."),
+        ("said once more\nsaid once more", "said once more"),
+        (f"x\n{unspaced}", f"x\n{unspaced}"),
+        (f"y\n{unspaced}", "y"),
+        ("Menu\npage\nAll rights reserved", "Menu\npage\nAll rights reserved"),
+        *((f"Menu\npage {no}\nAll rights reserved", f"page {no}") for no in range(queries.BOILERPLATE_FROM - 1)),
+    ]
+    documents = pa.table({"doc_id": range(len(cases)), "text": [text for text, _ in cases]})
+    pq.write_table(documents, tmp_path / "documents.parquet")
+    rows = sorted(map(tuple, queries.deduplicated_lines(spark, str(tmp_path)).collect()))
+    assert [text for _, text, _ in rows] == [kept for _, kept in cases]
+    with duckdb.connect() as connection:
+        connection.register("documents", documents)
+        assert sorted(connection.sql(queries_sql.DEDUPLICATED_LINES).fetchall()) == rows
+
+
+@pytest.mark.parametrize(("min_lines", "gram_lines", "min_words"), [(3, 1, 3), (4, 2, 7)])
+def test_a_run_of_any_length_goes_by_its_lines_or_its_words(spark, stays_in_the_jvm, min_lines, gram_lines, min_words):
+    rng = random.Random(min_words)
+    lines = [" ".join(letter * count) for letter, count in zip("abcdefghijkl", (1, 1, 1, 1, 1, 1, 2, 2, 2, 3, 4, 7))]
+    docs = [tuple(rng.choices(lines, k=rng.randint(1, 9))) for _ in range(150)]
+    first_ends, expected = {}, []
+    for no, doc in enumerate(docs):
+        gone = set(range(len(doc))) if doc in docs[:no] else set()
+        for start, end in combinations(range(len(doc) + 1), 2):
+            run = doc[start:end]
+            is_later = first_ends.setdefault(run, (no, end)) <= (no, start)
+            if is_later and (len(run) >= min_lines or len(" ".join(run).split()) >= min_words):
+                gone.update(range(start, end))
+        expected.append(sorted(gone))
+    cleaned = remove_repeated_lines(frame(spark, enumerate(map("\n".join, docs))), min_lines, gram_lines, min_words)
+    assert [row.removed_lines for row in cleaned.orderBy("doc_id").collect()] == expected

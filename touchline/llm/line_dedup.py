@@ -1,30 +1,57 @@
-"""Deleting repeated runs of lines, found by winnowing (Schleimer, Wilkerson and Aiken, 2003).
+"""Deleting repeated lines and runs of lines, found by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-A *gram* is a few consecutive lines. Of the grams inside each run of ``min_lines`` lines, the one with the least
-hash is a *fingerprint*. Equal runs choose the same gram, so every repeated run holds a fingerprint that occurs
-twice. Only fingerprints are joined across the corpus, and only those that match are extended to runs.
+A *gram* is one line or a few consecutive ones. Of the grams inside each run of ``min_lines`` lines, or inside a
+document that is shorter, the one with the least hash is a *fingerprint*. So is every long line. Equal runs choose
+the same ones, so every repeated run holds a fingerprint that occurs twice. Only fingerprints are joined across the
+corpus, and only those that match are extended to runs.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.frames import let, store, store_outcome, with_first
+from touchline.llm.frames import let, store, store_outcome, whole_quotient, with_first
 from touchline.llm.rows import packed, row_key, unpacked, with_edits
 
+# Some scripts set no spaces, so a line counts as at least one word for every so many characters.
+_CHARACTERS_PER_WORD = 10
+
+
+def remove_repeated_lines(
+    docs: DataFrame,
+    min_lines: int = 3,
+    gram_lines: int = 1,
+    min_words: int | None = None,
+    boilerplate_from: int | None = None,
+) -> DataFrame:
+    """Delete every run of ``min_lines`` lines or ``min_words`` words that has occurred before, in any document.
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
-    """Delete every run of at least ``min_lines`` lines that has occurred before, in any document or its own.
+    A run is one or more whole lines. ``min_words`` defaults to ``min_lines``, so that it does not matter over how
+    many lines the words are spread. A copy of a whole document goes however short it is, and so do all but the
+    first of a line that occurs ``boilerplate_from`` times or more.
 
     Returns each row with its ``text`` cleaned and with ``removed_lines``, the numbers from 0 of the lines that
     went. Documents count in the order of ``doc_id``, nulls first and ties by content. Lines end at line feeds
     and are compared without surrounding spaces, tabs and carriage returns. Blank lines are skipped and stay.
-    Null, empty and short texts are unchanged. Rows that are equal in every column are one document, and each
+    Null and empty texts are unchanged. Rows that are equal in every column are one document, and each
     of them gets its result. Long texts are compared whole, other columns pass through, and no rows give no rows.
     """
+    min_words = min_lines if min_words is None else min_words
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must be from 1 to min_lines")
+    if min_words < 1:
+        raise ValueError("min_words must be at least 1")
     rows = packed(docs, key=row_key(docs))
-    repeats = store_outcome(docs.sparkSession, "repeated-lines", lambda: _repeats(rows, min_lines, gram_lines))
+
+    def removals() -> DataFrame:
+        hashed = store(rows.select("key", _hashed_lines(F.col("row.text"), min_words).alias("lines")), "lines")
+        gone = _repeats(hashed, min_lines, gram_lines, min_words)
+        if boilerplate_from is not None:
+            gone = gone.union(_short_boilerplate(hashed, min_words, boilerplate_from))
+        return gone.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("removed"))
+
+    repeats = store_outcome(docs.sparkSession, "repeated-lines", removals)
 
     def remainder(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
@@ -38,11 +65,16 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int =
     )
 
 
-def fingerprints(hashes: Column, min_lines: int, gram_lines: int) -> Column:
-    """Winnow at least ``min_lines`` line ``hashes`` to ``(anchor, fingerprint)``, with anchors from 1."""
+def fingerprints(hashes: Column, words: Column, min_lines: int, gram_lines: int, min_words: int) -> Column:
+    """Winnow the ``hashes`` of one or more lines of ``words`` to ``(anchor, fingerprint)``, with anchors from 1."""
+    # A run that reaches min_words in fewer than min_lines lines has a line of this many words.
+    long_from = math.ceil(min_words / max(min_lines - 1, 1))
+
+    def is_long(anchor: Column) -> Column:
+        return F.element_at(words, anchor) >= long_from
 
     def gram(anchor: Column) -> Column:
-        return F.xxhash64(F.slice(hashes, anchor, gram_lines))
+        return F.xxhash64(F.slice(hashes, anchor, F.when(is_long(anchor), 1).otherwise(gram_lines)))
 
     def minima(grams: Column) -> Column:
         window = min_lines - gram_lines + 1
@@ -50,54 +82,78 @@ def fingerprints(hashes: Column, min_lines: int, gram_lines: int) -> Column:
 
     # Negated positions make the rightmost of equal hashes the minimum.
     grams = F.transform(_starts(hashes, gram_lines), lambda at: F.struct(gram(at).alias("hash"), (-at).alias("at")))
-    anchors = F.array_distinct(let(grams, minima))
+    anchors = F.array_union(let(grams, minima), F.filter(_starts(hashes, 1), is_long))
     return F.transform(anchors, lambda anchor: F.struct(anchor.alias("anchor"), gram(anchor).alias("fingerprint")))
 
 
-def _repeats(rows: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
-    """``key`` and ``removed`` for the documents that lose lines."""
-    hashed = store(rows.select("key", _hashed_lines(F.col("row.text")).alias("lines")), "lines")
-    lined = hashed.where(F.size("lines") >= min_lines).select("key", "lines.number", "lines.hash")
+def _repeats(hashed: DataFrame, min_lines: int, gram_lines: int, min_words: int) -> DataFrame:
+    """``key`` and ``number`` of the lines in runs that have occurred before."""
+    lined = hashed.where(F.size("lines") > 0).select("key", "lines.number", "lines.hash", "lines.words")
 
-    prints = lined.select("key", F.inline(fingerprints(F.col("hash"), min_lines, gram_lines)))
+    prints = fingerprints(F.col("hash"), F.col("words"), min_lines, gram_lines, min_words)
+    prints = lined.select("key", F.inline(prints))
     prints = store(prints.select("fingerprint", F.struct("key", "anchor").alias("place")), "fingerprints")
     matches = with_first(prints, "fingerprint", "place", min_rows=2).select("place.*")
     anchored = lined.join(matches.groupBy("key").agg(F.collect_set("anchor").alias("anchors")), "key")
 
-    runs = anchored.select("key", F.inline(_extensions(min_lines, gram_lines)))
+    runs = anchored.select("key", F.inline(_extensions(min_lines, min_words)))
     runs = store(runs.select("run", "numbers", F.struct("key", "start").alias("place")), "runs")
-    first_ends = F.struct(F.col("first.key"), (F.col("first.start") + min_lines).alias("start"))
+    first_ends = F.struct(F.col("first.key"), (F.col("first.start") + F.size("numbers")).alias("start"))
     later = with_first(runs, "run", "place", min_rows=2).where(F.col("place") >= first_ends)
-    lines = later.select("place.key", F.explode("numbers").alias("number"))
-    return lines.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("removed"))
+    return later.select("place.key", F.explode("numbers").alias("number"))
 
 
-def _extensions(min_lines: int, gram_lines: int) -> Column:
-    """Every way to extend a matched gram backwards and forwards to ``min_lines`` lines.
+def _short_boilerplate(hashed: DataFrame, min_words: int, boilerplate_from: int) -> DataFrame:
+    """``key`` and ``number`` of the later copies of frequent lines that are too short to go as runs."""
+    short = hashed.select("key", F.inline("lines")).where(F.col("words") < min_words)
+    places = short.select("hash", F.struct("key", "number").alias("place")).distinct()
+    frequent = with_first(places, "hash", "place", min_rows=boilerplate_from)
+    return frequent.where(F.col("place") > F.col("first")).select("place.*")
+
+
+def _extensions(min_lines: int, min_words: int) -> Column:
+    """Every way to extend a matched fingerprint backwards and forwards to a run that is large enough to go.
 
     Extensions are compared by their hash, which tries an occurrence against all the others at once where
-    extending pair by pair would be quadratic. A longer repeat is the union of such runs, since each of its
-    runs has a matched gram of its own.
+    extending pair by pair would be quadratic. A run that is still large enough without its first line and
+    without its last is the union of those two, each with a matched fingerprint of its own, so it is left out.
     """
     hashes, numbers = F.col("hash"), F.col("number")
 
     def starts_around(anchor: Column) -> Column:
-        furthest_back = F.greatest(anchor - (min_lines - gram_lines), F.lit(1))
-        return F.sequence(furthest_back, F.least(anchor, F.size(hashes) - min_lines + 1))
+        return F.sequence(F.greatest(anchor - (min_lines - 1), F.lit(1)), anchor)
+
+    def is_enough(start: Column, width: Column) -> Column:
+        words = F.aggregate(F.slice("words", start, width), F.lit(0), lambda total, more: total + more)
+        return (width >= F.least(F.lit(min_lines), F.size(hashes))) | (words >= min_words)
+
+    def runs_from(start: Column) -> Column:
+        def is_needed(width: Column) -> Column:
+            return is_enough(start, width) & ~(is_enough(start, width - 1) & is_enough(start + 1, width - 1))
+
+        def run_of(width: Column) -> Column:
+            run = F.xxhash64(F.slice(hashes, start, width))
+            return F.struct(start.alias("start"), run.alias("run"), F.slice(numbers, start, width).alias("numbers"))
+
+        widths = F.sequence(F.lit(1), F.least(F.lit(min_lines), F.size(hashes) - start + 1))
+        return F.transform(F.filter(widths, is_needed), run_of)
 
-    def run_from(start: Column) -> Column:
-        run = F.xxhash64(F.slice(hashes, start, min_lines))
-        return F.struct(start.alias("start"), run.alias("run"), F.slice(numbers, start, min_lines).alias("numbers"))
+    return F.flatten(F.transform(F.array_distinct(F.flatten(F.transform("anchors", starts_around))), runs_from))
 
-    return F.transform(F.array_distinct(F.flatten(F.transform("anchors", starts_around))), run_from)
 
+def _hashed_lines(text: Column, min_words: int) -> Column:
+    """The ``number``, ``hash`` and ``words`` of each line that is not blank. Words are counted up to ``min_words``."""
 
-def _hashed_lines(text: Column) -> Column:
     def describe(line: Column, number: Column) -> Column:
-        return F.struct(number.alias("number"), F.xxhash64(F.btrim(line, F.lit(" \t\r"))).alias("hash"))
+        spaced = F.size(F.split(line, "[ \t\r]+", min_words))
+        unspaced = F.least(whole_quotient(F.length(line), _CHARACTERS_PER_WORD), F.lit(min_words)).cast("int")
+        words = F.greatest(spaced, unspaced)
+        return F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), words.alias("words"))
 
-    return F.filter(F.transform(F.split(text, "\n"), describe), lambda line: line["hash"] != F.xxhash64(F.lit("")))
+    lines = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
+    return F.filter(F.transform(lines, describe), lambda line: line["hash"] != F.xxhash64(F.lit("")))
 
 
 def _starts(hashes: Column, width: int) -> Column:
-    return F.sequence(F.lit(1), F.size(hashes) - width + 1)
+    """Where the windows of ``width`` lines begin. A shorter document is one window."""
+    return F.sequence(F.lit(1), F.greatest(F.size(hashes) - width + 1, F.lit(1)))

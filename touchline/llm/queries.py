@@ -23,6 +23,7 @@ from touchline.sources.tables import spread
 SHARDS = 16
 RECIPE = Recipe(weights=(5, 2, 1), total_share=1.0, max_passes=3, shards=SHARDS)
 TOXIC_FROM = 0.3
+BOILERPLATE_FROM = 10
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -52,8 +53,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that have occurred before."""
-    cleaned = remove_repeated_lines(_texts(spark, data_dir))
+    """Every document without what has occurred before: lines of three words together, whole texts and boilerplate."""
+    cleaned = remove_repeated_lines(_texts(spark, data_dir), boilerplate_from=BOILERPLATE_FROM)
     return cleaned.select("doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed_lines"))
 
 

@@ -18,19 +18,24 @@ DEDUPLICATED_LINES = r"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
-), runs AS (
-    SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY number) AS start,
-           list(content) OVER three AS run, list(number) OVER three AS numbers
+), filled AS (
+    SELECT doc_id, number, content, row_number() OVER (PARTITION BY doc_id ORDER BY number) AS place,
+           count(*) OVER (PARTITION BY doc_id) AS doc_lines, count(*) OVER (PARTITION BY content) AS copies,
+           greatest(len(regexp_extract_all(content, '[^ \t\r]+')), length(content) // 10) AS words
     FROM (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS content FROM lines)
     WHERE content <> ''
-    WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), runs AS (
+    SELECT doc_id, place - step AS start, width, list(content ORDER BY place) AS run, list(number) AS numbers
+    FROM filled, range(1, 4) widths(width), range(3) steps(step) WHERE step < width
+    GROUP BY doc_id, doc_lines, start, width
+    HAVING count(*) = width AND (width IN (3, doc_lines) OR sum(words) >= 3 OR width = 1 AND min(copies) >= 10)
 ), compared AS (
     SELECT *, first(doc_id) OVER equal AS first_doc, first(start) OVER equal AS first_start
-    FROM runs WHERE len(run) = 3
+    FROM runs
     WINDOW equal AS (PARTITION BY run ORDER BY doc_id, start)
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(numbers) AS number, true AS gone
-    FROM compared WHERE doc_id > first_doc OR start >= first_start + 3
+    FROM compared WHERE doc_id > first_doc OR start >= first_start + width
 ), cleaned AS (
     SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (gone IS NULL), '') AS kept,
            count(gone) AS lost
