@@ -92,17 +92,41 @@ def test_many_wanted_keys_are_picked_out_before_versions_are_compared(spark, tmp
     assert plan.count("INSET") == plan.count("Relation")
 
 
-def test_the_fiftieth_addition_reads_a_few_index_folders_and_no_earlier_records(spark, tmp_path):
+def test_the_fiftieth_addition_reads_one_table_of_key_ends_and_no_earlier_records(spark, tmp_path):
     topic = FileTopic(spark, str(tmp_path))
-    for number in range(49):
-        index = topic._index_before(f"addition-{number}")
+    for number in range(47):
         (tmp_path / f"addition-{number}").mkdir()
         positions = pa.table({"record_key": ["M", f"key {number}"], "key_position": [number, 0]})
         pq.write_table(positions, tmp_path / f"addition-{number}" / "records.parquet")
+    for number in (47, 48):
+        topic.publish(records_frame(spark, [record(0, "old")]), LOG_ORDER, f"addition-{number}")
+    newest = max((tmp_path / "_key_ends").iterdir())
+    others = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet") if path.parent != newest}
+    for path in others:
+        # Made-up bytes, so that reading any other file fails the test.
+        path.write_bytes(b"unreadable")
     topic.publish(records_frame(spark, [record(1, "new"), record(2, "new", "key 0")]), LOG_ORDER, "fiftieth")
+    for path, content in others.items():
+        path.write_bytes(content)
     assert values(topic.read().where("record_value = 'new'"), "log_offset", "key_position") == [(1, 49), (2, 1)]
-    folders = {Path(file).parent for file in index.read().inputFiles()}
-    assert len(folders) <= 7 and {folder.parents[1].name for folder in folders} == {"_positions"}
+    assert [path.name for path in tmp_path.glob("_*")] == ["_key_ends"]
+
+
+def test_the_key_ends_of_an_addition_that_never_appeared_do_not_count(spark, tmp_path, monkeypatch):
+    topic, rename = FileTopic(spark, str(tmp_path)), files.rename
+
+    def die_before_the_records_appear(session, source, target):
+        if target == f"{tmp_path}/retried":
+            raise RuntimeError("power cut")
+        rename(session, source, target)
+
+    topic.publish(records_frame(spark, [record(1, "a")]), LOG_ORDER, "first")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(files, "rename", die_before_the_records_appear)
+        topic.publish(records_frame(spark, [record(3, "c")]), LOG_ORDER, "retried")
+    for name, offsets in (("other", [2]), ("retried", [3]), ("empty", []), ("last", [4])):
+        topic.publish(records_frame(spark, [record(offset, "c") for offset in offsets]), LOG_ORDER, name)
+    assert values(topic.read(), "log_offset", "key_position") == [(1, 0), (2, 1), (3, 2), (4, 3)]
 
 
 def test_later_additions_continue_each_key_and_leave_earlier_files_alone(spark, tmp_path):

@@ -19,10 +19,10 @@ from touchline.operators.ordered import KeyOrder, numbering
 from touchline.schemas import RECORDS
 from touchline.session import cores
 from touchline.sources import files
-from touchline.sources.keyed_table import KeyedTable
 
 _STORED_RECORDS = f"{RECORDS}, key_position bigint"
 _POSITIONS = "record_key string, key_position bigint"
+_KEY_ENDS = "_key_ends"
 _RECORDS_PER_FILE = 500_000
 
 # Kafka stamps a record anew when it is sent, so its own time travels in this header, in microseconds.
@@ -47,7 +47,8 @@ class FileTopic:
     """A topic in a folder, with one sub-folder of Parquet files for each addition.
 
     An addition appears atomically, is made only once for each name, and is never changed afterwards.
-    A topic must have one producer at a time.
+    A topic must have one producer at a time. With each addition, a table of every key's last position
+    is written under ``_key_ends``. Those of earlier additions are no longer read, and may be deleted.
     """
 
     spark: SparkSession
@@ -70,30 +71,29 @@ class FileTopic:
         """
         if files.exists(self.spark, f"{self.folder}/{name}"):
             return
-        key_ends = self._index_before(name).read(keys_of=records)
+        tables = files.children(self.spark, f"{self.folder}/{_KEY_ENDS}")
+        key_ends = self._key_ends(tables)
         numbered = KeyOrder.measure(records, ["record_key"], order).scan(records, number=numbering())
         position = F.coalesce("key_position", F.lit(-1)) + F.col("number")
         placed = lookup(numbered.drop("key_position"), key_ends, ["record_key"]).withColumn("key_position", position)
         defaults = {"log_offset": F.col("key_position"), "partition_no": F.lit(0)}
         placed = placed.withColumns({name: value for name, value in defaults.items() if name not in records.columns})
-        append_in_order(placed.orderBy(*order).select(StructType.fromDDL(_STORED_RECORDS).names), self.folder, name)
+        number = int(tables[-1].partition("-")[0]) + 1 if tables else 0
 
-    def _index_before(self, name: str) -> KeyedTable:
-        """A hidden table of each key's last position, brought up to date for the addition ``name``.
+        def write(staging: str) -> None:
+            _write_in_order(placed.orderBy(*order).select(StructType.fromDDL(_STORED_RECORDS).names), staging)
+            added = self.spark.read.schema(_POSITIONS).parquet(f"{staging}/part-*")
+            ends = _last_positions(key_ends.union(added))
+            files.write_once(self.spark, f"{self.folder}/{_KEY_ENDS}/{number:012d}-{name}", ends.write.parquet)
 
-        An addition signs a journal under the table's next version before it appears, and the addition
-        after it enters it as that version. So each is read once, and a crash at any point loses nothing.
-        """
-        spark, journal = self.spark, f"{self.folder}/_journal"
-        index = KeyedTable(spark, f"{self.folder}/_positions", ("record_key",), _POSITIONS)
-        version = (index.version() or 0) + 1
-        signed = files.children(spark, f"{journal}/{version}" if files.exists(spark, journal) else self.folder)
-        if added := [path for each in signed if files.exists(spark, path := f"{self.folder}/{each}")]:
-            positions = spark.read.schema(_POSITIONS).parquet(*added)
-            index.replace(positions.groupBy("record_key").agg(F.max("key_position").alias("key_position")), version)
-            version += 1
-        files.make_folder(spark, f"{journal}/{version}/{name}")
-        return index
+        files.write_once(self.spark, f"{self.folder}/{name}", write)
+
+    def _key_ends(self, tables: list[str]) -> DataFrame:
+        """Each key's last position, from the newest of ``tables`` whose addition appeared, or else from the records."""
+        for table in reversed(tables):
+            if files.exists(self.spark, f"{self.folder}/{table.partition('-')[2]}"):
+                return self.spark.read.schema(_POSITIONS).parquet(f"{self.folder}/{_KEY_ENDS}/{table}")
+        return _last_positions(self.read())
 
 
 @dataclass(frozen=True)
@@ -163,17 +163,19 @@ def to_kafka(records: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def append_in_order(ordered: DataFrame, folder: str, name: str) -> None:
-    """Add sorted rows to a log folder, once for each ``name``, so that a file stream meets them in that order.
+    """Add sorted rows to a log folder, once for each ``name``, so that a file stream meets them in that order."""
+    files.write_once(ordered.sparkSession, f"{folder}/{name}", lambda staging: _write_in_order(ordered, staging))
 
-    A stream takes files by their time of modification, so those times are set before the files appear.
-    """
+
+def _write_in_order(ordered: DataFrame, staging: str) -> None:
+    """A stream takes files by their time of modification, so those times are set before the files appear."""
     spark = ordered.sparkSession
+    ordered.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).parquet(staging)
+    files.touch_in_order(spark, staging, sorted(files.children(spark, staging), key=place_in_write))
 
-    def write(staging: str) -> None:
-        ordered.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).parquet(staging)
-        files.touch_in_order(spark, staging, sorted(files.children(spark, staging), key=place_in_write))
 
-    files.write_once(spark, f"{folder}/{name}", write)
+def _last_positions(records: DataFrame) -> DataFrame:
+    return records.groupBy("record_key").agg(F.max("key_position").alias("key_position"))
 
 
 def place_in_write(file: str) -> tuple[int, int]:
