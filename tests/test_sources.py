@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import START, events_frame, goal, record, records_frame, values
 from touchline.jobs.backfill import read_feed_table, rebuild_feeds
 from touchline.session import BATCH_BYTES, SLICE_ROWS
-from touchline.sources import files, keyed_table
+from touchline.sources import files
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.tables import LOG_ORDER
 from touchline.sources.topics import FileTopic, KafkaTopic, from_kafka, open_topic, place_in_write, to_kafka
@@ -61,9 +61,7 @@ def test_children_are_listed_by_their_exact_names(spark, tmp_path):
     assert files.children(spark, f"{tmp_path}/x, y/") == sorted(names)
 
 
-def test_a_keyed_table_has_every_version_right_through_merges(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "_PARTS_PER_MERGE", 2)
-    monkeypatch.setattr(keyed_table, "_VERSIONS_PER_SHELF", 5)
+def test_a_keyed_table_has_every_version_right(spark, tmp_path):
     schema = "key string, value int"
     table, state, states = KeyedTable(spark, str(tmp_path), ("key",), schema), {}, {}
     for step in range(7):
@@ -78,7 +76,16 @@ def test_a_keyed_table_has_every_version_right_through_merges(spark, tmp_path, m
     wanted = spark.createDataFrame([(None,), ("b",)], "key string")
     assert values(table.read(keys_of=wanted), "value") == [(5,), (6,), (7,)]
     assert table.read(keys_of=wanted.limit(0)).isEmpty()
-    assert len(list(tmp_path.glob("*/part=*"))) - len(table.superseded()) == 3
+    assert table.superseded() == [f"{tmp_path}/batch={version}" for version in (0, 3, 6)]
+
+
+def test_a_keyed_table_is_plain_parquet_in_which_a_batch_holds_only_its_own_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ("id",), "id bigint")
+    assert table.superseded() == []
+    for key in range(11):
+        table.replace(spark.range(key, key + 1))
+    assert values(spark.read.parquet(str(tmp_path)), "batch", "id") == [(key, key) for key in range(11)]
+    assert table.version() == 10 and table.superseded() == []
 
 
 def test_many_wanted_keys_are_picked_out_before_versions_are_compared(spark, tmp_path):

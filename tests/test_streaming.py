@@ -194,6 +194,14 @@ def test_the_score_goes_on_after_a_crash_and_each_line_is_written_once(spark, ru
     assert values(read_lines(spark, run.folder(SCORE)), "message") == values(feed, "message")
 
 
+def test_the_score_is_kept_in_the_state_store(spark, run, deliver):
+    records = [as_record(row) for row in numbered([goal(), goal(match_id=None), goal(AWAY), goal()])]
+    for part in (records[:2], records[2:]):
+        finish(consume(deliver(records_frame(spark, part)), run, SCORE))
+    state = spark.read.format("statestore").load(f"{run.checkpoint}/{SCORE}").collect()
+    assert sorted((*row.key, *row.value) for row in state) == [("Game_Unknown", 1, 0), ("M", 2, 1)]
+
+
 @pytest.mark.parametrize("name", ["stream_fanout", "stream_dedupe_events", "stream_shots_after_insights"])
 def test_state_is_not_applied_twice_when_a_cached_batch_is_lost(spark, configure, monkeypatch, hostile_dir, name):
     monkeypatch.setattr(type(spark.range(0)), "persist", lambda batch: batch)

@@ -1,9 +1,6 @@
 """A Parquet table in which all rows of a key can be replaced, without rewriting the other keys."""
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,34 +8,16 @@ from pyspark.sql import functions as F
 from touchline.operators.joins import lookup
 from touchline.sources import files
 
-_PARTS_PER_MERGE = 8
-
-# Parts are kept on shelves, so that finding the live ones does not list the table's whole history.
-_VERSIONS_PER_SHELF = 512
-
 # Rows lie in the order of a hash of their key, so Parquet can skip the buckets that hold no wanted key.
 _BUCKETS = 2**14
 
 
-class _Part(NamedTuple):
-    """A folder with the changes of the versions ``first`` to ``last``, which are ``commits`` in number."""
-
-    last: int
-    first: int
-    commits: int
-
-    @property
-    def name(self) -> str:
-        return f"shelf={self.last // _VERSIONS_PER_SHELF:09d}/part={self.last:012d}_{self.first}_{self.commits}"
-
-
 @dataclass(frozen=True)
 class KeyedTable:
-    """Each version is a folder with the rows of the keys that it changed; a key's newest folder counts.
+    """Plain Parquet, partitioned by ``batch``. A batch has the rows of the keys that it changed; the newest counts.
 
-    A version appears atomically and is written only once, so a repeated micro-batch or load changes
-    nothing, and it can read the table as it was before its first attempt. Runs of equally large
-    folders are merged as they pile up, which keeps their number logarithmic.
+    A batch appears atomically and is written only once, so a repeated micro-batch or load changes
+    nothing, and it can read the table as it was before its first attempt.
     """
 
     spark: SparkSession
@@ -47,73 +26,53 @@ class KeyedTable:
     schema: str
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those as of the last version ``before``; only the keys in ``keys_of``, if given."""
-        parts = self._live_parts(before)
-        return self._merged(parts, None if keys_of is None else keys_of.select(*self.key).distinct())
+        """The current rows, or those as of the last batch ``before``; only the keys in ``keys_of``, if given."""
+        batches = [batch for batch in self._batches() if before is None or batch < before]
+        return self._newest(batches, None if keys_of is None else keys_of.select(*self.key).distinct()).drop("batch")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the only rows of their keys, as ``version`` or else as the next one."""
-        parts = self._live_parts()
-        newest = parts[-1].last if parts else -1
+        """Make ``rows`` the only rows of their keys, as the batch ``version`` or else as the next one."""
+        newest = max(self._batches(), default=-1)
         version = newest + 1 if version is None else version
         if version <= newest:
             return
-        part, absorbed = _Part(version, newest + 1, 1), []
-        run = _PARTS_PER_MERGE - 1
-        while len(parts) >= run and parts[-run].commits == part.commits:
-            parts, absorbed = parts[:-run], parts[-run:] + absorbed
-            part = _Part(version, absorbed[0].first, part.commits * _PARTS_PER_MERGE)
-        older = self._merged(absorbed)
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in older.schema))
-        if absorbed:
-            rows = rows.union(lookup(older, rows.select(*self.key).distinct(), self.key, "anti"))
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._empty().schema))
         laid_out = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").sortWithinPartitions("bucket")
-        files.write_once(self.spark, f"{self.folder}/{part.name}", laid_out.write.parquet)
+        files.write_once(self.spark, self._path(version), laid_out.write.parquet)
 
     def version(self) -> int | None:
-        """The newest version, if there is one."""
-        return max((part.last for part in self._live_parts()), default=None)
+        """The number of the newest batch, if there is one."""
+        return max(self._batches(), default=None)
 
     def superseded(self) -> list[str]:
-        """Folders that neither readers nor a repeat of the last version need. They may be deleted."""
-        needed = {*self._live_parts(), *self._live_parts(self.version())}
-        every = (part for shelf in self._shelves() for part in self._parts_on(shelf))
-        return [f"{self.folder}/{part.name}" for part in every if part not in needed]
-
-    def _shelves(self) -> Iterator[int]:
-        """The newest first."""
-        return (int(name.removeprefix("shelf=")) for name in reversed(files.children(self.spark, self.folder)))
-
-    def _parts_on(self, shelf: int) -> Iterator[_Part]:
-        """The newest first."""
-        names = files.children(self.spark, f"{self.folder}/shelf={shelf:09d}")
-        return (_Part(*map(int, name.removeprefix("part=").split("_"))) for name in reversed(names))
-
-    def _live_parts(self, before: int | None = None) -> list[_Part]:
-        live, before = [], math.inf if before is None else before
-        for shelf in self._shelves():
-            if shelf * _VERSIONS_PER_SHELF >= before:
-                continue
-            for part in self._parts_on(shelf):
-                if part.last < before:
-                    live.insert(0, part)
-                    before = part.first
-        return live
+        """Folders that neither new readers nor a repeat of the last batch need. They may be deleted."""
+        earlier = self._batches()[:-1]
+        needed = set(self._newest(earlier).agg(F.collect_set("batch")).first()[0])
+        return [self._path(batch) for batch in earlier if batch not in needed]
+
+    def _batches(self) -> list[int]:
+        return sorted(int(name.removeprefix("batch=")) for name in files.children(self.spark, self.folder))
+
+    def _path(self, batch: int) -> str:
+        return f"{self.folder}/batch={batch}"
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.key), _BUCKETS).cast("int")
 
-    def _merged(self, parts: list[_Part], keys: DataFrame | None = None) -> DataFrame:
-        """The rows of each key, or of each of ``keys``, from the newest of ``parts`` that has any."""
-        if not parts:
-            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{self.schema}>>)) LIMIT 0")
-        reader = self.spark.read.schema(f"{self.schema}, bucket int, shelf int, part string")
-        rows = reader.option("basePath", self.folder).parquet(*(f"{self.folder}/{part.name}" for part in parts))
+    def _empty(self) -> DataFrame:
+        return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{self.schema}>>)) LIMIT 0")
+
+    def _newest(self, batches: list[int], keys: DataFrame | None = None) -> DataFrame:
+        """The rows of each key, or of each of ``keys``, with the newest ``batch`` of ``batches`` that has any."""
+        if not batches:
+            return self._empty().withColumn("batch", F.lit(None).cast("bigint"))
+        reader = self.spark.read.schema(f"{self.schema}, bucket int, batch bigint")
+        rows = reader.option("basePath", self.folder).parquet(*map(self._path, batches))
         if keys is not None:
             buckets = ", ".join(map(str, keys.agg(F.collect_set(self._bucket())).first()[0])) or "NULL"
             rows = lookup(rows.where(f"bucket IN ({buckets})"), keys, self.key, "semi")
-        if len(parts) > 1:
-            version = F.substring_index("part", "_", 1).cast("bigint")
-            changed = rows.where(version > parts[0].last).groupBy(*self.key).agg(F.max(version).alias("_newest"))
-            rows = lookup(rows, changed, self.key).where(version == F.coalesce("_newest", version))
-        return rows.drop("bucket", "shelf", "part", "_newest")
+        if len(batches) > 1:
+            batch = F.col("batch")
+            changed = rows.where(batch > batches[0]).groupBy(*self.key).agg(F.max(batch).alias("_newest"))
+            rows = lookup(rows, changed, self.key).where(batch == F.coalesce("_newest", batch))
+        return rows.drop("bucket", "_newest")

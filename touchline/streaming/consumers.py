@@ -19,7 +19,6 @@ from touchline.operators.joins import lookup
 from touchline.operators.ordered import match_order
 from touchline.operators.score import announce, goal_events, tally
 from touchline.rules import DEFAULT_RULE, HOME_TEAM_ID, PressureRule
-from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.tables import LOG_ORDER
 from touchline.sources.topics import Topic
 from touchline.streaming.pressure import start_detector
@@ -63,21 +62,22 @@ def start_consumers(
 def start_score_feed(records: DataFrame, run: StreamRun, home_team_id: str = HOME_TEAM_ID) -> StreamingQuery:
     """Announce the score on every goal.
 
-    A streaming aggregate would yield only the score at the end of a micro-batch. So each batch's goals
-    are tallied on from a table of scores in the job's checkpoint, which is versioned by micro-batch.
+    A match's two counters are a streaming aggregate, which yields only the score at the end of a micro-batch.
+    So the batch's goals come along with it, and are tallied on from that score less their own number.
     """
     sides = ("home", "away")
-
-    def write(goals: DataFrame, batch_id: int) -> None:
-        columns = "match_id string, home bigint, away bigint"
-        saved = KeyedTable(goals.sparkSession, f"{run.checkpoint}/{SCORE}/scores", ("match_id",), columns)
-        tallied = lookup(tally(goals, match_order(goals)), saved.read(before=batch_id, keys_of=goals), ["match_id"])
-        scores = tallied.withColumns({f"goals_{side}": F.col(f"goals_{side}") + F.zeroifnull(side) for side in sides})
-        announced = append_feed(_positioned(announce(scores)), run.folder(SCORE), batch_id)
-        finals = (F.max(f"goals_{side}").alias(side) for side in sides)
-        saved.replace(announced.groupBy("match_id").agg(*finals), batch_id)
-
-    return run.start(SCORE, goal_events(codec.events_in(records, "GOAL"), home_team_id), write)
+    goals = goal_events(codec.events_in(records, "GOAL"), home_team_id)
+    counts = {side: F.count_if(F.col("side") == side) for side in sides}
+    totals = goals.groupBy("match_id").agg(*(counts[side].alias(side) for side in sides))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        scored = batch.where(F.col("side").isNotNull()).drop(*sides)
+        before = batch.groupBy("match_id").agg(*((F.max(side) - counts[side]).alias(side) for side in sides))
+        tallied = lookup(tally(scored, match_order(scored)), before, ["match_id"])
+        scores = tallied.withColumns({f"goals_{side}": F.col(f"goals_{side}") + F.col(side) for side in sides})
+        append_feed(_positioned(announce(scores)), run.folder(SCORE), batch_id)
+
+    return run.start(SCORE, goals.unionByName(totals, allowMissingColumns=True), write, mode="update")
 
 
 def start_pressure_monitor(
