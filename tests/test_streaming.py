@@ -32,7 +32,7 @@ from touchline.operators.pressure import handover
 from touchline.rules import PressureRule
 from touchline.schemas import EVENTS, FIXTURES
 from touchline.session import BATCH_BYTES, SLICE_ROWS
-from touchline.sources import files
+from touchline.sources import files, topics
 from touchline.sources.tables import stream_table
 from touchline.sources.topics import FileTopic, replay, stream_log
 from touchline.streaming import event_logs, live_tables
@@ -309,6 +309,25 @@ def test_the_clean_log_takes_matches_that_number_their_own_events(spark, run, de
     assert values(event_logs.read_clean_log(spark, run), "match_id", "seq") == [("A", 1), ("B", 1), ("B", 2)]
 
 
+def test_the_clean_log_holds_no_batch_of_whole_events_in_the_cache(spark, run, deliver, monkeypatch):
+    cached = []
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda batch: cached.append(batch) or batch)
+    events = events_frame(spark, [goal(), event(), goal()])
+    finish([event_logs.start_clean_log(deliver(events), run)])
+    assert values(event_logs.read_clean_log(spark, run), *events.columns) == values(events, *events.columns)[:2]
+    assert not cached
+
+
+def test_a_longer_replay_is_sorted_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "_REPLAYED_PER_TASK", 100, raising=False)
+    count = 400 * spark.sparkContext.defaultParallelism
+    replay(spark.range(count), str(tmp_path), ["id"])
+    oldest_first = sorted(tmp_path.glob("replay/*.parquet"), key=lambda path: path.stat().st_mtime_ns)
+    parts = [pq.read_table(path)["id"].to_pylist() for path in oldest_first]
+    assert sum(parts, []) == list(range(count))
+    assert max(map(len, parts)) < 200
+
+
 def test_the_archive_is_whole_after_a_crash_between_two_days(spark, run, deliver, crashing):
     records = [as_record(row) for row in numbered([event(), event(None, ms=60_000)])]
     stream = deliver(records_frame(spark, [*records, record(3, "null"), record(4, "made-up junk")]))

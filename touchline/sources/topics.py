@@ -4,6 +4,7 @@ A record has the columns of :data:`touchline.schemas.RECORDS`. A consumer's posi
 checkpoint, so the topic itself keeps none.
 """
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ _STORED_RECORDS = f"{RECORDS}, key_position bigint"
 _POSITIONS = "record_key string, key_position bigint"
 _KEY_ENDS = "_key_ends"
 _RECORDS_PER_FILE = 500_000
+_REPLAYED_PER_TASK = 250_000
 
 # Kafka stamps a record anew when it is sent, so its own time travels in this header, in microseconds.
 _TIME_HEADER = "record_ts"
@@ -186,7 +188,7 @@ def place_in_write(file: str) -> tuple[int, int]:
 
 def replay(rows: DataFrame, folder: str, order: Sequence[str], name: str = "replay") -> DataFrame:
     """Add stored ``rows``, unchanged, to a log folder and return that log as a stream in ``order``."""
-    tasks = cores(rows.sparkSession)
+    tasks = max(cores(rows.sparkSession), math.ceil(rows.count() / _REPLAYED_PER_TASK))
     append_in_order(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order), folder, name)
     return stream_log(rows.sparkSession, folder, rows.schema)
 

@@ -8,7 +8,7 @@ from touchline.functions.clock import floor_div, utc_date
 from touchline.functions.events import event_digest, is_goal, is_type, is_typed, match_key, name_of
 from touchline.operators import codec
 from touchline.schemas import EVENTS
-from touchline.sources.files import write_partitions_once
+from touchline.sources.files import materialize, write_partitions_once
 from touchline.sources.topics import append_in_order
 from touchline.streaming.runner import StreamRun
 from touchline.streaming.sinks import append_rows, batch_name, read_rows, start_appending
@@ -47,13 +47,17 @@ def start_clean_log(events: DataFrame, run: StreamRun) -> StreamingQuery:
     firsts = firsts.where(F.col("first.batch") == F.current_timestamp()).select("match", "first.seq")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Storing the batch computes it once and in full, as its state needs, in a fraction of a cache's bytes.
+        stored = materialize(batch, "batch")
+        if stored.isEmpty():
+            return
         # The sort that the log needs anyway brings an event next to the aggregate's row with its seq.
         is_first = F.count("*").over(Window.partitionBy("seq", "match")) > 1
-        marked = batch.repartitionByRange("seq", "match").withColumn("is_first", is_first)
+        marked = stored.repartitionByRange("seq", "match").withColumn("is_first", is_first)
         fresh = marked.where(F.col("is_first") & is_typed()).select(*events.columns)
         append_in_order(fresh, run.folder(CLEAN_LOG), batch_name(batch_id))
 
-    return run.start(CLEAN_LOG, typed.unionByName(firsts, allowMissingColumns=True), write, mode="update")
+    return run.start(CLEAN_LOG, typed.unionByName(firsts, allowMissingColumns=True), write, mode="update", cache=False)
 
 
 def read_clean_log(spark: SparkSession, run: StreamRun) -> DataFrame:
