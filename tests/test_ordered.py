@@ -55,6 +55,20 @@ def test_a_crowded_key_is_cut_evenly_even_when_its_rows_come_in_a_burst(spark, c
     assert order.sliced(rows).groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 4_000
 
 
+@pytest.mark.parametrize("crowded_rows", [0, 10_000])
+def test_scans_of_a_large_table_share_one_shuffle_into_bounded_tasks(spark, configure, crowded_rows):
+    configure({SLICE_ROWS: 1_000})
+    count, number = 30_000 + 4_000 * spark.sparkContext.defaultParallelism, F.col("id")
+    rows = spark.range(count).withColumn("key", F.when(number >= crowded_rows, (number / 10).cast("int")))
+    order = KeyOrder.measure(rows, ["key"], ["id"])
+    scanned = order.scan(order.backward().scan(rows, left=numbering()), number=numbering())
+    placed = scanned.select(F.spark_partition_id().alias("task"), (F.col("left") + F.col("number") - 1).alias("size"))
+    assert placed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = placed.toPandas()
+    assert sorted(found["size"]) == [10] * (count - crowded_rows) + [crowded_rows] * crowded_rows
+    assert found["task"].value_counts().max() < 7_000
+
+
 def test_the_number_of_cuts_is_bounded(spark, configure, monkeypatch):
     configure({SLICE_ROWS: 10})
     monkeypatch.setattr(ordered, "MAX_SLICES", 16)

@@ -7,9 +7,13 @@ with one row per slice. Where no key is crowded, the plan is the plain window.
 
 The cuts are estimated from a sample, as in a range partitioner. They decide only which task gets a
 row: every row is processed, and any cuts give the same result.
+
+A large table also gets tasks in proportion to its rows. Spark would size them by compressed bytes, and
+never start more than the session's shuffle partitions, so that each sort would hold millions of narrow rows.
 """
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -30,6 +34,7 @@ SLICE = "_slice"
 MAX_SLICES = 2**16
 
 _SAMPLES_PER_SLICE = 32
+_SLICES_PER_TASK = 2
 _UNCUT = -1
 
 
@@ -87,12 +92,14 @@ class KeyOrder:
         order: Non-null integer columns that order the rows of a key without ties.
         cuts: For the hash of each crowded key, the ascending positions at which a slice starts.
         descending: Whether rows are visited from last to first.
+        tasks: How many tasks share a scan. Without it, Spark decides.
     """
 
     key: tuple[str, ...]
     order: tuple[str, ...]
     cuts: dict[int, list[list[int]]]
     descending: bool = False
+    tasks: int | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "KeyOrder":
@@ -118,7 +125,9 @@ class KeyOrder:
             .agg(F.sort_array(F.collect_list("position")).alias("cuts"))
             .where(F.array_size("cuts") >= 2)
         )
-        return replace(uncut, cuts=dict(marks.collect()))
+        tasks = math.ceil(count / (_SLICES_PER_TASK * size))
+        is_large = tasks > rows.sparkSession.sparkContext.defaultParallelism
+        return replace(uncut, cuts=dict(marks.collect()), tasks=tasks if is_large else None)
 
     def then_by(self, column: str) -> "KeyOrder":
         """The same order, with ``column`` to break ties among rows that share a position."""
@@ -162,13 +171,17 @@ class KeyOrder:
     def scan(self, rows: DataFrame, **results: Running) -> DataFrame:
         """Add one column for each running value. Consecutive scans share their shuffle."""
         if not self.cuts:
-            return rows.withColumns(self._within(self.key, results))
+            return self._dealt(rows, self.key).withColumns(self._within(self.key, results))
         group = (*self.key, SLICE)
-        local = self.sliced(rows).withColumns(self._within(group, results))
+        local = self._dealt(self.sliced(rows), group).withColumns(self._within(group, results))
         earlier = F.broadcast(self._earlier_slices(rows, results))
         merged = {name: step.merge(F.col(name), F.col("_earlier")[name]) for name, step in results.items()}
         return lookup(local, earlier, group).withColumns(merged).drop("_earlier")
 
+    def _dealt(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        """Spark leaves this shuffle out where an earlier scan has already dealt the rows in the same way."""
+        return rows.repartition(self.tasks, *group) if self.tasks else rows
+
     def _within(self, group: Sequence[str], results: dict[str, Running]) -> dict[str, Column]:
         window = self._window(group, self.order)
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
