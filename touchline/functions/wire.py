@@ -76,8 +76,11 @@ def parse(text: str, schema: str) -> str:
 
 
 def let(name: str, value: str, body: str) -> str:
-    """``body``, in which ``name`` stands for ``value``. That is computed once however often it is used."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    """``body``, in which ``name`` stands for ``value``. That is computed once however often it is used.
+
+    A fold over nothing hands ``value`` to its last step as it is, whereas ``transform`` would copy the result.
+    """
+    return f"aggregate(array(), {value}, (kept, unused) -> kept, {name} -> {body})"
 
 
 def event_json() -> Column:
@@ -98,7 +101,8 @@ def may_mention(text: Column, word: str) -> Column:
 
     The word must be in capitals, which JSON writes either plainly or as the escapes tested here.
     """
-    return _any(text.contains(needle) for needle in (word, "\\u004", "\\u005"))
+    has_escape = text.contains("\\") & _any(text.contains(needle) for needle in ("\\u004", "\\u005"))
+    return text.contains(word) | has_escape
 
 
 def is_plain_event(text: Column) -> Column:

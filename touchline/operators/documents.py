@@ -20,8 +20,8 @@ PARSED_DOCUMENTS = f"{DOCUMENTS}, status string, events array<struct<status: str
 # A name that no file can hold, because no sender can know it.
 _MARKER = f"end_{uuid.uuid4().hex}"
 
-# Where a JSON string begins whose content might pass for an object or a null.
-_DECEPTIVE_STRING = r'"\s*(?:[{\\]|n[ul\\]{3}|nu?\\)'
+# Where a JSON string begins that may be an element of a list, and whose content might pass for an object or a null.
+_DECEPTIVE_STRING = r'[\[,]\s*+"\s*+(?:[{\\]|n[ul\\]{3}|nu?\\)'
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:

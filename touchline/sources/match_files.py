@@ -1,13 +1,22 @@
 """A folder of match files as rows of :data:`touchline.schemas.DOCUMENTS`."""
 
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from touchline.session import costly_row_settings, listing_settings, side_session, temporary_settings
+from touchline.session import (
+    costly_row_settings,
+    listing_settings,
+    side_session,
+    small_file_settings,
+    temporary_settings,
+)
 from touchline.sources import files
 
 _MANIFEST = "document_id bigint, match_id string, delivered_at timestamp"
@@ -15,6 +24,9 @@ _NUMBER_IN_PATH = r"/document_id=(-?\d+)(\.json|/[^/]*)$"
 _WRITTEN_BY_SPARK = r"/document_id=-?\d+/part-[^/]*$"
 _NAME_IN_PATH = r"([^/]*?)(\.[^./]*)?$"
 
+# Enough sub-folders that Spark lists an export on the executors.
+_EXPORT_FOLDERS = 64
+
 
 @dataclass(frozen=True)
 class MatchFolder:
@@ -40,10 +52,10 @@ class MatchFolder:
         """Write a table of documents out as files and a manifest. Copies of a row become one file."""
         spark = documents.sparkSession
         exported = cls(spark, f"{location}/files", f"{location}/manifest")
-        bodies = documents.select("document_id", "body").dropDuplicates(["document_id"])
+        bodies = documents.select("document_id", "body")
+        write = _write_mounted if files.mounted_path(spark, location) else _write_partitioned
         files.write_once(spark, exported.manifest, documents.drop("body").write.parquet)
-        with temporary_settings(spark, costly_row_settings(spark)):
-            files.write_once(spark, exported.folder, bodies.write.partitionBy("document_id").text)
+        files.write_once(spark, exported.folder, lambda staging: write(bodies, staging))
         return exported
 
     def read(self) -> DataFrame:
@@ -53,7 +65,7 @@ class MatchFolder:
 
     def stream(self) -> DataFrame:
         """Each file once, as it arrives and in batches of bounded size, but for :meth:`empty_files`."""
-        return self._documents(files.stream_reader(side_session(self.spark, listing_settings(self.spark))))
+        return self._documents(files.stream_reader(side_session(self.spark, small_file_settings(self.spark))))
 
     def empty_files(self) -> DataFrame:
         """The files of no bytes. Finding them takes a walk through the whole folder, so it is a job of its own."""
@@ -86,3 +98,37 @@ class MatchFolder:
             modified_at.alias("delivered_at"),
             body.alias("body"),
         ]
+
+
+def _write_partitioned(bodies: DataFrame, folder: str) -> None:
+    """A folder for each document by Spark's own writer, which reaches every kind of file system."""
+    spark = bodies.sparkSession
+    with temporary_settings(spark, costly_row_settings(spark)):
+        bodies.dropDuplicates(["document_id"]).write.partitionBy("document_id").text(folder)
+
+
+def _write_mounted(bodies: DataFrame, folder: str) -> None:
+    """A file for each document, written by the task that reads it. A copy or a retry replaces it atomically.
+
+    On a mounted file system, Spark's writer may start three processes for each document to set permissions,
+    and the driver then moves every file into place.
+    """
+    spark = bodies.sparkSession
+    files.make_folder(spark, folder)
+    root = files.mounted_path(spark, folder)
+
+    def write(rows: Iterable[Row]) -> None:
+        unfinished = f".{uuid.uuid4().hex}"
+        for name, content in rows:
+            file = Path(root, name)
+            file.parent.mkdir(exist_ok=True)
+            file.with_name(unfinished).write_bytes(content)
+            file.with_name(unfinished).replace(file)
+
+    # Readers give no row for a file of no bytes, so an empty text is stored as Spark's writer would store it.
+    has_text = F.octet_length("body") > 0
+    group = F.pmod(F.xxhash64("document_id"), _EXPORT_FOLDERS).cast("string")
+    stem = F.concat(F.lit("document_id="), F.col("document_id").cast("string"))
+    name = F.when(has_text, F.format_string("%s/%s.json", group, stem)).otherwise(F.format_string("%s/part-0", stem))
+    content = F.when(has_text, F.col("body")).otherwise("\n").cast("binary")
+    bodies.select(name.alias("name"), content.alias("content")).foreachPartition(write)
